@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.text import trimmed
 from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.categorize import listed_zips
 from levybook.plans.layer import layer_attributes
 from levybook.plans.roll import clean_roll, load_roll
@@ -54,7 +55,8 @@ def loss_funnel(
     parcels = on_roll.join(shapes, "parcel_no", "left").fillna({"uncoded_shapes": 1, "productive_shapes": 0})
     zips = listed_zips(zip_codes).groupBy("zip").agg(F.count("*").alias("zip_rows"))
 
-    rows = with_categories(verified, "property_use_code", use_codes).withColumn("zip", trimmed("situs_zip"))
+    narrow = verified.select("parcel_no", "property_use_code", "tax_2023", trimmed("situs_zip").alias("zip"))
+    rows = with_categories(salted_join(narrow, parcels, ["parcel_no"]), "property_use_code", use_codes)
     kept_shapes = F.col("productive_shapes") + F.when(is_productive(), F.col("uncoded_shapes")).otherwise(0)
     output_rows = F.coalesce(F.col("roll_rows") * F.col("zip_rows") * kept_shapes, F.lit(0))
     outcome = (
@@ -66,7 +68,7 @@ def loss_funnel(
         .otherwise("no_category")
     )
     return (
-        attach_by_key(attach_by_key(rows, zips, ["zip"]), parcels, ["parcel_no"])
+        attach_by_key(rows, zips, ["zip"])
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.count("*").alias("row_count"),
@@ -86,7 +88,8 @@ def dominant_keys(kinds: Mapping[str, DataFrame], share: float = DOMINANT_SHARE)
         sketched = keys.toDF("key").dropna().selectExpr(
             f"approx_top_k(key, {int(2 / share)}, {SKETCH_COUNTERS}) AS top", "count(*) AS total_count"
         )
-        return sketched.select(F.lit(kind).alias("kind"), F.inline("top").alias("key_text", "estimated_count"), "total_count")
+        top_keys = F.inline("top").alias("key_text", "estimated_count")
+        return sketched.select(F.lit(kind).alias("kind"), top_keys, "total_count")
 
     candidates = reduce(DataFrame.union, (of_kind(kind, keys) for kind, keys in kinds.items()))
     return candidates.where(F.col("estimated_count") >= share * F.col("total_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.numbers import number
 from levybook.functions.text import tidied
-from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.roll import current_parcels, is_parcel_record, load_roll, standardize_roll
 from levybook.runtime import scratch_folder
 from levybook.sources.files import store_parquet
@@ -35,10 +35,11 @@ def faulty_rows(raw_roll: DataFrame) -> DataFrame:
 
 def repeated_parcels(roll: DataFrame) -> DataFrame:
     """The parcel numbers with several rows. `conflict` tells corrections from unchanged repeats."""
-    repeated = roll.where("parcel_no IS NOT NULL").groupBy("parcel_no").count().where("count > 1")
+    rows = roll.where("parcel_no IS NOT NULL").select("parcel_no", "row_id", "owners_name", "property_use_code")
+    repeated = rows.groupBy("parcel_no").count().where("count > 1")
     # Few parcels repeat, so the costly distinct counts run on their rows alone.
     return (
-        attach_by_key(roll, repeated, ["parcel_no"], "semi")
+        salted_join(rows, repeated, ["parcel_no"], "semi")
         .groupBy("parcel_no")
         .agg(
             F.count("*").alias("row_count"),
@@ -109,7 +110,7 @@ def changes_since_scrape(scraped: DataFrame, roll: DataFrame) -> DataFrame:
         "acres_clean": F.coalesce(F.abs(old_acres - acres) > ACRES_TOLERANCE, ~old_acres.eqNullSafe(acres)),
     }
     return (
-        attach_by_key(scraped, current, ["parcel_no"], "inner")
+        salted_join(scraped.select("parcel_no", *differs), current, ["parcel_no"], "inner")
         .groupBy("parcel_no", "row_id")
         .agg(F.count("*").alias("scraped_rows"), *(F.count_if(test).alias(name) for name, test in differs.items()))
         .unpivot(["parcel_no", "row_id", "scraped_rows"], list(differs), "field", "stale_rows")

@@ -49,10 +49,11 @@ def miscomputed_levies(records: DataFrame, layouts: Layouts) -> DataFrame:
     base_of = {levy: base for base, levies in LEVY_BASES.items() for levy in levies}
     fields = [*LEVY_BASES, *(f"{levy}_{kind}" for levy in base_of for kind in ("tax", "rate"))]
     lines = ", ".join(f"'{levy}', {base}, {levy}_rate, {levy}_tax" for levy, base in base_of.items())
+    one_row_per_levy = f"stack({len(base_of)}, {lines}) AS (levy, base, rate, billed)"
     return (
         parse_fields(of_type(records, MAIN), {MAIN: layouts[MAIN]}, fields)
         .withColumns({"parcel_key": parcel_key(), **{base: whole_number(base) for base in LEVY_BASES}})
-        .selectExpr("line_id", "record_no", "parcel_key", f"stack({len(base_of)}, {lines}) AS (levy, base, rate, billed)")
+        .selectExpr("line_id", "record_no", "parcel_key", one_row_per_levy)
         .selectExpr(
             "line_id",
             "record_no",

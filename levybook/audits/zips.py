@@ -48,7 +48,7 @@ def repair_zips(roll: DataFrame, zip_codes: DataFrame, parcel_layer: DataFrame)
         "parcel_no",
         "situs_zip",
         "coalesce(layer_zip, sheet_zip) AS repaired_zip",
-        "CASE WHEN layer_zip IS NOT NULL THEN 'layer' WHEN sheet_zip IS NOT NULL THEN 'sheet' ELSE 'none' END AS source",
+        "nvl2(layer_zip, 'layer', nvl2(sheet_zip, 'sheet', 'none')) AS source",
     )
 
 

@@ -25,10 +25,10 @@ HOLDING_FORMS = r"\b(?:TRUST(?:EES?)?|TRS?|REVOCABLE|LIVING|ET ?AL|LLC|LL?P|INC|
 DISTINGUISHING_WORDS = r"\b(?:JR|SR|I{2,3}|IV)\b|\d+"
 MIN_TYPO_LENGTH = 10
 
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if letter.isupper() and len(unicodedata.normalize("NFD", letter)) > 1
-)
-_PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+# The accented capitals of the Latin alphabets, and the same without their accents.
+_DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0x180))}
+_ACCENTED = "".join(letter for letter, parts in _DECOMPOSED.items() if letter.isupper() and len(parts) > 1)
+_PLAIN = "".join(_DECOMPOSED[letter][0] for letter in _ACCENTED)
 
 
 def plain_spelling(name: Column) -> Column:

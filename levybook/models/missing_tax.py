@@ -61,14 +61,16 @@ def predict_taxes(parcels: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `predicted_tax` from the narrowest segment with a rate; null only if nothing was learned."""
     rates, rate_count = materialize_and_count(rates)
     typical = rates.where(f"depth = 1 AND basis = '{NO_BASIS}'").first()
+    if typical is None:
+        return parcels.withColumn("predicted_tax", F.lit(None).cast("double"))
     depths = range(len(SEGMENTS), 0, -1)
     rated = parcels
     for depth in depths:
         of_depth = rates.where(f"depth = {depth}").selectExpr(*SEGMENTS[:depth], f"log_rate AS rate_{depth}")
         rated = attach_by_key(rated, join_side(of_depth, rate_count), SEGMENTS[:depth])
     log_tax = F.ln("value") + F.coalesce(*(f"rate_{depth}" for depth in depths))
-    estimate = F.exp(F.least(F.coalesce(log_tax, F.lit(typical.log_rate)), F.lit(MAX_LOG_TAX))) if typical else F.lit(None)
-    return rated.select(*parcels.columns, estimate.cast("double").alias("predicted_tax"))
+    estimate = F.exp(F.least(F.coalesce(log_tax, F.lit(typical.log_rate)), F.lit(MAX_LOG_TAX)))
+    return rated.select(*parcels.columns, estimate.alias("predicted_tax"))
 
 
 def held_out_error(predicted: DataFrame) -> float | None:
@@ -87,12 +89,15 @@ def missing_tax_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _best_value() -> Column:
+    """The first of the roll's values that is readable and above zero, as `basis` and `value`."""
     candidates = {
         "limited": number("lpv_assessed_value"),
         "assessed": number("land_assessed_value") + number("imp_assessed_value"),
         "market": market_value(),
         NO_BASIS: F.lit(1.0),
     }
-    return F.coalesce(
-        *(F.when(value > 0, F.struct(F.lit(basis).alias("basis"), value.alias("value"))) for basis, value in candidates.items())
+    usable = (
+        F.when(value > 0, F.struct(F.lit(basis).alias("basis"), value.alias("value")))
+        for basis, value in candidates.items()
     )
+    return F.coalesce(*usable)

@@ -20,9 +20,10 @@ def land_use_mixes(parcel_layer: DataFrame, census_tracts: DataFrame, use_codes:
     """Per tract, its `shape_count` and as `mix` the shapes' shares in each major category, in label order."""
     categories = sorted({entry.label for entry in use_codes.major})
     shapes = with_categories(parcel_layer.withColumnRenamed("apn", "parcel_no"), "puc", use_codes)
+    tracts = parcel_tracts(census_tracts).dropna()
     shares = ", ".join(f"count_if(category = {index + 1}) / count(*)" for index in range(len(categories)))
     return (
-        attach_by_key(shapes.where("major_category IS NOT NULL"), parcel_tracts(census_tracts).dropna(), ["parcel_no"], "inner")
+        attach_by_key(shapes.where("major_category IS NOT NULL"), tracts, ["parcel_no"], "inner")
         .withColumn("category", F.array_position(F.lit(categories), F.col("major_category")))
         .groupBy("tractce")
         .agg(F.count("*").alias("shape_count"), F.expr(f"array({shares}) AS mix"))
@@ -69,4 +70,6 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(category, share))).share AS centre"))
     )
     distance = "sqrt(aggregate(zip_with(mix, centre, (a, b) -> pow(a - b, 2)), 0D, (total, x) -> total + x))"
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr("mix", "tracts", "cluster", f"{distance} AS distance")
+    # One row per cluster.
+    centred = assigned.join(F.broadcast(centres), "cluster")
+    return centred.selectExpr("mix", "tracts", "cluster", f"{distance} AS distance")

@@ -25,8 +25,12 @@ def similar_pairs(
     """One row per block and two different texts in it at most `max_edits` apart: `a` < `b` and `edits`."""
     texts = materialize(df.select(*blocks, F.col(text).alias("text")).dropna(subset="text").distinct())
     # A text enters once as an anchor, and once for each length by which it may exceed the anchor it seeks.
-    entries = texts.selectExpr("*", f"explode(sequence(0, {max_edits})) AS excess").selectExpr(
-        "*", "text AS rest", "excess = 0 AS anchor", f"xxhash64({', '.join([*blocks, 'length(text) - excess'])}) AS bucket"
+    entries = texts.selectExpr("*", f"explode(sequence(0, {max_edits})) AS excess").withColumns(
+        {
+            "rest": F.col("text"),
+            "anchor": F.col("excess") == 0,
+            "bucket": F.xxhash64(*blocks, F.length("text") - F.col("excess")),
+        }
     )
     matches = []
     while True:
@@ -74,8 +78,8 @@ def _compare(entries: DataFrame, blocks: Sequence[str], max_edits: int) -> DataF
     return (
         entries.join(anchors.hint("merge"), "bucket")
         .where(wanted)
-        .selectExpr(
-            *blocks, "least(text, other) AS a", "greatest(text, other) AS b", f"levenshtein(text, other, {max_edits}) AS edits"
-        )
+        .selectExpr(*blocks, "least(text, other) AS a", "greatest(text, other) AS b")
+        # Beyond the limit, this is -1.
+        .withColumn("edits", F.levenshtein("a", "b", max_edits))
         .where("edits > 0")
     )

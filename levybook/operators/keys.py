@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 
 def attach_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `lookup` in such a way that a hot key is split over many tasks.
+    """Join `rows` to a `lookup` in such a way that adaptive execution can split a hot key over many tasks.
 
-    Null is a key like any other; leave it out of the lookup if it must not match.
+    Null is a key like any other; leave it out of the lookup if it must not match. The keys must have the
+    same types on both sides. Where `rows` is cheap to read twice, prefer `skew.salted_join`.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. A plain
     join that follows an aggregate or another join on the same key reuses that shuffle and is never split.
     Joining on a seeded hash as well gives this join shuffles of its own, whatever comes before or after.
     """
+    if _types_of(rows, keys) != _types_of(lookup, keys):
+        raise TypeError(f"the keys {list(keys)} have different types in the rows and in the lookup")
     renamed = {key: f"_lookup_{key}" for key in keys}
     seed = zlib.crc32(" ".join(lookup.columns).encode())
     ours, theirs = ([f"`{name}`" for name in names] for names in (renamed, renamed.values()))
@@ -29,9 +32,7 @@ def without_keys(rows: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataF
     return attach_by_key(rows, done, keys, "anti")
 
 
-def latest_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key with the `columns` of its last row by `order`.
 
     As an aggregate, it reduces a hot key to one row per task before the shuffle.
@@ -59,3 +60,8 @@ def drop_ambiguous_keys(df: DataFrame, key: str, value: str, distinct_values: bo
     value_of_null_key = F.when(F.col(key).isNull(), F.col(value)).alias("_unkeyed")
     grouped = pairs.groupBy(key, value_of_null_key).agg(F.count("*").alias("_rows"), F.max(value).alias(value))
     return grouped.where((F.col("_rows") == 1) | F.col(key).isNull()).select(key, value)
+
+
+def _types_of(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    types = {name.lower(): kind for name, kind in df.dtypes}
+    return [types[name.lower()] for name in columns]

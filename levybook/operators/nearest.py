@@ -60,7 +60,8 @@ def _distance(other_x: str, other_y: str) -> str:
 def _with_z_order(points: DataFrame) -> DataFrame:
     spread = points.selectExpr("*", *(f"floor((ln({m}) + {LOG_OFFSET}) * {2**20}) AS z{m}" for m in "xy"))
     for shift, mask in SPREAD_STEPS:
-        spread = spread.selectExpr(*points.columns, *(f"(z{m} | shiftleft(z{m}, {shift})) & {mask} AS z{m}" for m in "xy"))
+        step = (f"(z{m} | shiftleft(z{m}, {shift})) & {mask} AS z{m}" for m in "xy")
+        spread = spread.selectExpr(*points.columns, *step)
     return spread.selectExpr(*points.columns, "shiftleft(zx, 1) | zy AS z")
 
 
@@ -93,7 +94,8 @@ def _points_in_reach(points: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     seekers = points
     for m in "xy":
-        seekers = seekers.selectExpr("*", f"explode(sequence({cell_of(f'ln({m}) - down')}, {cell_of(f'ln({m}) + up')})) AS cell_{m}")
+        first, last = cell_of(f"ln({m}) - down"), cell_of(f"ln({m}) + up")
+        seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{m}")
     grids = points.groupBy(*groups).agg(F.collect_set("cell").alias("cells"))
     filed = (
         attach_by_key(points, grids, groups, "inner")

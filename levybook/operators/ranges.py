@@ -1,6 +1,5 @@
 """Labelling whole numbers by an ordered list of closed ranges, in which the first match wins."""
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,19 +18,6 @@ class Range(NamedTuple):
     label: str
 
 
-def range_label(code: str, ranges: Sequence[Range]) -> Column:
-    """The label for the whole-number column `code` as one CASE expression; null if no range holds it.
-
-    Prefer `join_range_labels` where the label is filtered on and the code is computed: Spark would copy
-    that computation into every branch when it pushes the filter down.
-    """
-    if not ranges:
-        return F.lit(None).cast("string")
-    cases = (f"WHEN `{code}` BETWEEN {low} AND {high} THEN {index}" for index, (low, high, _) in enumerate(ranges))
-    labels = F.from_json(F.lit(json.dumps([entry.label for entry in ranges])), "array<string>")
-    return F.get(labels, F.expr(f"CASE {' '.join(cases)} END"))
-
-
 def join_range_labels(df: DataFrame, code: Column, schemes: Mapping[str, Sequence[Range]]) -> DataFrame:
     """Add one label column per scheme, named after it; null where no range holds `code`.
 

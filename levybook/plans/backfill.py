@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levybook.functions.numbers import is_valid_amount
-from levybook.operators.keys import attach_by_key, latest_per_key
+from levybook.operators.keys import latest_per_key
+from levybook.operators.skew import salted_join
 from levybook.plans.consolidate import consolidate, tax_per_acre
 from levybook.plans.pages import (
     BACKFILL_CRAWL,
@@ -48,7 +49,7 @@ def refetched_rows(consolidated: DataFrame, amounts: AmountLookup) -> DataFrame:
     parcels = open_parcels(consolidated).select("parcel_no")
     outcomes = parcels.join(amounts(parcels, BACKFILL_CRAWL), "parcel_no", "left")
     return (
-        attach_by_key(consolidated.where(~is_valid_amount("tax_2023")), outcomes, ["parcel_no"], "inner")
+        salted_join(consolidated.where(~is_valid_amount("tax_2023")), outcomes, ["parcel_no"], "inner")
         .withColumn("tax_2023", F.col("amount"))
         .withColumn("tax_per_acre", tax_per_acre())
         .drop("amount")

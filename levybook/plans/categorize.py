@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.text import trimmed, without_empty_text
 from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.layer import layer_attributes
 from levybook.plans.roll import legal_class, load_roll
 from levybook.plans.tracts import parcel_tracts
@@ -34,7 +35,7 @@ def categorize(
 
     Rows whose parcel is not on the roll or whose ZIP is not listed are dropped. There is one row per
     matching roll row, shape and ZIP entry, so repeats in those sources multiply; `audits.coverage` accounts
-    for both effects.
+    for both effects. `verified` is read twice and should be a stored table.
     """
     # The narrow sources are joined first, so that the wide verified rows are shuffled only once.
     on_roll = roll.where("parcel_no IS NOT NULL").select("parcel_no", "situs_city", legal_class().alias("legal_class"))
@@ -44,7 +45,7 @@ def categorize(
     located = attach_by_key(described, parcel_tracts(census_tracts.where("apn IS NOT NULL")), ["parcel_no"])
 
     zips = listed_zips(zip_codes).select("zip")
-    rows = attach_by_key(verified.join(zips, trimmed("situs_zip") == zips.zip), located, ["parcel_no"], "inner")
+    rows = salted_join(verified, located, ["parcel_no"], "inner").join(zips, trimmed("situs_zip") == zips.zip)
     recoded = rows.withColumn("property_use_code", F.coalesce("puc", "property_use_code"))
     return (
         with_categories(recoded, "property_use_code", use_codes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from levybook.functions.numbers import number, valid_amount
 from levybook.functions.text import without_empty_text
 from levybook.plans.scrape import restore_scrape_folder
-from levybook.runtime import scratch_folder
+from levybook.runtime import scratch_folder, work_folder
 from levybook.sources.files import Stored, store_parquet
 from levybook.sources.partitioned import PartitionedFolder
 from levybook.sources.tables import read_table
@@ -49,6 +49,6 @@ def load_taxed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tax_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gather the per-ZIP CSV files of the scrape into one stored table with tax per acre."""
-    scratch = scratch_folder(spark, "consolidate")
-    folder = restore_scrape_folder(spark, tables_dir, f"{scratch}/scrape")
-    return consolidate_folder(folder, f"{scratch}/consolidated").rows
+    with work_folder(spark, "scrape") as path:
+        folder = restore_scrape_folder(spark, tables_dir, path)
+        return consolidate_folder(folder, f"{scratch_folder(spark, 'consolidate')}/consolidated").rows

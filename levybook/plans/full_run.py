@@ -13,13 +13,12 @@ Each stage writes to the sub-folder of its name in the output folder, and reads
 
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from levybook.operators.fixed_width import load_layouts
 from levybook.plans.backfill import store_backfill
@@ -29,16 +28,16 @@ from levybook.plans.consolidate import consolidate_folder
 from levybook.plans.layer import LAYER_ATTRIBUTES, ingest_layer
 from levybook.plans.pages import AmountLookup, logged_amounts
 from levybook.plans.roll import ingest_roll
-from levybook.plans.scrape import restore_scrape_folder, scrape_folder, scrape_pending
+from levybook.plans.scrape import rescrape, restore_scrape_folder, scrape_folder, scrape_pending
 from levybook.plans.treasurer import DISTRICT, MAIN, ingest_extract
 from levybook.plans.use_codes import UseCodes
 from levybook.plans.validation import validate
-from levybook.runtime import run_together, scratch_folder
+from levybook.runtime import run_together, scratch_folder, work_folder
 from levybook.sources import filesystem
 from levybook.sources.deliveries import extract_line, write_roll_shards
 from levybook.sources.files import Stored, csv_writer, read_csv, read_lines, store_csv, store_parquet
 from levybook.sources.shapefile import read_attributes
-from levybook.sources.tables import SCHEMAS, read_table
+from levybook.sources.tables import SCHEMAS, read_csv_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +51,10 @@ class Run:
     spark: SparkSession
     source: str
     output: str
-    amounts: AmountLookup | None
-    single_file: bool
+    amounts: AmountLookup | None = None
+    rescrape_zips: Sequence[str | None] = ()
+    wave_rows: int | None = None
+    single_file: bool = False
 
     def roll(self) -> Stored:
         shards = filesystem.glob(self.spark, f"{self.source}/assessor/[!._]*")
@@ -69,15 +70,18 @@ class Run:
 
     def layer(self) -> Stored:
         folder = f"{self.source}/parcel_layer"
-        maps = [read_attributes(self.spark, f, LAYER_ATTRIBUTES) for f in filesystem.glob(self.spark, f"{folder}/*.dbf")]
+        shapefiles = filesystem.glob(self.spark, f"{folder}/*.dbf")
+        maps = [read_attributes(self.spark, path, LAYER_ATTRIBUTES) for path in shapefiles]
         shapes = reduce(DataFrame.union, maps) if maps else read_csv(self.spark, folder)
         return ingest_layer(shapes, f"{self.output}/layer")
 
     def scrape(self) -> Stored:
-        """Counts the rows that it adds to the partitions of earlier runs."""
-        folder = scrape_folder(self.spark, f"{self.output}/scrape")
-        added = scrape_pending(self.read_parquet("roll"), self._amounts(), folder)
-        return Stored(added, added.count())
+        """Counts the rows that it scrapes, without those in the partitions of earlier runs."""
+        roll, folder = self.read_parquet("roll"), scrape_folder(self.spark, f"{self.output}/scrape")
+        scraped = [rescrape(roll, self._amounts(), folder, self.rescrape_zips)] if self.rescrape_zips else []
+        scraped.append(scrape_pending(roll, self._amounts(), folder, self.wave_rows))
+        rows = reduce(DataFrame.union, scraped)
+        return Stored(rows, rows.count())
 
     def consolidate(self) -> Stored:
         return consolidate_folder(scrape_folder(self.spark, f"{self.output}/scrape"), f"{self.output}/consolidate")
@@ -114,9 +118,7 @@ class Run:
         return read_csv(self.spark, f"{self.output}/{stage}", self.receipt(stage)["schema"])
 
     def _settings(self, table: str) -> DataFrame:
-        fields = StructType.fromDDL(SCHEMAS[table])
-        typed = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
-        return read_csv(self.spark, f"{self.source}/{table}").selectExpr(*typed)
+        return read_csv_table(self.spark, f"{self.source}/{table}", table)
 
     def _amounts(self) -> AmountLookup:
         if self.amounts:
@@ -145,22 +147,29 @@ def run_all(
     spark: SparkSession,
     source: str,
     output: str,
+    *,
     amounts: AmountLookup | None = None,
     until: str = "categorize",
     redo: Collection[str] = (),
+    rescrape_zips: Sequence[str | None] = (),
+    wave_rows: int | None = None,
     single_file: bool = False,
 ) -> dict[str, int]:
     """Run the stage `until` and all that it builds on, and return each one's row count.
 
     A stage is skipped if it finished on the present output of the stages before it. Name it in `redo` after
-    its source files changed; all that build on it then follow. Amounts come from the source folder's page
-    log, unless another lookup is given, such as `pages.live_amounts`.
+    its source files changed; all that build on it then follow. The scrape keeps its finished ZIPs even then,
+    except for those in `rescrape_zips`.
+
+    Amounts come from the source folder's page log, unless another lookup is given, such as
+    `pages.live_amounts`. For `wave_rows`, see `scrape.scrape_pending`.
     """
     unknown = {until, *redo} - STAGES.keys()
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; the stages are {list(STAGES)}")
-    run, row_counts = Run(spark, source, output, amounts, single_file), {}
-    for name in redo:
+    run = Run(spark, source, output, amounts, rescrape_zips, wave_rows, single_file)
+    row_counts: dict[str, int] = {}
+    for name in [*redo, "scrape"] if rescrape_zips else redo:
         run.record(name, None)
 
     def finish(name: str) -> str:
@@ -182,15 +191,17 @@ def run_all(
 
 def read_final_table(spark: SparkSession, output: str) -> DataFrame:
     """The final table of a finished run, with its types."""
-    run = Run(spark, source="", output=output, amounts=None, single_file=False)
+    run = Run(spark, source="", output=output)
     if run.receipt("categorize") is None:
         raise ValueError(f"{output} holds no finished run")
     return run.read_csv("categorize")
 
 
-def write_source_folder(spark: SparkSession, tables_dir: str, source: str) -> None:
-    """Lay the source tables, except for the page log, out as the files that `run_all` reads."""
+def export_sources(spark: SparkSession, tables_dir: str, source: str, with_pages: bool = True) -> None:
+    """Lay the source tables out as the files that `run_all` reads."""
     table = partial(read_table, spark, tables_dir)
+    if with_pages:
+        table("bill_pages").write.parquet(f"{source}/bill_pages")
     run_together(
         spark,
         lambda: write_roll_shards(table("assessor_roll"), f"{source}/assessor"),
@@ -201,12 +212,12 @@ def write_source_folder(spark: SparkSession, tables_dir: str, source: str) -> No
 
 def parcel_tax_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every step from raw files to the final table, taking up the stopped crawl on the way."""
-    folder = scratch_folder(spark, "full-run")
-    source, output = f"{folder}/source", f"{folder}/output"
-    run_together(
-        spark,
-        lambda: write_source_folder(spark, tables_dir, source),
-        lambda: restore_scrape_folder(spark, tables_dir, f"{output}/scrape"),
-    )
-    run_all(spark, source, output, logged_amounts(read_table(spark, tables_dir, "bill_pages")))
+    output = scratch_folder(spark, "full-run")
+    with work_folder(spark, "sources") as source:
+        run_together(
+            spark,
+            lambda: export_sources(spark, tables_dir, source, with_pages=False),
+            lambda: restore_scrape_folder(spark, tables_dir, f"{output}/scrape"),
+        )
+        run_all(spark, source, output, amounts=logged_amounts(read_table(spark, tables_dir, "bill_pages")))
     return read_final_table(spark, output)

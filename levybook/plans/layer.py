@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.text import without_empty_text
-from levybook.operators.keys import attach_by_key, latest_per_key
+from levybook.operators.keys import latest_per_key
+from levybook.operators.skew import salted_join
 from levybook.plans.roll import load_roll
 from levybook.runtime import materialize, scratch_folder
 from levybook.sources.batches import KeyedTable
@@ -30,7 +31,8 @@ def compare_with_layer(roll: DataFrame, parcel_layer: DataFrame) -> DataFrame:
     shapes = layer_attributes(parcel_layer, "objectid").where("parcel_no IS NOT NULL")
     newest = latest_per_key(shapes, ["parcel_no"], ["objectid"], ["puc", "city"])
     code, city = F.coalesce("puc", "property_use_code"), F.coalesce("city", "situs_city")
-    return attach_by_key(roll, newest, ["parcel_no"]).select(
+    rows = roll.select("row_id", "parcel_no", "property_use_code", "situs_city")
+    return salted_join(rows, newest, ["parcel_no"]).select(
         "row_id",
         "parcel_no",
         F.col("property_use_code").alias("old_use_code"),

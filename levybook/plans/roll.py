@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from levybook.functions.numbers import number
 from levybook.functions.text import pad_digits, without_empty_text, zip5
 from levybook.operators.keys import latest_per_key
-from levybook.runtime import scratch_folder
+from levybook.runtime import scratch_folder, work_folder
 from levybook.sources.deliveries import write_roll_shards
 from levybook.sources.files import Stored, read_csv_shards, store_parquet
 from levybook.sources.tables import ROLL_COLUMNS, read_table
@@ -85,6 +85,6 @@ def load_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assessor_roll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the roll from its CSV shards, clean it and store it."""
-    folder = scratch_folder(spark, "roll")
-    shards = write_roll_shards(read_table(spark, tables_dir, "assessor_roll"), f"{folder}/shards")
-    return ingest_roll(spark, shards, f"{folder}/roll").rows
+    with work_folder(spark, "shards") as delivery:
+        shards = write_roll_shards(read_table(spark, tables_dir, "assessor_roll"), f"{delivery}/assessor")
+        return ingest_roll(spark, shards, f"{scratch_folder(spark, 'roll')}/roll").rows

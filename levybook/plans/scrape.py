@@ -1,14 +1,16 @@
 """The scrape: each parcel's billed amount, kept in one partition per ZIP so that a long crawl can resume."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.numbers import number
-from levybook.operators.keys import attach_by_key, without_keys
+from levybook.operators.keys import without_keys
 from levybook.operators.ordering import ordered_scan
+from levybook.operators.skew import salted_join
 from levybook.plans.pages import SCRAPE_CRAWL, AmountLookup, logged_amounts
 from levybook.plans.roll import load_roll
 from levybook.runtime import materialize, scratch_folder, small_table
@@ -30,10 +32,19 @@ def zip_partition() -> Column:
     return F.coalesce("situs_zip", F.lit(NULL_ZIP_PARTITION))
 
 
-def scrape_pending(roll: DataFrame, amounts: AmountLookup, folder: PartitionedFolder) -> DataFrame:
-    """Scrape, in one job, every ZIP of the roll that has no finished partition. Returns the added rows."""
+def scrape_pending(
+    roll: DataFrame, amounts: AmountLookup, folder: PartitionedFolder, wave_rows: int | None = None
+) -> DataFrame:
+    """Scrape every ZIP of the roll that has no finished partition. Returns the added rows.
+
+    All ZIPs are taken in one job, which suits amounts from a log. A live crawl takes days, so give it
+    `wave_rows`: ZIPs are then stored in waves of about that many rows, and a stop loses only the current wave.
+    """
     done = small_table(roll.sparkSession, [(value,) for value in folder.finished()], "results string")
-    return _scrape(without_keys(_worklist(roll), done, ["results"]), amounts, folder)
+    pending = without_keys(_worklist(roll), done, ["results"])
+    waves = list(_waves(folder.sizes(pending), wave_rows)) if wave_rows else []
+    parts = [pending.where(F.col("results").isin(wave)) for wave in waves] or [pending]
+    return reduce(DataFrame.union, [_scrape(part, amounts, folder) for part in parts])
 
 
 def rescrape(
@@ -97,10 +108,23 @@ def _worklist(roll: DataFrame) -> DataFrame:
     return roll.select("row_id", *PARCEL_COLUMNS, zip_partition().alias("results"))
 
 
+def _waves(zip_sizes: Mapping[str, int], wave_rows: int) -> Iterator[list[str]]:
+    """The ZIPs from largest to smallest, in groups that end as soon as they have `wave_rows` rows."""
+    wave, row_count = [], 0
+    for code in sorted(zip_sizes, key=lambda code: (-zip_sizes[code], code)):
+        wave.append(code)
+        row_count += zip_sizes[code]
+        if row_count >= wave_rows:
+            yield wave
+            wave, row_count = [], 0
+    if wave:
+        yield wave
+
+
 def _scrape(
     worklist: DataFrame, amounts: AmountLookup, folder: PartitionedFolder, partitions: Iterable[str] = ()
 ) -> DataFrame:
-    billed = attach_by_key(worklist, amounts(worklist, SCRAPE_CRAWL), ["parcel_no"])
+    billed = salted_join(worklist, amounts(worklist, SCRAPE_CRAWL), ["parcel_no"])
     rows = materialize(billed.selectExpr("row_id", *PARCEL_COLUMNS, "amount AS tax_2023", "results"))
     for partition, row_count in sorted(folder.replace(rows.drop("row_id"), partitions).items()):
         log.info("scraped ZIP %r: %d rows", partition, row_count)

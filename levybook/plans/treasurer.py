@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.operators.fixed_width import Layouts, load_layouts, numeric_fields, parse_fields, split_records
-from levybook.runtime import run_together, scratch_folder
+from levybook.runtime import run_together, scratch_folder, work_folder
 from levybook.sources.deliveries import extract_line
 from levybook.sources.files import Stored, read_lines, store_parquet
 from levybook.sources.tables import read_table, read_tables
@@ -103,9 +103,11 @@ def treasurer_personal_records(spark: SparkSession, tables_dir: str) -> DataFram
 def treasurer_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the extract from text files and return the control totals of the stored tables."""
     lines, record_layouts = read_tables(spark, tables_dir, "treasurer_extract", "record_layouts")
-    folder, layouts = scratch_folder(spark, "treasurer"), load_layouts(record_layouts)
-    lines.select(extract_line(numbered=True)).write.text(f"{folder}/text")
-    stored = ingest_extract(read_lines(spark, f"{folder}/text", numbered=True), layouts, folder)
+    layouts = load_layouts(record_layouts)
+    with work_folder(spark, "extract") as delivery:
+        lines.select(extract_line(numbered=True)).write.text(f"{delivery}/text")
+        delivered = read_lines(spark, f"{delivery}/text", numbered=True)
+        stored = ingest_extract(delivered, layouts, scratch_folder(spark, "treasurer"))
     return control_totals({rec_type: table.rows for rec_type, table in stored.items()}, layouts)
 
 

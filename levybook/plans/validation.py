@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from levybook.functions.numbers import is_off, is_valid_amount, is_zero_amount, percent_off
 from levybook.functions.text import ascii_upper
 from levybook.operators.fixed_width import Layouts
-from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.backfill import tax_backfill
 from levybook.plans.charges import dollars, load_net_taxes, with_record_totals
 from levybook.plans.consolidate import tax_per_acre
@@ -37,9 +37,10 @@ def find_disputes(
     backfilled: DataFrame, net_taxes: DataFrame, amounts: AmountLookup, tolerance: int = TOLERANCE_PERCENT
 ) -> DataFrame:
     """The backfilled rows that the treasurer contradicts, with what a new fetch says and its `outcome`."""
+    rows = backfilled.select("parcel_no", "situs_zip", "tax_2023")
 
     def disputed(lookup: DataFrame) -> DataFrame:
-        return attach_by_key(backfilled, lookup, ["parcel_no"], "inner").where(is_disputed(tolerance))
+        return salted_join(rows, lookup, ["parcel_no"], "inner").where(is_disputed(tolerance))
 
     expected = expected_taxes(net_taxes)
     refetched = amounts(disputed(expected), RECHECK_CRAWL)
@@ -76,7 +77,7 @@ def verify(
     replacements = disputes.select("parcel_no", "rescraped_treasurer_tax").dropna().distinct()
     sums = net_taxes.drop("main_count", "district_count").withColumnRenamed("parcel_key", "parcel_no")
     verified = (
-        attach_by_key(backfilled, sums.join(replacements, "parcel_no", "left"), ["parcel_no"])
+        salted_join(backfilled, sums.join(replacements, "parcel_no", "left"), ["parcel_no"])
         .withColumn("tax_2023", F.coalesce("rescraped_treasurer_tax", "tax_2023"))
         .withColumn("treasurer_verified", F.when(is_disputed(tolerance), "N").otherwise("Y"))
         .drop("rescraped_treasurer_tax")
@@ -116,20 +117,22 @@ def validate_strictly(
         .groupBy(ascii_upper(parcel_number()).alias("piece"))
         .agg(F.expr(net_tax))
     )
-    amounts = scraped.where(is_valid_amount("tax_2023")).withColumn("piece", ascii_upper("parcel_no"))
+    valid = scraped.where(is_valid_amount("tax_2023"))
+    amounts = valid.select("parcel_no", "tax_2023", ascii_upper("parcel_no").alias("piece"))
     flag = (
         F.when(F.col("treasurer_tax").isNull(), "U")
         .when(is_off("treasurer_tax", "tax_2023", tolerance), "N")
         .otherwise("Y")
     )
-    checked = attach_by_key(amounts, bills, ["piece"])
+    checked = salted_join(amounts, bills, ["piece"])
     return checked.select("parcel_no", "tax_2023", "treasurer_tax", flag.alias("treasurer_verified"))
 
 
 def load_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verified rows without the sums per levy, which reports don't need, from the source tables."""
     backfilled, net_taxes, amounts = _load_inputs(spark, tables_dir, ["parcel_key", "treasurer_tax"])
-    return verify(backfilled, net_taxes, find_disputes(backfilled, net_taxes, amounts))
+    flagged = verify(backfilled, net_taxes, find_disputes(backfilled, net_taxes, amounts))
+    return store_parquet(flagged, f"{scratch_folder(spark, 'validation')}/flagged").rows
 
 
 def treasurer_tax_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def portfolios(roll: DataFrame, scraped: DataFrame) -> DataFrame:
 def absentee_counts(roll: DataFrame, zip_codes: DataFrame) -> DataFrame:
     """Per listed ZIP, its parcels by how far away their owners get their mail."""
     places = listed_zips(zip_codes).groupBy("zip").agg(F.min("state_id"), F.min("county_name"), F.lit(True))
-    parcels = current_parcels(roll, trimmed("situs_zip").alias("zip"), zip5(F.trim("owners_zip_code")).alias("mail_zip"))
+    mail_zip = zip5(F.trim("owners_zip_code"))
+    parcels = current_parcels(roll, trimmed("situs_zip").alias("zip"), mail_zip.alias("mail_zip"))
     distances = {
         "unknown": "mail_known IS NULL",
         "same_zip": "zip = mail_zip",

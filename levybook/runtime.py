@@ -2,9 +2,9 @@
 
 import sys
 import tempfile
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="levybook-")
+        folder = filesystem.make_temporary(spark, f"file:{tempfile.gettempdir()}", "levybook")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,7 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It lasts until the application ends."""
-    return filesystem.make_temporary(spark, f"{shared_folder(spark)}/levybook-{label}-{uuid.uuid4().hex}")
+    return filesystem.make_temporary(spark, shared_folder(spark), f"levybook-{label}")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `scratch_folder`, for files that no result needs: the folder is removed at the end of the block."""
+    with filesystem.temporary(spark, shared_folder(spark), f"levybook-{label}") as folder:
+        yield folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -56,6 +63,11 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
     return materialize(df.observe(observation, counter.alias("rows"))), observation.get["rows"]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the table's size, which is close for a scan and far too high after a join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def join_side(df: DataFrame, row_count: int) -> DataFrame:
     """Have narrow rows of a known count broadcast if they are few, and shuffled if they are not."""
     return df.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")

@@ -67,7 +67,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which hold each key once."""
         snapshot, changes = self._current_batches(before=batch_id)
-        if not snapshot:
+        if snapshot is None:
             self._snapshots.write(rows, batch_id)
             return
         self._changes.write(rows, batch_id)
@@ -86,12 +86,15 @@ class KeyedTable:
     def _changes(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/changes", self.schema)
 
-    def _current_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if [batch_id] > snapshot]
+    def _current_batches(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The last snapshot and the batches of changes since. A table's first batch is always a snapshot."""
+        snapshot = max(self._snapshots.batch_ids(before), default=None)
+        if snapshot is None:
+            return None, []
+        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > snapshot]
 
-    def _merge(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        base = self._snapshots.read_batches(snapshot).drop("batch")
+    def _merge(self, snapshot: int | None, changes: list[int]) -> DataFrame:
+        base = self._snapshots.read_batches([] if snapshot is None else [snapshot]).drop("batch")
         if not changes:
             return base
         changed = self._changes.read_batches(changes)

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,16 +31,26 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def make_temporary(spark: SparkSession, path: str) -> str:
-    """Make a folder that is removed when the application ends. An existing path is refused."""
+def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder in `parent` that is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder in `parent` and remove it at the end of the block."""
+    path = make_temporary(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):

@@ -39,6 +39,10 @@ class PartitionedFolder:
         unfinished = self._unfinished()
         return rows.where(~F.col(self.column).isin(unfinished).eqNullSafe(True)) if unfinished else rows
 
+    def sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of `rows` belong in each partition."""
+        return dict(collect_bounded(rows.groupBy(self.column).count(), MAX_PARTITIONS, "partitions"))
+
     def fill(self, rows: DataFrame) -> None:
         """Write the first rows of a new folder."""
         # Rebalancing gives a small partition one file and spreads a dominant one over many tasks.
@@ -50,8 +54,7 @@ class PartitionedFolder:
 
         Returns the row count of each replaced partition. `rows` is read twice, so materialize it first.
         """
-        counted = collect_bounded(rows.groupBy(self.column).count(), MAX_PARTITIONS, "partitions")
-        counts = dict.fromkeys(values, 0) | dict(counted)
+        counts = dict.fromkeys(values, 0) | self.sizes(rows)
         interrupted = set(filesystem.read_note(self.spark, self._note, []))
         filesystem.write_note(self.spark, self._note, sorted(interrupted | counts.keys()))
         self.fill(rows)

@@ -3,6 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from levybook.sources.files import read_csv
 
 # The columns of the assessor's roll, in the order and spelling of the office's files.
 ROLL_COLUMNS = """
@@ -43,9 +46,7 @@ SCHEMAS = {
     "parcel_layer": "objectid bigint, apn string, puc string, city string, zipcode string, shape_area double",
     "census_tracts": text_schema(["apn", "tractce"]),
     "zip_codes": text_schema(["zip", "city", "state_id", "county_name", "population"]),
-    "record_layouts": (
-        "field_id bigint, rec_type string, field_no int, field_name string, width int, decimals int"
-    ),
+    "record_layouts": "field_id bigint, rec_type string, field_no int, field_name string, width int, decimals int",
     "use_code_ranges": "range_id bigint, scheme string, code_lo int, code_hi int, label string",
 }
 
@@ -61,3 +62,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in names]
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan one source table from header CSV whose columns may come in any order."""
+    fields = StructType.fromDDL(SCHEMAS[name])
+    typed = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return read_csv(spark, path).selectExpr(*typed)

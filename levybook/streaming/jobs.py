@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from levybook.runtime import scratch_folder
+from levybook.runtime import scratch_folder, work_folder
 from levybook.sources import filesystem
 
 DELIVERY = "delivery"
@@ -55,15 +55,14 @@ def replay(
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "stream")
     first, last = (float(bound or 0) for bound in table.agg(F.min(arrival), F.max(arrival)).first())
     delivery = F.floor((F.col(arrival) - first) / (last - first + 1) * delivery_count)
-    writer(table.withColumn(DELIVERY, delivery)).partitionBy(DELIVERY).save(f"{folder}/waiting")
-
-    inbox = filesystem.make_folder(spark, f"{folder}/inbox")
-    job = job_for(inbox, f"{folder}/output")
-    waiting = filesystem.glob(spark, f"{folder}/waiting/{DELIVERY}=*")
-    for number, files in sorted((int(path.rpartition("=")[2]), path) for path in waiting):
-        filesystem.move(spark, files, f"{inbox}/{number}")
-        job.catch_up()
+    with work_folder(spark, "deliveries") as folder:
+        writer(table.withColumn(DELIVERY, delivery)).partitionBy(DELIVERY).save(f"{folder}/waiting")
+        inbox = filesystem.make_folder(spark, f"{folder}/inbox")
+        job = job_for(inbox, scratch_folder(spark, "stream"))
+        waiting = filesystem.glob(spark, f"{folder}/waiting/{DELIVERY}=*")
+        for number, files in sorted((int(path.rpartition("=")[2]), path) for path in waiting):
+            filesystem.move(spark, files, f"{inbox}/{number}")
+            job.catch_up()
     return job.result()

@@ -10,17 +10,24 @@ import pyarrow.parquet as pq
 from levybook.sources.tables import SCHEMAS, table_path
 
 SETTINGS_TABLES = ["record_layouts", "use_code_ranges"]
-ID_COLUMNS = {"assessor_roll": "row_id", "treasurer_extract": "line_id", "bill_pages": "fetch_id", "parcel_layer": "objectid"}
+ID_COLUMNS = {
+    "assessor_roll": "row_id",
+    "treasurer_extract": "line_id",
+    "bill_pages": "fetch_id",
+    "parcel_layer": "objectid",
+}
 
 ODD_TEXT = [
-    None, None, "", "", " ", "N/A", "None", "null", "a=b", "50%", "*", "..", "é É", "😀", 'say "hi", \\', "two\nlines",
-    "cr\r\nlf", "\ttab", "#1", "0", "00", "-0", "-5", "+7", " 12 ", "12\n", "1e3", "1e999", "5.", ".5", "1,000", "NaN",
-    "Infinity", "1d", "0x1F", "١٢", "100", "0131", "9400", "99999999999",
+    None, None, "", "", " ", "N/A", "None", "null", "a=b", "50%", "*", "..", "é É", "😀", 'say "hi", \\',
+    "two\nlines", "cr\r\nlf", "\ttab", "#1", "0", "00", "-0", "-5", "+7", " 12 ", "12\n", "1e3", "1e999", "5.", ".5",
+    "1,000", "NaN", "Infinity", "1d", "0x1F", "١٢", "100", "0131", "9400", "99999999999",
+]
+ODD_FIELDS = [
+    "    ", " 12 ", "-003", "+004", "1.50", "1 2 ", "\t007", "ÉÉÉÉ", "😀123", "0000", "9999", "2M", "2S", "a",
 ]
-ODD_FIELDS = ["    ", " 12 ", "-003", "+004", "1.50", "1 2 ", "\t007", "ÉÉÉÉ", "😀123", "0000", "9999", "2M", "2S", "a"]
 ODD_MARKUP = [
-    "$5 ", "$ 1.00", "&#36;5.00", "-$12,3456.7", "$0.00", "$007.10", "$1,.5", "<h1>Parcel </h1>", "<h1>Parcel 1<b></h1>",
-    "<tr><td></td><td></td></tr>", "<tr><td>Total tax 2023</td><td>n/a</td></tr>",
+    "$5 ", "$ 1.00", "&#36;5.00", "-$12,3456.7", "$0.00", "$007.10", "$1,.5", "<h1>Parcel </h1>",
+    "<h1>Parcel 1<b></h1>", "<tr><td></td><td></td></tr>", "<tr><td>Total tax 2023</td><td>n/a</td></tr>",
     "<tr><td>Fee\n</td><td>- &#36;1,0.5</td></tr>", "<tr><td>Huge</td><td>12345678901234567</td></tr>",
 ]
 # The hour that the spring change of clocks skips in much of North America.
@@ -69,7 +76,8 @@ def _damaged(row: dict, dice: random.Random) -> dict:
         elif column == "http_status":
             row[column] = dice.choice([None, 200, 404])
         elif isinstance(value, str):
-            row[column] = dice.choice([dice.choice(ODD_TEXT), dice.choice(ODD_TEXT), value.lower(), f" {value}", value[1:]])
+            odd = [dice.choice(ODD_TEXT), dice.choice(ODD_TEXT)]
+            row[column] = dice.choice([*odd, value.lower(), f" {value}", value[1:]])
     return row
 
 
