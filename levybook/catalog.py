@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levybook.audits import coverage, zips
+from levybook.audits import coverage, land, zips
 from levybook.audits import pages as page_audits
 from levybook.audits import roll as roll_audits
 from levybook.audits import treasurer as treasurer_audits
@@ -27,7 +27,7 @@ from levybook.plans import (
     use_codes,
     validation,
 )
-from levybook.reports import land_use, levies, owners, spread, values
+from levybook.reports import fairness, land_use, levies, owners, spread, values
 from levybook.streaming import crawl
 from levybook.streaming import roll as roll_stream
 from levybook.streaming import treasurer as treasurer_stream
@@ -75,6 +75,8 @@ QUERIES: dict[str, Query] = {
         treasurer_audits.levy_rate_audit,
         zips.zip_city_validation,
         zips.situs_zip_repair,
+        land.parcel_area_reconcile,
+        land.parcel_tract_repair,
         page_audits.page_scrape_audit,
         page_audits.page_amount_history,
         page_audits.rescrape_audit_sample,
@@ -96,6 +98,8 @@ QUERIES: dict[str, Query] = {
         values.effective_rate_by_legal_class,
         values.legal_class_value_split,
         values.comparable_parcels,
+        fairness.assessment_uniformity,
+        fairness.land_value_tax_shift,
         owners.owner_portfolios,
         owners.absentee_ownership_by_zip,
         owners.approx_distinct_owners,

@@ -71,8 +71,10 @@ class Run:
     def layer(self) -> Stored:
         folder = f"{self.source}/parcel_layer"
         shapefiles = filesystem.glob(self.spark, f"{folder}/*.dbf")
-        maps = [read_attributes(self.spark, path, LAYER_ATTRIBUTES) for path in shapefiles]
-        shapes = reduce(DataFrame.union, maps) if maps else read_csv(self.spark, folder)
+        if shapefiles:
+            shapes = read_attributes(self.spark, shapefiles, LAYER_ATTRIBUTES)
+        else:
+            shapes = read_csv(self.spark, folder)
         return ingest_layer(shapes, f"{self.output}/layer")
 
     def scrape(self) -> Stored:

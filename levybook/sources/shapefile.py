@@ -1,4 +1,4 @@
-"""The attribute table of a shapefile, read in parallel from its dBase (.dbf) file. Geometry is not read."""
+"""The attribute tables of shapefiles, read in parallel from their dBase (.dbf) files. Geometry is not read."""
 
 import struct
 from collections.abc import Iterator, Sequence
@@ -15,53 +15,47 @@ from levybook.sources.tables import text_schema
 
 ship_with_tasks(__name__)
 
-DELETED = b"*"
+# The dBase format: the file's header, one descriptor per field, the byte that ends them, and a record's first byte.
+FILE_HEADER = struct.Struct("<4xIHH20x")
+FIELD_DESCRIPTOR = struct.Struct("<11s5xB15x")
 END_OF_FIELDS = 0x0D
+DELETED = b"*"
 
 
-class _Header(NamedTuple):
-    record_count: int
+class _Chunk(NamedTuple):
+    """A byte range of a file that holds whole records."""
+
+    path: str
+    offset: int
     size: int
-    record_size: int
-    fields: dict[str, tuple[int, int]]
+    record: np.dtype
 
 
 def read_attributes(
-    spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "utf-8", chunk_bytes: int = 32 << 20
+    spark: SparkSession,
+    paths: Sequence[str],
+    columns: Sequence[str],
+    encoding: str = "utf-8",
+    chunk_bytes: int = 32 << 20,
 ) -> DataFrame:
     """The named attributes, in any case, of every shape as text. Blank values are null.
 
-    `path` is the .shp or .dbf file. Its records have one size, so each task reads a byte range of its own.
+    Each path is a .shp or .dbf file. A file's records have one size, so each task reads a byte range of its own.
     """
-    path = path.removesuffix(".shp") + ".dbf" if path.endswith(".shp") else path
-    header = _read_header(path)
-    missing = [name for name in columns if name.lower() not in header.fields]
-    if missing:
-        raise ValueError(f"{path} has no attribute {', '.join(missing)}")
-    places = {"_state": (0, 1), **{name: header.fields[name.lower()] for name in columns}}
-    record = np.dtype(
-        {
-            "names": list(places),
-            "offsets": [offset for offset, _ in places.values()],
-            "formats": [f"S{width}" for _, width in places.values()],
-            "itemsize": header.record_size,
-        }
-    )
-    per_chunk = max(chunk_bytes // header.record_size, 1)
-
-    def read_chunk(first: int) -> pa.RecordBatch:
-        size = min(per_chunk, header.record_count - first) * header.record_size
-        with _open(path) as file:
-            records = np.frombuffer(file.read_at(size, header.size + first * header.record_size), record)
+    tables = [path.removesuffix(".shp") + ".dbf" if path.endswith(".shp") else path for path in paths]
+    chunks = [chunk for path in tables for chunk in _chunks_of(path, columns, chunk_bytes)]
+
+    def read_chunk(chunk: _Chunk) -> pa.RecordBatch:
+        with _open(chunk.path) as file:
+            records = np.frombuffer(file.read_at(chunk.size, chunk.offset), chunk.record)
         live = records[records["_state"] != DELETED]
-        texts = (np.char.decode(np.char.strip(live[name]), encoding, "replace").tolist() for name in columns)
+        texts = (np.char.decode(np.char.strip(live[name], b" "), encoding, "replace").tolist() for name in columns)
         return pa.record_batch([pa.array([x or None for x in text], pa.string()) for text in texts], list(columns))
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (read_chunk(first) for batch in batches for first in batch.column(0).to_pylist())
+        return (read_chunk(chunks[index]) for batch in batches for index in batch.column(0).to_pylist())
 
-    chunks = spark.range(0, header.record_count, per_chunk, header.record_count // per_chunk + 1)
-    return chunks.mapInArrow(read_chunks, text_schema(columns))
+    return spark.range(len(chunks), numPartitions=max(len(chunks), 1)).mapInArrow(read_chunks, text_schema(columns))
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -69,14 +63,29 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
-def _read_header(path: str) -> _Header:
+def _chunks_of(path: str, columns: Sequence[str], chunk_bytes: int) -> Iterator[_Chunk]:
     with _open(path) as file:
-        record_count, size, record_size = struct.unpack("<4xIHH20x", file.read(32))
-        descriptors = file.read(size - 32)
+        record_count, header_size, record_size = FILE_HEADER.unpack(file.read(FILE_HEADER.size))
+        fields = _field_places(file.read(header_size - FILE_HEADER.size))
+    missing = [name for name in columns if name.lower() not in fields]
+    if missing:
+        raise ValueError(f"{path} has no attribute {', '.join(missing)}")
+    places = {"_state": ("S1", 0), **{name: fields[name.lower()] for name in columns}}
+    formats, offsets = zip(*places.values())
+    record = np.dtype({"names": list(places), "formats": formats, "offsets": offsets, "itemsize": record_size})
+    per_chunk = max(chunk_bytes // record_size, 1)
+    for first in range(0, record_count, per_chunk):
+        size = min(per_chunk, record_count - first) * record_size
+        yield _Chunk(path, header_size + first * record_size, size, record)
+
+
+def _field_places(descriptors: bytes) -> dict[str, tuple[str, int]]:
+    """Each field's numpy format and offset in the record, by its lower-case name."""
+    whole = len(descriptors) - len(descriptors) % FIELD_DESCRIPTOR.size
     fields, offset = {}, 1
-    for name, width in struct.iter_unpack("<11s5xB15x", descriptors[: len(descriptors) // 32 * 32]):
+    for name, width in FIELD_DESCRIPTOR.iter_unpack(descriptors[:whole]):
         if name[0] == END_OF_FIELDS:
             break
-        fields[name.partition(b"\0")[0].decode("latin-1").lower()] = (offset, width)
+        fields[name.partition(b"\0")[0].decode("latin-1").lower()] = (f"S{width}", offset)
         offset += width
-    return _Header(record_count, size, record_size, fields)
+    return fields
