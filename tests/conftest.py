@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from levybook.operators.fixed_width import load_layouts
+from levybook.plans.use_codes import load_use_codes
+from levybook.runtime import small_table
 from levybook.session import build_session
+from levybook.sources.tables import read_table
 from tests.counties import write_damaged_county, write_empty_county
 
 
@@ -16,11 +20,18 @@ def spark():
         # A zone whose clocks change in the weeks of the fetch log, which must not shift any result.
         "spark.sql.session.timeZone": "America/Denver",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def table(spark):
+    """Make a DataFrame of local rows, which Spark spreads over several tasks."""
+    return lambda rows, schema: small_table(spark, list(rows), schema)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -52,6 +63,16 @@ def county():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def layouts(spark, small_county):
+    return load_layouts(read_table(spark, small_county, "record_layouts"))
+
+
+@pytest.fixture(scope="session")
+def use_codes(spark, small_county):
+    return load_use_codes(spark, small_county)
+
+
 @pytest.fixture(scope="session")
 def damaged_county(small_county, tmp_path_factory):
     return write_damaged_county(small_county, tmp_path_factory.mktemp("damaged"))

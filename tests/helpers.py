@@ -1,7 +1,8 @@
 """Comparing results, and reading the source tables without Spark."""
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Hashable, Iterable
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +44,23 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def grouped(pairs: Iterable[tuple]) -> dict[Hashable, list]:
+    """The values of (key, value) pairs by key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
+def merged_sets(sets: Iterable[Iterable]) -> set[frozenset]:
+    """The sets after merging all that overlap, directly or through others."""
+    set_of: dict[Hashable, frozenset] = {}
+    for members in sets:
+        merged = frozenset().union(*(set_of.get(member, {member}) for member in members))
+        set_of.update(dict.fromkeys(merged, merged))
+    return set(set_of.values())
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     df.collect()
