@@ -109,8 +109,8 @@ def test_categorizing_takes_the_maps_code_and_keeps_productive_land(spark, table
     tracts = table([(numbers[0], "000100"), (numbers[1], "000200"), (numbers[1], "000200")], "apn string, tractce string")
     final = categorize(verified, roll, layer_attributes(layer), table([["11111 "]], "zip string"), tracts, use_codes)
     expected = [
-        (numbers[0], "0850", "3.10", "OLD", "Mobile Home", "SFR", "000100"),
-        (numbers[1], "8900", "3.10", "New", "Converted Use Property", "Other", None),
+        (numbers[0], "0850", "3.10", "OLD", "Movable House", "SFR", "000100"),
+        (numbers[1], "8900", "3.10", "New", "Changed Use", "Other", None),
         (numbers[4], "3100", "3.10", "OLD", "N/A", "Industrial", None),
     ]
     assert_same_rows(final.drop("situs_zip"), expected)
