@@ -14,6 +14,8 @@ from levybook.sources.tables import read_tables
 CLUSTER_COUNT = 5
 # k-means finds a local optimum, so the best of a few starts is kept.
 STARTS = 3
+# The default solver fails when it starts with fewer centres than clusters, as it does on very few mixes.
+K_MEANS = {"solver": "row", "weightCol": "tracts", "predictionCol": "cluster"}
 
 
 def land_use_mixes(parcel_layer: DataFrame, census_tracts: DataFrame, use_codes: UseCodes) -> DataFrame:
@@ -40,7 +42,7 @@ def cluster_tracts(tracts: DataFrame, cluster_count: int = CLUSTER_COUNT) -> Dat
     if not mix_count:
         return tracts.selectExpr("* EXCEPT (mix)", "0 AS cluster", "0D AS distance")
     points = mixes.withColumn("features", array_to_vector("mix"))
-    starts = [KMeans(k=cluster_count, weightCol="tracts", predictionCol="cluster", seed=seed) for seed in range(STARTS)]
+    starts = [KMeans(k=cluster_count, seed=seed, **K_MEANS) for seed in range(STARTS)]
     models = run_together(tracts.sparkSession, *(lambda start=start: start.fit(points) for start in starts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
 

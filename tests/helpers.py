@@ -1,6 +1,7 @@
 """Comparing results, and reading the source tables without Spark."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
 
@@ -44,6 +45,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def tidy(text: str | None) -> str | None:
+    """Trimmed, with inner runs of spaces made one, in upper case; None if nothing is left."""
+    return re.sub(" +", " ", (text or "").strip(" ")).upper() or None
+
+
 def grouped(pairs: Iterable[tuple]) -> dict[Hashable, list]:
     """The values of (key, value) pairs by key."""
     groups = defaultdict(list)
