@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from levybook.functions.numbers import is_valid_amount
 from levybook.functions.pages import labelled_amount, page_amount, shown_parcel
+from levybook.operators.columns import with_columns_once
 from levybook.operators.ordering import ordered_scan
 from levybook.plans.pages import FETCH_ORDER, fetch_outcomes
-from levybook.sources.tables import read_table
+from levybook.sources.tables import read_spread, read_table
 
 TOTAL_LABEL = "Total tax 2023"
 SAMPLE_ONE_IN = 50
@@ -15,14 +16,12 @@ SAMPLE_ONE_IN = 50
 
 def misleading_pages(bill_pages: DataFrame) -> DataFrame:
     """The bill pages that are another parcel's, or whose first dollar amount is not their total."""
-    read = bill_pages.withColumns(
-        {
-            "shown_parcel": shown_parcel("html"),
-            "amount": page_amount("html"),
-            "total": labelled_amount("html", TOTAL_LABEL),
-        }
-    )
-    judged = read.selectExpr(
+    readings = {
+        "shown_parcel": shown_parcel("html"),
+        "amount": page_amount("html"),
+        "total": labelled_amount("html", TOTAL_LABEL),
+    }
+    judged = with_columns_once(bill_pages, readings).selectExpr(
         "fetch_id",
         "parcel_no",
         "shown_parcel",
@@ -31,7 +30,7 @@ def misleading_pages(bill_pages: DataFrame) -> DataFrame:
         "total",
         "nvl(total != try_cast(amount AS decimal(38,20)), total IS NOT NULL) AS wrong_amount",
     )
-    return judged.where("if(wrong_parcel OR wrong_amount, shown_parcel, NULL) IS NOT NULL").distinct()
+    return judged.where("shown_parcel IS NOT NULL AND (wrong_parcel OR wrong_amount)").distinct()
 
 
 def amount_history(bill_pages: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def audit_sample(scraped: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = 0)
 
 def page_scrape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetched pages from which the scrape takes a wrong amount."""
-    return misleading_pages(read_table(spark, tables_dir, "bill_pages"))
+    return misleading_pages(read_spread(spark, tables_dir, "bill_pages"))
 
 
 def page_amount_history(spark: SparkSession, tables_dir: str) -> DataFrame:

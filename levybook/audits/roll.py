@@ -8,8 +8,8 @@ from levybook.functions.text import tidied
 from levybook.operators.skew import salted_join
 from levybook.plans.roll import current_parcels, is_parcel_record, load_roll, standardize_roll
 from levybook.runtime import scratch_folder
-from levybook.sources.files import store_parquet
-from levybook.sources.tables import read_table, table_path
+from levybook.sources.files import spread_scan, store_parquet
+from levybook.sources.tables import ROLL_COLUMNS, read_table, table_path
 
 DROPPING_REASONS = ["record_type", "no_use_code"]
 ACRES_TOLERANCE = 0.001
@@ -53,6 +53,26 @@ def repeated_parcels(roll: DataFrame) -> DataFrame:
     )
 
 
+def corrected_fields(roll: DataFrame) -> DataFrame:
+    """Per parcel and `field`, the values in which its last delivered row differs from its first."""
+    ends = roll.where("parcel_no IS NOT NULL").groupBy("parcel_no").agg(
+        F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
+    )
+    compared = ends.where("first_row_id < last_row_id").selectExpr("explode(array(first_row_id, last_row_id)) AS row_id")
+    return (
+        roll.join(compared, "row_id", "semi")
+        .groupBy("parcel_no")
+        .agg(
+            F.max("row_id").alias("row_id"),
+            F.min_by(F.array(ROLL_COLUMNS), "row_id").alias("old_value"),
+            F.max_by(F.array(ROLL_COLUMNS), "row_id").alias("new_value"),
+            F.lit(ROLL_COLUMNS).alias("field"),
+        )
+        .select("parcel_no", "row_id", F.inline(F.arrays_zip("field", "old_value", "new_value")))
+        .where("NOT old_value <=> new_value")
+    )
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Exact counts of nulls, blanks, numbers and distinct values, and the top value, of every text column.
 
@@ -131,9 +151,14 @@ def parcel_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_parcels(load_roll(spark, tables_dir))
 
 
+def roll_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the assessor's late corrections change, field by field, with the old and the new value."""
+    return corrected_fields(load_roll(spark, tables_dir))
+
+
 def roll_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile every text column of the roll as delivered, to see what a load would run into."""
-    return profile_columns(_read_as_delivered(spark, tables_dir))
+    return profile_columns(spread_scan(_read_as_delivered(spark, tables_dir), "row_id"))
 
 
 def split_parcel_families(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.numbers import whole_number
-from levybook.operators.fixed_width import Layouts, parse_fields, unreadable_fields
+from levybook.operators.fixed_width import Layouts, parse_fields, with_unreadable_fields
 from levybook.operators.keys import latest_per_key
 from levybook.plans.charges import PRIMARY_LEVIES, SECONDARY_LEVIES
 from levybook.plans.roll import current_parcels, load_roll
@@ -22,9 +22,9 @@ def faulty_records(records: DataFrame, layouts: Layouts) -> DataFrame:
             "record_length": F.length("record"),
             "unknown_type": ~F.col("rec_type").isin(RECORD_TYPES),
             "bad_key": ~parcel_key().rlike("^[0-9]{8}"),
-            "bad_fields": unreadable_fields({rec_type: layouts[rec_type] for rec_type in RECORD_TYPES}),
         }
     )
+    checked = with_unreadable_fields(checked, {rec_type: layouts[rec_type] for rec_type in RECORD_TYPES}, "bad_fields")
     return checked.where(f"record_length < {RECORD_WIDTH} OR unknown_type OR bad_key OR bad_fields IS NOT NULL")
 
 

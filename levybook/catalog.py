@@ -64,9 +64,11 @@ QUERIES: dict[str, Query] = {
         tracts.unambiguous_parcel_tracts,
         tracts.ambiguous_tract_report,
         categorize.parcel_tax_categorize,
+        categorize.parcel_tax_single_rows,
         full_run.parcel_tax_full_run,
         roll_audits.assessor_row_quarantine,
         roll_audits.parcel_key_duplicates,
+        roll_audits.roll_corrections,
         roll_audits.roll_column_profile,
         roll_audits.split_parcel_families,
         roll_audits.roll_changes_since_scrape,

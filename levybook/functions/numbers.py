@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from levybook.functions.text import ColumnOrName, column
 
-NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-WHOLE_NUMBER = r"^\s*+[+-]?[0-9]++\s*+\z"
-VALID_AMOUNT = r"^[0-9]++(?:\.[0-9]++)?\z"
+NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+WHOLE_NUMBER = r"^\s*[+-]?\d+\s*\z"
+VALID_AMOUNT = r"^\d+(?:\.\d+)?\z"
 
 
 def number(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from levybook.functions.text import ColumnOrName, empty_to_null
 
 # The formats of the treasurer's pages: a dollar amount, the heading, and the parts of a bill line.
 DOLLAR_AMOUNT = r"\$([0-9]++(?:,[0-9]++)*+\.[0-9]++)"
-HEADING = "<h1>Parcel ([^<]*+)</h1>"
+HEADING = "<h1>Parcel ([^<]*)</h1>"
 LINE_START, LINE_MIDDLE, LINE_END = "<tr><td>", "</td><td>", "</td></tr>"
 CELL_DECORATION = "&#36;|[$, ]"
 CELL_AMOUNT = r"^-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
@@ -25,7 +25,7 @@ def shown_parcel(html: ColumnOrName) -> Column:
 
 def bill_lines(html: ColumnOrName) -> Column:
     """The page's labelled lines in order, each to be taken apart with `line_label` and `line_amount`."""
-    return F.regexp_extract_all(html, F.lit(f"{LINE_START}([^<]*+{LINE_MIDDLE}[^<]*+){LINE_END}"), 1)
+    return F.regexp_extract_all(html, F.lit(f"{LINE_START}([^<]*{LINE_MIDDLE}[^<]*){LINE_END}"), 1)
 
 
 def line_label(line: ColumnOrName) -> Column:
@@ -38,7 +38,7 @@ def line_amount(line: ColumnOrName) -> Column:
 
 def labelled_amount(html: ColumnOrName, label: str) -> Column:
     """The amount on the page's first line with exactly this label."""
-    return _cell_amount(F.regexp_extract(html, rf"{LINE_START}\Q{label}\E{LINE_MIDDLE}([^<]*+){LINE_END}", 1))
+    return _cell_amount(F.regexp_extract(html, rf"{LINE_START}\Q{label}\E{LINE_MIDDLE}([^<]*){LINE_END}", 1))
 
 
 def _cell_amount(cell: Column) -> Column:

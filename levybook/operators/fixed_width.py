@@ -1,22 +1,19 @@
 """Fixed-width text: cutting lines into records, and records into typed fields."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.functions.numbers import WHOLE_NUMBER
 from levybook.functions.text import empty_to_null, without_line_breaks
+from levybook.operators.columns import with_columns_once
 from levybook.runtime import collect_bounded
 
 MAX_LAYOUT_FIELDS = 10_000
-
-# Spark finds a character position by walking the text from its start, once for every field. A copy of the
-# record with one byte per character is sliced directly. No number holds a non-ASCII character anyway.
-_IS_ASCII = "length(record) = octet_length(record)"
-_ONE_BYTE_EACH = r"cast(if(_is_ascii, record, regexp_replace(record, r'[^\x00-\x7F]', '?')) AS binary)"
+FIELD_PRECISION = 18
 
 
 @dataclass(frozen=True)
@@ -78,36 +75,26 @@ def parse_fields(
     slices, values = [], []
     for name in names:
         places = {rec_type: layout[name] for rec_type, layout in layouts.items() if name in layout}
-        decimals = {field.decimals for field in places.values()}
-        if len(decimals) != 1:
+        if len({field.decimals for field in places.values()}) != 1:
             raise ValueError(f"the layouts must define {name}, with the same decimals in every record type")
         slices.append(f"{_slice_by_type(places)} AS `{name}`")
-        values.append(f"{_typed(f'`{name}`', decimals.pop(), unit_scale)} AS `{name}`")
+        widest = max(places.values(), key=lambda field: field.width)
+        values.append(f"{_typed(widest, unit_scale)} AS `{name}`")
     kept = [f"`{name}`" for name in records.columns]
-    return (
-        records.selectExpr("*", f"{_IS_ASCII} AS _is_ascii")
-        .selectExpr("*", f"{_ONE_BYTE_EACH} AS _bytes")
-        .selectExpr(*kept, *slices)
-        .selectExpr(*kept, *values)
-    )
+    all_digits = _by_type(layouts, lambda layout: _all_digits(layout[x] for x in numeric_fields(layout) if x in names))
+    return _with_bytes(records).selectExpr(*kept, *slices, f"{all_digits} AS _all_digits").selectExpr(*kept, *values)
 
 
-def unreadable_fields(layouts: Layouts) -> Column:
-    """The names of a record's numeric fields that `parse_fields` gives null for, joined by commas; else null."""
+def with_unreadable_fields(records: DataFrame, layouts: Layouts, name: str) -> DataFrame:
+    """Add the names of the record's numeric fields that don't hold a number, joined by commas; else null."""
 
-    def check(layout: Layout) -> str:
-        fields = [layout[name] for name in numeric_fields(layout)]
-        ends = [1, *(field.start + field.width for field in fields)]
-        # Most records have only digits in these fields, which one pattern confirms without slicing any.
-        all_digits = "".join(f".{{{field.start - end}}}[0-9]{{{field.width}}}" for end, field in zip(ends, fields))
-        tests = [
-            f"if(substring(record, {field.start}, {field.width}) RLIKE r'{WHOLE_NUMBER}', NULL, {field.name!r})"
-            for field in fields
-        ]
-        return f"if(record RLIKE '(?s)^{all_digits}', '', concat_ws({', '.join([repr(','), *tests])}))"
+    def listed(layout: Layout) -> str:
+        fields = [layout[field] for field in numeric_fields(layout)]
+        names = [f"if({_slice(field)} RLIKE r'{WHOLE_NUMBER}', NULL, {field.name!r})" for field in fields]
+        return f"if({_all_digits(fields)}, '', concat_ws({', '.join([repr(','), *names])}))"
 
-    cases = " ".join(f"WHEN {rec_type!r} THEN {check(layout)}" for rec_type, layout in layouts.items())
-    return empty_to_null(F.expr(f"CASE rec_type {cases} END"))
+    checked = with_columns_once(_with_bytes(records), {name: F.expr(_by_type(layouts, listed))})
+    return checked.select(*records.columns, empty_to_null(name).alias(name))
 
 
 def implied_decimal(units: str, scale: int, decimal_type: str) -> str:
@@ -115,6 +102,31 @@ def implied_decimal(units: str, scale: int, decimal_type: str) -> str:
     return f"cast(({units}) * {Decimal(1).scaleb(-scale):f} AS {decimal_type})"
 
 
+def _with_bytes(records: DataFrame) -> DataFrame:
+    """Add a copy of the record with one byte per character, in which non-ASCII characters are '?'.
+
+    Spark finds a position in text by walking it from its start, once for every field. Bytes are sliced directly.
+    """
+    one_byte_each = r"binary(if(_is_ascii, record, regexp_replace(record, r'[^\x00-\x7F]', '?'))) AS _bytes"
+    return records.selectExpr("*", "length(record) = octet_length(record) AS _is_ascii").selectExpr("*", one_byte_each)
+
+
+def _by_type(layouts: Layouts, sql_for: Callable[[Layout], str]) -> str:
+    cases = " ".join(f"WHEN {rec_type!r} THEN {sql_for(layout)}" for rec_type, layout in layouts.items())
+    return f"CASE rec_type {cases} END"
+
+
+def _all_digits(fields: Iterable[Field]) -> str:
+    """SQL for whether all these fields are filled with digits. Most records' are, and need no test per field."""
+    stretches: list[range] = []
+    for field in fields:
+        start = stretches.pop().start if stretches and stretches[-1].stop == field.start else field.start
+        stretches.append(range(start, field.start + field.width))
+    is_whole = f"length(_bytes) >= {max((at.stop - 1 for at in stretches), default=0)}"
+    digits = (rf"string(substring(_bytes, {at.start}, {len(at)})) RLIKE r'^\d+\z'" for at in stretches)
+    return " AND ".join([is_whole, *digits])
+
+
 def _slice_by_type(places: Mapping[str, Field]) -> str:
     types_by_place: dict[Field, list[str]] = {}
     for rec_type, field in places.items():
@@ -130,12 +142,16 @@ def _slice(field: Field) -> str:
     return f"if(_is_ascii, {of_bytes}, substring(record, {field.start}, {field.width}))"
 
 
-def _typed(text: str, decimals: int | None, unit_scale: int | None) -> str:
+def _typed(field: Field, unit_scale: int | None) -> str:
+    text, decimals = f"`{field.name}`", field.decimals
     if decimals is None:
         return text
-    units = f"if({text} RLIKE r'{WHOLE_NUMBER}', try_cast({text} AS bigint), NULL)"
+    units = f"if(_all_digits OR {text} RLIKE r'{WHOLE_NUMBER}', try_cast({text} AS bigint), NULL)"
     if unit_scale is None:
-        return implied_decimal(units, decimals, f"decimal(18,{decimals})")
+        # With this many digits the product already has the wanted type, which saves rounding every value twice.
+        digits = max(FIELD_PRECISION - decimals - 1, min(field.width, FIELD_PRECISION))
+        exact_type = f"decimal({FIELD_PRECISION},{decimals})"
+        return implied_decimal(f"try_cast({units} AS decimal({digits},0))", decimals, exact_type)
     if unit_scale < decimals:
         raise ValueError(f"{text} has more than {unit_scale} decimals")
     return f"{units} * {10 ** (unit_scale - decimals)}"

@@ -98,7 +98,7 @@ def _points_in_reach(points: DataFrame, groups: Sequence[str]) -> DataFrame:
         seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{m}")
     grids = points.groupBy(*groups).agg(F.collect_set("cell").alias("cells"))
     filed = (
-        attach_by_key(points, grids, groups, "inner")
+        attach_by_key(points, grids, groups)
         .selectExpr(*groups, "x AS x2", "y AS y2", "ids", "explode(cells) AS cell")
         .selectExpr("*", *(f"{cell_of(f'ln({m}2)')} AS cell_{m}" for m in "xy"))
     )

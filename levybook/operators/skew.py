@@ -37,7 +37,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), F.lit(salts)).cast("int")
     dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return attach_by_key(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    # An inner join could broadcast the dealt rows instead, and one task would then make all of a hot key's matches.
+    return attach_by_key(dealt, copied.hint("merge") if how == "inner" else copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from levybook.functions.text import trimmed, without_empty_text
 from levybook.operators.keys import attach_by_key
 from levybook.operators.skew import salted_join
-from levybook.plans.layer import layer_attributes
-from levybook.plans.roll import legal_class, load_roll
+from levybook.plans.layer import layer_attributes, newest_shapes
+from levybook.plans.roll import current_parcels, legal_class, load_roll
 from levybook.plans.tracts import parcel_tracts
 from levybook.plans.use_codes import UseCodes, is_productive, load_use_codes, with_categories
 from levybook.plans.validation import load_flagged, treasurer_tax_validation
@@ -16,6 +16,7 @@ from levybook.sources.files import store_csv
 from levybook.sources.tables import read_table, read_tables
 
 UNDECIDED_CATEGORY, CATCH_ALL_CATEGORY = "TBD", "Other"
+DESCRIPTION = ["legal_class", "city", "minor_category", "major_category", "tractce"]
 
 
 def listed_zips(zip_codes: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def categorize(
     for both effects. `verified` is read twice and should be a stored table.
     """
     # The narrow sources are joined first, so that the wide verified rows are shuffled only once.
-    on_roll = roll.where("parcel_no IS NOT NULL").select("parcel_no", "situs_city", legal_class().alias("legal_class"))
+    on_roll = roll.where("parcel_no IS NOT NULL").select("parcel_no", "situs_city", legal_class())
     described = on_roll.join(layer, "parcel_no", "left").selectExpr(
         "parcel_no", "puc", "legal_class", "coalesce(city, situs_city) AS city"
     )
@@ -46,13 +47,28 @@ def categorize(
 
     zips = listed_zips(zip_codes).select("zip")
     rows = salted_join(verified, located, ["parcel_no"], "inner").join(zips, trimmed("situs_zip") == zips.zip)
-    recoded = rows.withColumn("property_use_code", F.coalesce("puc", "property_use_code"))
-    return (
-        with_categories(recoded, "property_use_code", use_codes)
-        .where(is_productive())
-        .replace(UNDECIDED_CATEGORY, CATCH_ALL_CATEGORY, "major_category")
-        .selectExpr(*verified.columns, "legal_class", "city", "minor_category", "major_category", "tractce")
+    return _productive(rows, use_codes).selectExpr(*verified.columns, *DESCRIPTION)
+
+
+def one_row_per_parcel(
+    verified: DataFrame, roll: DataFrame, parcel_layer: DataFrame, census_tracts: DataFrame, use_codes: UseCodes
+) -> DataFrame:
+    """Like `categorize`, but with each productive parcel once, whatever its ZIP, so that sums are right.
+
+    A parcel takes its current roll row, its newest shape, and its greatest amount that the treasurer doesn't
+    contradict, or else its greatest. All sources are reduced to one row per parcel before they are joined.
+    """
+    amounts = verified.where("parcel_no IS NOT NULL AND tax_2023 IS NOT NULL").groupBy("parcel_no")
+    taxes = amounts.agg(F.expr("max(struct(treasurer_verified, double(tax_2023) AS tax)) AS best"))
+    parcels = (
+        current_parcels(roll, "situs_zip", "situs_city", "property_use_code", "acres_clean", legal_class())
+        .join(taxes.select("parcel_no", "best.*"), "parcel_no")
+        .join(newest_shapes(parcel_layer), "parcel_no", "left")
+        .join(parcel_tracts(census_tracts.dropna(), merge_repeats=True), "parcel_no", "left")
+        .withColumns({"city": F.coalesce("city", "situs_city"), "tax_per_acre": F.try_divide("tax", "acres_clean")})
     )
+    measures = ["acres_clean", "tax", "tax_per_acre", "treasurer_verified"]
+    return _productive(parcels, use_codes).select("parcel_no", "situs_zip", "property_use_code", *measures, *DESCRIPTION)
 
 
 def load_categorized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +98,17 @@ def parcel_tax_categorize(spark: SparkSession, tables_dir: str, single_file: boo
     layer = layer_attributes(read_table(spark, tables_dir, "parcel_layer"))
     final = categorize(verified, roll, layer, zip_codes, tracts, use_codes)
     return store_csv(final, f"{folder}/categorized", single_file).rows
+
+
+def parcel_tax_single_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final table with exactly one row per taxed, productive parcel, for totals without double counting."""
+    layer, tracts = read_tables(spark, tables_dir, "parcel_layer", "census_tracts")
+    verified, roll = load_flagged(spark, tables_dir), load_roll(spark, tables_dir)
+    return one_row_per_parcel(verified, roll, layer, without_empty_text(tracts), load_use_codes(spark, tables_dir))
+
+
+def _productive(rows: DataFrame, use_codes: UseCodes) -> DataFrame:
+    """The rows on productive land with their categories, going by the map's use code where it has one."""
+    recoded = rows.withColumn("property_use_code", F.coalesce("puc", "property_use_code"))
+    productive = with_categories(recoded, "property_use_code", use_codes).where(is_productive())
+    return productive.replace(UNDECIDED_CATEGORY, CATCH_ALL_CATEGORY, "major_category")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.numbers import number, valid_amount
 from levybook.functions.text import without_empty_text
+from levybook.operators.columns import with_columns_once
 from levybook.plans.scrape import restore_scrape_folder
 from levybook.runtime import scratch_folder, work_folder
 from levybook.sources.files import Stored, store_parquet
@@ -31,7 +32,7 @@ def consolidate_folder(folder: PartitionedFolder, output: str) -> Stored:
 def taxed_rows(scraped: DataFrame) -> DataFrame:
     """The scraped rows with a valid amount and some land, with `tax`, `acres` and `tax_per_acre` as numbers."""
     return (
-        scraped.withColumns({"tax": valid_amount("tax_2023"), "acres": number("acres_clean")})
+        with_columns_once(scraped, {"tax": valid_amount("tax_2023"), "acres": number("acres_clean")})
         .where("tax IS NOT NULL AND acres > 0")
         .selectExpr("*", "try_divide(tax, acres) AS tax_per_acre")
     )

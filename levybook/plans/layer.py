@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from levybook.functions.text import without_empty_text
 from levybook.operators.keys import latest_per_key
 from levybook.operators.skew import salted_join
-from levybook.plans.roll import load_roll
+from levybook.plans.roll import clean_roll
 from levybook.runtime import materialize, scratch_folder
 from levybook.sources.batches import KeyedTable
 from levybook.sources.files import Stored, store_csv
-from levybook.sources.tables import read_table
+from levybook.sources.tables import read_spread, read_table
 
 LAYER_ATTRIBUTES = ["apn", "puc", "city", "zipcode"]
 
@@ -26,13 +26,17 @@ def ingest_layer(parcel_layer: DataFrame, output: str, single_file: bool = False
     return store_csv(layer_attributes(parcel_layer), output, single_file)
 
 
+def newest_shapes(parcel_layer: DataFrame) -> DataFrame:
+    """The `puc` and `city` of the shape that was drawn last for each parcel."""
+    shapes = layer_attributes(parcel_layer, "objectid").where("parcel_no IS NOT NULL")
+    return latest_per_key(shapes, ["parcel_no"], ["objectid"], ["puc", "city"])
+
+
 def compare_with_layer(roll: DataFrame, parcel_layer: DataFrame) -> DataFrame:
     """For each roll row, its use code and city before and after taking those of the parcel's newest shape."""
-    shapes = layer_attributes(parcel_layer, "objectid").where("parcel_no IS NOT NULL")
-    newest = latest_per_key(shapes, ["parcel_no"], ["objectid"], ["puc", "city"])
     code, city = F.coalesce("puc", "property_use_code"), F.coalesce("city", "situs_city")
     rows = roll.select("row_id", "parcel_no", "property_use_code", "situs_city")
-    return salted_join(rows, newest, ["parcel_no"]).select(
+    return salted_join(rows, newest_shapes(parcel_layer), ["parcel_no"]).select(
         "row_id",
         "parcel_no",
         F.col("property_use_code").alias("old_use_code"),
@@ -67,7 +71,7 @@ def parcel_layer_ingest(spark: SparkSession, tables_dir: str, single_file: bool
 
 def use_code_city_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the cleaned roll, merge the map's newer use codes and cities into it, and mark what changed."""
-    roll = load_roll(spark, tables_dir)
+    roll = clean_roll(read_spread(spark, tables_dir, "assessor_roll"))
     stored_roll = KeyedTable(spark, scratch_folder(spark, "roll"), roll.schema.toDDL(), ["row_id"])
     stored_roll.upsert(roll, 0)
     return refresh_roll(stored_roll, read_table(spark, tables_dir, "parcel_layer"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.pages import bill_lines, line_amount, line_label, page_amount
+from levybook.operators.columns import with_columns_once
 from levybook.operators.keys import latest_per_key
 from levybook.plans.roll import load_roll
 from levybook.runtime import materialize, scratch_folder
 from levybook.sources import filesystem
-from levybook.sources.tables import SCHEMAS, read_table
+from levybook.sources.tables import SCHEMAS, read_spread, read_table
 from levybook.sources.web import BillSite, fetch_pages
 
 # The values of `crawl_round`: which job asked for a page.
@@ -27,7 +28,7 @@ AmountLookup = Callable[[DataFrame, int], DataFrame]
 
 def fetch_outcomes(bill_pages: DataFrame) -> DataFrame:
     """The log with each page reduced to its `amount`, so that no HTML is ever shuffled."""
-    return bill_pages.withColumn("amount", page_amount("html")).drop("html")
+    return with_columns_once(bill_pages, {"amount": page_amount("html")}).drop("html")
 
 
 def latest_amounts(bill_pages: DataFrame, crawl_round: int) -> DataFrame:
@@ -93,4 +94,4 @@ def page_amount_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_bill_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled line of the fetched bills, such as totals, levies and state aid."""
-    return extract_bill_lines(read_table(spark, tables_dir, "bill_pages"))
+    return extract_bill_lines(read_spread(spark, tables_dir, "bill_pages"))

@@ -12,7 +12,7 @@ from levybook.operators.keys import latest_per_key
 from levybook.runtime import scratch_folder, work_folder
 from levybook.sources.deliveries import write_roll_shards
 from levybook.sources.files import Stored, read_csv_shards, store_parquet
-from levybook.sources.tables import ROLL_COLUMNS, read_table
+from levybook.sources.tables import ROLL_COLUMNS, read_spread, read_table
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def current_parcels(roll: DataFrame, *columns: Column | str) -> DataFrame:
 
 def legal_class() -> Column:
     """The land's first legal class with its percent of the value, such as '3.100'."""
-    return F.concat("land_1st", F.lit("."), "land_ratio_1st")
+    return F.concat("land_1st", F.lit("."), "land_ratio_1st").alias("legal_class")
 
 
 def market_value() -> Column:
@@ -86,5 +86,5 @@ def load_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assessor_roll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the roll from its CSV shards, clean it and store it."""
     with work_folder(spark, "shards") as delivery:
-        shards = write_roll_shards(read_table(spark, tables_dir, "assessor_roll"), f"{delivery}/assessor")
+        shards = write_roll_shards(read_spread(spark, tables_dir, "assessor_roll"), f"{delivery}/assessor")
         return ingest_roll(spark, shards, f"{scratch_folder(spark, 'roll')}/roll").rows

@@ -11,7 +11,7 @@ from levybook.operators.fixed_width import Layouts, load_layouts, numeric_fields
 from levybook.runtime import run_together, scratch_folder, work_folder
 from levybook.sources.deliveries import extract_line
 from levybook.sources.files import Stored, read_lines, store_parquet
-from levybook.sources.tables import read_table, read_tables
+from levybook.sources.tables import read_spread, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +76,8 @@ def control_totals(tables: Mapping[str, DataFrame], layouts: Layouts) -> DataFra
 
 def load_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Layouts]:
     """The tagged records and their layouts, straight from the source tables."""
-    lines, record_layouts = read_tables(spark, tables_dir, "treasurer_extract", "record_layouts")
-    return tag_records(lines), load_layouts(record_layouts)
+    lines = read_spread(spark, tables_dir, "treasurer_extract")
+    return tag_records(lines), load_layouts(read_table(spark, tables_dir, "record_layouts"))
 
 
 def treasurer_record_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ SLOT_BASES = {"land": "land_full_cash_value", "improvement": "imp_full_cash_valu
 
 def effective_rates(roll: DataFrame, scraped: DataFrame) -> DataFrame:
     """Tax per dollar of market value in each legal class, in total and for its median parcel."""
-    valued = current_parcels(roll, legal_class().alias("legal_class"), market_value().alias("value"))
+    valued = current_parcels(roll, legal_class(), market_value().alias("value"))
     taxed = valued.join(parcel_taxes(scraped), "parcel_no").where("value > 0 AND tax IS NOT NULL")
     parcels = materialize(taxed.selectExpr("legal_class", "tax", "value", "tax / value AS rate"))
     totals = parcels.groupBy("legal_class").agg(F.sum("tax").alias("total_tax"), F.sum("value").alias("total_value"))

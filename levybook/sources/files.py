@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from levybook.runtime import run_together, small_table
+from levybook.runtime import estimated_bytes, run_together, small_table
+from levybook.sources import filesystem
 
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 CSV_WRITE_OPTIONS = {
@@ -23,6 +24,7 @@ CSV_WRITE_OPTIONS = {
     # A file whose values may hold line breaks is read by a single task, so no file may grow large.
     "maxRecordsPerFile": 500_000,
 }
+MIN_SPREAD_BYTES, MAX_SPREAD_BYTES_PER_CORE = 2 << 20, 128 << 20
 
 
 class Stored(NamedTuple):
@@ -66,6 +68,22 @@ def store_parquet(df: DataFrame, path: str) -> Stored:
     return Stored(df.sparkSession.read.schema(df.schema).parquet(path), written.get["rows"])
 
 
+def spread_scan(scan: DataFrame, by: str) -> DataFrame:
+    """Deal the rows of a Parquet scan out to all cores if its row groups would occupy fewer than half of them.
+
+    This pays before costly work per row on a table that was written in one piece. A large table has
+    enough row groups and is never shuffled for it.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not MIN_SPREAD_BYTES <= estimated_bytes(scan) <= cores * MAX_SPREAD_BYTES_PER_CORE:
+        return scan
+    files = scan.inputFiles()
+    if 2 * len(files) >= cores or 2 * sum(filesystem.row_group_count(spark, file) for file in files) >= cores:
+        return scan
+    return scan.repartition(cores, by)
+
+
 def with_file_order(scan: DataFrame, name: str, bits: int = 62) -> DataFrame:
     """Add to the scan of one folder a number that rises with the file name, then the place in the file.
 

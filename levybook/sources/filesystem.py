@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +25,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def row_group_count(spark: SparkSession, file_uri: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share in reading it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file_uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), location)
+    with closing(reader):
+        return reader.getRowGroups().size()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -62,22 +70,16 @@ def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return default
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small JSON value. It is renamed into place, so a stop never leaves half a note."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = system.create(draft)
-    try:
+    with closing(system.create(draft)) as stream:
         stream.write(json.dumps(value).encode())
-    finally:
-        stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE

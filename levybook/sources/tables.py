@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from levybook.sources.files import read_csv
+from levybook.sources.files import read_csv, spread_scan
 
 # The columns of the assessor's roll, in the order and spelling of the office's files.
 ROLL_COLUMNS = """
@@ -60,6 +60,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for jobs that do much per row: all cores get rows, however the table was written."""
+    scan = read_table(spark, tables_dir, name)
+    return spread_scan(scan, by=scan.columns[0])
+
+
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in names]
 

@@ -41,8 +41,8 @@ def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJo
 
     def store(batch: DataFrame, batch_id: int) -> None:
         fetches.write(batch, batch_id)
-        failures = fetches.read().where("amount IS NULL")
-        state.upsert(_next_state(state.read(before=batch_id), fetches.read_batches([batch_id]), failures), batch_id)
+        arrived, earlier = fetches.read_batches([batch_id]).drop("batch"), fetches.read(before=batch_id)
+        state.upsert(_next_state(state.read(before=batch_id), arrived, earlier), batch_id)
 
     def result() -> DataFrame:
         return state.read().selectExpr(
@@ -159,17 +159,30 @@ def _new_fetches(spark: SparkSession, inbox: str, *columns: Column | str) -> Dat
     return _fetches(spark, inbox).select("fetch_id", *columns).dropDuplicates(["fetch_id"])
 
 
-def _next_state(before: DataFrame, arrived: DataFrame, failures: DataFrame) -> DataFrame:
-    """The new state of the parcels that have a fetch in `arrived`."""
+def _next_state(before: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new state of the parcels that have a fetch in `arrived`.
+
+    Failures are counted afresh only after a new last success, so none older than the batch's oldest fetch is
+    needed. Parquet's statistics skip those, and a batch's cost doesn't grow with the length of the log.
+    """
     good = "if(amount IS NULL, NULL, struct(fetched_at, fetch_id, amount))"
     news = arrived.groupBy("parcel_no").agg(F.count("*").alias("added"), F.expr(f"max({good}) AS new_good"))
     parcels = news.join(before, "parcel_no", "left").selectExpr(
-        "parcel_no", "added + coalesce(fetch_count, 0) AS fetch_count", "greatest(good, new_good) AS good"
+        "parcel_no",
+        "added + coalesce(fetch_count, 0) AS fetch_count",
+        "greatest(good, new_good) AS good",
+        "NOT greatest(good, new_good) <=> good AS afresh",
+        "coalesce(failures_since, 0) AS counted",
+    )
+    recent = earlier.where(F.col("fetched_at") >= arrived.select(F.min("fetched_at")).scalar())
+    fetches = arrived.withColumn("is_new", F.lit(True)).unionByName(recent.withColumn("is_new", F.lit(False)))
+    uncounted = (
+        attach_by_key(fetches.where("amount IS NULL"), parcels, ["parcel_no"], "inner")
+        .where("is_new OR afresh")
+        .where("good IS NULL OR (fetched_at, fetch_id) > (good.fetched_at, good.fetch_id)")
     )
-    is_open = "good IS NULL OR (fetched_at, fetch_id) > (good.fetched_at, good.fetch_id)"
-    open_failures = attach_by_key(failures, parcels, ["parcel_no"], "inner").where(is_open).groupBy("parcel_no").count()
-    return parcels.join(open_failures, "parcel_no", "left").selectExpr(
-        *parcels.columns, "coalesce(count, 0) AS failures_since"
+    return parcels.join(uncounted.groupBy("parcel_no").count(), "parcel_no", "left").selectExpr(
+        "parcel_no", "fetch_count", "good", "if(afresh, 0, counted) + coalesce(count, 0) AS failures_since"
     )
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from levybook.operators.fixed_width import Field, load_layouts, parse_fields, split_records, unreadable_fields
+from levybook.operators.fixed_width import Field, load_layouts, parse_fields, split_records, with_unreadable_fields
 from levybook.plans.treasurer import treasurer_main_records, treasurer_personal_records
 from levybook.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, defined
@@ -66,7 +66,7 @@ def test_fields_that_cannot_be_read_exactly_are_refused(table, names, unit_scale
 
 def test_unreadable_fields_are_named_in_order(table):
     rows = [(1, "A", "Ann001231500"), (2, "A", "Ann -123 15 "), (3, "A", "Ann"), (4, "A", "Ann00123x"), (5, "C", "")]
-    named = table(rows, RECORDS).select("id", unreadable_fields(LAYOUTS))
+    named = with_unreadable_fields(table(rows, RECORDS), LAYOUTS, "bad").select("id", "bad")
     assert dict(named.collect()) == {1: None, 2: None, 3: "tax,rate", 4: "rate", 5: None}
 
 
