@@ -43,7 +43,7 @@ def configure(spark):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     yield change
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 

@@ -54,6 +54,13 @@ def test_salting_spreads_a_hot_key_of_exact_copies(configure, many_tasks, one_th
     assert sum(salted) == 90_000 and max(salted) < 10_000
 
 
+def test_salted_rows_stay_spread_although_they_are_few_enough_to_broadcast(spark, configure, one_third_hot):
+    configure({HOT_ROWS_SETTING: "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    larger_lookup = spark.range(-1, 2_000_000).toDF("key")
+    salted = rows_per_task(salted_join(one_third_hot[0], larger_lookup, ["key"], "inner"))
+    assert sum(salted) == 90_000 and max(salted) < 30_000
+
+
 def test_adaptive_execution_can_split_a_join_between_aggregates_on_its_key(configure, many_tasks, one_third_hot):
     configure(
         {

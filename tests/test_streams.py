@@ -71,11 +71,12 @@ def dying_after_its_write(job):
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_files_and_a_crash_give_the_defined_result(spark, small_county, followers, inbox, tmp_path, name):
     source = STREAMED_TABLES[name]
-    rows = read_table(spark, small_county, source).toArrow()
+    table = read_table(spark, small_county, source)
+    rows = table.toArrow()
     order = random.Random(10).sample(range(rows.num_rows), rows.num_rows)
     deliveries = [order[0::3], order[1::3], order[2::3] + (order[:90] if source == "bill_pages" else [])]
     for number, delivery in enumerate(deliveries):
-        WRITERS[source](spark.createDataFrame(rows.take(delivery))).save(f"{inbox}/{number}")
+        WRITERS[source](spark.createDataFrame(rows.take(delivery), table.schema)).save(f"{inbox}/{number}")
         job = followers[name](spark, inbox, f"{tmp_path}/output")
         if number == 1:
             with pytest.raises(StreamingQueryException):
