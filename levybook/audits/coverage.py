@@ -56,7 +56,7 @@ def loss_funnel(
     zips = listed_zips(zip_codes).groupBy("zip").agg(F.count("*").alias("zip_rows"))
 
     narrow = verified.select("parcel_no", "property_use_code", "tax_2023", trimmed("situs_zip").alias("zip"))
-    rows = with_categories(salted_join(narrow, parcels, ["parcel_no"]), "property_use_code", use_codes)
+    rows = with_categories(salted_join(narrow, parcels, "parcel_no"), "property_use_code", use_codes)
     kept_shapes = F.col("productive_shapes") + F.when(is_productive(), F.col("uncoded_shapes")).otherwise(0)
     output_rows = F.coalesce(F.col("roll_rows") * F.col("zip_rows") * kept_shapes, F.lit(0))
     outcome = (

@@ -39,7 +39,7 @@ def repeated_parcels(roll: DataFrame) -> DataFrame:
     repeated = rows.groupBy("parcel_no").count().where("count > 1")
     # Few parcels repeat, so the costly distinct counts run on their rows alone.
     return (
-        salted_join(rows, repeated, ["parcel_no"], "semi")
+        salted_join(rows, repeated, "parcel_no", "semi")
         .groupBy("parcel_no")
         .agg(
             F.count("*").alias("row_count"),
@@ -130,7 +130,7 @@ def changes_since_scrape(scraped: DataFrame, roll: DataFrame) -> DataFrame:
         "acres_clean": F.coalesce(F.abs(old_acres - acres) > ACRES_TOLERANCE, ~old_acres.eqNullSafe(acres)),
     }
     return (
-        salted_join(scraped.select("parcel_no", *differs), current, ["parcel_no"], "inner")
+        salted_join(scraped.select("parcel_no", *differs), current, "parcel_no", "inner")
         .groupBy("parcel_no", "row_id")
         .agg(F.count("*").alias("scraped_rows"), *(F.count_if(test).alias(name) for name, test in differs.items()))
         .unpivot(["parcel_no", "row_id", "scraped_rows"], list(differs), "field", "stale_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from levybook.functions.numbers import whole_number
 from levybook.operators.fixed_width import Layouts, parse_fields, with_unreadable_fields
 from levybook.operators.keys import latest_per_key
-from levybook.plans.charges import PRIMARY_LEVIES, SECONDARY_LEVIES
+from levybook.plans.charges import PRIMARY_LEVIES, SECONDARY_LEVIES, UNIT_SCALE, dollars
 from levybook.plans.roll import current_parcels, load_roll
 from levybook.plans.treasurer import MAIN, RECORD_TYPES, RECORD_WIDTH, load_records, of_type, parcel_key, parcel_number
 from levybook.runtime import scratch_folder
@@ -49,18 +49,20 @@ def miscomputed_levies(records: DataFrame, layouts: Layouts) -> DataFrame:
     base_of = {levy: base for base, levies in LEVY_BASES.items() for levy in levies}
     fields = [*LEVY_BASES, *(f"{levy}_{kind}" for levy in base_of for kind in ("tax", "rate"))]
     lines = ", ".join(f"'{levy}', {base}, {levy}_rate, {levy}_tax" for levy, base in base_of.items())
-    one_row_per_levy = f"stack({len(base_of)}, {lines}) AS (levy, base, rate, billed)"
+    one_row_per_levy = f"stack({len(base_of)}, {lines}) AS (levy, base, rate, billed_units)"
     return (
-        parse_fields(of_type(records, MAIN), {MAIN: layouts[MAIN]}, fields)
+        parse_fields(of_type(records, MAIN), {MAIN: layouts[MAIN]}, fields, UNIT_SCALE)
         .withColumns({"parcel_key": parcel_key(), **{base: whole_number(base) for base in LEVY_BASES}})
         .selectExpr("line_id", "record_no", "parcel_key", one_row_per_levy)
+        # Floats are enough to pass over the many levies that are within a cent before rounding.
+        .where(f"abs(billed_units - double(base) * rate / 100) > {10**UNIT_SCALE // 100}")
         .selectExpr(
             "line_id",
             "record_no",
             "levy",
             "parcel_key",
-            "billed",
-            "cast(cast(base AS decimal(16,0)) * rate * 0.01 AS decimal(18,2)) AS expected",
+            f"{dollars('billed_units', 'decimal(18,2)')} AS billed",
+            f"cast(cast(base AS decimal(16,0)) * {dollars('rate')} * 0.01 AS decimal(18,2)) AS expected",
             "cast(billed - expected AS decimal(18,2)) AS gap",
         )
         .where("abs(gap) > 0.01")

@@ -2,11 +2,14 @@
 
 Adaptive execution recognizes a hot key by its bytes in the shuffle. Rows that are nearly alike compress so
 well that it can miss them, and it cannot know that the join will multiply them. Here the rows are counted.
+A hot key's rows are then dealt out over many salts, and its rows in the other tables are copied to each salt.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key
@@ -16,37 +19,88 @@ from levybook.runtime import estimated_bytes
 HOT_ROWS_SETTING, HOT_ROWS = "spark.levybook.hotKeyRows", 50_000
 # A key at the threshold has this many rows in the sample, so its count is off by about 5%.
 SAMPLED_ROWS_PER_HOT_KEY = 500
-# Should more keys be hot, the lesser ones are joined unsalted and left to adaptive execution.
+# Any further hot key holds under a thousandth of the rows. It is joined in full, but without a salt.
 MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 # A table no larger than a hot key's rows at this size takes one task moments, and isn't searched for any.
 TYPICAL_ROW_BYTES = 40
+SALT = "_salt"
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Like `attach_by_key`, but the rows of a hot key are dealt out over all tasks, each with a copy of its matches.
+class Side(NamedTuple):
+    """A table to join. One that `repeats` keys is searched for hot ones, and so should be cheap to read twice."""
 
-    Finding those keys takes a pass over the key columns, so `rows` should be a scan or a materialized table.
+    table: DataFrame
+    how: Literal["inner", "left"]
+    repeats: bool = True
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Like `attach_by_key`, for a `lookup` with few rows per key, but with the hot keys of `rows` salted.
+
+    Finding those keys takes a pass over the key column, so `rows` should be a scan or a materialized table.
     """
-    hot = hot_key_hashes(rows, keys)
+    (hot,) = hot_keys([rows], key)
     if not hot:
-        return attach_by_key(rows, lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The task's number separates exact copies. Unlike a random salt, this one is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), F.lit(salts)).cast("int")
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    # An inner join could broadcast the dealt rows instead, and one task would then make all of a hot key's matches.
-    return attach_by_key(dealt, copied.hint("merge") if how == "inner" else copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The xxhash64 of the hot keys, largest first. They are judged by a sample, which affects speed only."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    if estimated_bytes(rows) < hot_rows * TYPICAL_ROW_BYTES:
-        return []
+        return attach_by_key(rows, lookup, [key], how)
+    dealt, copied = _with_salt(rows, key, dealt=hot, copied=[]), _with_salt(lookup, key, dealt=[], copied=hot)
+    # An inner join could broadcast the dealt rows, and one task would then make all their matches.
+    return attach_by_key(dealt, copied.hint("merge") if how == "inner" else copied, [key, SALT], how).drop(SALT)
+
+
+def salted_join_all(rows: DataFrame, key: str, *sides: Side) -> DataFrame:
+    """Join several tables on one key, in a single shuffle of each, whichever of them a key is hot in.
+
+    A hot key is dealt out in the table that has most of its rows. A null key matches nothing.
+    """
+    sides = [side._replace(table=side.table.where(F.col(key).isNotNull())) for side in sides]
+    ours, *theirs = hot_keys([rows, *(side.table if side.repeats else None for side in sides)], key)
+    hot = [value for values in [ours, *theirs] for value in values]
+    if not hot:
+        return reduce(lambda joined, side: joined.join(side.table, key, side.how), sides, rows)
+    joined = _with_salt(rows, key, ours, copied=hot)
+    for side, dealt in zip(sides, theirs):
+        table = _with_salt(side.table, key, dealt, copied=hot).withColumn("_matched", F.lit(True))
+        joined = joined.join(table.hint("merge"), [key, SALT], side.how)
+        # A key that is dealt out here does have matches, if not under every salt.
+        joined = joined.where(F.col("_matched") | ~_is_among(key, dealt)).drop("_matched")
+    return joined.drop(SALT)
+
+
+def hot_keys(tables: Sequence[DataFrame | None], key: str) -> list[list]:
+    """For each table, the keys that are hot in it and no hotter in another. None stands for a table without any.
+
+    They are judged by a sample, which affects speed only.
+    """
+    hot: list[list] = [[] for _ in tables]
+    hot_rows = int(tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     fraction = min(SAMPLED_ROWS_PER_HOT_KEY / hot_rows, 1.0)
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.hash for row in hot.take(MAX_HOT_KEYS)]
+    samples = [
+        table.sample(fraction, seed=0).select(key, F.lit(index).alias("_table"))
+        for index, table in enumerate(tables)
+        if table is not None and estimated_bytes(table) >= hot_rows * TYPICAL_ROW_BYTES
+    ]
+    if samples:
+        counts = reduce(DataFrame.union, samples).groupBy(key, "_table").count()
+        largest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        for value, index in {value: index for value, index, _ in reversed(largest)}.items():
+            hot[index].append(value)
+    return hot
+
+
+def _with_salt(table: DataFrame, key: str, dealt: Sequence, copied: Sequence) -> DataFrame:
+    """Give each row of a `dealt` key one of the salts, each of another `copied` key all of them, and the rest 0."""
+    salts = SALTS_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The task's number separates exact copies. Unlike a random salt, this one is the same when a task is retried.
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), F.lit(salts)).cast("int")
+    salted = table.withColumn(SALT, F.when(_is_among(key, dealt), drawn).otherwise(0) if dealt else F.lit(0))
+    copied = [value for value in copied if value not in dealt]
+    if not copied:
+        return salted
+    last = F.when(_is_among(key, copied), salts - 1).otherwise(F.col(SALT))
+    return salted.withColumn(SALT, F.explode(F.sequence(SALT, last)))
+
+
+def _is_among(key: str, values: Sequence) -> Column:
+    """Whether the key, null included, is one of the values. Never null."""
+    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))

@@ -49,7 +49,7 @@ def refetched_rows(consolidated: DataFrame, amounts: AmountLookup) -> DataFrame:
     parcels = open_parcels(consolidated).select("parcel_no")
     outcomes = parcels.join(amounts(parcels, BACKFILL_CRAWL), "parcel_no", "left")
     return (
-        salted_join(consolidated.where(~is_valid_amount("tax_2023")), outcomes, ["parcel_no"], "inner")
+        salted_join(consolidated.where(~is_valid_amount("tax_2023")), outcomes, "parcel_no", "inner")
         .withColumn("tax_2023", F.col("amount"))
         .withColumn("tax_per_acre", tax_per_acre())
         .drop("amount")

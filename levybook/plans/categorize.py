@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.text import trimmed, without_empty_text
-from levybook.operators.keys import attach_by_key
-from levybook.operators.skew import salted_join
+from levybook.operators.skew import Side, salted_join_all
 from levybook.plans.layer import layer_attributes, newest_shapes
 from levybook.plans.roll import current_parcels, legal_class, load_roll
 from levybook.plans.tracts import parcel_tracts
@@ -36,17 +35,17 @@ def categorize(
 
     Rows whose parcel is not on the roll or whose ZIP is not listed are dropped. There is one row per
     matching roll row, shape and ZIP entry, so repeats in those sources multiply; `audits.coverage` accounts
-    for both effects. `verified` is read twice and should be a stored table.
+    for both effects. `verified`, `roll` and `layer` are read twice and should be scans.
     """
-    # The narrow sources are joined first, so that the wide verified rows are shuffled only once.
-    on_roll = roll.where("parcel_no IS NOT NULL").select("parcel_no", "situs_city", legal_class())
-    described = on_roll.join(layer, "parcel_no", "left").selectExpr(
-        "parcel_no", "puc", "legal_class", "coalesce(city, situs_city) AS city"
+    described = salted_join_all(
+        verified,
+        "parcel_no",
+        Side(roll.select("parcel_no", "situs_city", legal_class()), "inner"),
+        Side(layer.select("parcel_no", "puc", "city"), "left"),
+        Side(parcel_tracts(census_tracts), "left", repeats=False),
     )
-    located = attach_by_key(described, parcel_tracts(census_tracts.where("apn IS NOT NULL")), ["parcel_no"])
-
     zips = listed_zips(zip_codes).select("zip")
-    rows = salted_join(verified, located, ["parcel_no"], "inner").join(zips, trimmed("situs_zip") == zips.zip)
+    rows = described.join(zips, trimmed("situs_zip") == zips.zip)
     return _productive(rows, use_codes).selectExpr(*verified.columns, *DESCRIPTION)
 
 
@@ -65,7 +64,7 @@ def one_row_per_parcel(
         .join(taxes.select("parcel_no", "best.*"), "parcel_no")
         .join(newest_shapes(parcel_layer), "parcel_no", "left")
         .join(parcel_tracts(census_tracts.dropna(), merge_repeats=True), "parcel_no", "left")
-        .withColumns({"city": F.coalesce("city", "situs_city"), "tax_per_acre": F.try_divide("tax", "acres_clean")})
+        .withColumn("tax_per_acre", F.try_divide("tax", "acres_clean"))
     )
     measures = ["acres_clean", "tax", "tax_per_acre", "treasurer_verified"]
     return _productive(parcels, use_codes).select("parcel_no", "situs_zip", "property_use_code", *measures, *DESCRIPTION)
@@ -108,7 +107,7 @@ def parcel_tax_single_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _productive(rows: DataFrame, use_codes: UseCodes) -> DataFrame:
-    """The rows on productive land with their categories, going by the map's use code where it has one."""
-    recoded = rows.withColumn("property_use_code", F.coalesce("puc", "property_use_code"))
-    productive = with_categories(recoded, "property_use_code", use_codes).where(is_productive())
+    """The rows on productive land with their categories, going by the map's use code and city where it has them."""
+    newer = {"property_use_code": F.coalesce("puc", "property_use_code"), "city": F.coalesce("city", "situs_city")}
+    productive = with_categories(rows.withColumns(newer), "property_use_code", use_codes).where(is_productive())
     return productive.replace(UNDECIDED_CATEGORY, CATCH_ALL_CATEGORY, "major_category")

@@ -36,7 +36,7 @@ def compare_with_layer(roll: DataFrame, parcel_layer: DataFrame) -> DataFrame:
     """For each roll row, its use code and city before and after taking those of the parcel's newest shape."""
     code, city = F.coalesce("puc", "property_use_code"), F.coalesce("city", "situs_city")
     rows = roll.select("row_id", "parcel_no", "property_use_code", "situs_city")
-    return salted_join(rows, newest_shapes(parcel_layer), ["parcel_no"]).select(
+    return salted_join(rows, newest_shapes(parcel_layer), "parcel_no").select(
         "row_id",
         "parcel_no",
         F.col("property_use_code").alias("old_use_code"),

@@ -124,7 +124,7 @@ def _waves(zip_sizes: Mapping[str, int], wave_rows: int) -> Iterator[list[str]]:
 def _scrape(
     worklist: DataFrame, amounts: AmountLookup, folder: PartitionedFolder, partitions: Iterable[str] = ()
 ) -> DataFrame:
-    billed = salted_join(worklist, amounts(worklist, SCRAPE_CRAWL), ["parcel_no"])
+    billed = salted_join(worklist, amounts(worklist, SCRAPE_CRAWL), "parcel_no")
     rows = materialize(billed.selectExpr("row_id", *PARCEL_COLUMNS, "amount AS tax_2023", "results"))
     for partition, row_count in sorted(folder.replace(rows.drop("row_id"), partitions).items()):
         log.info("scraped ZIP %r: %d rows", partition, row_count)

@@ -40,7 +40,7 @@ def find_disputes(
     rows = backfilled.select("parcel_no", "situs_zip", "tax_2023")
 
     def disputed(lookup: DataFrame) -> DataFrame:
-        return salted_join(rows, lookup, ["parcel_no"], "inner").where(is_disputed(tolerance))
+        return salted_join(rows, lookup, "parcel_no", "inner").where(is_disputed(tolerance))
 
     expected = expected_taxes(net_taxes)
     refetched = amounts(disputed(expected), RECHECK_CRAWL)
@@ -77,7 +77,7 @@ def verify(
     replacements = disputes.select("parcel_no", "rescraped_treasurer_tax").dropna().distinct()
     sums = net_taxes.drop("main_count", "district_count").withColumnRenamed("parcel_key", "parcel_no")
     verified = (
-        salted_join(backfilled, sums.join(replacements, "parcel_no", "left"), ["parcel_no"])
+        salted_join(backfilled, sums.join(replacements, "parcel_no", "left"), "parcel_no")
         .withColumn("tax_2023", F.coalesce("rescraped_treasurer_tax", "tax_2023"))
         .withColumn("treasurer_verified", F.when(is_disputed(tolerance), "N").otherwise("Y"))
         .drop("rescraped_treasurer_tax")
@@ -124,7 +124,7 @@ def validate_strictly(
         .when(is_off("treasurer_tax", "tax_2023", tolerance), "N")
         .otherwise("Y")
     )
-    checked = salted_join(amounts, bills, ["piece"])
+    checked = salted_join(amounts, bills, "piece")
     return checked.select("parcel_no", "tax_2023", "treasurer_tax", flag.alias("treasurer_verified"))
 
 

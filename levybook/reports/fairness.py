@@ -28,7 +28,7 @@ def ratio_study(roll: DataFrame) -> DataFrame:
     parcels = materialize(measured)
     medians = exact_quantiles(parcels, [area], "ratio", {"median_ratio": 0.5})
     return (
-        salted_join(parcels, medians, [area])
+        salted_join(parcels, medians, area)
         .groupBy(area)
         .agg(
             F.count("*").alias("parcel_count"),
@@ -52,7 +52,7 @@ def land_tax_shift(roll: DataFrame, scraped: DataFrame, use_codes: UseCodes) ->
     parcels = materialize(taxed.select(area, "major_category", "land", "tax"))
     rates = parcels.groupBy(area).agg(F.expr("sum(tax) / sum(land) AS land_rate"))
     return (
-        salted_join(parcels, rates, [area])
+        salted_join(parcels, rates, area)
         .groupBy("major_category")
         .agg(
             F.count("*").alias("parcel_count"),

@@ -63,6 +63,15 @@ def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[D
     return materialize(df.observe(observation, counter.alias("rows"))), observation.get["rows"]
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of the block. A lost part is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the table's size, which is close for a scan and far too high after a join."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

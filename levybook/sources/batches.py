@@ -29,9 +29,11 @@ class AppendTable:
         ids = (int(re.search(r"(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return its rows as read back."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        return self.read_batches([batch_id]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
@@ -64,15 +66,15 @@ class KeyedTable:
     def next_batch_id(self) -> int:
         return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=-1) + 1
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace `rows`, which hold each key once."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace `rows`, which hold each key once, and return them as read back."""
         snapshot, changes = self._current_batches(before=batch_id)
         if snapshot is None:
-            self._snapshots.write(rows, batch_id)
-            return
-        self._changes.write(rows, batch_id)
+            return self._snapshots.write(rows, batch_id)
+        stored = self._changes.write(rows, batch_id)
         if len(changes) >= self.max_changes:
             self._snapshots.write(self._merge(snapshot, [*changes, batch_id]), batch_id)
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""

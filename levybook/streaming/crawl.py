@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from levybook.functions.numbers import is_off, is_zero_amount, percent_off
 from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.charges import load_net_taxes
 from levybook.plans.pages import fetch_outcomes
 from levybook.plans.validation import TOLERANCE_PERCENT, expected_taxes
-from levybook.runtime import scratch_folder
+from levybook.runtime import cached, scratch_folder
 from levybook.sources.batches import AppendTable, KeyedTable
 from levybook.sources.files import store_parquet
 from levybook.sources.tables import SCHEMAS, read_table
@@ -40,9 +41,10 @@ def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJo
     state = KeyedTable(spark, f"{output}/parcels", STATE_SCHEMA, ["parcel_no"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fetches.write(batch, batch_id)
-        arrived, earlier = fetches.read_batches([batch_id]).drop("batch"), fetches.read(before=batch_id)
-        state.upsert(_next_state(state.read(before=batch_id), arrived, earlier), batch_id)
+        with cached(batch):
+            recent = _reaching_back_to(batch, fetches.read(before=batch_id))
+            arrived = fetches.write(batch.distinct().join(recent, "fetch_id", "anti"), batch_id)
+        state.upsert(_next_state(state.read(before=batch_id), arrived, recent), batch_id)
 
     def result() -> DataFrame:
         return state.read().selectExpr(
@@ -54,7 +56,7 @@ def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJo
             "failures_since > 0 AS needs_retry",
         )
 
-    arrivals = _new_fetches(spark, inbox, "parcel_no", "fetched_at", "amount").where("parcel_no IS NOT NULL")
+    arrivals = _fetches(spark, inbox).where("parcel_no IS NOT NULL").select("fetch_id", "parcel_no", "fetched_at", "amount")
     return StreamJob(arrivals, store, result, output)
 
 
@@ -67,17 +69,28 @@ def follow_health(spark: SparkSession, inbox: str, output: str) -> StreamJob:
         "no_amount": "true",
     }
     outcome = " ".join(f"WHEN {test} THEN '{name}'" for name, test in outcomes.items())
-    hours = (
-        _new_fetches(spark, inbox, "crawl_round", "fetched_at", F.expr(f"CASE {outcome} END AS outcome"))
-        .groupBy("crawl_round", F.window("fetched_at", "1 hour").start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("fetch_count"),
-            *(F.expr(f"count_if(outcome = '{name}') AS {name}_count") for name in outcomes),
-        )
-        .selectExpr("*", "(fetch_count - ok_count) / fetch_count AS failure_rate")
+    hour = ["crawl_round", "hour_start"]
+    id_sets = (
+        _fetches(spark, inbox)
+        .withColumns({"outcome": F.expr(f"CASE {outcome} END"), "hour_start": F.window("fetched_at", "1 hour").start})
+        .groupBy(*hour, _id_block())
+        .agg(*(_id_set(F.col("outcome") == name).alias(name) for name in outcomes))
     )
-    table = KeyedTable(spark, output, hours.schema.toDDL(), ["crawl_round", "hour_start"])
-    return StreamJob(hours, table.upsert, table.read, output)
+
+    def count(sets: DataFrame) -> DataFrame:
+        counts = sets.groupBy(*hour).agg(*(_id_count(name).alias(f"{name}_count") for name in outcomes))
+        by_outcome = [f"{name}_count" for name in outcomes]
+        failure_rate = "(fetch_count - ok_count) / fetch_count AS failure_rate"
+        return counts.selectExpr(*hour, f"{' + '.join(by_outcome)} AS fetch_count", *by_outcome, failure_rate)
+
+    seen = KeyedTable(spark, f"{output}/ids", id_sets.schema.toDDL(), [*hour, "id_block"])
+    hours = KeyedTable(spark, f"{output}/hours", count(id_sets).schema.toDDL(), hour)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = seen.upsert(batch, batch_id).select(*hour).distinct()
+        hours.upsert(count(seen.read()).join(changed, hour, "semi"), batch_id)
+
+    return StreamJob(id_sets, store, hours.read, output)
 
 
 def follow_discrepancies(
@@ -90,12 +103,11 @@ def follow_discrepancies(
     alerts = AppendTable(spark, output, ALERT_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        found = (
-            attach_by_key(batch, expected, ["parcel_no"], "inner")
-            .where(is_off("treasurer_tax", "amount", tolerance))
-            .withColumn("diff_percentage", percent_off("treasurer_tax", "amount"))
-        )
-        alerts.write(found.distinct().join(alerts.read(before=batch_id), "fetch_id", "anti"), batch_id)
+        with cached(batch):
+            checked = salted_join(batch, expected, "parcel_no", "inner")
+            found = checked.where(is_off("treasurer_tax", "amount", tolerance)).distinct()
+            new = found.join(_reaching_back_to(batch, alerts.read(before=batch_id)), "fetch_id", "anti")
+            alerts.write(new.withColumn("diff_percentage", percent_off("treasurer_tax", "amount")), batch_id)
 
     billed = _fetches(spark, inbox).where(~is_zero_amount("amount"))
     return StreamJob(billed.select("fetch_id", "parcel_no", "fetched_at", "amount"), store, alerts.read, output)
@@ -104,22 +116,22 @@ def follow_discrepancies(
 def follow_bursts(spark: SparkSession, inbox: str, output: str, gap: str = BURST_GAP) -> StreamJob:
     """Keep what is needed to list the runs of two or more fetches of a parcel at most `gap` apart.
 
-    The stream counts fetches per parcel and time slot of that length. A slot is never split between bursts,
+    The stream gathers fetches per parcel and time slot of that length. A slot is never split between bursts,
     so bursts are found from the slots when they are read, and a late row can still join two. However hard a
-    parcel is polled, it has one row per slot.
+    parcel is polled, that takes one row per slot.
     """
     slots = (
-        _new_fetches(spark, inbox, "parcel_no", "fetched_at", F.expr("amount IS NULL AS failed"))
+        _fetches(spark, inbox)
         .where("parcel_no IS NOT NULL")
-        .groupBy("parcel_no", F.window("fetched_at", gap).start.alias("slot"))
+        .groupBy("parcel_no", F.window("fetched_at", gap).start.alias("slot"), _id_block())
         .agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("fetch_count"),
-            F.count_if("failed").alias("failed_count"),
+            _id_set(F.lit(True)).alias("fetched"),
+            _id_set(F.col("amount").isNull()).alias("failed"),
         )
     )
-    table = KeyedTable(spark, output, slots.schema.toDDL(), ["parcel_no", "slot"])
+    table = KeyedTable(spark, output, slots.schema.toDDL(), ["parcel_no", "slot", "id_block"])
     return StreamJob(slots, table.upsert, lambda: _bursts(table.read(), gap), output)
 
 
@@ -154,16 +166,37 @@ def _fetches(spark: SparkSession, inbox: str) -> DataFrame:
     return fetch_outcomes(inbox_reader(spark).schema(SCHEMAS["bill_pages"]).parquet(inbox))
 
 
-def _new_fetches(spark: SparkSession, inbox: str, *columns: Column | str) -> DataFrame:
-    """Each fetch once, however much later it is logged again. The state holds nothing but the ids."""
-    return _fetches(spark, inbox).select("fetch_id", *columns).dropDuplicates(["fetch_id"])
+def _id_block() -> Column:
+    """The block of 64 consecutive ids to which a fetch belongs."""
+    return F.shiftright("fetch_id", 6).alias("id_block")
+
+
+def _id_set(where: Column) -> Column:
+    """The fetches of one id block that meet a condition, one bit each.
 
+    Setting a bit again changes nothing, so repeats count once however late they come. Unlike `dropDuplicates`,
+    this merges them before the shuffle, and keeps one row of state per block instead of one per id.
+    """
+    return F.bit_or(F.when(where, F.expr("shiftleft(1L, int(fetch_id & 63))")).otherwise(0))
+
+
+def _id_count(id_sets: str) -> Column:
+    return F.sum(F.bit_count(id_sets))
+
+
+def _reaching_back_to(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that are no older than the batch's oldest, which include all that it repeats.
 
-def _next_state(before: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    Parquet's statistics skip the others, so the rows read for a batch don't grow with the length of the log.
+    """
+    oldest = batch.select(F.min("fetched_at").cast("string")).first()[0]
+    return stored.where(F.col("fetched_at") >= F.lit(oldest).cast("timestamp_ntz"))
+
+
+def _next_state(before: DataFrame, arrived: DataFrame, recent: DataFrame) -> DataFrame:
     """The new state of the parcels that have a fetch in `arrived`.
 
-    Failures are counted afresh only after a new last success, so none older than the batch's oldest fetch is
-    needed. Parquet's statistics skip those, and a batch's cost doesn't grow with the length of the log.
+    Failures are counted afresh only after a new last success, for which the `recent` fetches are enough.
     """
     good = "if(amount IS NULL, NULL, struct(fetched_at, fetch_id, amount))"
     news = arrived.groupBy("parcel_no").agg(F.count("*").alias("added"), F.expr(f"max({good}) AS new_good"))
@@ -174,7 +207,6 @@ def _next_state(before: DataFrame, arrived: DataFrame, earlier: DataFrame) -> Da
         "NOT greatest(good, new_good) <=> good AS afresh",
         "coalesce(failures_since, 0) AS counted",
     )
-    recent = earlier.where(F.col("fetched_at") >= arrived.select(F.min("fetched_at")).scalar())
     fetches = arrived.withColumn("is_new", F.lit(True)).unionByName(recent.withColumn("is_new", F.lit(False)))
     uncounted = (
         attach_by_key(fetches.where("amount IS NULL"), parcels, ["parcel_no"], "inner")
@@ -186,19 +218,16 @@ def _next_state(before: DataFrame, arrived: DataFrame, earlier: DataFrame) -> Da
     )
 
 
-def _bursts(slots: DataFrame, gap: str) -> DataFrame:
+def _bursts(id_sets: DataFrame, gap: str) -> DataFrame:
+    period = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    slots = id_sets.groupBy("parcel_no", "slot").agg(*period, *(_id_count(x).alias(x) for x in ("fetched", "failed")))
     in_time = Window.partitionBy("parcel_no").orderBy("slot")
     continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {gap}")
     return (
         slots.withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("burst", F.sum("opens").over(in_time))
         .groupBy("parcel_no", "burst")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("fetch_count").alias("fetch_count"),
-            F.sum("failed_count").alias("failed_count"),
-        )
+        .agg(*period, F.sum("fetched").alias("fetch_count"), F.sum("failed").alias("failed_count"))
         .where("fetch_count >= 2")
         .drop("burst")
     )

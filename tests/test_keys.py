@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key, drop_ambiguous_keys, first_per_key, latest_per_key, without_keys
 from levybook.operators.ranges import Range, join_range_labels
-from levybook.operators.skew import HOT_ROWS_SETTING, hot_key_hashes, salted_join
+from levybook.operators.skew import HOT_ROWS_SETTING, Side, hot_keys, salted_join, salted_join_all
 from levybook.runtime import materialize
 from tests.helpers import assert_same_rows, final_plan
 
@@ -34,12 +34,38 @@ def one_third_hot(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-@pytest.mark.parametrize("join", [attach_by_key, salted_join])
-def test_joins_match_nulls_and_keep_every_repeat(table, configure, many_tasks, join, how):
+def test_joins_match_nulls_and_keep_every_repeat(table, configure, many_tasks, how):
     configure({HOT_ROWS_SETTING: "10"})
     rows, lookup = table(ROWS, "key string, n int"), table(LOOKUP, "key string, label string")
-    assert len(hot_key_hashes(rows, ["key"])) == 2
-    assert_same_rows(join(rows, lookup, ["key"], how), joined(how))
+    assert set(*hot_keys([rows], "key")) == {"hot", None}
+    assert_same_rows(attach_by_key(rows, lookup, ["key"], how), joined(how))
+    assert_same_rows(salted_join(rows, lookup, "key", how), joined(how))
+
+
+@pytest.mark.parametrize("hot_rows", [4, 1000])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_may_be_hot_in_any_of_several_tables(table, configure, many_tasks, how, hot_rows):
+    configure({HOT_ROWS_SETTING: str(hot_rows)})
+    counts = {
+        "first": (20, 2, 0), "second": (2, 20, 1), "third": (2, 0, 20), "all": (5, 7, 6), "alone": (0, 0, 9),
+        "cold": (1, 1, 1), None: (5, 5, 5),
+    }
+    first, second, third = (
+        table([(key, n) for key, rows in counts.items() for n in range(rows[index])], f"key string, n{index} int")
+        for index in range(3)
+    )
+    expected = first.join(second, "key", how).join(third, "key", "left")
+    assert_same_rows(salted_join_all(first, "key", Side(second, how), Side(third, "left")), expected)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_that_is_hot_in_a_later_table_is_spread_without_further_shuffles(configure, many_tasks, one_third_hot, how):
+    configure({HOT_ROWS_SETTING: "5000", "spark.sql.shuffle.partitions": "32"})
+    skewed, even = one_third_hot
+    result = salted_join_all(even, "key", Side(skewed, how), Side(even.toDF("key", "again"), "left", repeats=False))
+    sizes = rows_per_task(result)
+    assert sum(sizes) == 90_000 + 30_000 * (how == "left") and max(sizes) < 12_000
+    assert final_plan(result).count("ShuffleQueryStage") == 3
 
 
 def test_keys_of_different_types_are_refused(table):
@@ -50,14 +76,14 @@ def test_keys_of_different_types_are_refused(table):
 def test_salting_spreads_a_hot_key_of_exact_copies(configure, many_tasks, one_third_hot):
     configure({HOT_ROWS_SETTING: "5000", "spark.sql.shuffle.partitions": "32"})
     assert max(rows_per_task(attach_by_key(*one_third_hot, ["key"]))) > 30_000
-    salted = rows_per_task(salted_join(*one_third_hot, ["key"]))
+    salted = rows_per_task(salted_join(*one_third_hot, "key"))
     assert sum(salted) == 90_000 and max(salted) < 10_000
 
 
 def test_salted_rows_stay_spread_although_they_are_few_enough_to_broadcast(spark, configure, one_third_hot):
     configure({HOT_ROWS_SETTING: "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     larger_lookup = spark.range(-1, 2_000_000).toDF("key")
-    salted = rows_per_task(salted_join(one_third_hot[0], larger_lookup, ["key"], "inner"))
+    salted = rows_per_task(salted_join(one_third_hot[0], larger_lookup, "key", "inner"))
     assert sum(salted) == 90_000 and max(salted) < 30_000
 
 
@@ -76,7 +102,7 @@ def test_adaptive_execution_can_split_a_join_between_aggregates_on_its_key(confi
 
 
 def test_small_tables_are_not_searched_for_hot_keys(table):
-    assert hot_key_hashes(table(ROWS, "key string, n int"), ["key"]) == []
+    assert hot_keys([table(ROWS, "key string, n int")], "key") == [[]]
 
 
 def test_pending_keys_exclude_a_finished_null(table):

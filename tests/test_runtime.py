@@ -68,6 +68,6 @@ def test_retried_tasks_count_and_store_their_rows_once(flaky_rows, tmp_path):
 
 def test_salts_and_slices_survive_retried_tasks(spark, configure, many_tasks, flaky_rows):
     configure({HOT_ROWS_SETTING: "10"})
-    joined = salted_join(flaky_rows, spark.range(300).selectExpr("id AS key", "1 AS one"), ["key"])
+    joined = salted_join(flaky_rows, spark.range(300).selectExpr("id AS key", "1 AS one"), "key")
     numbered = ordered_scan(joined, [], ["id"], sums=["one"])
     assert_same_rows(numbered.select("id", "running_one"), [(n, n + 1) for n in range(300)])
