@@ -58,7 +58,8 @@ def corrected_fields(roll: DataFrame) -> DataFrame:
     ends = roll.where("parcel_no IS NOT NULL").groupBy("parcel_no").agg(
         F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
     )
-    compared = ends.where("first_row_id < last_row_id").selectExpr("explode(array(first_row_id, last_row_id)) AS row_id")
+    repeated = ends.where("first_row_id < last_row_id")
+    compared = repeated.selectExpr("explode(array(first_row_id, last_row_id)) AS row_id")
     return (
         roll.join(compared, "row_id", "semi")
         .groupBy("parcel_no")

@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 from levybook.catalog import QUERIES
 from levybook.operators.fixed_width import load_layouts
-from levybook.plans.full_run import STAGES, export_sources, run_all
+from levybook.plans.full_run import STAGES, archive_run, run_all
 from levybook.plans.pages import live_amounts
 from levybook.plans.scrape import NULL_ZIP_PARTITION
 from levybook.plans.validation import expected_taxes
 from levybook.session import build_session
+from levybook.sources.deliveries import Delivery
 from levybook.sources.files import store_csv, store_parquet
-from levybook.sources.tables import read_csv_table
 from levybook.sources.web import BillSite
 from levybook.streaming.crawl import follow_bursts, follow_discrepancies, follow_fetch_state, follow_health
 from levybook.streaming.jobs import StreamJob
@@ -69,8 +69,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive_run(spark, options.source, options.output, options.tables)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    export_sources(spark, options.tables, options.source)
+    Delivery(spark, options.source).fill(options.tables)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,7 +88,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     if options.stream == "extract":
-        layouts = load_layouts(read_csv_table(spark, options.layouts, "record_layouts"))
+        layouts = load_layouts(Delivery(spark, options.source).read("record_layouts"))
         return follow_extract(spark, options.inbox, options.output, layouts)
     if options.stream == "discrepancies":
         expected = expected_taxes(spark.read.parquet(options.net_taxes))
@@ -117,6 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--single-file", action="store_true", help="write the CSV as one file")
     query.set_defaults(action=_query)
 
+    archive = commands.add_parser("archive", help="store a run's raw files and scrape as the tables that 'query' reads")
+    archive.add_argument("source", help="the folder of raw files")
+    archive.add_argument("output", help="the output folder of a run that has finished its scrape")
+    archive.add_argument("tables", help="a new folder for the Parquet source tables")
+    archive.set_defaults(action=_archive)
+
     export = commands.add_parser("export", help="lay Parquet source tables out as the raw files that 'run' reads")
     export.add_argument("tables", help="the folder of Parquet source tables")
     export.add_argument("source", help="a new folder for the raw files")
@@ -130,6 +140,6 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("inbox", help="the folder into which files are moved")
         stream.add_argument("output", help="the folder of the table and its checkpoint")
         stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else catch up once")
-    streams.choices["extract"].add_argument("layouts", help="the record layouts as CSV")
+    streams.choices["extract"].add_argument("source", help="the folder of raw files that holds record_layouts/")
     streams.choices["discrepancies"].add_argument("net_taxes", help="a run's treasurer/net_taxes table")
     return parser

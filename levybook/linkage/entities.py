@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.text import empty_to_null
 from levybook.linkage.owners import TYPO_EDITS, owner_rows
+from levybook.operators.columns import with_columns_once
 from levybook.operators.components import with_component
 from levybook.operators.edit_join import similar_pairs
 from levybook.operators.keys import attach_by_key
@@ -81,4 +82,5 @@ def _typo_links(mentions: DataFrame) -> DataFrame:
         F.explode(F.array("spelling", "key")).alias("form"),
     )
     pairs = similar_pairs(forms.where(F.length("form") >= MIN_TYPO_LENGTH), [*address, "marks"], "form", TYPO_EDITS)
-    return pairs.select(*(name_key(F.col(end)).alias(end) for end in ("a", "b")))
+    keys = {f"key_{end}": name_key(F.col(end)) for end in ("a", "b")}
+    return with_columns_once(pairs, keys).select(*keys).toDF("a", "b")

@@ -11,9 +11,10 @@ bucket is crowded, and loses no pair.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levybook.operators.skew import Side, salted_join_all
 from levybook.runtime import join_side, materialize, materialize_and_count
 
 BUCKET_SIZE = 64
@@ -23,7 +24,8 @@ def similar_pairs(
     df: DataFrame, blocks: Sequence[str], text: str, max_edits: int, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """One row per block and two different texts in it at most `max_edits` apart: `a` < `b` and `edits`."""
-    texts = materialize(df.select(*blocks, F.col(text).alias("text")).dropna(subset="text").distinct())
+    distinct = df.select(*blocks, F.col(text).alias("text")).dropna(subset="text").distinct()
+    texts = materialize(distinct.withColumn("pairs", _letter_pairs("text")))
     # A text enters once as an anchor, and once for each length by which it may exceed the anchor it seeks.
     entries = texts.selectExpr("*", f"explode(sequence(0, {max_edits})) AS excess").withColumns(
         {
@@ -34,7 +36,7 @@ def similar_pairs(
     )
     matches = []
     while True:
-        entries = _split_buckets(entries, [*blocks, "text"], max_edits)
+        entries = _split_buckets(entries, [*blocks, "text", "pairs"], max_edits)
         anchors = entries.where("anchor")
         sizes = anchors.where(F.length("rest") > max_edits).groupBy("bucket").count()
         crowded, crowded_count = materialize_and_count(sizes.where(F.col("count") > bucket_size).select("bucket"))
@@ -46,6 +48,16 @@ def similar_pairs(
         entries = materialize(entries.join(crowded, "bucket", "semi"))
 
 
+def _letter_pairs(text: str) -> Column:
+    """A 64-bit set of the text's hashed pairs of adjacent characters. An edit takes at most two out of it."""
+    pairs = F.regexp_extract_all(text, F.lit("(?s)(?=(..))."), 1)
+    return F.aggregate(
+        pairs,
+        F.lit(0).cast("bigint"),
+        lambda bits, pair: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(pair))),
+    )
+
+
 def _split_buckets(entries: DataFrame, carried: Sequence[str], max_edits: int) -> DataFrame:
     """File each entry under every part of `rest` that an anchor may share, and cut that part out."""
     parts = max_edits + 1
@@ -72,13 +84,14 @@ def _split_buckets(entries: DataFrame, carried: Sequence[str], max_edits: int) -
 
 
 def _compare(entries: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
-    anchors = entries.where("anchor").selectExpr("bucket", "text AS other", *(f"{x} AS other_{x}" for x in blocks))
+    anchors = entries.where("anchor").selectExpr("bucket", *(f"{x} AS other_{x}" for x in [*blocks, "text", "pairs"]))
+    may_be_close = f"greatest(bit_count(pairs & ~other_pairs), bit_count(other_pairs & ~pairs)) <= {2 * max_edits}"
     # Texts of equal length find each other from both sides, and one side is enough.
-    wanted = " AND ".join(["(excess > 0 OR text > other)", *(f"{x} <=> other_{x}" for x in blocks)])
+    wanted = " AND ".join([may_be_close, "(excess > 0 OR text > other_text)", *(f"{x} <=> other_{x}" for x in blocks)])
     return (
-        entries.join(anchors.hint("merge"), "bucket")
+        salted_join_all(entries, "bucket", Side(anchors.hint("merge"), "inner", repeats=False))
         .where(wanted)
-        .selectExpr(*blocks, "least(text, other) AS a", "greatest(text, other) AS b")
+        .selectExpr(*blocks, "least(text, other_text) AS a", "greatest(text, other_text) AS b")
         # Beyond the limit, this is -1.
         .withColumn("edits", F.levenshtein("a", "b", max_edits))
         .where("edits > 0")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key, first_per_key
 from levybook.operators.ordering import SLICE, slice_in_order
-from levybook.runtime import materialize
+from levybook.operators.skew import Side, salted_join_all
+from levybook.runtime import join_side, materialize, materialize_and_count
 
 # The logarithm of any positive double, plus this offset, lies between 0 and twice the offset.
 LOG_OFFSET = 1024
@@ -96,14 +97,19 @@ def _points_in_reach(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     for m in "xy":
         first, last = cell_of(f"ln({m}) - down"), cell_of(f"ln({m}) + up")
         seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{m}")
-    grids = points.groupBy(*groups).agg(F.collect_set("cell").alias("cells"))
+    # Cell sizes are powers of four between MARGIN and the whole scale, so a group has about twenty at most.
+    grids = join_side(*materialize_and_count(points.groupBy(*groups).agg(F.collect_set("cell").alias("cells"))))
     filed = (
         attach_by_key(points, grids, groups)
         .selectExpr(*groups, "x AS x2", "y AS y2", "ids", "explode(cells) AS cell")
         .selectExpr("*", *(f"{cell_of(f'ln({m}2)')} AS cell_{m}" for m in "xy"))
     )
+    address = F.struct(*groups, "cell", "cell_x", "cell_y")
+    seekers = seekers.select(*groups, "x", "y", "radius", "cell", "cell_x", "cell_y", F.xxhash64(address).alias("hash"))
+    filed = filed.select("x2", "y2", "ids", address.alias("address"), F.xxhash64(address).alias("hash"))
+    # The coarse cell that a far outlier searches may hold its whole group.
     return (
-        attach_by_key(seekers.drop("ids"), filed.hint("merge"), [*groups, "cell", "cell_x", "cell_y"], "inner")
+        salted_join_all(seekers, "hash", Side(filed.hint("merge"), "inner"))
         .selectExpr("*", f"{_distance('x2', 'y2')} AS distance")
-        .where("distance <= radius")
+        .where(F.when(address == F.col("address"), F.expr("distance <= radius")))
     )

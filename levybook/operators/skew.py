@@ -44,8 +44,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     if not hot:
         return attach_by_key(rows, lookup, [key], how)
     dealt, copied = _with_salt(rows, key, dealt=hot, copied=[]), _with_salt(lookup, key, dealt=[], copied=hot)
-    # An inner join could broadcast the dealt rows, and one task would then make all their matches.
-    return attach_by_key(dealt, copied.hint("merge") if how == "inner" else copied, [key, SALT], how).drop(SALT)
+    return attach_by_key(dealt, copied, [key, SALT], how).drop(SALT)
 
 
 def salted_join_all(rows: DataFrame, key: str, *sides: Side) -> DataFrame:
@@ -61,6 +60,7 @@ def salted_join_all(rows: DataFrame, key: str, *sides: Side) -> DataFrame:
     joined = _with_salt(rows, key, ours, copied=hot)
     for side, dealt in zip(sides, theirs):
         table = _with_salt(side.table, key, dealt, copied=hot).withColumn("_matched", F.lit(True))
+        # If the dealt rows were broadcast, one task would again make all their matches.
         joined = joined.join(table.hint("merge"), [key, SALT], side.how)
         # A key that is dealt out here does have matches, if not under every salt.
         joined = joined.where(F.col("_matched") | ~_is_among(key, dealt)).drop("_matched")

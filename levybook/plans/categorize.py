@@ -67,7 +67,8 @@ def one_row_per_parcel(
         .withColumn("tax_per_acre", F.try_divide("tax", "acres_clean"))
     )
     measures = ["acres_clean", "tax", "tax_per_acre", "treasurer_verified"]
-    return _productive(parcels, use_codes).select("parcel_no", "situs_zip", "property_use_code", *measures, *DESCRIPTION)
+    productive = _productive(parcels, use_codes)
+    return productive.select("parcel_no", "situs_zip", "property_use_code", *measures, *DESCRIPTION)
 
 
 def load_categorized(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,7 @@
 """All steps from the county's raw files to the final table, as one run that can stop and resume.
 
-The source folder holds
-
-    assessor/          one CSV file, or folder of CSV files, per shard of the roll
-    treasurer/         the fixed-width extract as text
-    parcel_layer/      the parcel map's shapefile, or its attribute table as CSV
-    zip_codes/, census_tracts/, record_layouts/, use_code_ranges/     header CSV
-    bill_pages/        the Parquet log of fetched pages
-
-Each stage writes to the sub-folder of its name in the output folder, and reads only what is stored.
+`sources.deliveries` describes the source folder. Each stage writes to the sub-folder of its name in the output
+folder, and reads only what is stored.
 """
 
 import logging
@@ -34,98 +27,97 @@ from levybook.plans.use_codes import UseCodes
 from levybook.plans.validation import validate
 from levybook.runtime import run_together, scratch_folder, work_folder
 from levybook.sources import filesystem
-from levybook.sources.deliveries import extract_line, write_roll_shards
-from levybook.sources.files import Stored, csv_writer, read_csv, read_lines, store_csv, store_parquet
-from levybook.sources.shapefile import read_attributes
-from levybook.sources.tables import SCHEMAS, read_csv_table, read_table
+from levybook.sources.deliveries import Delivery
+from levybook.sources.files import Stored, read_csv, store_csv, store_parquet
+from levybook.sources.partitioned import PartitionedFolder
+from levybook.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-CSV_SOURCES = ["parcel_layer", "zip_codes", "census_tracts", "record_layouts", "use_code_ranges"]
+
+@dataclass(frozen=True)
+class RunOutput:
+    """The output folder of a run: one sub-folder per stage, and a receipt for each stage that finished."""
+
+    spark: SparkSession
+    path: str
+
+    def folder(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def scrape(self) -> PartitionedFolder:
+        return scrape_folder(self.spark, self.folder("scrape"))
+
+    def receipt(self, stage: str) -> dict | None:
+        """What a stage recorded when it finished; None if it never did, or was started again since."""
+        return filesystem.read_note(self.spark, f"{self.path}/_receipts/{stage}.json")
+
+    def record(self, stage: str, receipt: dict | None) -> None:
+        filesystem.write_note(self.spark, f"{self.path}/_receipts/{stage}.json", receipt)
+
+    def read_parquet(self, stage: str, table: str = "") -> DataFrame:
+        return self.spark.read.schema(self.receipt(stage)["schema"]).parquet(f"{self.path}/{stage}/{table}")
+
+    def read_csv(self, stage: str) -> DataFrame:
+        return read_csv(self.spark, f"{self.path}/{stage}", self.receipt(stage)["schema"])
 
 
 @dataclass(frozen=True)
 class Run:
     """Where a run reads and writes, and the work of each stage."""
 
-    spark: SparkSession
-    source: str
-    output: str
+    source: Delivery
+    output: RunOutput
     amounts: AmountLookup | None = None
     rescrape_zips: Sequence[str | None] = ()
     wave_rows: int | None = None
     single_file: bool = False
 
     def roll(self) -> Stored:
-        shards = filesystem.glob(self.spark, f"{self.source}/assessor/[!._]*")
-        return ingest_roll(self.spark, shards, f"{self.output}/roll")
+        return ingest_roll(self.source, self.output.folder("roll"))
 
     def treasurer(self) -> Stored:
         """Counts the typed records, and also stores the net taxes that they add up to."""
-        lines = read_lines(self.spark, f"{self.source}/treasurer")
-        tables = ingest_extract(lines, load_layouts(self._settings("record_layouts")), f"{self.output}/treasurer")
+        layouts = load_layouts(self.source.read("record_layouts"))
+        tables = ingest_extract(self.source.read("treasurer_extract"), layouts, self.output.folder("treasurer"))
         totals = net_taxes(charges_of_tables(tables[MAIN].rows, tables[DISTRICT].rows))
-        stored = store_parquet(totals, f"{self.output}/treasurer/net_taxes")
+        stored = store_parquet(totals, self.output.folder("treasurer/net_taxes"))
         return Stored(stored.rows, sum(table.row_count for table in tables.values()))
 
     def layer(self) -> Stored:
-        folder = f"{self.source}/parcel_layer"
-        shapefiles = filesystem.glob(self.spark, f"{folder}/*.dbf")
-        if shapefiles:
-            shapes = read_attributes(self.spark, shapefiles, LAYER_ATTRIBUTES)
-        else:
-            shapes = read_csv(self.spark, folder)
-        return ingest_layer(shapes, f"{self.output}/layer")
+        return ingest_layer(self.source.read("parcel_layer", LAYER_ATTRIBUTES), self.output.folder("layer"))
 
     def scrape(self) -> Stored:
         """Counts the rows that it scrapes, without those in the partitions of earlier runs."""
-        roll, folder = self.read_parquet("roll"), scrape_folder(self.spark, f"{self.output}/scrape")
+        roll, folder = self.output.read_parquet("roll"), self.output.scrape()
         scraped = [rescrape(roll, self._amounts(), folder, self.rescrape_zips)] if self.rescrape_zips else []
         scraped.append(scrape_pending(roll, self._amounts(), folder, self.wave_rows))
         rows = reduce(DataFrame.union, scraped)
         return Stored(rows, rows.count())
 
     def consolidate(self) -> Stored:
-        return consolidate_folder(scrape_folder(self.spark, f"{self.output}/scrape"), f"{self.output}/consolidate")
+        return consolidate_folder(self.output.scrape(), self.output.folder("consolidate"))
 
     def backfill(self) -> Stored:
-        return store_backfill(self.read_parquet("consolidate"), self._amounts(), f"{self.output}/backfill")
+        return store_backfill(self.output.read_parquet("consolidate"), self._amounts(), self.output.folder("backfill"))
 
     def validate(self) -> Stored:
-        backfilled, totals = self.read_parquet("backfill"), self.read_parquet("treasurer", "net_taxes")
-        return validate(backfilled, totals, self._amounts(), f"{self.output}/validate")
+        backfilled, totals = self.output.read_parquet("backfill"), self.output.read_parquet("treasurer", "net_taxes")
+        return validate(backfilled, totals, self._amounts(), self.output.folder("validate"))
 
     def categorize(self) -> Stored:
         final = categorize(
-            self.read_parquet("validate", "verified"),
-            self.read_parquet("roll"),
-            self.read_csv("layer"),
-            read_csv(self.spark, f"{self.source}/zip_codes"),
-            read_csv(self.spark, f"{self.source}/census_tracts"),
-            UseCodes.from_table(self._settings("use_code_ranges")),
+            self.output.read_parquet("validate", "verified"),
+            self.output.read_parquet("roll"),
+            self.output.read_csv("layer"),
+            self.source.read("zip_codes", ["zip"]),
+            self.source.read("census_tracts"),
+            UseCodes.from_table(self.source.read("use_code_ranges")),
         )
-        return store_csv(final, f"{self.output}/categorize", self.single_file)
-
-    def receipt(self, stage: str) -> dict | None:
-        """What a stage recorded when it finished; None if it never did, or was started again since."""
-        return filesystem.read_note(self.spark, f"{self.output}/_receipts/{stage}.json")
-
-    def record(self, stage: str, receipt: dict | None) -> None:
-        filesystem.write_note(self.spark, f"{self.output}/_receipts/{stage}.json", receipt)
-
-    def read_parquet(self, stage: str, table: str = "") -> DataFrame:
-        return self.spark.read.schema(self.receipt(stage)["schema"]).parquet(f"{self.output}/{stage}/{table}")
-
-    def read_csv(self, stage: str) -> DataFrame:
-        return read_csv(self.spark, f"{self.output}/{stage}", self.receipt(stage)["schema"])
-
-    def _settings(self, table: str) -> DataFrame:
-        return read_csv_table(self.spark, f"{self.source}/{table}", table)
+        return store_csv(final, self.output.folder("categorize"), self.single_file)
 
     def _amounts(self) -> AmountLookup:
-        if self.amounts:
-            return self.amounts
-        return logged_amounts(self.spark.read.schema(SCHEMAS["bill_pages"]).parquet(f"{self.source}/bill_pages"))
+        return self.amounts or logged_amounts(self.source.read("bill_pages"))
 
 
 class Stage(NamedTuple):
@@ -169,20 +161,21 @@ def run_all(
     unknown = {until, *redo} - STAGES.keys()
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; the stages are {list(STAGES)}")
-    run = Run(spark, source, output, amounts, rescrape_zips, wave_rows, single_file)
+    stored = RunOutput(spark, output)
+    run = Run(Delivery(spark, source), stored, amounts, rescrape_zips, wave_rows, single_file)
     row_counts: dict[str, int] = {}
     for name in [*redo, "scrape"] if rescrape_zips else redo:
-        run.record(name, None)
+        stored.record(name, None)
 
     def finish(name: str) -> str:
         inputs = run_together(spark, *(partial(finish, earlier) for earlier in STAGES[name].needs))
-        receipt = run.receipt(name)
+        receipt = stored.receipt(name)
         skipped = receipt is not None and receipt["inputs"] == inputs
         if not skipped:
-            run.record(name, None)
+            stored.record(name, None)
             rows, row_count = STAGES[name].work(run)
             receipt = {"id": uuid.uuid4().hex, "inputs": inputs, "rows": row_count, "schema": rows.schema.toDDL()}
-            run.record(name, receipt)
+            stored.record(name, receipt)
         log.info("stage %s: %d rows%s", name, receipt["rows"], " (finished earlier)" if skipped else "")
         row_counts[name] = receipt["rows"]
         return receipt["id"]
@@ -193,23 +186,26 @@ def run_all(
 
 def read_final_table(spark: SparkSession, output: str) -> DataFrame:
     """The final table of a finished run, with its types."""
-    run = Run(spark, source="", output=output)
-    if run.receipt("categorize") is None:
+    stored = RunOutput(spark, output)
+    if stored.receipt("categorize") is None:
         raise ValueError(f"{output} holds no finished run")
-    return run.read_csv("categorize")
+    return stored.read_csv("categorize")
+
 
+def archive_run(spark: SparkSession, source: str, output: str, tables_dir: str) -> None:
+    """Store a run's raw files, scrape and fetched pages as the Parquet source tables that the queries read."""
+
+    def archive(table: str) -> None:
+        if table == "scraped_taxes":
+            rows = RunOutput(spark, output).scrape().read()
+        elif table == "bill_pages" and filesystem.exists(spark, f"{output}/{table}"):
+            # A run that requests its pages live keeps their log with its output.
+            rows = Delivery(spark, output).read(table)
+        else:
+            rows = Delivery(spark, source).read(table)
+        rows.write.parquet(table_path(tables_dir, table))
 
-def export_sources(spark: SparkSession, tables_dir: str, source: str, with_pages: bool = True) -> None:
-    """Lay the source tables out as the files that `run_all` reads."""
-    table = partial(read_table, spark, tables_dir)
-    if with_pages:
-        table("bill_pages").write.parquet(f"{source}/bill_pages")
-    run_together(
-        spark,
-        lambda: write_roll_shards(table("assessor_roll"), f"{source}/assessor"),
-        lambda: table("treasurer_extract").select(extract_line()).write.text(f"{source}/treasurer"),
-        *(partial(csv_writer(table(name)).save, f"{source}/{name}") for name in CSV_SOURCES),
-    )
+    run_together(spark, *(partial(archive, table) for table in SCHEMAS))
 
 
 def parcel_tax_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +214,7 @@ def parcel_tax_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     with work_folder(spark, "sources") as source:
         run_together(
             spark,
-            lambda: export_sources(spark, tables_dir, source, with_pages=False),
+            lambda: Delivery(spark, source).fill(tables_dir, with_pages=False),
             lambda: restore_scrape_folder(spark, tables_dir, f"{output}/scrape"),
         )
         run_all(spark, source, output, amounts=logged_amounts(read_table(spark, tables_dir, "bill_pages")))

@@ -7,7 +7,7 @@ from levybook.functions.text import without_empty_text
 from levybook.operators.keys import latest_per_key
 from levybook.operators.skew import salted_join
 from levybook.plans.roll import clean_roll
-from levybook.runtime import materialize, scratch_folder
+from levybook.runtime import join_side, materialize_and_count, scratch_folder
 from levybook.sources.batches import KeyedTable
 from levybook.sources.files import Stored, store_csv
 from levybook.sources.tables import read_spread, read_table
@@ -54,11 +54,10 @@ def refresh_roll(stored_roll: KeyedTable, parcel_layer: DataFrame) -> DataFrame:
     Only rows that change are written, so merging the same layer again writes none.
     """
     roll = stored_roll.read()
-    compared = materialize(compare_with_layer(roll, parcel_layer))
-    changes = compared.where("code_changed OR city_changed").selectExpr(
-        "row_id", "property_use_code", "city AS situs_city"
-    )
-    updated = roll.drop("property_use_code", "situs_city").join(changes, "row_id")
+    is_changed = F.expr("code_changed OR city_changed")
+    compared, change_count = materialize_and_count(compare_with_layer(roll, parcel_layer), is_changed)
+    changes = compared.where(is_changed).selectExpr("row_id", "property_use_code", "city AS situs_city")
+    updated = roll.drop("property_use_code", "situs_city").join(join_side(changes, change_count), "row_id")
     stored_roll.upsert(updated, stored_roll.next_batch_id())
     return compared
 

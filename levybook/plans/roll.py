@@ -1,7 +1,6 @@
 """The assessor's roll: from raw CSV shards to rows that other sources can be joined to by parcel number."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from levybook.functions.numbers import number
 from levybook.functions.text import pad_digits, without_empty_text, zip5
 from levybook.operators.keys import latest_per_key
 from levybook.runtime import scratch_folder, work_folder
-from levybook.sources.deliveries import write_roll_shards
-from levybook.sources.files import Stored, read_csv_shards, store_parquet
-from levybook.sources.tables import ROLL_COLUMNS, read_spread, read_table
+from levybook.sources.deliveries import Delivery
+from levybook.sources.files import Stored, store_parquet
+from levybook.sources.tables import read_spread, read_table
 
 log = logging.getLogger(__name__)
 
@@ -71,10 +70,10 @@ def market_value() -> Column:
     return number("land_full_cash_value") + number("imp_full_cash_value")
 
 
-def ingest_roll(spark: SparkSession, shard_paths: Sequence[str], output: str, multiline: bool = True) -> Stored:
+def ingest_roll(delivery: Delivery, output: str) -> Stored:
     """Clean the assessor's CSV shards and store them as one Parquet table."""
-    stored = store_parquet(clean_roll(read_csv_shards(spark, shard_paths, ROLL_COLUMNS, multiline)), output)
-    log.info("cleaned roll: %d rows from %d shards", stored.row_count, len(shard_paths))
+    stored = store_parquet(clean_roll(delivery.read("assessor_roll")), output)
+    log.info("cleaned roll: %d rows", stored.row_count)
     return stored
 
 
@@ -85,6 +84,7 @@ def load_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assessor_roll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the roll from its CSV shards, clean it and store it."""
-    with work_folder(spark, "shards") as delivery:
-        shards = write_roll_shards(read_spread(spark, tables_dir, "assessor_roll"), f"{delivery}/assessor")
-        return ingest_roll(spark, shards, f"{scratch_folder(spark, 'roll')}/roll").rows
+    with work_folder(spark, "shards") as folder:
+        delivery = Delivery(spark, folder)
+        delivery.write("assessor_roll", read_spread(spark, tables_dir, "assessor_roll"))
+        return ingest_roll(delivery, f"{scratch_folder(spark, 'roll')}/roll").rows

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.text import tidied, trimmed, zip5
-from levybook.operators.keys import attach_by_key
 from levybook.operators.ordering import ordered_scan
 from levybook.plans.categorize import listed_zips
 from levybook.plans.consolidate import parcel_taxes

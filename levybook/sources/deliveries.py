@@ -1,24 +1,81 @@
-"""Source tables written back, row for row, into the files that the county's offices deliver.
+"""The folder of raw files that the county's offices deliver:
 
-The ingestion jobs read such files. These writers let them run on an archive that is kept as tables.
+    assessor/          one CSV file, or folder of CSV files, per shard of the roll
+    treasurer/         the fixed-width extract as text
+    parcel_layer/      the parcel map's shapefile, or its attribute table as CSV
+    zip_codes/, census_tracts/, record_layouts/, use_code_ranges/     header CSV
+    bill_pages/        the Parquet log of fetched pages
+
+Source tables can be written back into such files, row for row, so that the ingestion also runs on an archive.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from levybook.functions.text import without_line_breaks
+from levybook.runtime import run_together
 from levybook.sources import filesystem
-from levybook.sources.files import csv_writer
+from levybook.sources.files import csv_writer, read_lines
+from levybook.sources.office_csv import read_csv_shards, read_office_csv
+from levybook.sources.shapefile import read_attributes
+from levybook.sources.tables import ROLL_COLUMNS, SCHEMAS, read_spread, read_table, with_table_types
+
+CSV_TABLES = ["parcel_layer", "zip_codes", "census_tracts", "record_layouts", "use_code_ranges"]
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A folder of raw files, seen as the source tables."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
+        """One source table. The files need only have the named `columns`; by default those are all."""
+        columns = columns or StructType.fromDDL(SCHEMAS[table]).names
+        return with_table_types(self._scan(table, columns), table, columns)
+
+    def write(self, table: str, rows: DataFrame) -> None:
+        if table == "assessor_roll":
+            csv_writer(rows).partitionBy("shard").save(f"{self.path}/assessor")
+            if not self._shards():
+                csv_writer(rows.drop("shard")).save(f"{self.path}/assessor/shard=1")
+        elif table == "treasurer_extract":
+            rows.select(extract_line()).write.text(f"{self.path}/treasurer")
+        elif table in CSV_TABLES:
+            csv_writer(rows).save(f"{self.path}/{table}")
+        else:
+            rows.write.parquet(f"{self.path}/{table}")
+
+    def fill(self, tables_dir: str, with_pages: bool = True) -> None:
+        """Lay the Parquet source tables out in this folder, which must be new or empty."""
+        if filesystem.glob(self.spark, f"{self.path}/*"):
+            raise FileExistsError(f"{self.path} already holds files")
+        names = ["treasurer_extract", *CSV_TABLES, *["bill_pages"] * with_pages]
+        tables = {
+            "assessor_roll": read_spread(self.spark, tables_dir, "assessor_roll"),
+            **{name: read_table(self.spark, tables_dir, name) for name in names},
+        }
+        run_together(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
+    def _scan(self, table: str, columns: Sequence[str]) -> DataFrame:
+        if table == "assessor_roll":
+            return read_csv_shards(self.spark, self._shards(), ROLL_COLUMNS)
+        if table == "treasurer_extract":
+            return read_lines(self.spark, f"{self.path}/treasurer")
+        if table not in CSV_TABLES:
+            return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.path}/{table}")
+        if shapefiles := filesystem.glob(self.spark, f"{self.path}/{table}/*.dbf"):
+            return read_attributes(self.spark, shapefiles, columns)
+        return read_office_csv(self.spark, f"{self.path}/{table}")
 
-def write_roll_shards(raw_roll: DataFrame, folder: str) -> list[str]:
-    """Write one folder of header CSV per shard, and return their paths."""
-    csv_writer(raw_roll).partitionBy("shard").save(folder)
-    shards = filesystem.glob(raw_roll.sparkSession, f"{folder}/shard=*")
-    if not shards:
-        shards = [f"{folder}/shard=1"]
-        csv_writer(raw_roll.drop("shard")).save(shards[0])
-    return shards
+    def _shards(self) -> list[str]:
+        return filesystem.glob(self.spark, f"{self.path}/assessor/[!._]*")
 
 
 def extract_line(numbered: bool = False) -> Column:

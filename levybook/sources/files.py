@@ -4,26 +4,26 @@ The CSV dialect doubles quotes and trims nothing, so leading zeros, blanks, comm
 breaks survive a write and a read. Empty text reads back as null.
 """
 
-from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from levybook.runtime import estimated_bytes, run_together, small_table
+from levybook.runtime import estimated_bytes, small_table
 from levybook.sources import filesystem
 
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_READ_OPTIONS = {**CSV_QUOTING, "header": True, "multiLine": True}
 CSV_WRITE_OPTIONS = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # A file whose values may hold line breaks is read by a single task, so no file may grow large.
     "maxRecordsPerFile": 500_000,
 }
+ALL_IDS = range(1 << 62)
 MIN_SPREAD_BYTES, MAX_SPREAD_BYTES_PER_CORE = 2 << 20, 128 << 20
 
 
@@ -34,14 +34,9 @@ class Stored(NamedTuple):
     row_count: int
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, multiline: bool = True
-) -> DataFrame:
-    """Scan header CSV. Without a schema, the header names the columns and all are text.
-
-    Turn `multiline` off for a huge file without line breaks in its values: Spark can then split it.
-    """
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema, multiLine=multiline)
+def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Scan header CSV, a file per task. Without a schema, the header names the columns and all are text."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema)
 
 
 def csv_writer(df: DataFrame, single_file: bool = False) -> DataFrameWriter:
@@ -84,17 +79,15 @@ def spread_scan(scan: DataFrame, by: str) -> DataFrame:
     return scan.repartition(cores, by)
 
 
-def with_file_order(scan: DataFrame, name: str, bits: int = 62) -> DataFrame:
+def with_file_order(scan: DataFrame, name: str, ids: range = ALL_IDS) -> DataFrame:
     """Add to the scan of one folder a number that rises with the file name, then the place in the file.
 
-    The numbers stay below 2**bits and have gaps, which saves a counting pass: each split counts on from
+    The numbers lie in `ids` and have gaps, which saves a counting pass: each split counts on from
     its byte offset, and cannot hold more rows than bytes.
     """
     names = sorted(path.rpartition("/")[2] for path in scan.inputFiles())
-    step = 1 << (bits - len(names).bit_length())
-    starts = small_table(
-        scan.sparkSession, [(file, rank * step) for rank, file in enumerate(names)], "_file string, _start bigint"
-    )
+    first_ids = ids[:: len(ids) // max(len(names), 1)]
+    starts = small_table(scan.sparkSession, list(zip(names, first_ids)), "_file string, _start bigint")
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     placed = scan.withColumns(
         {"_file": F.col("_metadata.file_name"), name: F.col("_metadata.file_block_start") + row_in_task + 1}
@@ -102,30 +95,6 @@ def with_file_order(scan: DataFrame, name: str, bits: int = 62) -> DataFrame:
     return placed.join(starts, "_file", "left").select((F.col(name) + F.col("_start")).alias(name), *scan.columns)
 
 
-def read_csv_shards(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multiline: bool = True
-) -> DataFrame:
-    """Stack CSV shards whose headers may differ in order, case and extra columns.
-
-    `shard` numbers the paths from 1. `row_id` is the shard's own if it has one, else the order of delivery.
-    """
-    if not paths:
-        raise ValueError("no CSV shards to read")
-    bits = 62 - len(paths).bit_length()
-
-    def read_shard(index: int) -> DataFrame:
-        scan = read_csv(spark, paths[index], multiline=multiline)
-        row_id = "cast(row_id AS bigint)"
-        if "row_id" not in scan.columns:
-            scan, row_id = with_file_order(scan, "row_id", bits), f"row_id + {index << bits}"
-        return scan.selectExpr(
-            f"{row_id} AS row_id", f"{index + 1} AS shard", *(f"`{name}` AS `{name}`" for name in columns)
-        )
-
-    shards = run_together(spark, *(lambda index=index: read_shard(index) for index in range(len(paths))))
-    return reduce(DataFrame.union, shards)
-
-
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Scan text files as `line_id` and `line_text`.
 

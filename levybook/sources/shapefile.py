@@ -49,8 +49,7 @@ def read_attributes(
         with _open(chunk.path) as file:
             records = np.frombuffer(file.read_at(chunk.size, chunk.offset), chunk.record)
         live = records[records["_state"] != DELETED]
-        texts = (np.char.decode(np.char.strip(live[name], b" "), encoding, "replace").tolist() for name in columns)
-        return pa.record_batch([pa.array([x or None for x in text], pa.string()) for text in texts], list(columns))
+        return pa.record_batch([_as_text(live[name], encoding) for name in columns], list(columns))
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (read_chunk(chunks[index]) for batch in batches for index in batch.column(0).to_pylist())
@@ -58,6 +57,10 @@ def read_attributes(
     return spark.range(len(chunks), numPartitions=max(len(chunks), 1)).mapInArrow(read_chunks, text_schema(columns))
 
 
+def _as_text(field: np.ndarray, encoding: str) -> pa.Array:
+    return pa.array([value.strip(b" ").decode(encoding, "replace") or None for value in field.tolist()], pa.string())
+
+
 def _open(path: str) -> pa.NativeFile:
     system, location = FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
     return system.open_input_file(location)

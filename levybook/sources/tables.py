@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from levybook.sources.files import read_csv, spread_scan
+from levybook.sources.files import spread_scan
 
 # The columns of the assessor's roll, in the order and spelling of the office's files.
 ROLL_COLUMNS = """
@@ -70,8 +70,7 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, name) for name in names]
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan one source table from header CSV whose columns may come in any order."""
-    fields = StructType.fromDDL(SCHEMAS[name])
-    typed = (f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
-    return read_csv(spark, path).selectExpr(*typed)
+def with_table_types(rows: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
+    """These columns of a source table, found in any order and case, with their declared types."""
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    return rows.selectExpr(*(f"cast(`{column}` AS {types[column]}) AS `{column}`" for column in columns))

@@ -20,15 +20,13 @@ from levybook.streaming.jobs import StreamJob, inbox_reader, replay
 
 BURST_GAP = "10 minutes"
 
-FETCH_SCHEMA = "parcel_no string, fetched_at timestamp_ntz, fetch_id bigint, amount string"
+FETCH_COLUMNS = ["fetch_id", "parcel_no", "fetched_at", "amount"]
+FETCH_SCHEMA = "fetch_id bigint, parcel_no string, fetched_at timestamp_ntz, amount string"
 STATE_SCHEMA = (
     "parcel_no string, fetch_count bigint, "
     "good struct<fetched_at: timestamp_ntz, fetch_id: bigint, amount: string>, failures_since bigint"
 )
-ALERT_SCHEMA = (
-    "fetch_id bigint, parcel_no string, fetched_at timestamp_ntz, amount string, "
-    "treasurer_tax decimal(18,4), diff_percentage double"
-)
+ALERT_SCHEMA = f"{FETCH_SCHEMA}, treasurer_tax decimal(18,4), diff_percentage double"
 
 
 def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJob:
@@ -41,9 +39,9 @@ def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJo
     state = KeyedTable(spark, f"{output}/parcels", STATE_SCHEMA, ["parcel_no"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            recent = _reaching_back_to(batch, fetches.read(before=batch_id))
-            arrived = fetches.write(batch.distinct().join(recent, "fetch_id", "anti"), batch_id)
+        with cached(batch.distinct()) as logged:
+            recent = _reaching_back_to(logged, fetches.read(before=batch_id))
+            arrived = fetches.write(logged.join(recent, "fetch_id", "anti"), batch_id)
         state.upsert(_next_state(state.read(before=batch_id), arrived, recent), batch_id)
 
     def result() -> DataFrame:
@@ -56,7 +54,7 @@ def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJo
             "failures_since > 0 AS needs_retry",
         )
 
-    arrivals = _fetches(spark, inbox).where("parcel_no IS NOT NULL").select("fetch_id", "parcel_no", "fetched_at", "amount")
+    arrivals = _fetches(spark, inbox).where("parcel_no IS NOT NULL").select(FETCH_COLUMNS)
     return StreamJob(arrivals, store, result, output)
 
 
@@ -103,14 +101,14 @@ def follow_discrepancies(
     alerts = AppendTable(spark, output, ALERT_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            checked = salted_join(batch, expected, "parcel_no", "inner")
-            found = checked.where(is_off("treasurer_tax", "amount", tolerance)).distinct()
-            new = found.join(_reaching_back_to(batch, alerts.read(before=batch_id)), "fetch_id", "anti")
+        with cached(batch.distinct()) as logged:
+            checked = salted_join(logged, expected, "parcel_no", "inner")
+            found = checked.where(is_off("treasurer_tax", "amount", tolerance))
+            new = found.join(_reaching_back_to(logged, alerts.read(before=batch_id)), "fetch_id", "anti")
             alerts.write(new.withColumn("diff_percentage", percent_off("treasurer_tax", "amount")), batch_id)
 
     billed = _fetches(spark, inbox).where(~is_zero_amount("amount"))
-    return StreamJob(billed.select("fetch_id", "parcel_no", "fetched_at", "amount"), store, alerts.read, output)
+    return StreamJob(billed.select(FETCH_COLUMNS), store, alerts.read, output)
 
 
 def follow_bursts(spark: SparkSession, inbox: str, output: str, gap: str = BURST_GAP) -> StreamJob:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from levybook.plans.roll import clean_roll
 from levybook.sources.batches import KeyedTable
 from levybook.sources.files import CSV_READ_OPTIONS, csv_writer
-from levybook.sources.tables import SCHEMAS, read_table
+from levybook.sources.tables import SCHEMAS, read_spread
 from levybook.streaming.jobs import StreamJob, inbox_reader, replay
 
 CURRENT_COLUMNS = ["row_id", "situs_zip", "owners_name", "property_use_code", "acres_clean"]
@@ -33,4 +33,4 @@ def follow_roll(spark: SparkSession, inbox: str, output: str) -> StreamJob:
 
 def stream_roll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the roll as CSV files, applying late corrections, and return each parcel's current row."""
-    return replay(read_table(spark, tables_dir, "assessor_roll"), "row_id", csv_writer, partial(follow_roll, spark))
+    return replay(read_spread(spark, tables_dir, "assessor_roll"), "row_id", csv_writer, partial(follow_roll, spark))

@@ -1,11 +1,12 @@
 """Round trips through CSV, text and shapefiles. The odd values are made up to trip the formats."""
 
+import random
 import struct
 
 import pytest
 
 from levybook.sources.deliveries import extract_line
-from levybook.sources.files import read_csv_shards, read_lines, store_csv, store_parquet
+from levybook.sources.files import read_lines, store_csv, store_parquet
 from levybook.sources.shapefile import read_attributes
 from tests.counties import ODD_TEXT
 from tests.helpers import assert_same_rows
@@ -28,6 +29,13 @@ def test_csv_keeps_odd_text_and_rows_of_nulls(table, tmp_path, single_file):
     assert (len(list(tmp_path.glob("*.csv"))) == 1) == single_file
 
 
+def test_csv_keeps_any_mix_of_quotes_breaks_and_control_characters(table, tmp_path):
+    dice = random.Random(7)
+    characters = 'a é,"\'\\#\n\r\t\0\x1a\x85\u2028\ufeff\uffff'
+    rows = [["".join(dice.choices(characters, k=dice.randint(1, 4))) for _ in range(3)] for _ in range(3000)]
+    assert_same_rows(store_csv(table(rows, "a string, b string, c string"), str(tmp_path)).rows, rows)
+
+
 @pytest.mark.parametrize("store", [store_csv, store_parquet])
 def test_storing_again_overwrites_even_with_no_rows(table, tmp_path, store):
     store(table([[1], [2]], "n int"), str(tmp_path))
@@ -35,15 +43,6 @@ def test_storing_again_overwrites_even_with_no_rows(table, tmp_path, store):
     assert (stored.rows.collect(), stored.row_count, stored.rows.dtypes) == ([], 0, [("n", "int")])
 
 
-def test_shards_may_differ_in_order_case_and_stray_columns(spark, tmp_path):
-    shards = {"1.csv": 'BOOK,MAP\n007,"a,\nb"\n8,c\n', "2.csv": "Map,Column1,book\nd,stray,9\n", "3.csv": "BOOK,MAP\n"}
-    for name, text in shards.items():
-        (tmp_path / name).write_text(text)
-    rows = read_csv_shards(spark, [str(tmp_path / name) for name in shards], ["book", "map"])
-    assert rows.columns == ["row_id", "shard", "book", "map"]
-    assert [row[1:] for row in sorted(rows.collect())] == [(1, "007", "a,\nb"), (1, "8", "c"), (2, "9", "d")]
-
-
 def test_lines_keep_their_order_across_files_and_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
     lines = [f"line {n}" if n % 7 else "" for n in range(300)]
@@ -64,7 +63,8 @@ def test_shapefile_attributes_in_many_chunks_and_files(spark, tmp_path):
     many = [f" {n:08}12.5Peña " for n in range(50)]
     write_dbase(tmp_path / "north.dbf", {"APN": 8, "AREA": 4, "City": 5}, [*many, "*deleted 0.00Gone ", " " * 18])
     south = write_dbase(tmp_path / "south 2.dbf", {"CITY": 3, "apn": 2}, [" Ord07"])
-    paths = [str(tmp_path / "north.shp"), f"file:{south}", write_dbase(tmp_path / "none.dbf", {"APN": 1, "CITY": 1}, [])]
+    empty = write_dbase(tmp_path / "none.dbf", {"APN": 1, "CITY": 1}, [])
+    paths = [str(tmp_path / "north.shp"), f"file:{south}", empty]
     shapes = read_attributes(spark, paths, ["apn", "city"], "latin-1", chunk_bytes=100)
     assert shapes.rdd.getNumPartitions() > 10
     assert_same_rows(shapes, [*((f"{n:08}", "Peña") for n in range(50)), (None, None), ("07", "Ord")])

@@ -76,4 +76,5 @@ def test_typed_tables_hold_every_field_of_every_record(spark, any_county, layout
     layout = layouts[rec_type]
     typed = query(spark, any_county)
     assert typed.columns == ["line_id", "record_no", "record", *layout]
-    assert_same_rows(typed, [(*row.values(), *(read_field(row["record"], x) for x in layout.values())) for row in records])
+    expected = [(*row.values(), *(read_field(row["record"], field) for field in layout.values())) for row in records]
+    assert_same_rows(typed, expected)

@@ -6,11 +6,13 @@ import pytest
 from levybook.catalog import QUERIES
 from levybook.cli import main
 from levybook.definitions import definition_sql
-from levybook.plans.full_run import STAGES, Run, export_sources, parcel_tax_full_run, read_final_table, run_all
+from levybook.functions.text import without_empty_text
+from levybook.plans.full_run import STAGES, RunOutput, parcel_tax_full_run, read_final_table, run_all
 from levybook.plans.pages import RECHECK_CRAWL, logged_amounts
 from levybook.plans.scrape import restore_scrape_folder
+from levybook.sources.deliveries import Delivery
 from levybook.sources.files import read_csv
-from levybook.sources.tables import read_table
+from levybook.sources.tables import SCHEMAS, read_table
 from tests.helpers import assert_same_rows, defined, run_sql
 
 
@@ -26,7 +28,7 @@ def expected_final_table(tables_dir: str) -> pa.Table:
 @pytest.fixture(scope="module")
 def source(spark, small_county, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("source"))
-    export_sources(spark, small_county, folder)
+    Delivery(spark, folder).fill(small_county)
     return folder
 
 
@@ -38,7 +40,7 @@ def output(spark, small_county, tmp_path):
 
 def finished_stages(spark, output) -> dict[str, str]:
     """The id of each finished stage, which changes whenever the stage is run."""
-    receipts = {name: Run(spark, "", output).receipt(name) for name in STAGES}
+    receipts = {name: RunOutput(spark, output).receipt(name) for name in STAGES}
     return {name: receipt["id"] for name, receipt in receipts.items() if receipt}
 
 
@@ -108,6 +110,18 @@ def test_command_line_lists_and_stores_queries(spark, small_county, tmp_path, ca
     assert_same_rows(read_csv(spark, str(file)), [row.values() for row in expected])
 
 
+def test_command_line_archives_raw_files_as_the_tables_they_came_from(spark, small_county, source, output, tmp_path):
+    main(["archive", source, output, f"{tmp_path}/tables"])
+    for name in SCHEMAS:
+        archived, original = (read_table(spark, folder, name) for folder in (f"{tmp_path}/tables", small_county))
+        assert_same_rows(*(without_empty_text(rows).drop("line_id") for rows in (archived, original)))
+
+
+def test_command_line_never_exports_over_raw_files(spark, small_county, source):
+    with pytest.raises(FileExistsError):
+        main(["export", small_county, source])
+
+
 def test_command_line_follows_an_inbox(spark, source, tmp_path, capsys):
-    main(["follow", "extract", f"{source}/treasurer", str(tmp_path), f"{source}/record_layouts"])
+    main(["follow", "extract", f"{source}/treasurer", str(tmp_path), source])
     assert "gross_tax" in capsys.readouterr().out and list(tmp_path.glob("snapshots/batch=0/*.parquet"))

@@ -45,11 +45,18 @@ def test_cleaning_pads_keys_and_drops_trailers_and_retired_parents(spark):
 
 def test_backfill_refetches_only_parcels_without_any_amount(spark):
     rows = scraped(
-        spark, ("ok", "8"), ("ok", "timed out"), (None, "4"), (None, "N/A"), ("twice", None), ("twice", "-3"), ("lost", "")
+        spark,
+        ("ok", "8"), ("ok", "timed out"), (None, "4"), (None, "N/A"), ("twice", None), ("twice", "-3"), ("lost", ""),
     )
     pages = bill_pages(
         spark,
-        [("ok", 2, 0, "1.00"), ("twice", 2, 9, "6.00"), ("twice", 2, 1, "5.00"), ("lost", 2, 0, "7.00"), ("lost", 2, 0, None)],
+        [
+            ("ok", 2, 0, "1.00"),
+            ("twice", 2, 9, "6.00"),
+            ("twice", 2, 1, "5.00"),
+            ("lost", 2, 0, "7.00"),
+            ("lost", 2, 0, None),
+        ],
     )
     result = backfill(consolidate(rows), logged_amounts(pages)).select("parcel_no", "tax_2023", "tax_per_acre")
     assert_same_rows(result, [("ok", "8", 4.0), (None, "4", 2.0), *[("twice", "6.00", 3.0)] * 2, ("lost", None, None)])
@@ -93,7 +100,11 @@ def test_strict_validation_checks_pieces_on_their_own(spark, layouts):
         record(layouts, "2S", "11122333", spec_dist_tax=100),
     ]
     rows = scraped(spark, ("11122333a", "40"), ("11122333B", "0"), ("11122333", "100"))
-    expected = [("11122333a", "40", Decimal(40), "Y"), ("11122333B", "0", Decimal(60), "N"), ("11122333", "100", None, "U")]
+    expected = [
+        ("11122333a", "40", Decimal(40), "Y"),
+        ("11122333B", "0", Decimal(60), "N"),
+        ("11122333", "100", None, "U"),
+    ]
     assert_same_rows(validate_strictly(rows, tagged_records(spark, lines), layouts), expected)
 
 
@@ -105,8 +116,11 @@ def test_categorizing_takes_the_maps_code_and_keeps_productive_land(spark, table
     )
     described = {"situs_city": "OLD", "land_1st": "3", "land_ratio_1st": "10"}
     roll = clean_roll(raw_roll(spark, [{**key_parts(n), **described} for n in numbers]))
-    layer = shapes(spark, (numbers[1], "8900", "New"), (numbers[2], "9500"), (numbers[3], "3900"), (numbers[4], "3100", ""))
-    tracts = table([(numbers[0], "000100"), (numbers[1], "000200"), (numbers[1], "000200")], "apn string, tractce string")
+    layer = shapes(
+        spark, (numbers[1], "8900", "New"), (numbers[2], "9500"), (numbers[3], "3900"), (numbers[4], "3100", "")
+    )
+    listings = [(numbers[0], "000100"), (numbers[1], "000200"), (numbers[1], "000200")]
+    tracts = table(listings, "apn string, tractce string")
     final = categorize(verified, roll, layer_attributes(layer), table([["11111 "]], "zip string"), tracts, use_codes)
     expected = [
         (numbers[0], "0850", "3.10", "OLD", "Movable House", "SFR", "000100"),
@@ -124,5 +138,9 @@ def test_merging_the_same_layer_again_changes_nothing(spark, tmp_path):
     layer = shapes(spark, ("00000001", "0500", "Older"), ("00000001", "131", ""), (None, "0700", "Nowhere"))
     changes = [refresh_roll(stored, layer).where("code_changed OR city_changed").count() for _ in range(2)]
     assert changes == [1, 0]
-    expected = [(1, "00000001", "131", "OLD", "000"), (2, "00000002", "0131", None, "000"), (3, None, "0131", None, "000")]
+    expected = [
+        (1, "00000001", "131", "OLD", "000"),
+        (2, "00000002", "0131", None, "000"),
+        (3, None, "0131", None, "000"),
+    ]
     assert_same_rows(stored.read(), expected)

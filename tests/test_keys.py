@@ -59,7 +59,7 @@ def test_a_key_may_be_hot_in_any_of_several_tables(table, configure, many_tasks,
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_key_that_is_hot_in_a_later_table_is_spread_without_further_shuffles(configure, many_tasks, one_third_hot, how):
+def test_a_later_tables_hot_key_is_spread_without_further_shuffles(configure, many_tasks, one_third_hot, how):
     configure({HOT_ROWS_SETTING: "5000", "spark.sql.shuffle.partitions": "32"})
     skewed, even = one_third_hot
     result = salted_join_all(even, "key", Side(skewed, how), Side(even.toDF("key", "again"), "left", repeats=False))
@@ -83,7 +83,7 @@ def test_salting_spreads_a_hot_key_of_exact_copies(configure, many_tasks, one_th
 def test_salted_rows_stay_spread_although_they_are_few_enough_to_broadcast(spark, configure, one_third_hot):
     configure({HOT_ROWS_SETTING: "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     larger_lookup = spark.range(-1, 2_000_000).toDF("key")
-    salted = rows_per_task(salted_join(one_third_hot[0], larger_lookup, "key", "inner"))
+    salted = rows_per_task(salted_join_all(one_third_hot[0], "key", Side(larger_lookup, "inner")))
     assert sum(salted) == 90_000 and max(salted) < 30_000
 
 
@@ -97,7 +97,8 @@ def test_adaptive_execution_can_split_a_join_between_aggregates_on_its_key(confi
         }
     )
     rows = one_third_hot[0].withColumn("payload", F.sha1(F.monotonically_increasing_id().cast("string")))
-    counted = attach_by_key(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("payload"), F.max("count"))
+    attached = attach_by_key(rows, rows.groupBy("key").count(), ["key"])
+    counted = attached.groupBy("key").agg(F.max("payload"), F.max("count"))
     assert "skew=true" in final_plan(counted)
 
 
@@ -111,7 +112,8 @@ def test_pending_keys_exclude_a_finished_null(table):
 
 
 def test_latest_row_wins_even_with_a_null_value(table):
-    rows = table([("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None), (None, 1, 1, "x")], "k string, t int, id int, v string")
+    versions = [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None), (None, 1, 1, "x")]
+    rows = table(versions, "k string, t int, id int, v string")
     assert_same_rows(latest_per_key(rows, ["k"], ["t", "id"], ["v"]), [("a", None), (None, "x")])
 
 

@@ -27,7 +27,8 @@ def test_running_totals_and_neighbours_cross_slices(table, keys):
         walk = zip(group, accumulate(values), [None, *values], [*values[1:], None])
         expected += [(*row, running, sum(values), previous, following) for row, running, previous, following in walk]
     dice.shuffle(rows)
-    walked = ordered_scan(table(rows, "key string, at int, x bigint"), keys, ["at"], sums=["x"], lags=["x"], leads=["x"])
+    values = table(rows, "key string, at int, x bigint")
+    walked = ordered_scan(values, keys, ["at"], sums=["x"], lags=["x"], leads=["x"])
     assert_same_rows(walked, expected)
 
 

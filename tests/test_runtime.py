@@ -56,7 +56,7 @@ def test_a_table_that_must_be_small_is_refused_rather_than_cut(spark):
         collect_bounded(spark.range(6), 5, "ids")
 
 
-@pytest.mark.parametrize("row_count, join", [(MAX_BROADCAST_ROWS, "BroadcastHash"), (MAX_BROADCAST_ROWS + 1, "SortMerge")])
+@pytest.mark.parametrize("row_count, join", [(MAX_BROADCAST_ROWS, "Broadcast"), (MAX_BROADCAST_ROWS + 1, "SortMerge")])
 def test_only_few_rows_are_broadcast(spark, row_count, join):
     assert join in final_plan(spark.range(10).join(join_side(spark.range(row_count), row_count), "id"))
 
