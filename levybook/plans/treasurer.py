@@ -47,11 +47,17 @@ def typed_records(records: DataFrame, layouts: Layouts, rec_type: str) -> DataFr
 
 
 def ingest_extract(lines: DataFrame, layouts: Layouts, output: str) -> dict[str, Stored]:
-    """Store all records under `output/records` and one typed table per known type beside it."""
-    records = store_parquet(tag_records(lines), f"{output}/records")
+    """Store all records under `output/records` and one typed table per known type beside it.
+
+    The records are partitioned by the `table` they go to, or 'none', so each typed table reads only its own.
+    """
+    routes = " ".join(f"WHEN '{rec_type}' THEN '{name}'" for rec_type, name in TABLE_NAMES.items())
+    routed = tag_records(lines).withColumn("table", F.expr(f"CASE rec_type {routes} ELSE 'none' END"))
+    records = store_parquet(routed, f"{output}/records", partition_by="table")
 
     def store(rec_type: str) -> Stored:
-        return store_parquet(typed_records(records.rows, layouts, rec_type), f"{output}/{TABLE_NAMES[rec_type]}")
+        own = records.rows.where(F.col("table") == TABLE_NAMES[rec_type])
+        return store_parquet(typed_records(own, layouts, rec_type), f"{output}/{TABLE_NAMES[rec_type]}")
 
     stored = run_together(lines.sparkSession, *(partial(store, rec_type) for rec_type in RECORD_TYPES))
     tables = dict(zip(RECORD_TYPES, stored))

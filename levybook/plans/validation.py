@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from levybook.functions.numbers import is_off, is_valid_amount, is_zero_amount, percent_off
 from levybook.functions.text import ascii_upper
 from levybook.operators.fixed_width import Layouts
+from levybook.operators.keys import attach_by_key
 from levybook.operators.skew import salted_join
 from levybook.plans.backfill import tax_backfill
 from levybook.plans.charges import dollars, load_net_taxes, with_record_totals
@@ -37,20 +38,17 @@ def find_disputes(
     backfilled: DataFrame, net_taxes: DataFrame, amounts: AmountLookup, tolerance: int = TOLERANCE_PERCENT
 ) -> DataFrame:
     """The backfilled rows that the treasurer contradicts, with what a new fetch says and its `outcome`."""
-    rows = backfilled.select("parcel_no", "situs_zip", "tax_2023")
-
-    def disputed(lookup: DataFrame) -> DataFrame:
-        return salted_join(rows, lookup, "parcel_no", "inner").where(is_disputed(tolerance))
-
-    expected = expected_taxes(net_taxes)
-    refetched = amounts(disputed(expected), RECHECK_CRAWL)
+    rows, expected = backfilled.select("parcel_no", "situs_zip", "tax_2023"), expected_taxes(net_taxes)
+    to_refetch = attach_by_key(rows.distinct(), expected, ["parcel_no"], "inner").where(is_disputed(tolerance))
+    per_parcel = expected.join(amounts(to_refetch, RECHECK_CRAWL), "parcel_no", "left")
+    disputed = salted_join(rows, per_parcel, "parcel_no", "inner").where(is_disputed(tolerance))
     outcome = (
         F.when(F.col("amount").isNull(), "no_amount")
         .when(is_zero_amount("amount"), "zero")
         .when(is_off("treasurer_tax", "amount", tolerance), "still_off")
         .otherwise("settled")
     )
-    return disputed(expected.join(refetched, "parcel_no", "left")).select(
+    return disputed.select(
         "parcel_no",
         "situs_zip",
         "tax_2023",

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes. With one class loader and room for all, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 # These give way to what the cluster, spark-submit or the caller sets.

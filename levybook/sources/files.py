@@ -56,10 +56,11 @@ def store_csv(df: DataFrame, path: str, single_file: bool = False) -> Stored:
     return Stored(read_csv(df.sparkSession, path, df.schema), written.get["rows"])
 
 
-def store_parquet(df: DataFrame, path: str) -> Stored:
+def store_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> Stored:
     """Overwrite `path` with Parquet and read it back."""
     written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
+    writer = df.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return Stored(df.sparkSession.read.schema(df.schema).parquet(path), written.get["rows"])
 
 

@@ -73,11 +73,16 @@ def fetch_pages(parcels: DataFrame, site: BillSite) -> DataFrame:
 
 
 class _Client:
-    """One task's requests. After a failed name lookup it leaves the resolver alone for a timeout's length."""
+    """One task's requests.
+
+    Until the site has answered once, an unknown host is taken for a wrong address and looked up only once per
+    timeout. After that it is taken for an outage, and retried like any other.
+    """
 
     def __init__(self, site: BillSite):
         self.site = site
-        self.lookup_failure: dict = {}
+        self.has_answered = False
+        self.lookup_error = ""
         self.next_lookup = 0.0
 
     def fetch(self, parcel_no: str) -> dict:
@@ -92,15 +97,16 @@ class _Client:
 
     def _request(self, url: str) -> tuple[dict, bool]:
         if time.monotonic() < self.next_lookup:
-            return self.lookup_failure, False
+            return {"fetch_error": f"not requested after {self.lookup_error}"}, False
         try:
             status, html = self._download(url)
         except Exception as error:
-            failure = {"fetch_error": f"{type(error).__name__}: {error}"}
-            if not isinstance(getattr(error, "reason", error), socket.gaierror):
-                return failure, True
-            self.lookup_failure, self.next_lookup = failure, time.monotonic() + self.site.timeout
-            return failure, False
+            reason = f"{type(error).__name__}: {error}"
+            is_wrong_address = not self.has_answered and isinstance(getattr(error, "reason", error), socket.gaierror)
+            if is_wrong_address:
+                self.lookup_error, self.next_lookup = reason, time.monotonic() + self.site.timeout
+            return {"fetch_error": reason}, not is_wrong_address
+        self.has_answered = True
         return {"http_status": status, "html": html}, status in RETRY_STATUSES
 
     def _download(self, url: str) -> tuple[int, str]:

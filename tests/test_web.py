@@ -55,7 +55,22 @@ def test_an_unknown_host_is_not_looked_up_for_every_parcel(table):
 
     site = BillSite(URL, tasks=1, connections=1, opener=opener)
     errors = [row.fetch_error for row in fetch_pages(table([[p] for p in "abcde"], "parcel_no string"), site).collect()]
-    assert errors == ["URLError: <urlopen error lookup 1>"] * 5
+    reason = "URLError: <urlopen error lookup 1>"
+    assert errors == [reason] + [f"not requested after {reason}"] * 4
+
+
+def test_a_failed_lookup_is_retried_once_the_site_has_answered(table):
+    answer, requests = made_up_site(), []
+
+    def opener(url, timeout):
+        requests.append(url)
+        if len(requests) == 2:
+            raise URLError(socket.gaierror("resolver down"))
+        return answer(url, timeout)
+
+    site = BillSite(URL, tasks=1, connections=1, pause=0, opener=opener)
+    pages = fetch_pages(table([[p] for p in "abc"], "parcel_no string"), site)
+    assert [row.http_status for row in pages.collect()] == [200] * 3
 
 
 def test_live_amounts_are_logged_under_new_ids(spark, table, tmp_path):
