@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key
-from levybook.runtime import materialize, materialize_and_count, ship_with_tasks
+from levybook.runtime import scratch_folder, ship_with_tasks, work_folder
+from levybook.sources.files import store_parquet
 
 ship_with_tasks(__name__)
 
@@ -33,21 +34,21 @@ def link_sharers(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """One row per `node` that an edge `a`, `b` ties to another, with one node of its `component`."""
-    edges, edge_count = materialize_and_count(_simplified(edges))
-    steps: list[DataFrame] = []
-    while edge_count > task_edges:
-        merges = materialize(_choose_merges(edges, seed=len(steps)))
-        steps.append(merges)
-        for end in ("a", "b"):
-            targets = merges.toDF(end, f"new_{end}")
-            edges = attach_by_key(edges, targets, [end], "inner").drop(end).withColumnRenamed(f"new_{end}", end)
-        edges, edge_count = materialize_and_count(_simplified(edges))
-
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
-    for merges in reversed(steps):
-        labelled = attach_by_key(merges, labels.toDF("target", "component"), ["target"])
-        labels = labelled.selectExpr("node", "coalesce(component, target) AS component")
-    return materialize(labels)
+    # The steps are written as tables. A checkpoint would keep its plan's size estimate, which each step's joins
+    # cube, and after a dozen steps the optimizer would spend hours on multiplying those numbers.
+    with work_folder(edges.sparkSession, "components") as folder:
+        edges, edge_count = store_parquet(_simplified(edges), f"{folder}/edges-0")
+        steps: list[DataFrame] = []
+        while edge_count > task_edges:
+            step = len(steps) + 1
+            steps.append(store_parquet(_choose_merges(edges, seed=step), f"{folder}/merges-{step}").rows)
+            edges, edge_count = store_parquet(_contracted(edges, steps[-1]), f"{folder}/edges-{step}")
+
+        labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
+        for merges in reversed(steps):
+            labelled = attach_by_key(merges, labels.toDF("target", "component"), ["target"])
+            labels = labelled.selectExpr("node", "coalesce(component, target) AS component")
+        return store_parquet(labels, f"{scratch_folder(edges.sparkSession, 'components')}/labels").rows
 
 
 def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -60,6 +61,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = attach_by_key(edges, merges.toDF(end, f"new_{end}"), [end])
+    return _simplified(edges.selectExpr("new_a AS a", "new_b AS b"))
+
+
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS target"

@@ -41,6 +41,11 @@ def test_components_of_chains_stars_and_tangles(table, task_edges):
     assert all(component in nodes for component, nodes in components.items())
 
 
+def test_a_chain_that_takes_many_steps(spark):
+    labels = connected_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"), task_edges=0)
+    assert [row["count"] for row in labels.groupBy("component").count().collect()] == [3001]
+
+
 def test_sharers_cost_one_edge_each_and_nulls_tie_nothing(table):
     rows = table([*((n, "office") for n in range(100)), (100, None), (101, None), (102, "home")], "id int, at string")
     edges = link_sharers(rows, "id", ["at"])
