@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.operators.components import connected_components, link_sharers
-from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.consolidate import parcel_taxes
 from levybook.plans.roll import current_parcels, load_roll
 from levybook.runtime import materialize
@@ -29,7 +29,7 @@ def assemble_sites(roll: DataFrame, scraped: DataFrame) -> DataFrame:
         F.sum("acres_clean").alias("site_acres"),
         F.expr("site_tax / site_acres AS site_tax_per_acre"),
     )
-    return attach_by_key(members, sites, ["site"]).drop("site")
+    return salted_join(members, sites, "site").drop("site")
 
 
 def parcel_assemblages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.tracts import parcel_tracts
 from levybook.plans.use_codes import UseCodes, load_use_codes, with_categories
 from levybook.runtime import materialize, materialize_and_count, run_together
@@ -21,11 +22,12 @@ K_MEANS = {"solver": "row", "weightCol": "tracts", "predictionCol": "cluster"}
 def land_use_mixes(parcel_layer: DataFrame, census_tracts: DataFrame, use_codes: UseCodes) -> DataFrame:
     """Per tract, its `shape_count` and as `mix` the shapes' shares in each major category, in label order."""
     categories = sorted({entry.label for entry in use_codes.major})
-    shapes = with_categories(parcel_layer.withColumnRenamed("apn", "parcel_no"), "puc", use_codes)
-    tracts = parcel_tracts(census_tracts).dropna()
+    shapes = parcel_layer.selectExpr("apn AS parcel_no", "puc")
+    located = salted_join(shapes, parcel_tracts(census_tracts).dropna(), "parcel_no", "inner")
     shares = ", ".join(f"count_if(category = {index + 1}) / count(*)" for index in range(len(categories)))
     return (
-        attach_by_key(shapes.where("major_category IS NOT NULL"), tracts, ["parcel_no"], "inner")
+        with_categories(located, "puc", use_codes)
+        .where("major_category IS NOT NULL")
         .withColumn("category", F.array_position(F.lit(categories), F.col("major_category")))
         .groupBy("tractce")
         .agg(F.count("*").alias("shape_count"), F.expr(f"array({shares}) AS mix"))

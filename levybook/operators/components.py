@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.runtime import scratch_folder, ship_with_tasks, work_folder
 from levybook.sources.files import store_parquet
 
@@ -27,7 +28,7 @@ def link_sharers(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
 
     Each node is linked to the smallest of its group only, so n sharers cost n edges instead of n² / 2.
     """
-    rows = df.select(F.col(node).alias("a"), *shared).dropna()
+    rows = df.select(F.col(node).alias("a"), *shared).dropna().distinct()
     hubs = rows.groupBy(*shared).agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
     return attach_by_key(rows, hubs, shared, "inner").select("a", "b")
 
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add each row's `component`. A node without edges is a component of its own."""
-    labelled = attach_by_key(df, connected_components(edges).withColumnRenamed("node", node), [node])
+    labelled = salted_join(df, connected_components(edges).withColumnRenamed("node", node), node)
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from levybook.audits.pages import page_scrape_audit
+from levybook.catalog import QUERIES
+from levybook.definitions import definition_sql
+from levybook.operators.skew import HOT_ROWS_SETTING
 from levybook.plans.charges import treasurer_net_tax
 from levybook.plans.pages import latest_amounts
 from levybook.plans.roll import current_parcels, load_roll
@@ -13,7 +16,7 @@ from levybook.plans.use_codes import use_code_classify
 from levybook.reports.land_use import tax_per_acre_by_category
 from levybook.sources.files import spread_scan
 from levybook.sources.tables import read_table
-from tests.helpers import final_plan
+from tests.helpers import assert_same_rows, final_plan, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +54,14 @@ def test_the_final_joins_need_neither_python_nor_all_pairs_nor_a_single_task(spa
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["tax_scrape_pending_zips", "parcel_tax_categorize", "comparable_parcels", "similar_owner_names"]
+)
+def test_salting_changes_no_result(spark, damaged_county, configure, name):
+    configure({HOT_ROWS_SETTING: "3"})
+    assert_same_rows(QUERIES[name](spark, damaged_county), run_sql(damaged_county, definition_sql(name)))
+
+
 @pytest.mark.parametrize("row_group_bytes, is_shuffled", [(1 << 30, True), (1 << 13, False)])
 def test_only_a_table_in_one_piece_is_spread(spark, tmp_path, row_group_bytes, is_shuffled):
     path = f"{tmp_path}/a table"
