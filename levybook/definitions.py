@@ -9,10 +9,10 @@ import re
 from importlib.resources import files
 
 # Shorthands for how text is read, each taking one column name.
-_NUMERAL = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+_NUMERAL = r"[\s\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\s\v]*"
 SHORTHANDS = {
     "number": f"if(regexp_full_match(@, '{_NUMERAL}') AND isfinite(try_cast(@ AS DOUBLE)), @, NULL)::DOUBLE",
-    "whole_number": r"try_cast(regexp_extract(@, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)",
+    "whole_number": r"try_cast(regexp_extract(@, '^[\s\v]*([+-]?[0-9]+)[\s\v]*$', 1) AS BIGINT)",
     "is_amount": r"coalesce(regexp_full_match(@, '[0-9]+(\.[0-9]+)?'), false)",
     "tidied": "nullif(upper(regexp_replace(trim(@, ' '), ' +', ' ', 'g')), '')",
 }

@@ -1,2 +1,2 @@
 -- uses: scraped_roll
-SELECT * FROM scraped_roll WHERE results NOT IN (SELECT results FROM scraped_taxes)
+SELECT * FROM scraped_roll ANTI JOIN scraped_taxes USING (results)

@@ -13,6 +13,8 @@ from levybook.sources.files import csv_writer, read_csv
 
 # Twice the number of five-digit ZIPs. More partitions than this mean that the column holds something else.
 MAX_PARTITIONS = 200_000
+# The one character that no path may hold and that Spark doesn't escape, and what stands for it in folder names.
+NUL, NUL_IN_PATH = "\0", "(NUL-character)"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class PartitionedFolder:
 
     def read(self) -> DataFrame:
         """The rows of all complete partitions."""
-        rows = read_csv(self.spark, self.path, self.schema)
+        rows = self._respelled(read_csv(self.spark, self.path, self.schema), NUL_IN_PATH, NUL)
         unfinished = self._unfinished()
         return rows.where(~F.col(self.column).isin(unfinished).eqNullSafe(True)) if unfinished else rows
 
@@ -46,8 +48,8 @@ class PartitionedFolder:
     def fill(self, rows: DataFrame) -> None:
         """Write the first rows of a new folder."""
         # Rebalancing gives a small partition one file and spreads a dominant one over many tasks.
-        writer = csv_writer(rows.hint("rebalance", self.column)).partitionBy(self.column)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+        balanced = self._respelled(rows, NUL, NUL_IN_PATH).hint("rebalance", self.column)
+        csv_writer(balanced).partitionBy(self.column).option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def replace(self, rows: DataFrame, values: Iterable[str] = ()) -> dict[str, int]:
         """Overwrite the partitions that `rows` fall in, empty the others in `values`, and keep the rest.
@@ -69,6 +71,9 @@ class PartitionedFolder:
     def _note(self) -> str:
         return f"{self.path}/_unfinished.json"
 
+    def _respelled(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        return rows.withColumn(self.column, F.replace(self.column, F.lit(old), F.lit(new)))
+
     def _listed(self, holding: str = "") -> set[str]:
         matches = filesystem.glob(self.spark, f"{self.path}/{self.column}=*{holding}")
         return {_value_of(path.removesuffix(holding)) for path in matches}
@@ -79,4 +84,4 @@ class PartitionedFolder:
 
 
 def _value_of(partition_folder: str) -> str:
-    return unquote(partition_folder.rpartition("=")[2])
+    return unquote(partition_folder.rpartition("=")[2]).replace(NUL_IN_PATH, NUL)

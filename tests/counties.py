@@ -20,7 +20,8 @@ ID_COLUMNS = {
 ODD_TEXT = [
     None, None, "", "", " ", "N/A", "None", "null", "a=b", "50%", "*", "..", "é É", "😀", 'say "hi", \\',
     "two\nlines", "cr\r\nlf", "\ttab", "#1", "0", "00", "-0", "-5", "+7", " 12 ", "12\n", "1e3", "1e999", "5.", ".5",
-    "1,000", "NaN", "Infinity", "1d", "0x1F", "١٢", "100", "0131", "9400", "99999999999",
+    "1,000", "NaN", "Infinity", "1d", "0x1F", "١٢", "100", "0131", "9400", "99999999999", "\0", 'a\0,"', "\v5\f",
+    "%2F", "{a,b}",
 ]
 ODD_FIELDS = [
     "    ", " 12 ", "-003", "+004", "1.50", "1 2 ", "\t007", "ÉÉÉÉ", "😀123", "0000", "9999", "2M", "2S", "a",
