@@ -1,26 +1,26 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by contraction, with a combiner in every task.
 
-In each step every node merges into the member of its neighbourhood with the smallest hash. That removes a
-constant share of the nodes whatever the graph's shape, so chains and hubs of any size take a logarithmic
-number of steps, each on less data than the one before.
+In each step a task merges the nodes that its own share of the edges connects into one root, the node with the
+smallest hash. A node that got several roots from different tasks ties them together, and these ties are the
+edges of the next step. Whatever the graph's shape, a step removes at least the nodes whose neighbours all have
+smaller hashes and never adds edges, so chains and hubs of any size take a logarithmic number of shrinking steps.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from levybook.operators.keys import attach_by_key
 from levybook.operators.skew import salted_join
-from levybook.runtime import scratch_folder, ship_with_tasks, work_folder
+from levybook.runtime import materialize, scratch_folder, ship_with_tasks, work_folder
 from levybook.sources.files import store_parquet
 
 ship_with_tasks(__name__)
 
-# A contracted graph of this size takes one task a fraction of a second, far less than more steps would.
-TASK_EDGES = 500_000
+# A task combines its edges in runs of about this many, which bounds its memory.
+COMBINED_EDGES = 500_000
 
 
 def link_sharers(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -28,26 +28,28 @@ def link_sharers(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
 
     Each node is linked to the smallest of its group only, so n sharers cost n edges instead of n² / 2.
     """
-    rows = df.select(F.col(node).alias("a"), *shared).dropna().distinct()
+    rows = materialize(df.select(F.col(node).alias("a"), *shared).dropna().distinct())
     hubs = rows.groupBy(*shared).agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
-    return attach_by_key(rows, hubs, shared, "inner").select("a", "b")
+    return salted_join(rows, hubs, shared, "inner").select("a", "b")
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` that an edge `a`, `b` ties to another, with one node of its `component`."""
     # The steps are written as tables. A checkpoint would keep its plan's size estimate, which each step's joins
-    # cube, and after a dozen steps the optimizer would spend hours on multiplying those numbers.
+    # multiply, and after a dozen steps the optimizer would spend hours on those numbers.
     with work_folder(edges.sparkSession, "components") as folder:
-        edges, edge_count = store_parquet(_simplified(edges), f"{folder}/edges-0")
         steps: list[DataFrame] = []
-        while edge_count > task_edges:
-            step = len(steps) + 1
-            steps.append(store_parquet(_choose_merges(edges, seed=step), f"{folder}/merges-{step}").rows)
-            edges, edge_count = store_parquet(_contracted(edges, steps[-1]), f"{folder}/edges-{step}")
-
-        labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
+        tied_nodes = None
+        while tied_nodes != 0:
+            ties = Observation()
+            rooted = _roots(edges).observe(ties, F.count_if(F.size("roots") > 1).alias("nodes"))
+            rooted = store_parquet(rooted, f"{folder}/roots-{len(steps)}").rows
+            steps.append(rooted.select("node", "target"))
+            edges, tied_nodes = rooted.selectExpr("explode(roots) AS a", "target AS b"), ties.get["nodes"]
+
+        labels = steps.pop().toDF("node", "component")
         for merges in reversed(steps):
-            labelled = attach_by_key(merges, labels.toDF("target", "component"), ["target"])
+            labelled = salted_join(merges, labels.toDF("target", "component"), "target")
             labels = labelled.selectExpr("node", "coalesce(component, target) AS component")
         return store_parquet(labels, f"{scratch_folder(edges.sparkSession, 'components')}/labels").rows
 
@@ -58,32 +60,35 @@ def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = attach_by_key(edges, merges.toDF(end, f"new_{end}"), [end])
-    return _simplified(edges.selectExpr("new_a AS a", "new_b AS b"))
-
-
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS target"
-    )
-    return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch.column(end) for end in ("a", "b") for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+def _roots(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `roots`, at most one per run of edges, and the `target` among them that it merges into."""
+    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    hashed = simple.selectExpr("a", "b", "xxhash64(a) AS hash_a", "xxhash64(b) AS hash_b")
+    merges = hashed.mapInArrow(_combine, simple.toDF("node", "root").schema)
+    first = F.expr("array_min(transform(roots, root -> named_struct('hash', xxhash64(root), 'root', root))).root")
+    return merges.groupBy("node").agg(F.collect_set("root").alias("roots")).withColumn("target", first)
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run: list[pa.RecordBatch] = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= COMBINED_EDGES:
+            yield _merge_connected(pa.concat_batches(run))
+            run = []
+    if run:
+        yield _merge_connected(pa.concat_batches(run))
+
+
+def _merge_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
+    by_hash = np.argsort(np.concatenate([edges["hash_a"], edges["hash_b"]]))
+    nodes = pa.concat_arrays([edges["a"], edges["b"]]).take(by_hash).dictionary_encode()
+    ends = np.empty_like(by_hash)
+    ends[by_hash] = nodes.indices.to_numpy()
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes.dictionary))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "component"])
+    return pa.record_batch([nodes.dictionary, nodes.dictionary.take(root)], ["node", "root"])

@@ -2,29 +2,32 @@
 
 Adaptive execution recognizes a hot key by its bytes in the shuffle. Rows that are nearly alike compress so
 well that it can miss them, and it cannot know that the join will multiply them. Here the rows are counted.
-A hot key's rows are then dealt out over many salts, and its rows in the other tables are copied to each salt.
+A hot key's rows are then dealt out over as many salts as its size calls for, and its rows in the other tables
+are copied to each of them.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levybook import runtime
 from levybook.operators.keys import attach_by_key
-from levybook.runtime import estimated_bytes
+from levybook.runtime import estimated_bytes, materialize_and_count
 
 # The setting that says from how many rows on a key is hot, and its default.
 HOT_ROWS_SETTING, HOT_ROWS = "spark.levybook.hotKeyRows", 50_000
 # A key at the threshold has this many rows in the sample, so its count is off by about 5%.
 SAMPLED_ROWS_PER_HOT_KEY = 500
-# Any further hot key holds under a thousandth of the rows. It is joined in full, but without a salt.
-MAX_HOT_KEYS = 1000
-SALTS_PER_PARTITION = 4
+# A key at the threshold gets this many salts, and a larger one more in proportion.
+SALTS_AT_THRESHOLD = 10
+# With this many salts for each task a key is spread evenly, and more would only add copies.
+MAX_SALTS_PER_PARTITION = 4
 # A table no larger than a hot key's rows at this size takes one task moments, and isn't searched for any.
 TYPICAL_ROW_BYTES = 40
-SALT = "_salt"
+SALT, SALTS, DEALT_IN = "_salt", "_salts", "_dealt_in"
 
 
 class Side(NamedTuple):
@@ -35,72 +38,88 @@ class Side(NamedTuple):
     repeats: bool = True
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+class HotKeys(NamedTuple):
+    """A row per hot key, with its number of SALTS and the index of the table that it is DEALT_IN."""
+
+    table: DataFrame
+    key_count: int
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Like `attach_by_key`, for a `lookup` with few rows per key, but with the hot keys of `rows` salted.
 
-    Finding those keys takes a pass over the key column, so `rows` should be a scan or a materialized table.
+    Finding those keys takes a pass over the key columns, so `rows` should be a scan or a materialized table.
     """
-    (hot,) = hot_keys([rows], key)
-    if not hot:
-        return attach_by_key(rows, lookup, [key], how)
-    dealt, copied = _with_salt(rows, key, dealt=hot, copied=[]), _with_salt(lookup, key, dealt=[], copied=hot)
-    return attach_by_key(dealt, copied, [key, SALT], how).drop(SALT)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    hot = hot_keys([rows], keys)
+    return _join_with_salts(rows, lookup, keys, how, hot) if hot else attach_by_key(rows, lookup, keys, how)
 
 
-def salted_join_all(rows: DataFrame, key: str, *sides: Side) -> DataFrame:
+def salted_join_all(rows: DataFrame, key: str, *sides: Side, hot_rows: int | None = None) -> DataFrame:
     """Join several tables on one key, in a single shuffle of each, whichever of them a key is hot in.
 
-    A hot key is dealt out in the table that has most of its rows. A null key matches nothing.
+    A hot key is dealt out in the table that has most of its rows. A null key matches nothing. Where many rows
+    meet many, `hot_rows` can lower the session's threshold.
     """
     sides = [side._replace(table=side.table.where(F.col(key).isNotNull())) for side in sides]
-    ours, *theirs = hot_keys([rows, *(side.table if side.repeats else None for side in sides)], key)
-    hot = [value for values in [ours, *theirs] for value in values]
+    hot = hot_keys([rows, *(side.table if side.repeats else None for side in sides)], [key], hot_rows)
     if not hot:
         return reduce(lambda joined, side: joined.join(side.table, key, side.how), sides, rows)
-    joined = _with_salt(rows, key, ours, copied=hot)
-    for side, dealt in zip(sides, theirs):
-        table = _with_salt(side.table, key, dealt, copied=hot).withColumn("_matched", F.lit(True))
+    joined = _with_salt(rows, [key], hot, 0)
+    for index, side in enumerate(sides, 1):
+        table = _with_salt(side.table, [key], hot, index).drop(DEALT_IN).withColumn("_matched", F.lit(True))
         # If the dealt rows were broadcast, one task would again make all their matches.
         joined = joined.join(table.hint("merge"), [key, SALT], side.how)
         # A key that is dealt out here does have matches, if not under every salt.
-        joined = joined.where(F.col("_matched") | ~_is_among(key, dealt)).drop("_matched")
-    return joined.drop(SALT)
+        joined = joined.where(F.col("_matched") | ~F.col(DEALT_IN).eqNullSafe(index)).drop("_matched")
+    return joined.drop(SALT, DEALT_IN)
 
 
-def hot_keys(tables: Sequence[DataFrame | None], key: str) -> list[list]:
-    """For each table, the keys that are hot in it and no hotter in another. None stands for a table without any.
+def hot_keys(tables: Sequence[DataFrame | None], keys: Sequence[str], hot_rows: int | None = None) -> HotKeys | None:
+    """All keys that are hot in one of the tables, or None without any. A table may be None, and has none then.
 
     They are judged by a sample, which affects speed only.
     """
-    hot: list[list] = [[] for _ in tables]
-    hot_rows = int(tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    settings = tables[0].sparkSession.conf
+    hot_rows = min(hot_rows or float("inf"), int(settings.get(HOT_ROWS_SETTING, str(HOT_ROWS))))
     fraction = min(SAMPLED_ROWS_PER_HOT_KEY / hot_rows, 1.0)
     samples = [
-        table.sample(fraction, seed=0).select(key, F.lit(index).alias("_table"))
+        table.sample(fraction, seed=0).select(*keys, F.lit(index).alias(DEALT_IN))
         for index, table in enumerate(tables)
         if table is not None and estimated_bytes(table) >= hot_rows * TYPICAL_ROW_BYTES
     ]
-    if samples:
-        counts = reduce(DataFrame.union, samples).groupBy(key, "_table").count()
-        largest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        for value, index in {value: index for value, index, _ in reversed(largest)}.items():
-            hot[index].append(value)
-    return hot
+    if not samples:
+        return None
+    heat = (F.count("*") / (hot_rows * fraction)).alias("_heat")
+    counts = reduce(DataFrame.union, samples).groupBy(*keys, DEALT_IN).agg(heat).where("_heat >= 1")
+    most = MAX_SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.max("_heat") * SALTS_AT_THRESHOLD), F.lit(most)).cast("int")
+    table, key_count = materialize_and_count(
+        counts.groupBy(*keys).agg(salts.alias(SALTS), F.max_by(DEALT_IN, "_heat").alias(DEALT_IN))
+    )
+    return HotKeys(table, key_count) if key_count else None
+
+
+def _join_with_salts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    dealt, copied = (_with_salt(table, keys, hot, index).drop(DEALT_IN) for index, table in enumerate([rows, lookup]))
+    return attach_by_key(dealt, copied, [*keys, SALT], how).drop(SALT)
 
 
-def _with_salt(table: DataFrame, key: str, dealt: Sequence, copied: Sequence) -> DataFrame:
-    """Give each row of a `dealt` key one of the salts, each of another `copied` key all of them, and the rest 0."""
-    salts = SALTS_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _with_salt(table: DataFrame, keys: Sequence[str], hot: HotKeys, index: int) -> DataFrame:
+    """Give a row one of its key's salts if the key is dealt out in this table, and all of them otherwise."""
     # The task's number separates exact copies. Unlike a random salt, this one is the same when a task is retried.
-    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), F.lit(salts)).cast("int")
-    salted = table.withColumn(SALT, F.when(_is_among(key, dealt), drawn).otherwise(0) if dealt else F.lit(0))
-    copied = [value for value in copied if value not in dealt]
-    if not copied:
-        return salted
-    last = F.when(_is_among(key, copied), salts - 1).otherwise(F.col(SALT))
-    return salted.withColumn(SALT, F.explode(F.sequence(SALT, last)))
-
-
-def _is_among(key: str, values: Sequence) -> Column:
-    """Whether the key, null included, is one of the values. Never null."""
-    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))
+    drawn = table.withColumn(SALT, F.hash(F.spark_partition_id(), F.struct("*")))
+    own, every = f"array(pmod({SALT}, {SALTS}))", f"sequence(0, nvl({SALTS}, 1) - 1)"
+    salt = F.explode(F.expr(f"if({DEALT_IN} = {index}, {own}, {every})"))
+    return _with_hot_keys(drawn, keys, hot).withColumn(SALT, salt).drop(SALTS)
+
+
+def _with_hot_keys(table: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Attach the hot keys' columns. If they are too many to broadcast, the largest of them salt this join in turn."""
+    limit = runtime.MAX_BROADCAST_ROWS
+    if hot.key_count <= limit:
+        return attach_by_key(table, F.broadcast(hot.table), keys)
+    largest = HotKeys(hot.table.orderBy(F.desc(SALTS), *keys).limit(limit).withColumn(DEALT_IN, F.lit(0)), limit)
+    packed = hot.table.select(*keys, F.struct(SALTS, DEALT_IN).alias("_hot")).hint("merge")
+    joined = _join_with_salts(table.withColumnRenamed(SALT, "_drawn"), packed, keys, "left", largest)
+    return joined.withColumnRenamed("_drawn", SALT).select("*", "_hot.*").drop("_hot")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key, drop_ambiguous_keys, first_per_key, latest_per_key, without_keys
 from levybook.operators.ranges import Range, join_range_labels
-from levybook.operators.skew import HOT_ROWS_SETTING, Side, hot_keys, salted_join, salted_join_all
+from levybook.operators.skew import HOT_ROWS_SETTING, SALTS, Side, hot_keys, salted_join, salted_join_all
 from levybook.runtime import materialize
 from tests.helpers import assert_same_rows, final_plan
 
@@ -37,7 +37,7 @@ def one_third_hot(spark):
 def test_joins_match_nulls_and_keep_every_repeat(table, configure, many_tasks, how):
     configure({HOT_ROWS_SETTING: "10"})
     rows, lookup = table(ROWS, "key string, n int"), table(LOOKUP, "key string, label string")
-    assert set(*hot_keys([rows], "key")) == {"hot", None}
+    assert {row.key for row in hot_keys([rows], ["key"]).table.collect()} == {"hot", None}
     assert_same_rows(attach_by_key(rows, lookup, ["key"], how), joined(how))
     assert_same_rows(salted_join(rows, lookup, "key", how), joined(how))
 
@@ -68,6 +68,24 @@ def test_a_later_tables_hot_key_is_spread_without_further_shuffles(configure, ma
     assert final_plan(result).count("ShuffleQueryStage") == 3
 
 
+@pytest.mark.parametrize("broadcast_rows", [200_000, 100])
+def test_every_one_of_many_hot_keys_is_spread(spark, configure, many_tasks, monkeypatch, broadcast_rows):
+    configure({HOT_ROWS_SETTING: "20"})
+    monkeypatch.setattr("levybook.runtime.MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id")
+    joined = salted_join(rows, spark.range(1500).selectExpr("id AS key", "-id AS negated"), "key")
+    placed = joined.where("negated = -key").withColumn("task", F.spark_partition_id())
+    spread = placed.groupBy("key").agg(F.count_distinct("task"), F.count("*")).collect()
+    assert len(spread) == 1500 and all(tasks > 1 and count == 40 for _, tasks, count in spread)
+
+
+@pytest.mark.parametrize("partitions", [50, 2000])
+def test_salts_follow_a_keys_size_and_not_the_clusters(spark, configure, partitions):
+    configure({HOT_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": str(partitions)})
+    rows = spark.range(2000).selectExpr("CASE WHEN id < 100 THEN -1 WHEN id < 900 THEN -2 ELSE id END AS key")
+    assert_same_rows(hot_keys([rows], ["key"]).table.select("key", SALTS), [(-1, 10), (-2, 80)])
+
+
 def test_keys_of_different_types_are_refused(table):
     with pytest.raises(TypeError):
         attach_by_key(table([[1]], "key int"), table([[1]], "key bigint"), ["key"])
@@ -103,7 +121,7 @@ def test_adaptive_execution_can_split_a_join_between_aggregates_on_its_key(confi
 
 
 def test_small_tables_are_not_searched_for_hot_keys(table):
-    assert hot_keys([table(ROWS, "key string, n int")], "key") == [[]]
+    assert hot_keys([table(ROWS, "key string, n int")], ["key"]) is None
 
 
 def test_pending_keys_exclude_a_finished_null(table):

@@ -27,22 +27,23 @@ def mistyped(text: str, dice: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_tangles(table, task_edges):
+@pytest.mark.parametrize("tasks", [1, 3, 24])
+def test_components_of_chains_stars_and_tangles(table, configure, many_tasks, tasks):
+    configure({"spark.sql.shuffle.partitions": str(tasks)})
     dice = random.Random(4)
     chain = list(pairwise(f"chain {n:03}" for n in range(120)))
     star = [("hub", f"spoke {n}") for n in range(60)]
     tangle = [(str(dice.randrange(90)), str(dice.randrange(90))) for _ in range(60)]
     edges = [*chain, *star, *tangle, ("", "é"), ("é", ""), ("loop", "loop"), ("loose", None)]
-    found = connected_components(table(edges, "a string, b string"), task_edges).collect()
+    found = connected_components(table(edges, "a string, b string")).collect()
     components = grouped((row.component, row.node) for row in found)
     expected = merged_sets(edge for edge in edges if None not in edge and edge[0] != edge[1])
     assert sorted(map(sorted, components.values())) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in components.items())
 
 
-def test_a_chain_that_takes_many_steps(spark):
-    labels = connected_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"), task_edges=0)
+def test_a_chain_that_takes_many_steps(spark, many_tasks):
+    labels = connected_components(spark.range(3000).selectExpr("id AS a", "id + 1 AS b"))
     assert [row["count"] for row in labels.groupBy("component").count().collect()] == [3001]
 
 
