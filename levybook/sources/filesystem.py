@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _locate(spark, pattern)
@@ -75,11 +81,16 @@ def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
 
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a small JSON value. It is renamed into place, so a stop never leaves half a note."""
+    """Store a small JSON value."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file. It is renamed into place, so a stop never leaves half of it."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}")
     with closing(system.create(draft)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     hadoop = spark._jvm.org.apache.hadoop.fs
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
