@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from levybook.llm.batches import BATCH_BYTES_SETTING
@@ -7,3 +9,8 @@ from levybook.llm.batches import BATCH_BYTES_SETTING
 def unchanged_batch_size(configure):
     """The operators limit the session's Arrow batches, which other tests are not to inherit."""
     configure({BATCH_BYTES_SETTING: None})
+
+
+@pytest.fixture(scope="session")
+def large_county(county):
+    return str(Path(county).with_name("sf0.1"))
