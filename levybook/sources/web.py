@@ -1,11 +1,11 @@
 """Bill pages from the treasurer's web site, requested by the executors."""
 
-import socket
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -35,9 +35,9 @@ PAGES_PER_BATCH = 500
 class BillSite:
     """Where the pages are and how hard to ask. `url` holds `{parcel}` in place of the parcel number.
 
-    At most `tasks` * `connections` requests are open at a time, however large the cluster is. Timeouts
-    and overload answers are tried `attempts` times, after `pause` seconds and twice as long each further
-    time. `opener` works like `urllib.request.urlopen`; replace it to add headers or a login.
+    At most `tasks` * `connections` requests are open at a time, however large the cluster is. Parcels that
+    got no answer, or one of overload, are asked for again in up to `attempts` passes in all, after `pause` seconds and
+    twice as long each further time. `opener` works like `urllib.request.urlopen`; replace it to add a login.
     """
 
     url: str
@@ -51,6 +51,8 @@ class BillSite:
     def __post_init__(self) -> None:
         if "{parcel}" not in self.url:
             raise ValueError("the site's url needs a {parcel} placeholder")
+        if self.attempts < 1:
+            raise ValueError("every parcel needs at least one attempt")
 
 
 def fetch_pages(parcels: DataFrame, site: BillSite) -> DataFrame:
@@ -60,61 +62,48 @@ def fetch_pages(parcels: DataFrame, site: BillSite) -> DataFrame:
     """
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = _Client(site)
         with ThreadPoolExecutor(site.connections) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, PAGES_PER_BATCH):
-                    numbers = batch.column(0).slice(start, PAGES_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(client.fetch, numbers)), FETCH_SCHEMA)
+                yield from _fetch_in_passes(batch.column(0).to_pylist(), site, pool)
 
     wanted = parcels.select("parcel_no").dropna().distinct()
     schema = from_arrow_schema(FETCH_SCHEMA, prefer_timestamp_ntz=True)
     return wanted.repartition(site.tasks).mapInArrow(fetch_partition, schema)
 
 
-class _Client:
-    """One task's requests.
-
-    Until the site has answered once, an unknown host is taken for a wrong address and looked up only once per
-    timeout. After that it is taken for an outage, and retried like any other.
-    """
-
-    def __init__(self, site: BillSite):
-        self.site = site
-        self.has_answered = False
-        self.lookup_error = ""
-        self.next_lookup = 0.0
-
-    def fetch(self, parcel_no: str) -> dict:
-        url = self.site.url.replace("{parcel}", quote(parcel_no, safe=""))
-        answer, worth_retrying = self._request(url)
-        for retry in range(self.site.attempts - 1):
-            if not worth_retrying:
-                break
-            time.sleep(self.site.pause * 2**retry)
-            answer, worth_retrying = self._request(url)
-        return {"parcel_no": parcel_no, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), **answer}
-
-    def _request(self, url: str) -> tuple[dict, bool]:
-        if time.monotonic() < self.next_lookup:
-            return {"fetch_error": f"not requested after {self.lookup_error}"}, False
-        try:
-            status, html = self._download(url)
-        except Exception as error:
-            reason = f"{type(error).__name__}: {error}"
-            is_wrong_address = not self.has_answered and isinstance(getattr(error, "reason", error), socket.gaierror)
-            if is_wrong_address:
-                self.lookup_error, self.next_lookup = reason, time.monotonic() + self.site.timeout
-            return {"fetch_error": reason}, not is_wrong_address
-        self.has_answered = True
-        return {"http_status": status, "html": html}, status in RETRY_STATUSES
-
-    def _download(self, url: str) -> tuple[int, str]:
-        try:
-            response = self.site.opener(url, timeout=self.site.timeout)
-        except HTTPError as error_page:
-            response = error_page
-        with response:
-            charset = response.headers.get_content_charset() or "utf-8"
-            # A page read from a file: address has no status.
-            return response.status or 200, response.read().decode(charset, errors="replace")
+def _fetch_in_passes(parcels: list[str], site: BillSite, pool: ThreadPoolExecutor) -> Iterator[pa.RecordBatch]:
+    for attempt in range(1, site.attempts + 1):
+        failed = []
+        for start in range(0, len(parcels), PAGES_PER_BATCH):
+            fetches = list(pool.map(partial(_fetch, site), parcels[start : start + PAGES_PER_BATCH]))
+            if attempt < site.attempts:
+                failed += [fetch["parcel_no"] for fetch in fetches if _is_worth_retrying(fetch)]
+                fetches = [fetch for fetch in fetches if not _is_worth_retrying(fetch)]
+            yield pa.RecordBatch.from_pylist(fetches, FETCH_SCHEMA)
+        if not failed:
+            return
+        parcels = failed
+        time.sleep(site.pause * 2 ** (attempt - 1))
+
+
+def _is_worth_retrying(fetch: dict) -> bool:
+    return "fetch_error" in fetch or fetch["http_status"] in RETRY_STATUSES
+
+
+def _fetch(site: BillSite, parcel_no: str) -> dict:
+    try:
+        answer = _download(site, site.url.replace("{parcel}", quote(parcel_no, safe="")))
+    except Exception as error:
+        answer = {"fetch_error": f"{type(error).__name__}: {error}"}
+    return {"parcel_no": parcel_no, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None), **answer}
+
+
+def _download(site: BillSite, url: str) -> dict:
+    try:
+        response = site.opener(url, timeout=site.timeout)
+    except HTTPError as error_page:
+        response = error_page
+    with response:
+        charset = response.headers.get_content_charset() or "utf-8"
+        # A page read from a file: address has no status.
+        return {"http_status": response.status or 200, "html": response.read().decode(charset, errors="replace")}

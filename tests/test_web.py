@@ -2,6 +2,7 @@
 
 import io
 import socket
+from collections import Counter
 from email import message_from_string
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -46,31 +47,31 @@ def test_every_parcel_gets_one_answer_or_failure(table):
     assert_same_rows(pages.drop("fetched_at"), expected)
 
 
-def test_an_unknown_host_is_not_looked_up_for_every_parcel(table):
-    lookups = []
+def test_every_parcel_is_asked_for_although_the_host_is_dead(table):
+    asked = Counter()
 
     def opener(url, timeout):
-        lookups.append(url)
-        raise URLError(socket.gaierror(f"lookup {len(lookups)}"))
+        asked[url] += 1
+        raise URLError(socket.gaierror(f"{url[-1]} try {asked[url]}"))
 
-    site = BillSite(URL, tasks=1, connections=1, opener=opener)
-    errors = [row.fetch_error for row in fetch_pages(table([[p] for p in "abcde"], "parcel_no string"), site).collect()]
-    reason = "URLError: <urlopen error lookup 1>"
-    assert errors == [reason] + [f"not requested after {reason}"] * 4
+    site = BillSite(URL, tasks=1, connections=1, pause=0, opener=opener)
+    pages = fetch_pages(table([[p] for p in "abcde"], "parcel_no string"), site).select("parcel_no", "fetch_error")
+    assert_same_rows(pages, [(p, f"URLError: <urlopen error {p} try 3>") for p in "abcde"])
 
 
-def test_a_failed_lookup_is_retried_once_the_site_has_answered(table):
+@pytest.mark.parametrize("failing_request", [0, 1])
+def test_one_failed_lookup_costs_no_page(spark, failing_request):
     answer, requests = made_up_site(), []
 
     def opener(url, timeout):
         requests.append(url)
-        if len(requests) == 2:
+        if len(requests) == failing_request + 1:
             raise URLError(socket.gaierror("resolver down"))
         return answer(url, timeout)
 
-    site = BillSite(URL, tasks=1, connections=1, pause=0, opener=opener)
-    pages = fetch_pages(table([[p] for p in "abc"], "parcel_no string"), site)
-    assert [row.http_status for row in pages.collect()] == [200] * 3
+    site = BillSite(URL, tasks=8, connections=1, pause=0, opener=opener)
+    pages = fetch_pages(spark.range(20_000).selectExpr("string(id) AS parcel_no"), site)
+    assert_same_rows(pages.select("parcel_no", "http_status"), [(str(n), 200) for n in range(20_000)])
 
 
 def test_live_amounts_are_logged_under_new_ids(spark, table, tmp_path):
