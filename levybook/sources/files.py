@@ -14,7 +14,7 @@ from levybook.runtime import estimated_bytes, small_table
 from levybook.sources import filesystem
 
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-CSV_READ_OPTIONS = {**CSV_QUOTING, "header": True, "multiLine": True}
+CSV_READ_OPTIONS = {**CSV_QUOTING, "header": True, "multiLine": True, "enforceSchema": False}
 CSV_WRITE_OPTIONS = {
     **CSV_QUOTING,
     "header": True,
@@ -35,7 +35,10 @@ class Stored(NamedTuple):
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
-    """Scan header CSV, a file per task. Without a schema, the header names the columns and all are text."""
+    """Scan CSV that `csv_writer` wrote, a file per task. A file with another header than the rest is an error.
+
+    Without a schema, the header names the columns and all are text.
+    """
     return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema)
 
 

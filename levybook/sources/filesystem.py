@@ -1,6 +1,7 @@
 """Folder listings and small JSON notes on any file system that Spark can write to."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,10 +11,15 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _codec(spark: SparkSession, location):
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -31,6 +37,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def is_compressed(spark: SparkSession, path: str) -> bool:
+    return _codec(spark, _locate(spark, path)[1]) is not None
+
+
+def read_start(spark: SparkSession, path: str, byte_count: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    system, location = _locate(spark, path)
+    codec = _codec(spark, location)
+    with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
+        return bytes(stream.readNBytes(byte_count))
+
+
 def row_group_count(spark: SparkSession, file_uri: str) -> int:
     """The number of row groups in a Parquet file, which is the most tasks that can share in reading it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file_uri))

@@ -1,52 +1,85 @@
-"""CSV as the offices deliver it: shards with differing headers, and files too large for one task.
+"""CSV as the offices deliver it: files of any size, with differing headers and line ends, and line breaks in values.
 
-Spark gives a whole file to one task if its values may hold line breaks. A large file is instead read as lines,
-in parallel. Only the first and the last line of a record that spans several have an odd number of quotes, so
-pairing up those few lines finds all that must be joined again before parsing.
+Spark's own reader gives a whole file to one task if values may hold line breaks. Here every file is read as lines, in
+parallel splits. A light first pass notes how each split ends if it starts inside a quoted value, and how if not.
+Chaining these notes tells each split how it really starts, and the second pass joins its lines into records.
 """
 
-import logging
-from collections.abc import Sequence
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+from urllib.parse import unquote, urlparse
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from levybook.operators.columns import with_columns_once
-from levybook.operators.ordering import ordered_scan
-from levybook.runtime import estimated_bytes, join_side, materialize, materialize_and_count, run_together
-from levybook.sources.files import ALL_IDS, CSV_QUOTING, read_csv, with_file_order
+from levybook.runtime import collect_bounded, run_together, ship_with_tasks
+from levybook.sources import filesystem
+from levybook.sources.files import ALL_IDS, CSV_QUOTING
+from levybook.sources.tables import text_schema
+
+ship_with_tasks(__name__)
+
+MAX_HEADER_BYTES, MAX_SPLITS = 1 << 16, 2_000_000
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# A quote opens a value only at the start of a field. Anywhere else, as in 5" pipe, it is text.
+_QUOTED, _BARE = r'(?:[^"]|"")*', r'(?:[^,"][^,]*)?'
+_OPENS = rf'(?:(?:"{_QUOTED}")?{_BARE},)*"{_QUOTED}'
+ENDS_INSIDE = rf"^{_OPENS}$", rf'^{_QUOTED}(?:"{_BARE},{_OPENS})?$'
+
+Split = tuple[str, int, int]
+
+
+class _Format(NamedTuple):
+    line_end: str
+    columns: tuple[str, ...]
+
 
-log = logging.getLogger(__name__)
+class _Start(NamedTuple):
+    """A split's first line number and, if it starts within a record, that of the split where the record began."""
 
-TASK_BYTES = 256 << 20
-ENDS_IN_OPEN_VALUE = r'(?:^|,)"(?:[^"]++|"")*+\z'
-# Line numbers jump by up to a split's bytes from one split to the next, and by far more from file to file.
-MAX_RECORD_SPAN = 1 << 32
-LINES_PER_BLOCK = 4096
+    line: int
+    began: int | None
 
 
-def read_office_csv(
-    spark: SparkSession, path: str, row_ids: range | None = None, task_bytes: int = TASK_BYTES
-) -> DataFrame:
-    """Scan header CSV as text columns, sharing any file of more than `task_bytes` among several tasks.
+def read_office_csv(spark: SparkSession, paths: str | list[str], row_ids: range | None = None) -> DataFrame:
+    """Scan header CSV as text. Each file is read by its own header, and the columns that all of them have are kept.
 
-    With `row_ids`, files that have no `row_id` column get one from that range, rising in the order of delivery.
+    With `row_ids`, files that have no `row_id` column get one from that range, rising by file name and line.
+    Blank lines are skipped. A file that ends within a quoted value is an error.
     """
-    scan = read_csv(spark, path)
-    needs_ids = row_ids and "row_id" not in scan.columns
-    if estimated_bytes(scan) > task_bytes and _largest_file(spark, path) > task_bytes:
-        text = spark.read.text(path, lineSep="\n")
-        # The numbers depend on how the files are split, which may change with the size of the cluster.
-        lines = materialize(with_file_order(text, "line", row_ids or ALL_IDS))
-        spans = _record_spans(lines)
-        if spans.where("NOT is_sound").isEmpty():
-            header = text.where("_metadata.file_block_start = 0").first().value
-            rows = _parse(_whole_records(lines, spans), header, scan.schema)
-            return rows.selectExpr("line AS row_id", "row.*") if needs_ids else rows.select("row.*")
-        log.warning("%s has a stray quote, so each of its files is read by one task", path)
-    return with_file_order(scan, "row_id", row_ids) if needs_ids else scan
+    # Both passes must see the same splits, whose size would otherwise follow that of the cluster.
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    files = defaultdict(list)
+    for path in sorted(map(unquote, spark.read.text(paths).inputFiles())):
+        if head := filesystem.read_start(spark, path, MAX_HEADER_BYTES):
+            files[_format_of(head, path)].append(filesystem.escape_glob(path))
+    if not files:
+        raise ValueError(f"no CSV files in {paths}")
+    place = [f"_metadata.{name}" for name in ("file_path", "file_block_start", "file_block_length")]
+    scans = {
+        form: spark.read.text(own, lineSep=form.line_end).select(*place, F.col("value").cast("binary"))
+        for form, own in files.items()
+    }
+    starts = _split_starts(reduce(DataFrame.union, scans.values()), (row_ids or ALL_IDS).start)
+
+    tables = []
+    for form, lines in scans.items():
+        rows = _parse(_records(lines, form.line_end, starts), form.columns)
+        is_numbered = not row_ids or "row_id" in map(str.lower, form.columns)
+        tables.append(rows.select("row.*") if is_numbered else rows.selectExpr("line AS row_id", "row.*"))
+    common = [x for x in tables[0].columns if all(x.lower() in map(str.lower, table.columns) for table in tables)]
+    return reduce(DataFrame.union, (table.selectExpr(*(f"`{name}`" for name in common)) for table in tables))
 
 
 def read_csv_shards(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -66,30 +99,103 @@ def read_csv_shards(spark: SparkSession, paths: Sequence[str], columns: Sequence
     return reduce(DataFrame.union, run_together(spark, *(partial(read_shard, index) for index in range(len(paths)))))
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-
-
-def _record_spans(lines: DataFrame) -> DataFrame:
-    """The `first` and `last` line of each record that has several, and whether its quoting `is_sound`."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    opens = F.col("value").rlike(ENDS_IN_OPEN_VALUE)
-    ends = materialize(lines.where(quotes % 2 == 1).select("line", opens.alias("opens"), F.lit(1).alias("ends")))
-    firsts = ordered_scan(ends, [], ["line"], sums=["ends"], leads=["line"]).where("running_ends % 2 = 1")
-    is_sound = f"opens AND nvl(last - first < {MAX_RECORD_SPAN}, false) AS is_sound"
-    return materialize(firsts.selectExpr("line AS first", "next_line AS last", is_sound))
-
-
-def _whole_records(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """The lines, with those of each span joined into its first."""
-    blocks = f"explode(sequence(first DIV {LINES_PER_BLOCK}, last DIV {LINES_PER_BLOCK})) AS block"
-    filed = join_side(*materialize_and_count(spans.selectExpr("first", "last", blocks)))
-    within = F.expr(f"line DIV {LINES_PER_BLOCK} = block AND line >= first AND line <= last")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
-    return lines.join(filed, within, "anti").union(lines.join(filed, within).groupBy("first").agg(joined))
-
-
-def _parse(records: DataFrame, header: str, schema: StructType) -> DataFrame:
-    """Each record's fields as `row`, without blank lines and the header of each file."""
-    row = F.from_csv(F.rtrim("value", F.lit("\r")), schema.toDDL(), CSV_QUOTING)
-    return with_columns_once(records.where(~F.col("value").isin("", "\r", header)), {"row": row})
+def _format_of(head: bytes, path: str) -> _Format:
+    header, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", head.decode("utf-8-sig", "replace")).groups()
+    if not header:
+        raise ValueError(f"{path} doesn't start with a header")
+    columns: list[str] = []
+    for index, name in enumerate(next(csv.reader([header]))):
+        columns.append(name if name and name.lower() not in map(str.lower, columns) else f"_c{index}")
+    return _Format("\r" if line_end == "\r" else "\n", tuple(columns))
+
+
+def _split_starts(lines: DataFrame, first_line: int) -> dict[Split, _Start]:
+    schema = "path string, offset bigint, size bigint, lines bigint, ends_inside array<boolean>, closes array<boolean>"
+    notes = sorted(collect_bounded(lines.mapInArrow(_note_splits, schema), MAX_SPLITS, "splits"))
+    starts = {}
+    for path, splits in groupby(notes, itemgetter(0)):
+        began = None
+        for split in splits:
+            starts[split[:3]], is_inside = _Start(first_line, began), began is not None
+            if not is_inside or split.closes[is_inside]:
+                began = first_line if split.ends_inside[is_inside] else None
+            first_line += split.lines
+        if began is not None:
+            raise ValueError(f"{path} ends within a quoted value")
+    return starts
+
+
+def _records(lines: DataFrame, line_end: str, starts: dict[Split, _Start]) -> DataFrame:
+    """Each record's first `line` and its text. Only the pieces of those that cross a split's end are shuffled."""
+    join = partial(_join_lines, line_end=line_end.encode(), starts=starts)
+    pieces = lines.mapInArrow(join, "line bigint, text binary, began bigint").withColumn("text", F.expr("string(text)"))
+    records = pieces.where("began IS NULL").drop("began")
+    if all(start.began is None for start in starts.values()):
+        return records
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], line_end)
+    return records.union(pieces.dropna(subset="began").groupBy("began").agg(F.min("line"), text).drop("began"))
+
+
+def _parse(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    row = F.from_csv(F.rtrim("text", F.lit("\r")), text_schema(columns), CSV_QUOTING)
+    return with_columns_once(records.where(~F.col("text").isin("", "\r")), {"row": row})
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
+    """Each of a task's splits with its lines, in runs, and without the header."""
+
+    def runs() -> Iterator[tuple[Split, pa.Array]]:
+        previous = None
+        for batch in batches:
+            differs = [pc.not_equal(column[1:], column[:-1]) for column in batch.columns[:2]]
+            for start, end in pairwise([0, *(np.flatnonzero(pc.or_(*differs)) + 1), len(batch)]):
+                uri, offset, size = (column[start].as_py() for column in batch.columns[:3])
+                split = unquote(urlparse(uri).path), offset, size
+                start, previous = start + (offset == 0 and split != previous), split
+                if start < end:
+                    yield split, batch["value"][start:end]
+
+    return ((split, (lines for _, lines in own)) for split, own in groupby(runs(), itemgetter(0)))
+
+
+def _inside_after(lines: pa.Array) -> np.ndarray:
+    """Whether each line ends within a quoted value: one row for a start outside any, and one for a start inside."""
+    quoting = np.flatnonzero(pc.match_substring(lines, '"'))
+    turns = np.repeat([[False], [True]], len(lines), axis=1)
+    turns[:, quoting] = [pc.match_substring_regex(lines.take(quoting), pattern) for pattern in ENDS_INSIDE]
+    # A line keeps the state, flips it, or ends in the same state from both, which erases what came before.
+    flipped = np.logical_xor.accumulate(turns[0] & ~turns[1])
+    erased_at = np.maximum.accumulate(np.where(turns[0] == turns[1], np.arange(len(lines)), -1))
+    return np.where(erased_at >= 0, (turns[0] ^ flipped)[erased_at], [[False], [True]]) ^ flipped
+
+
+def _note_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (path, offset, size), runs in _by_split(batches):
+        count, inside, closes = 0, np.array([False, True]), np.zeros(2, bool)
+        for lines in runs:
+            states = _inside_after(lines)[inside.astype(int)]
+            count, inside, closes = count + len(lines), states[:, -1], closes | ~states.all(axis=1)
+        note = {"path": path, "offset": offset, "size": size, "lines": count, "ends_inside": inside, "closes": closes}
+        yield pa.RecordBatch.from_pylist([note])
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch], line_end: bytes, starts: dict) -> Iterator[pa.RecordBatch]:
+    def pieces(lines: pa.Array, offsets: np.ndarray, first_line: int, began: int | None) -> pa.RecordBatch:
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), lines), pa.scalar(line_end))
+        marks = pa.concat_arrays([pa.array([began], pa.int64()), pa.nulls(len(texts) - 1, pa.int64())])
+        return pa.record_batch([first_line + offsets[:-1], texts, marks], ["line", "text", "began"])
+
+    for split, runs in _by_split(batches):
+        if split not in starts:
+            raise RuntimeError(f"{split[0]} or the size of its splits changed since the table was opened")
+        line, began = starts[split]
+        is_inside, held = began is not None, pa.array([], pa.binary())
+        for lines in runs:
+            states = _inside_after(lines)[int(is_inside)]
+            offsets = np.append(0, np.flatnonzero(~states) + len(held) + 1)
+            is_inside, held = states[-1], pa.concat_arrays([held, lines])
+            if offsets[-1]:
+                yield pieces(held, offsets, line, began)
+                line, began, held = line + offsets[-1], None, held[offsets[-1] :]
+        if len(held):
+            yield pieces(held, np.array([0, len(held)]), line, starts[split].line if began is None else began)

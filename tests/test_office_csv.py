@@ -1,12 +1,15 @@
 """Delivered CSV files, against what Python's own writer put in them. The odd values are made up."""
 
 import csv
+import gzip
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from levybook.sources.files import ALL_IDS
+from levybook.sources.files import ALL_IDS, read_csv
 from levybook.sources.office_csv import read_csv_shards, read_office_csv
 from tests.counties import ODD_TEXT
 from tests.helpers import assert_same_rows
@@ -14,9 +17,17 @@ from tests.helpers import assert_same_rows
 BROKEN_TEXT = ['"\n"', "\n", "three\n\nlines", "a line\nlike,a,record\nwithin", '\n""\n', "x\na,b,c\r\ny", ',"']
 
 
-@pytest.fixture(autouse=True)
-def tiny_splits(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+@pytest.fixture(autouse=True, params=[700, 1 << 27])
+def split_bytes(configure, request):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": str(request.param),
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )
+    return request.param
 
 
 def test_shards_may_differ_in_order_case_and_stray_columns(spark, tmp_path):
@@ -28,22 +39,45 @@ def test_shards_may_differ_in_order_case_and_stray_columns(spark, tmp_path):
     assert [row[1:] for row in sorted(rows.collect())] == [(1, "007", "a,\nb"), (1, "8", "c"), (2, "9", "d")]
 
 
-@pytest.mark.parametrize("line_end, encoding", [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_large_files_are_shared_among_tasks_although_values_span_lines(spark, tmp_path, line_end, encoding):
+@pytest.mark.parametrize("line_end, encoding", [("\n", "utf-8"), ("\r\n", "utf-8-sig"), ("\r", "utf-8")])
+def test_files_are_shared_among_tasks_although_values_span_lines(spark, tmp_path, split_bytes, line_end, encoding):
     dice = random.Random(7)
     files = [[dice.choices(ODD_TEXT + BROKEN_TEXT, k=3) for _ in range(200)] for _ in range(2)]
-    files[0][5][1] = "a value over several splits\n" * 80
+    files[0][5][1] = f"a value over several splits{line_end}" * 80
+    files[1][9] = ["a", "b", "c"]
     for number, rows in enumerate(files):
         with open(tmp_path / f"{number}.csv", "w", newline="", encoding=encoding) as file:
             csv.writer(file, lineterminator=line_end).writerows([["a", "b", "c"], *rows, [], ["total"]])
-    read = read_office_csv(spark, str(tmp_path), ALL_IDS, task_bytes=700)
+    read = read_office_csv(spark, str(tmp_path), ALL_IDS)
     expected = [tuple(text or None for text in row) for rows in files for row in [*rows, ["total", None, None]]]
     assert [row[1:] for row in read.orderBy("row_id").collect()] == expected
-    assert read.select(F.spark_partition_id()).distinct().count() > 10
+    assert (read.select(F.spark_partition_id()).distinct().count() > 10) == (split_bytes == 700)
 
 
 @pytest.mark.parametrize("size", ['5" pipe', 'pipe 5"'])
-def test_stray_quotes_never_merge_records(spark, tmp_path, caplog, size):
-    (tmp_path / "roll.csv").write_text(f"a,b\n{size},1\nplain,2\n{size},3\n")
-    assert_same_rows(read_office_csv(spark, str(tmp_path), task_bytes=1), [(size, "1"), ("plain", "2"), (size, "3")])
-    assert "stray quote" in caplog.text
+def test_stray_quotes_never_merge_records(spark, tmp_path, size):
+    (tmp_path / "roll.csv").write_text("a,b\n" + f'{size},1\n"two\nlines",2\n{size},"3\n"\n' * 100)
+    assert_same_rows(read_office_csv(spark, str(tmp_path)), [(size, "1"), ("two\nlines", "2"), (size, "3\n")] * 100)
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_header_and_line_end(spark, tmp_path):
+    (tmp_path / "1 [a]%.csv").write_bytes(b"apn,tractce\nA,1\n")
+    (tmp_path / "2.csv").write_bytes(b"TRACTCE,note,APN\r2,x,B\r")
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"tractce,apn\r\n3,C"))
+    (tmp_path / "4.csv").write_bytes(b"")
+    rows = read_office_csv(spark, str(tmp_path), ALL_IDS)
+    assert rows.columns == ["row_id", "apn", "tractce"]
+    assert_same_rows(rows, [(0, "A", "1"), (1, "B", "2"), (2, "C", "3")])
+
+
+def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
+    (tmp_path / "roll.csv").write_text('a,b\n"open,1\n' + "swallowed,2\n" * 200)
+    with pytest.raises(ValueError, match="ends within a quoted value"):
+        read_office_csv(spark, str(tmp_path))
+
+
+def test_a_stored_table_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("apn,tractce\nA,1\n")
+    (tmp_path / "2.csv").write_text("tractce,apn\n2,B\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv(spark, str(tmp_path)).collect()
