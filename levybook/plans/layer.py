@@ -1,5 +1,7 @@
 """The parcel map's attribute table, which is newer than the roll and so corrects its use codes and cities."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from levybook.operators.skew import salted_join
 from levybook.plans.roll import clean_roll
 from levybook.runtime import join_side, materialize_and_count, scratch_folder
 from levybook.sources.batches import KeyedTable
-from levybook.sources.files import Stored, store_csv
+from levybook.sources.files import Stored, store_csv, store_parquet
+from levybook.sources.shapefile import read_attributes
 from levybook.sources.tables import read_spread, read_table
 
 LAYER_ATTRIBUTES = ["apn", "puc", "city", "zipcode"]
@@ -26,6 +29,12 @@ def ingest_layer(parcel_layer: DataFrame, output: str, single_file: bool = False
     return store_csv(layer_attributes(parcel_layer), output, single_file)
 
 
+def ingest_shapefiles(spark: SparkSession, paths: Sequence[str], output: str) -> Stored:
+    """Store the attributes of a shapefile delivery as Parquet, with each shape's id and its table's `encoding`."""
+    shapes = layer_attributes(read_attributes(spark, paths, ["objectid", *LAYER_ATTRIBUTES]), "encoding", "objectid")
+    return store_parquet(shapes.selectExpr("bigint(objectid) AS objectid", *shapes.columns[:-1]), output)
+
+
 def newest_shapes(parcel_layer: DataFrame) -> DataFrame:
     """The `puc` and `city` of the shape that was drawn last for each parcel."""
     shapes = layer_attributes(parcel_layer, "objectid").where("parcel_no IS NOT NULL")

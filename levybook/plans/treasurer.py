@@ -11,11 +11,10 @@ from levybook.operators.fixed_width import Layouts, load_layouts, numeric_fields
 from levybook.runtime import run_together, scratch_folder, work_folder
 from levybook.sources.deliveries import extract_line
 from levybook.sources.files import Stored, read_lines, store_parquet
-from levybook.sources.tables import read_spread, read_table, read_tables
+from levybook.sources.tables import RECORD_WIDTH, read_spread, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
-RECORD_WIDTH = 550
 MAIN, DISTRICT, PERSONAL = "2M", "2S", "2P"
 TABLE_NAMES = {MAIN: "main", DISTRICT: "district", PERSONAL: "personal"}
 RECORD_TYPES = list(TABLE_NAMES)

@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 from levybook.functions.text import without_line_breaks
 from levybook.runtime import run_together
 from levybook.sources import filesystem
-from levybook.sources.files import csv_writer, read_lines
+from levybook.sources.files import csv_writer
+from levybook.sources.fixed_text import read_fixed_text
 from levybook.sources.office_csv import read_csv_shards, read_office_csv
 from levybook.sources.shapefile import read_attributes
-from levybook.sources.tables import ROLL_COLUMNS, SCHEMAS, read_spread, read_table, with_table_types
+from levybook.sources.tables import RECORD_WIDTH, ROLL_COLUMNS, SCHEMAS, read_spread, read_table, with_table_types
 
 CSV_TABLES = ["parcel_layer", "zip_codes", "census_tracts", "record_layouts", "use_code_ranges"]
 
@@ -67,7 +68,7 @@ class Delivery:
         if table == "assessor_roll":
             return read_csv_shards(self.spark, self._shards(), ROLL_COLUMNS)
         if table == "treasurer_extract":
-            return read_lines(self.spark, f"{self.path}/treasurer")
+            return read_fixed_text(self.spark, f"{self.path}/treasurer", RECORD_WIDTH)
         if table not in CSV_TABLES:
             return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.path}/{table}")
         if shapefiles := filesystem.glob(self.spark, f"{self.path}/{table}/*.dbf"):

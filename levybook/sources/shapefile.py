@@ -1,16 +1,21 @@
 """The attribute tables of shapefiles, read in parallel from their dBase (.dbf) files. Geometry is not read."""
 
+import codecs
+import re
 import struct
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from levybook.functions.text import without_empty_text
 from levybook.runtime import ship_with_tasks
+from levybook.sources import filesystem
+from levybook.sources.byte_ranges import RANGE_BYTES, map_ranges, read_range
 from levybook.sources.tables import text_schema
 
 ship_with_tasks(__name__)
@@ -19,76 +24,96 @@ ship_with_tasks(__name__)
 FILE_HEADER = struct.Struct("<4xIHH20x")
 FIELD_DESCRIPTOR = struct.Struct("<11s5xB15x")
 END_OF_FIELDS = 0x0D
-DELETED = b"*"
+DELETED = ord("*")
+MAX_HEADER_BYTES = 1 << 16
+# ASCII's four separators, which every code page reads alike. They part the values while a column is decoded at once.
+BETWEEN_VALUES = "\x1f\x1e\x1d\x1c"
+
+
+class _Table(NamedTuple):
+    path: str
+    encoding: str
+    record_size: int
+    fields: dict[str, slice]
 
 
 class _Chunk(NamedTuple):
     """A byte range of a file that holds whole records."""
 
-    path: str
+    table: _Table
     offset: int
     size: int
-    record: np.dtype
 
 
 def read_attributes(
     spark: SparkSession,
     paths: Sequence[str],
     columns: Sequence[str],
-    encoding: str = "utf-8",
-    chunk_bytes: int = 32 << 20,
+    encoding: str = "UTF-8",
+    chunk_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """The named attributes, in any case, of every shape as text. Blank values are null.
+    """The named attributes, in any case, of every shape as text, and its table's `encoding`. Blank values are null.
 
-    Each path is a .shp or .dbf file. A file's records have one size, so each task reads a byte range of its own.
+    Each path is a .shp or .dbf file. The .cpg file beside it declares the encoding; `encoding` is for tables without
+    one. An unknown encoding is an error, and so are bytes that it lacks. A file's records have one size, so each task
+    reads a byte range of its own.
     """
-    tables = [path.removesuffix(".shp") + ".dbf" if path.endswith(".shp") else path for path in paths]
-    chunks = [chunk for path in tables for chunk in _chunks_of(path, columns, chunk_bytes)]
-
-    def read_chunk(chunk: _Chunk) -> pa.RecordBatch:
-        with _open(chunk.path) as file:
-            records = np.frombuffer(file.read_at(chunk.size, chunk.offset), chunk.record)
-        live = records[records["_state"] != DELETED]
-        return pa.record_batch([_as_text(live[name], encoding) for name in columns], list(columns))
-
-    def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (read_chunk(chunks[index]) for batch in batches for index in batch.column(0).to_pylist())
-
-    return spark.range(len(chunks), numPartitions=max(len(chunks), 1)).mapInArrow(read_chunks, text_schema(columns))
-
-
-def _as_text(field: np.ndarray, encoding: str) -> pa.Array:
-    return pa.array([value.strip(b" ").decode(encoding, "replace") or None for value in field.tolist()], pa.string())
-
-
-def _open(path: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
-    return system.open_input_file(location)
-
-
-def _chunks_of(path: str, columns: Sequence[str], chunk_bytes: int) -> Iterator[_Chunk]:
-    with _open(path) as file:
-        record_count, header_size, record_size = FILE_HEADER.unpack(file.read(FILE_HEADER.size))
-        fields = _field_places(file.read(header_size - FILE_HEADER.size))
-    missing = [name for name in columns if name.lower() not in fields]
+    chunks = [chunk for path in paths for chunk in _chunks_of(spark, path, columns, encoding, chunk_bytes)]
+    read = partial(_read_chunk, columns=list(columns))
+    return without_empty_text(map_ranges(spark, chunks, read, text_schema([*columns, "encoding"])))
+
+
+def codec_of(declaration: str) -> str:
+    """Python's name for what a .cpg file says, such as 'UTF-8', '1252', 'ANSI 1252' or '88591'."""
+    numbered = re.fullmatch(r"(?:ANSI |OEM )?(8859-?)?(\d+)", declaration, re.IGNORECASE)
+    return codecs.lookup(f"{'iso8859-' if numbered[1] else 'cp'}{numbered[2]}" if numbered else declaration).name
+
+
+def _chunks_of(spark: SparkSession, path: str, columns: Sequence[str], encoding: str, size: int) -> Iterator[_Chunk]:
+    stem = re.sub(r"\.(shp|dbf)$", "", path)
+    if filesystem.exists(spark, f"{stem}.cpg"):
+        encoding = filesystem.read_start(spark, f"{stem}.cpg", 100).decode("utf-8-sig", "replace").strip()
+    try:
+        codec_of(encoding)
+    except LookupError:
+        raise ValueError(f"{path} has the unknown encoding {encoding!r}") from None
+    head = filesystem.read_start(spark, f"{stem}.dbf", MAX_HEADER_BYTES)
+    record_count, header_size, record_size = FILE_HEADER.unpack_from(head)
+    table = _Table(f"{stem}.dbf", encoding, record_size, _field_places(head[FILE_HEADER.size : header_size]))
+    missing = [name for name in columns if name.lower() not in table.fields]
     if missing:
         raise ValueError(f"{path} has no attribute {', '.join(missing)}")
-    places = {"_state": ("S1", 0), **{name: fields[name.lower()] for name in columns}}
-    formats, offsets = zip(*places.values())
-    record = np.dtype({"names": list(places), "formats": formats, "offsets": offsets, "itemsize": record_size})
-    per_chunk = max(chunk_bytes // record_size, 1)
+    per_chunk = max(size // record_size, 1)
     for first in range(0, record_count, per_chunk):
-        size = min(per_chunk, record_count - first) * record_size
-        yield _Chunk(path, header_size + first * record_size, size, record)
+        yield _Chunk(table, header_size + first * record_size, min(per_chunk, record_count - first) * record_size)
 
 
-def _field_places(descriptors: bytes) -> dict[str, tuple[str, int]]:
-    """Each field's numpy format and offset in the record, by its lower-case name."""
+def _field_places(descriptors: bytes) -> dict[str, slice]:
+    """Each field's bytes in the record, by its lower-case name."""
     whole = len(descriptors) - len(descriptors) % FIELD_DESCRIPTOR.size
     fields, offset = {}, 1
     for name, width in FIELD_DESCRIPTOR.iter_unpack(descriptors[:whole]):
         if name[0] == END_OF_FIELDS:
             break
-        fields[name.partition(b"\0")[0].decode("latin-1").lower()] = (f"S{width}", offset)
+        fields[name.partition(b"\0")[0].decode("latin-1").lower()] = slice(offset, offset + width)
         offset += width
     return fields
+
+
+def _read_chunk(chunk: _Chunk, columns: list[str]) -> pa.RecordBatch:
+    table = chunk.table
+    records = np.frombuffer(read_range(table.path, chunk.offset, chunk.size), np.uint8).reshape(-1, table.record_size)
+    live = records[records[:, 0] != DELETED]
+    texts = [_as_text(live, table, name) for name in columns]
+    return pa.record_batch([*texts, pa.repeat(table.encoding, len(live))], [*columns, "encoding"])
+
+
+def _as_text(records: np.ndarray, table: _Table, name: str) -> pa.Array:
+    separators = np.tile(np.frombuffer(BETWEEN_VALUES.encode(), np.uint8), (len(records), 1))
+    try:
+        text = np.hstack([records[:, table.fields[name.lower()]], separators]).tobytes().decode(codec_of(table.encoding))
+    except UnicodeDecodeError as error:
+        damaged = error.object[error.start : error.end]
+        raise ValueError(f"{name} in {table.path} holds {damaged!r}, which is not {table.encoding}") from None
+    values = pc.split_pattern(pa.array([text]), BETWEEN_VALUES).flatten()[:-1]
+    return pc.utf8_trim(pc.utf8_rtrim(values, "\0"), " ")

@@ -25,6 +25,9 @@ ROLL_COLUMNS = """
     economic_unit number_of_units
 """.split()
 
+# The characters in one record of the treasurer's extract.
+RECORD_WIDTH = 550
+
 # What a scrape copies from the roll next to each amount.
 PARCEL_COLUMNS = [
     "parcel_no", "situs_zip", "owners_name", "property_use_code_major", "property_use_code", "acres_clean",

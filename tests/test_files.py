@@ -4,9 +4,13 @@ import random
 import struct
 
 import pytest
+from pyspark.errors import PythonException
 
+from levybook.operators.fixed_width import split_records
+from levybook.plans.full_run import RunOutput, run_all
 from levybook.sources.deliveries import extract_line
 from levybook.sources.files import read_lines, store_csv, store_parquet
+from levybook.sources.fixed_text import read_fixed_text
 from levybook.sources.shapefile import read_attributes
 from tests.counties import ODD_TEXT
 from tests.helpers import assert_same_rows
@@ -53,6 +57,18 @@ def test_lines_keep_their_order_across_files_and_splits(spark, configure, tmp_pa
     assert len({row.line_id for row in read}) == len(lines)
 
 
+@pytest.mark.parametrize("range_bytes", [331, 1 << 20])
+def test_an_unbroken_file_gives_the_same_records_from_many_tasks(spark, tmp_path, range_bytes):
+    dice = random.Random(3)
+    lines = ["".join(dice.choices("ab 1é€😀", k=length)) for length in (8000, 0, 3, 700, 14, 200)]
+    (tmp_path / "a.dat").write_text("\r\n".join(lines[:-1]), "utf-8-sig", newline="")
+    (tmp_path / "b.dat").write_text(lines[-1], "utf-8")
+    read = read_fixed_text(spark, str(tmp_path), 7, range_bytes)
+    records = split_records(read, "line_text", 7).orderBy("line_id", "record_no").collect()
+    assert [row.record for row in records] == [line[at : at + 7] for line in lines for at in range(0, len(line), 7)]
+    assert (read.rdd.getNumPartitions() > 40) == (range_bytes == 331)
+
+
 def test_numbered_lines_keep_their_ids(spark, table, tmp_path):
     lines = [(7, "é\ttab "), (-3, ""), (2**40, " 😀")]
     table(lines, "line_id bigint, line_text string").select(extract_line(numbered=True)).write.text(f"{tmp_path}/text")
@@ -65,7 +81,7 @@ def test_shapefile_attributes_in_many_chunks_and_files(spark, tmp_path):
     south = write_dbase(tmp_path / "south 2.dbf", {"CITY": 3, "apn": 2}, [" Ord07"])
     empty = write_dbase(tmp_path / "none.dbf", {"APN": 1, "CITY": 1}, [])
     paths = [str(tmp_path / "north.shp"), f"file:{south}", empty]
-    shapes = read_attributes(spark, paths, ["apn", "city"], "latin-1", chunk_bytes=100)
+    shapes = read_attributes(spark, paths, ["apn", "city"], "latin-1", chunk_bytes=100).drop("encoding")
     assert shapes.rdd.getNumPartitions() > 10
     assert_same_rows(shapes, [*((f"{n:08}", "Peña") for n in range(50)), (None, None), ("07", "Ord")])
 
@@ -73,3 +89,22 @@ def test_shapefile_attributes_in_many_chunks_and_files(spark, tmp_path):
 def test_a_missing_attribute_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="no attribute puc"):
         read_attributes(spark, [write_dbase(tmp_path / "map.dbf", {"APN": 1}, [])], ["apn", "puc"])
+
+
+@pytest.mark.parametrize("declared, codec", [("1252", "cp1252"), ("850\r\n", "cp850"), ("88591", "latin-1")])
+def test_a_run_reads_a_shapefile_in_its_declared_encoding(spark, tmp_path, declared, codec):
+    (tmp_path / "parcel_layer").mkdir()
+    record = " 12Peña3".encode(codec).decode("latin-1")
+    write_dbase(tmp_path / "parcel_layer/map.dbf", {"APN": 1, "PUC": 1, "CITY": 4, "ZIPCODE": 1}, [record])
+    (tmp_path / "parcel_layer/map.cpg").write_text(declared)
+    run_all(spark, str(tmp_path), f"{tmp_path}/output", until="layer")
+    assert RunOutput(spark, f"{tmp_path}/output").read_csv("layer").collect() == [("1", "2", "Peña", "3")]
+
+
+def test_unknown_encodings_and_undecodable_bytes_are_named(spark, tmp_path):
+    path = write_dbase(tmp_path / "map.dbf", {"CITY": 4}, [" Peña"])
+    with pytest.raises(PythonException, match="city in .*map.dbf holds .*f1"):
+        read_attributes(spark, [path], ["city"]).collect()
+    (tmp_path / "map.cpg").write_text("9999")
+    with pytest.raises(ValueError, match="unknown encoding '9999'"):
+        read_attributes(spark, [path], ["city"])
