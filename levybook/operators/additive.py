@@ -1,76 +1,62 @@
 """Least squares with two sets of fixed effects: y = row effect + column effect.
 
 Given the column effects, a row's best effect is its mean residual. Substituting that leaves linear equations
-in the column effects alone, to which each row of the table adds a term of its own. Tasks add up these terms,
-and only vectors with one entry per column are ever collected.
+in the column effects alone. Conjugate gradients solve them, each step being one aggregate over the rows, and only
+vectors with one entry per column are ever collected.
 """
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key
-from levybook.runtime import collect_bounded, materialize, ship_with_tasks, small_table
-
-ship_with_tasks(__name__)
+from levybook.operators.skew import counted_join
+from levybook.runtime import collect_bounded, materialize, small_table
 
 MAX_COLUMNS = 1_000_000
-# Up to this many columns, one pass builds the whole equation matrix. Beyond it, each solver step is a pass.
-DENSE_COLUMNS = 500
 TOLERANCE = 1e-12
 
 
-def fit_additive_effects(
-    cells: DataFrame, row: str, column: str, weight: str, mean: str, dense_columns: int = DENSE_COLUMNS
-) -> DataFrame:
+def fit_additive_effects(cells: DataFrame, row: str, column: str, weight: str, mean: str) -> DataFrame:
     """Add `row_effect` and `column_effect` to a table with the `weight` and `mean` of y per row and column.
 
     Choose as `column` the factor with fewer values. The common level is carried by the row effects.
     """
     cells = materialize(cells)
-    rows = cells.groupBy(row).agg(
-        F.expr(f"collect_list(struct({column} AS label, double({weight}) AS weight, {mean} AS mean)) AS entries"),
+    labels = sorted(label for (label,) in collect_bounded(cells.select(column).distinct(), MAX_COLUMNS, "columns"))
+
+    def with_values(values: list, field: str) -> DataFrame:
+        schema = f"{column} {cells.schema[column].dataType.simpleString()}, {field}"
+        return counted_join(cells, small_table(cells.sparkSession, [*zip(labels, values)], schema), len(labels), [column])
+
+    rows = with_values(list(range(len(labels))), "position int").groupBy(row).agg(
+        F.expr(f"collect_list(struct(position, double({weight}) AS weight, {mean} AS mean)) AS entries"),
+        F.expr(f"sum({weight}) AS total"),
         F.expr(f"sum({weight} * {mean}) / sum({weight}) AS level"),
     )
-    margins = rows.select("level", F.inline("entries")).groupBy("label")
-    margins = margins.agg(F.expr("sum(weight * (mean - level)) AS excess"), F.sum("weight").alias("weight"))
-    columns = sorted(collect_bounded(margins, MAX_COLUMNS, f"values of {column}"))
-    labels, excess = [entry.label for entry in columns], np.array([entry.excess for entry in columns])
-
-    if len(labels) <= dense_columns:
-        effects = np.linalg.lstsq(_multiply(rows, labels, np.eye(len(labels))), excess, rcond=TOLERANCE)[0]
-    else:
-        rows = materialize(rows)
-        weights = np.array([entry.weight for entry in columns])
-        effects = _conjugate_gradients(lambda v: _multiply(rows, labels, v[:, None])[:, 0], excess, weights)
-
-    schema = f"{column} {cells.schema[column].dataType.simpleString()}, column_effect double"
-    fitted = cells.join(small_table(cells.sparkSession, list(zip(labels, effects.tolist())), schema), column)
+    rows = materialize(rows)
+    excess, weights = (_sum_by_column(rows, term) for term in ("weight * (mean - level)", "weight"))
+    effects = _conjugate_gradients(partial(_multiply, rows), excess, weights)
+
+    fitted = with_values(effects.tolist(), "column_effect double")
     row_effect = F.expr(f"sum({weight} * ({mean} - column_effect)) / sum({weight}) AS row_effect")
     return attach_by_key(fitted, fitted.groupBy(row).agg(row_effect), [row])
 
 
-def _multiply(rows: DataFrame, labels: list, vectors: np.ndarray) -> np.ndarray:
-    """The equation matrix times `vectors`, in one pass over the rows."""
-    position = {label: index for index, label in enumerate(labels)}
+def _sum_by_column(rows: DataFrame, term: str) -> np.ndarray:
+    sums = rows.select("*", F.inline("entries")).groupBy("position").agg(F.sum(F.expr(term)))
+    return np.array([total for _, total in sorted(sums.collect())])
 
-    def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(vectors)
-        for batch in batches:
-            for row_labels, row_weights in zip(*batch.to_pydict().values()):
-                at, weights = [position[label] for label in row_labels], np.array(row_weights)
-                total[at] += weights[:, None] * (vectors[at] - (weights / weights.sum()) @ vectors[at])
-        filled = np.flatnonzero(total)
-        yield pa.record_batch([filled, total.ravel()[filled]], ["entry", "term"])
 
-    terms = rows.select("entries.label", "entries.weight").mapInArrow(add_terms, "entry bigint, term double")
-    sums = terms.groupBy("entry").sum("term").toArrow()
-    product = np.zeros(vectors.size)
-    product[sums[0].to_numpy()] = sums[1].to_numpy()
-    return product.reshape(vectors.shape)
+def _multiply(rows: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The equation matrix times a vector, in one pass over the rows."""
+    values = f"from_json('{json.dumps(vector.tolist())}', 'array<double>')"
+    level = f"aggregate(entries, 0D, (sum, entry) -> sum + entry.weight * {values}[entry.position]) / total"
+    return _sum_by_column(rows.withColumn("level", F.expr(level)), f"weight * ({values}[position] - level)")
 
 
 def _conjugate_gradients(
@@ -80,7 +66,7 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
     misfit = residual @ direction
-    for _ in range(10 * len(target)):
+    for _ in range(10 * len(target) + 1):
         if misfit <= TOLERANCE**2 * scale.sum():
             return solution
         moved = multiply(direction)

@@ -1,64 +1,44 @@
 """Sigma clipping: a group's mean after its extreme values have been discarded, pass by pass."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from levybook.operators.keys import attach_by_key
-from levybook.runtime import join_side, materialize, materialize_and_count, ship_with_tasks
+from levybook.operators.skew import counted_join
+from levybook.runtime import materialize, materialize_and_count
 
-ship_with_tasks(__name__)
-
-TASK_ROWS = 1_000_000
 # A value at exactly the limit stays, whichever way its last bit was rounded.
 LENIENCE = 1 + 1e-12
 
 
-def sigma_clip(
-    df: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def sigma_clip(df: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Discard values over `sigmas` population deviations from their group's mean until none is left to discard.
 
     Returns per group `row_count`, `passes` that discarded something, and the `kept_count`, `mean` and
     `highest` of the values left.
 
-    What a group keeps is always an interval, so a pass needs no more state than its ends. Groups of more
-    than `task_rows` values take their passes together as aggregates, which shuffle no values. Each smaller
-    group takes all its passes at once in a task.
+    What a group keeps is always an interval, so a pass needs no more state than its ends. All unsettled groups take
+    their pass together as one aggregate, which shuffles no values.
     """
     if sigmas < 1:
         raise ValueError("less than one deviation could discard all values")
-    reach = sigmas * LENIENCE
+    reach = f"{sigmas * LENIENCE}D * deviation"
+    unsettled = F.expr(f"lowest < highest AND greatest(mean - lowest, highest - mean) > {reach}")
     values = materialize(df.select(*keys, F.col(value).cast("double").alias("value")).dropna(subset="value"))
-    unsettled = F.expr(f"lowest < highest AND greatest(mean - lowest, highest - mean) > {reach}D * deviation")
-    large = unsettled & (F.col("kept_count") > task_rows)
-
-    def remaining(groups: DataFrame) -> DataFrame:
-        return attach_by_key(values, groups, keys, "inner").where("value BETWEEN lowest AND highest")
 
     start = _moments(values.groupBy(*keys)).selectExpr("*", "kept_count AS row_count", "0 AS passes")
-    state, large_count = materialize_and_count(start, large)
-    while large_count:
-        kept = remaining(join_side(state.where(large), large_count)).where(f"abs(value - mean) <= {reach}D * deviation")
+    state, unsettled_count = materialize_and_count(start, unsettled)
+    states = [state]
+    while unsettled_count:
+        remaining = counted_join(values, state.where(unsettled), unsettled_count, keys, "inner")
+        kept = remaining.where(f"value >= lowest AND value <= highest AND abs(value - mean) <= {reach}")
         passed = _moments(kept.groupBy(*keys, "row_count", (F.col("passes") + 1).alias("passes")))
-        state, large_count = materialize_and_count(state.where(~large).unionByName(passed), large)
-
-    def finish(group: pa.Table) -> pa.Table:
-        kept, passes = _clip(group["value"].to_numpy(), reach)
-        outcome = {
-            "passes": pa.array([group["passes"][0].as_py() + passes], pa.int32()),
-            "kept_count": [len(kept)],
-            "mean": [kept.mean()],
-            "highest": [kept[-1]],
-        }
-        return pa.table({**{name: group[name][:1] for name in [*keys, "row_count"]}, **outcome})
-
-    settled = state.where(~unsettled).select(*keys, "row_count", "passes", "kept_count", "mean", "highest")
-    small = remaining(state.where(unsettled)).select(*keys, "row_count", "passes", "value")
-    return settled.unionByName(small.groupBy(*keys).applyInArrow(finish, settled.schema.toNullable()))
+        state, unsettled_count = materialize_and_count(passed, unsettled)
+        states.append(state)
+    settled = reduce(DataFrame.unionByName, states).where(~unsettled)
+    return settled.select(*keys, "row_count", "passes", "kept_count", "mean", "highest")
 
 
 def _moments(groups: GroupedData) -> DataFrame:
@@ -69,13 +49,3 @@ def _moments(groups: GroupedData) -> DataFrame:
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
-
-
-def _clip(values: np.ndarray, reach: float) -> tuple[np.ndarray, int]:
-    kept, passes = np.sort(values), 0
-    while kept[0] < kept[-1]:
-        extreme = np.abs(kept - kept.mean()) > reach * kept.std()
-        if not extreme.any():
-            break
-        kept, passes = kept[~extreme], passes + 1
-    return kept, passes

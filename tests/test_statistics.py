@@ -28,8 +28,7 @@ def least_squares(rows: list[tuple]) -> dict[tuple, float]:
     return {row[:2]: y for row, y in zip(rows, fitted.tolist())}
 
 
-@pytest.mark.parametrize("task_rows", [0, 150, 10_000])
-def test_clipping_gives_the_same_in_a_task_as_across_tasks(table, task_rows):
+def test_clipping_of_long_tails_and_borderline_values(table):
     dice = random.Random(7)
     groups = {
         "long tail": [dice.lognormvariate(0, 1) for _ in range(160)],
@@ -40,7 +39,7 @@ def test_clipping_gives_the_same_in_a_task_as_across_tasks(table, task_rows):
         "single": [4.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    result = sigma_clip(table(rows, "key string, x double"), ["key"], "x", task_rows=task_rows)
+    result = sigma_clip(table(rows, "key string, x double"), ["key"], "x")
     assert_same_rows(result, [(key, *clipped(values)) for key, values in groups.items()])
 
 
@@ -51,14 +50,13 @@ def test_clipped_tax_per_acre(spark, any_county):
     assert_same_rows(ordered, [(code, *clipped(values)) for code, values in zips.items()])
 
 
-@pytest.mark.parametrize("dense_columns", [0, 500])
-def test_effects_of_unbalanced_and_disconnected_cells(table, dense_columns):
+def test_effects_of_unbalanced_and_disconnected_cells(table):
     dice = random.Random(8)
     rows = [(f"r{dice.randrange(12)}", f"c{dice.randrange(5)}", dice.gauss(8, 2)) for _ in range(70)]
     rows += [("island", "reef", 1.0), ("island", "shoal", 2.0), ("rock", "alone", -3.0)]
     cells = [(*pair, len(y), sum(y) / len(y)) for pair, y in grouped((row[:2], row[2]) for row in rows).items()]
     frame = table(cells, "r string, c string, n bigint, y double")
-    fit = fit_additive_effects(frame, "r", "c", "n", "y", dense_columns).collect()
+    fit = fit_additive_effects(frame, "r", "c", "n", "y").collect()
     assert {(x.r, x.c): x.row_effect + x.column_effect for x in fit} == pytest.approx(least_squares(rows), abs=1e-8)
 
 
