@@ -54,6 +54,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         rescrape_zips=[None if code == NULL_ZIP_PARTITION else code for code in options.rescrape],
         wave_rows=LIVE_WAVE_ROWS if live else None,
         single_file=options.single_file,
+        add_missed=options.add_missed,
     )
     for stage, row_count in row_counts.items():
         print(f"{stage:12}{row_count:>14,} rows")
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--until", choices=STAGES, default="categorize", help="the last stage to run")
     run.add_argument("--redo", choices=STAGES, nargs="+", default=[], help="stages to run although they finished")
     run.add_argument("--rescrape", nargs="+", default=[], metavar="ZIP", help="ZIPs to scrape again; None for no ZIP")
+    run.add_argument("--add-missed", action="store_true", help="scrape the parcels that finished ZIPs lack")
     run.add_argument("--site", metavar="URL", help="request bills from this address, with {parcel} for the number")
     run.add_argument("--single-file", action="store_true", help="write the final table as one CSV file")
     run.set_defaults(action=_run)

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most 64-bit words in the filter of `narrowed_to`, which bounds its broadcast.
+FILTER_WORDS = 1 << 21
+
 
 def attach_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` in such a way that adaptive execution can split a hot key over many tasks.
@@ -32,6 +35,18 @@ def without_keys(rows: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataF
     return attach_by_key(rows, done, keys, "anti")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in `wanted`, and few others, without a shuffle of `rows`.
+
+    The keys go into a Bloom filter with two bits in one word each. Only words with a bit set are broadcast. Up to
+    some ten million keys let 3% of the other rows through, and any number of them loses none.
+    """
+    word = f"pmod(xxhash64(`{key}`), {FILTER_WORDS})"
+    bits = f"(shiftleft(1L, hash(`{key}`) & 63) | shiftleft(1L, shiftright(hash(`{key}`), 6) & 63))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND _bits & {bits} = {bits}"), "semi")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key with the `columns` of its last row by `order`.
 

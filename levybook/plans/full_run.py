@@ -21,7 +21,7 @@ from levybook.plans.consolidate import consolidate_folder
 from levybook.plans.layer import LAYER_ATTRIBUTES, ingest_layer
 from levybook.plans.pages import AmountLookup, logged_amounts
 from levybook.plans.roll import ingest_roll
-from levybook.plans.scrape import rescrape, restore_scrape_folder, scrape_folder, scrape_pending
+from levybook.plans.scrape import catch_up, missed_rows, rescrape, restore_scrape_folder, scrape_folder, scrape_pending
 from levybook.plans.treasurer import DISTRICT, MAIN, ingest_extract
 from levybook.plans.use_codes import UseCodes
 from levybook.plans.validation import validate
@@ -72,6 +72,7 @@ class Run:
     rescrape_zips: Sequence[str | None] = ()
     wave_rows: int | None = None
     single_file: bool = False
+    add_missed: bool = False
 
     def roll(self) -> Stored:
         return ingest_roll(self.source, self.output.folder("roll"))
@@ -91,6 +92,10 @@ class Run:
         """Counts the rows that it scrapes, without those in the partitions of earlier runs."""
         roll, folder = self.output.read_parquet("roll"), self.output.scrape()
         scraped = [rescrape(roll, self._amounts(), folder, self.rescrape_zips)] if self.rescrape_zips else []
+        if self.add_missed and folder.finished():
+            scraped.append(catch_up(roll, self._amounts(), folder))
+        elif folder.finished() and (missed := missed_rows(roll, folder).count()):
+            log.warning("%d rows of the roll are in finished ZIPs but not scraped; --add-missed adds them", missed)
         scraped.append(scrape_pending(roll, self._amounts(), folder, self.wave_rows))
         rows = reduce(DataFrame.union, scraped)
         return Stored(rows, rows.count())
@@ -121,8 +126,11 @@ class Run:
 
 
 class Stage(NamedTuple):
+    """`options` names the settings of the run that change what the stage stores."""
+
     work: Callable[[Run], Stored]
     needs: tuple[str, ...] = ()
+    options: tuple[str, ...] = ()
 
 
 STAGES = {
@@ -133,7 +141,7 @@ STAGES = {
     "consolidate": Stage(Run.consolidate, ("scrape",)),
     "backfill": Stage(Run.backfill, ("consolidate",)),
     "validate": Stage(Run.validate, ("backfill", "treasurer")),
-    "categorize": Stage(Run.categorize, ("validate", "layer")),
+    "categorize": Stage(Run.categorize, ("validate", "layer"), options=("single_file",)),
 }
 
 
@@ -148,12 +156,13 @@ def run_all(
     rescrape_zips: Sequence[str | None] = (),
     wave_rows: int | None = None,
     single_file: bool = False,
+    add_missed: bool = False,
 ) -> dict[str, int]:
     """Run the stage `until` and all that it builds on, and return each one's row count.
 
-    A stage is skipped if it finished on the present output of the stages before it. Name it in `redo` after
-    its source files changed; all that build on it then follow. The scrape keeps its finished ZIPs even then,
-    except for those in `rescrape_zips`.
+    A stage is skipped if it finished with the same options on the present output of the stages before it. Name it
+    in `redo` after its source files changed; all that build on it then follow. The scrape keeps its finished ZIPs
+    even then, except for those in `rescrape_zips`. It warns of new parcels in them, and with `add_missed` adds these.
 
     Amounts come from the source folder's page log, unless another lookup is given, such as
     `pages.live_amounts`. For `wave_rows`, see `scrape.scrape_pending`.
@@ -162,13 +171,14 @@ def run_all(
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; the stages are {list(STAGES)}")
     stored = RunOutput(spark, output)
-    run = Run(Delivery(spark, source), stored, amounts, rescrape_zips, wave_rows, single_file)
+    run = Run(Delivery(spark, source), stored, amounts, rescrape_zips, wave_rows, single_file, add_missed)
     row_counts: dict[str, int] = {}
-    for name in [*redo, "scrape"] if rescrape_zips else redo:
+    for name in [*redo, "scrape"] if rescrape_zips or add_missed else redo:
         stored.record(name, None)
 
     def finish(name: str) -> str:
         inputs = run_together(spark, *(partial(finish, earlier) for earlier in STAGES[name].needs))
+        inputs += [getattr(run, option) for option in STAGES[name].options]
         receipt = stored.receipt(name)
         skipped = receipt is not None and receipt["inputs"] == inputs
         if not skipped:

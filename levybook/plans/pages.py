@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.pages import bill_lines, line_amount, line_label, page_amount
 from levybook.operators.columns import with_columns_once
-from levybook.operators.keys import latest_per_key
+from levybook.operators.keys import latest_per_key, narrowed_to
 from levybook.plans.roll import load_roll
 from levybook.runtime import materialize, scratch_folder
 from levybook.sources import filesystem
@@ -28,7 +28,7 @@ AmountLookup = Callable[[DataFrame, int], DataFrame]
 
 def fetch_outcomes(bill_pages: DataFrame) -> DataFrame:
     """The log with each page reduced to its `amount`, so that no HTML is ever shuffled."""
-    return with_columns_once(bill_pages, {"amount": page_amount("html")}).drop("html")
+    return with_columns_once(bill_pages.drop("amount"), {"amount": page_amount("html")}).drop("html")
 
 
 def latest_amounts(bill_pages: DataFrame, crawl_round: int) -> DataFrame:
@@ -38,8 +38,8 @@ def latest_amounts(bill_pages: DataFrame, crawl_round: int) -> DataFrame:
 
 
 def logged_amounts(bill_pages: DataFrame) -> AmountLookup:
-    """Answer from pages that were fetched before."""
-    return lambda parcels, crawl_round: latest_amounts(bill_pages, crawl_round)
+    """Answer from pages that were fetched before, searching only those of the parcels in question."""
+    return lambda parcels, crawl_round: latest_amounts(narrowed_to(bill_pages, parcels, "parcel_no"), crawl_round)
 
 
 def live_amounts(site: BillSite, log_path: str) -> AmountLookup:

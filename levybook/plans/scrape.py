@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.numbers import number
-from levybook.operators.keys import without_keys
+from levybook.operators.keys import attach_by_key, without_keys
 from levybook.operators.ordering import ordered_scan
-from levybook.operators.skew import salted_join
+from levybook.operators.skew import Side, salted_join, salted_join_all
 from levybook.plans.pages import SCRAPE_CRAWL, AmountLookup, logged_amounts
 from levybook.plans.roll import load_roll
 from levybook.runtime import materialize, scratch_folder, small_table
@@ -32,6 +32,12 @@ def zip_partition() -> Column:
     return F.coalesce("situs_zip", F.lit(NULL_ZIP_PARTITION))
 
 
+def with_amounts(worklist: DataFrame, amounts: AmountLookup) -> DataFrame:
+    """Add each row's billed amount as `tax_2023`."""
+    billed = Side(amounts(worklist, SCRAPE_CRAWL).withColumnRenamed("amount", "tax_2023"), "left", repeats=False)
+    return salted_join_all(worklist, "parcel_no", billed)
+
+
 def scrape_pending(
     roll: DataFrame, amounts: AmountLookup, folder: PartitionedFolder, wave_rows: int | None = None
 ) -> DataFrame:
@@ -40,8 +46,7 @@ def scrape_pending(
     All ZIPs are taken in one job, which suits amounts from a log. A live crawl takes days, so give it
     `wave_rows`: ZIPs are then stored in waves of about that many rows, and a stop loses only the current wave.
     """
-    done = small_table(roll.sparkSession, [(value,) for value in folder.finished()], "results string")
-    pending = without_keys(_worklist(roll), done, ["results"])
+    pending = without_keys(_worklist(roll), _finished(folder), ["results"])
     waves = list(_waves(folder.sizes(pending), wave_rows)) if wave_rows else []
     parts = [pending.where(F.col("results").isin(wave)) for wave in waves] or [pending]
     return reduce(DataFrame.union, [_scrape(part, amounts, folder) for part in parts])
@@ -58,6 +63,22 @@ def rescrape(
     return _scrape(_worklist(roll).where(listed), amounts, folder, partitions)
 
 
+def missed_rows(roll: DataFrame, folder: PartitionedFolder) -> DataFrame:
+    """The roll's rows in finished ZIPs whose parcel no partition has, as after a new delivery of the roll."""
+    finished = attach_by_key(_worklist(roll).where("parcel_no IS NOT NULL"), _finished(folder), ["results"], "semi")
+    return salted_join(finished, folder.read().select("parcel_no").distinct(), "parcel_no", "anti")
+
+
+def catch_up(roll: DataFrame, amounts: AmountLookup, folder: PartitionedFolder) -> DataFrame:
+    """Scrape the `missed_rows` and add them to their partitions, which keep all they have. Returns the added rows."""
+    folder.finish_adding()
+    rows = _billed(materialize(missed_rows(roll, folder)), amounts)
+    for partition, row_count in sorted(folder.sizes(rows).items()):
+        log.info("finished ZIP %r missed %d rows", partition, row_count)
+    folder.add(rows.drop("row_id"))
+    return rows
+
+
 def queue_zips(roll: DataFrame, scraped: DataFrame) -> DataFrame:
     """The roll's ZIPs with their scrape state. `queue_no` orders the pending ones, largest first."""
     sizes = roll.groupBy("situs_zip").agg(F.count("*").alias("row_count")).withColumn("results", zip_partition())
@@ -104,6 +125,16 @@ def tax_rescrape_listed_zips(
     return folder.read().withColumn("acres_clean", number("acres_clean"))
 
 
+def tax_scrape_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the parcels that finished ZIPs lack since the roll changed, and return the added rows."""
+    folder = restore_scrape_folder(spark, tables_dir, scratch_folder(spark, "scrape"))
+    return catch_up(load_roll(spark, tables_dir), logged_amounts(read_table(spark, tables_dir, "bill_pages")), folder)
+
+
+def _finished(folder: PartitionedFolder) -> DataFrame:
+    return small_table(folder.spark, [(value,) for value in folder.finished()], "results string")
+
+
 def _worklist(roll: DataFrame) -> DataFrame:
     return roll.select("row_id", *PARCEL_COLUMNS, zip_partition().alias("results"))
 
@@ -121,11 +152,14 @@ def _waves(zip_sizes: Mapping[str, int], wave_rows: int) -> Iterator[list[str]]:
         yield wave
 
 
+def _billed(worklist: DataFrame, amounts: AmountLookup) -> DataFrame:
+    return materialize(with_amounts(worklist, amounts).select("row_id", *PARCEL_COLUMNS, "tax_2023", "results"))
+
+
 def _scrape(
     worklist: DataFrame, amounts: AmountLookup, folder: PartitionedFolder, partitions: Iterable[str] = ()
 ) -> DataFrame:
-    billed = salted_join(worklist, amounts(worklist, SCRAPE_CRAWL), "parcel_no")
-    rows = materialize(billed.selectExpr("row_id", *PARCEL_COLUMNS, "amount AS tax_2023", "results"))
+    rows = _billed(worklist, amounts)
     for partition, row_count in sorted(folder.replace(rows.drop("row_id"), partitions).items()):
         log.info("scraped ZIP %r: %d rows", partition, row_count)
     return rows

@@ -1,7 +1,8 @@
 """A CSV folder with one sub-folder per value, which jobs fill a few partitions at a time."""
 
+import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,20 @@ class PartitionedFolder:
         filesystem.write_note(self.spark, self._note, sorted(interrupted - counts.keys()))
         return counts
 
+    def add(self, rows: DataFrame) -> None:
+        """Add rows to existing partitions. After a stop, `finish_adding` leaves them all added or none."""
+        staged = f"_adding/{uuid.uuid4().hex}"
+        self.finish_adding()
+        replace(self, path=f"{self.path}/{staged}").fill(rows)
+        filesystem.write_note(self.spark, f"{self.path}/_adding.json", staged)
+        self.finish_adding()
+
+    def finish_adding(self) -> None:
+        if staged := filesystem.read_note(self.spark, f"{self.path}/_adding.json"):
+            for file in filesystem.glob(self.spark, f"{self.path}/{staged}/{self.column}=*/part-*"):
+                filesystem.move(self.spark, file, file.replace(f"/{staged}/", "/"))
+            filesystem.write_note(self.spark, f"{self.path}/_adding.json", None)
+
     @property
     def _note(self) -> str:
         return f"{self.path}/_unfinished.json"

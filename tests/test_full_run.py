@@ -1,5 +1,7 @@
 """The whole run from raw files, unbroken and with stops, through the library and the command line."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -13,6 +15,7 @@ from levybook.plans.scrape import restore_scrape_folder
 from levybook.sources.deliveries import Delivery
 from levybook.sources.files import read_csv
 from levybook.sources.tables import SCHEMAS, read_table
+from tests.builders import bill_pages, raw_roll
 from tests.helpers import assert_same_rows, defined, run_sql
 
 
@@ -84,6 +87,26 @@ def test_a_run_that_fails_within_a_stage_redoes_that_stage(spark, small_county,
     assert_same_rows(read_final_table(spark, output), expected_final_table(small_county))
 
 
+def test_a_single_file_can_be_asked_for_after_a_finished_run(spark, source, output, many_tasks):
+    run_all(spark, source, output)
+    earlier, folder = finished_stages(spark, output), Path(output, "categorize")
+    assert len(list(folder.glob("*.csv"))) > 1
+    main(["run", source, output, "--single-file"])
+    assert len(list(folder.glob("*.csv"))) == 1
+    assert {name for name, _ in finished_stages(spark, output).items() - earlier.items()} == {"categorize"}
+
+
+def test_a_new_parcel_in_a_finished_zip_is_reported_and_added_on_request(spark, tmp_path, caplog):
+    source, output = f"{tmp_path}/source", f"{tmp_path}/output"
+    Delivery(spark, source).write("bill_pages", bill_pages(spark, [("00000001", 1, 0, "1.00"), ("00000002", 1, 0, "2.00")]))
+    for parcel_count in (1, 2):
+        Delivery(spark, source).write("assessor_roll", raw_roll(spark, [{"situs_zip": "11111"}] * parcel_count))
+        assert run_all(spark, source, output, until="consolidate", redo=["roll"])["consolidate"] == 1
+    assert "1 rows of the roll are in finished ZIPs but not scraped" in caplog.text
+    main(["run", source, output, "--until", "consolidate", "--add-missed"])
+    assert_same_rows(RunOutput(spark, output).read_parquet("consolidate").select("tax_2023"), [("1.00",), ("2.00",)])
+
+
 def test_unknown_stages_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown stages"):
         run_all(spark, str(tmp_path), str(tmp_path), redo=["polish"])
