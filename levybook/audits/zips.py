@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from levybook.functions.text import tidied, trimmed
 from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import counted_join
 from levybook.plans.categorize import listed_zips
 from levybook.plans.roll import load_roll
+from levybook.runtime import materialize_and_count
 from levybook.sources.tables import read_table, read_tables
 
 
@@ -24,25 +26,20 @@ def check_zips(roll: DataFrame, zip_codes: DataFrame) -> DataFrame:
         .when(F.array_contains("cities", tidied("situs_city")), "ok")
         .otherwise("city_mismatch")
     )
-    return attach_by_key(roll.withColumn("zip", trimmed("situs_zip")), listed, ["zip"]).select(
+    return counted_join(roll.withColumn("zip", trimmed("situs_zip")), *materialize_and_count(listed), ["zip"]).select(
         "row_id", "parcel_no", "situs_zip", "situs_city", "zip_city", "state_id", status.alias("status")
     )
 
 
 def repair_zips(roll: DataFrame, zip_codes: DataFrame, parcel_layer: DataFrame) -> DataFrame:
     """A listed ZIP for each roll row that lacks one: the map layer's, else the commonest on its map sheet."""
-    known = listed_zips(zip_codes).select("zip")
+    known = materialize_and_count(listed_zips(zip_codes).select("zip"))
     rows = roll.withColumn("zip", trimmed("situs_zip"))
-    mapped = (
-        parcel_layer.where("apn IS NOT NULL")
-        .select(F.col("apn").alias("parcel_no"), trimmed("zipcode").alias("zip"))
-        .join(known, "zip", "semi")
-        .groupBy("parcel_no")
-        .agg(F.min("zip").alias("layer_zip"))
-    )
-    votes = rows.dropna(subset=["book", "map"]).groupBy("book", "map", "zip").count().join(known, "zip", "semi")
+    shapes = parcel_layer.where("apn IS NOT NULL").select(F.col("apn").alias("parcel_no"), trimmed("zipcode").alias("zip"))
+    mapped = counted_join(shapes, *known, ["zip"], "semi").groupBy("parcel_no").agg(F.min("zip").alias("layer_zip"))
+    votes = counted_join(rows.dropna(subset=["book", "map"]), *known, ["zip"], "semi").groupBy("book", "map", "zip").count()
     elected = votes.groupBy("book", "map").agg(F.expr("min_by(zip, struct(-count, zip)) AS sheet_zip"))
-    unlisted = rows.join(known, "zip", "anti")
+    unlisted = counted_join(rows, *known, ["zip"], "anti")
     return attach_by_key(attach_by_key(unlisted, mapped, ["parcel_no"]), elected, ["book", "map"]).selectExpr(
         "row_id",
         "parcel_no",

@@ -1,25 +1,26 @@
 """Owner names that are nearly the same, and owners that are tied by where they get their mail."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.text import tidied, trimmed, zip5
 from levybook.operators.components import link_sharers, with_component
 from levybook.operators.edit_join import similar_pairs
-from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.roll import load_roll
 from levybook.runtime import materialize
 
 TYPO_EDITS = 2
 
 
-def owner_rows(roll: DataFrame) -> DataFrame:
+def owner_rows(roll: DataFrame, *others: Column) -> DataFrame:
     """The roll's rows that name an `owner`, with `parcel_no` and the tidied `street` and `mail_zip`."""
     return roll.select(
         tidied("owners_name").alias("owner"),
         "parcel_no",
         tidied("owners_address_1st_line").alias("street"),
         zip5(tidied("owners_zip_code")).alias("mail_zip"),
+        *others,
     ).where("owner IS NOT NULL")
 
 
@@ -41,7 +42,8 @@ def networks(roll: DataFrame) -> DataFrame:
         F.count_distinct("owner").alias("owner_count"),
         F.count_distinct("parcel_no").alias("parcel_count"),
     )
-    return attach_by_key(members.select("owner", "component").distinct(), sizes, ["component"]).drop("component")
+    owners = materialize(members.select("owner", "component").distinct())
+    return salted_join(owners, sizes, "component").drop("component")
 
 
 def similar_owner_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from levybook.operators.keys import attach_by_key, first_per_key
 from levybook.operators.ordering import SLICE, slice_in_order
-from levybook.operators.skew import Side, salted_join_all
+from levybook.operators.skew import Side, salted_join, salted_join_all
 from levybook.runtime import join_side, materialize, materialize_and_count
 
 # The logarithm of any positive double, plus this offset, lies between 0 and twice the offset.
@@ -48,7 +48,7 @@ def nearest_neighbours(df: DataFrame, groups: Sequence[str], key: str, x: str, y
     nearest = ranked.groupBy(*point).agg(F.expr("sort_array(collect_list(struct(distance, neighbour))) AS nearest"))
     others = f"slice(filter(nearest, other -> other.neighbour != id), 1, {count})"
     return (
-        attach_by_key(rows, nearest.hint("merge"), point, "inner")
+        salted_join(rows, nearest.hint("merge"), point, "inner")
         .selectExpr("id", f"posexplode({others}) AS (index, other)")
         .selectExpr(f"id AS `{key}`", "index + 1 AS place", "other.neighbour", "other.distance")
     )

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.functions.text import trimmed, without_empty_text
-from levybook.operators.skew import Side, salted_join_all
+from levybook.operators.skew import Side, counted_join, salted_join_all
 from levybook.plans.layer import layer_attributes, newest_shapes
 from levybook.plans.roll import current_parcels, legal_class, load_roll
 from levybook.plans.tracts import parcel_tracts
 from levybook.plans.use_codes import UseCodes, is_productive, load_use_codes, with_categories
 from levybook.plans.validation import load_flagged, treasurer_tax_validation
-from levybook.runtime import run_together, scratch_folder
+from levybook.runtime import materialize_and_count, run_together, scratch_folder
 from levybook.sources.files import store_csv
 from levybook.sources.tables import read_table, read_tables
 
@@ -44,8 +44,8 @@ def categorize(
         Side(layer.select("parcel_no", "puc", "city"), "left"),
         Side(parcel_tracts(census_tracts), "left", repeats=False),
     )
-    zips = listed_zips(zip_codes).select("zip")
-    rows = described.join(zips, trimmed("situs_zip") == zips.zip)
+    zips = materialize_and_count(listed_zips(zip_codes).select("zip"))
+    rows = counted_join(described.withColumn("zip", trimmed("situs_zip")), *zips, ["zip"], "inner")
     return _productive(rows, use_codes).selectExpr(*verified.columns, *DESCRIPTION)
 
 

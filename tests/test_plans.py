@@ -10,8 +10,9 @@ from levybook.catalog import QUERIES
 from levybook.definitions import definition_sql
 from levybook.operators.skew import HOT_ROWS_SETTING
 from levybook.plans.charges import treasurer_net_tax
-from levybook.plans.pages import latest_amounts
+from levybook.plans.pages import latest_amounts, logged_amounts
 from levybook.plans.roll import current_parcels, load_roll
+from levybook.plans.scrape import with_amounts
 from levybook.plans.use_codes import use_code_classify
 from levybook.reports.land_use import tax_per_acre_by_category
 from levybook.sources.files import spread_scan
@@ -35,6 +36,15 @@ def test_pages_are_filtered_in_the_scan_and_reduced_before_the_shuffle(spark, sm
     assert "EqualTo(crawl_round,2)" in before and "partial_max_by" in before and "html" not in after
 
 
+def test_only_the_worklists_pages_are_searched_and_they_are_shuffled_once(spark, small_county):
+    worklist = load_roll(spark, small_county).where("situs_zip IS NULL").select("parcel_no")
+    amounts = logged_amounts(read_table(spark, small_county, "bill_pages"))
+    assert 0 < amounts(worklist, 1).count() <= worklist.count()
+    above, below = final_plan(with_amounts(worklist, amounts)).split("LeftSemi")
+    assert "regexp_" in above.rpartition("Generate")[2] and "html" in below
+    assert above.count("Exchange hashpartitioning(parcel_no") == above.count("Exchange") == 2
+
+
 def test_net_taxes_take_one_scan_and_one_shuffle_of_partial_sums(spark, small_county):
     after, before = final_plan(treasurer_net_tax(spark, small_county)).split("Exchange")
     assert before.count("FileScan") == 1 and "partial_sum" in before and "record#" not in after
@@ -52,6 +62,7 @@ def test_use_codes_are_classified_without_a_shuffle(spark, small_county):
 def test_the_final_joins_need_neither_python_nor_all_pairs_nor_a_single_task(spark, small_county):
     plan = final_plan(tax_per_acre_by_category(spark, small_county))
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+    assert not re.search("Exchange hashpartitioning.*zip", plan)
 
 
 @pytest.mark.parametrize(
