@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from levybook.functions.numbers import number
 from levybook.functions.text import tidied
+from levybook.operators.ordering import ordered_scan
 from levybook.operators.skew import salted_join
 from levybook.plans.roll import current_parcels, is_parcel_record, load_roll, standardize_roll
 from levybook.runtime import scratch_folder
@@ -54,15 +55,14 @@ def repeated_parcels(roll: DataFrame) -> DataFrame:
 
 
 def corrected_fields(roll: DataFrame) -> DataFrame:
-    """Per parcel and `field`, the values in which its last delivered row differs from its first."""
-    ends = roll.where("parcel_no IS NOT NULL").groupBy("parcel_no").agg(
-        F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")
-    )
-    repeated = ends.where("first_row_id < last_row_id")
-    compared = repeated.selectExpr("explode(array(first_row_id, last_row_id)) AS row_id")
+    """Per row and `field`, the values in which it differs from the row of its parcel that was delivered before it."""
+    rows = roll.where("parcel_no IS NOT NULL").select("parcel_no", "row_id")
+    repeated = salted_join(rows, rows.groupBy("parcel_no").count().where("count > 1"), "parcel_no", "semi")
+    corrections = ordered_scan(repeated, ["parcel_no"], ["row_id"], lags=["row_id"]).dropna(subset="previous_row_id")
+    compared = corrections.selectExpr("row_id AS correction", "explode(array(previous_row_id, row_id)) AS row_id")
     return (
-        roll.join(compared, "row_id", "semi")
-        .groupBy("parcel_no")
+        roll.join(compared, "row_id")
+        .groupBy("parcel_no", "correction")
         .agg(
             F.max("row_id").alias("row_id"),
             F.min_by(F.array(ROLL_COLUMNS), "row_id").alias("old_value"),
