@@ -1,9 +1,9 @@
 """Which owner names are the same person or firm.
 
-Names are the same if they have the same words, whatever their order, accents, punctuation, legal form and
-address. Names that differ by a typo are the same only if they also share a mailing address, since short
-names of strangers are often that close. Both kinds of evidence chain, so an owner is followed through a
-move. Sharing an address alone proves nothing; `owners.networks` covers that.
+A name's key is its words, whatever their order, accents, punctuation and legal form. Names with one key are the same
+anywhere if the key is distinctive. A single word, or common words that strangers are bound to share, also take a
+shared mailing address or deed. Names that differ by a typo always take a shared address. All this evidence chains, so
+an owner is followed through a move. Sharing an address alone proves nothing; `owners.networks` covers that.
 """
 
 import unicodedata
@@ -11,20 +11,25 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levybook.functions.text import empty_to_null
+from levybook.functions.text import empty_to_null, tidied
 from levybook.linkage.owners import TYPO_EDITS, owner_rows
 from levybook.operators.columns import with_columns_once
 from levybook.operators.components import with_component
 from levybook.operators.edit_join import similar_pairs
-from levybook.operators.keys import attach_by_key
+from levybook.operators.skew import salted_join
 from levybook.plans.roll import load_roll
-from levybook.runtime import materialize
+from levybook.runtime import materialize, materialize_and_count
 
 # Words that say how property is held rather than who holds it, and a trade name with all that follows it.
-HOLDING_FORMS = r"\b(?:TRUST(?:EES?)?|TRS?|REVOCABLE|LIVING|ET ?AL|LLC|LL?P|INC|CORP|LTD|THE|SHARE \d+| DBA .*)\b"
-# Words that tell apart what is otherwise one name: father and son, or the first and the second fund.
-DISTINGUISHING_WORDS = r"\b(?:JR|SR|I{2,3}|IV)\b|\d+"
+HOLDING_FORMS = r"\b(?:TRUST(?:EES?)?|TRS?|REVOCABLE|LIVING|FAMILY|ET ?AL|LLC|LL?P|INC|CORP|LTD|THE|SHARE \d+| DBA .*)\b"
+# Words that tell apart what is otherwise one name: father and son, or fund A and fund B.
+DISTINGUISHING_WORDS = r"\b(?:JR|SR|I{2,3}|IV|[A-Z])\b|\d+"
+# Endings that make another given name rather than a typo, as in Maria and Mario, or Daniel and Daniela.
+NAME_ENDING = r"[AO]\b"
 MIN_TYPO_LENGTH = 10
+# A key is common if each of its words is in this many keys, and chance alone would put them together this often.
+COMMON_WORD_KEYS, COMMON_NAMESAKES = 10, 0.05
+ADDRESS = ["street", "mail_zip"]
 
 # The accented capitals of the Latin alphabets, and the same without their accents.
 _DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0x180))}
@@ -50,18 +55,25 @@ def resolve_entities(roll: DataFrame) -> DataFrame:
 
     `name_count` and `row_count` are the entity's numbers of names and of roll rows.
     """
-    counted = owner_rows(roll).groupBy("owner", "street", "mail_zip").count()
+    counted = owner_rows(roll, tidied("owners_deed_number").alias("deed")).groupBy("owner", *ADDRESS, "deed").count()
     mentions = materialize(
         counted.withColumn("spelling", plain_spelling(F.col("owner"))).withColumn("key", name_key(F.col("spelling")))
     )
-    names = mentions.groupBy("owner", "key").agg(F.sum("count").alias("rows"))
-    resolved = materialize(with_component(names, "key", _typo_links(mentions)))
+    names = materialize(mentions.groupBy("owner", "key").agg(F.sum("count").alias("rows")))
+    links = (
+        salted_join(names, _distinctive_keys(names), "key", "semi")
+        .select("owner", _evidence("key"))
+        .union(mentions.dropna(subset=ADDRESS).select("owner", _evidence("key", *ADDRESS)))
+        .union(mentions.dropna(subset="deed").select("owner", _evidence("key", "deed")))
+        .union(_typo_links(mentions))
+    )
+    resolved = materialize(with_component(names, "owner", links.toDF("a", "b")))
     entities = resolved.groupBy("component").agg(
         F.expr("min_by(owner, struct(-rows, owner)) AS entity"),
         F.count("*").alias("name_count"),
         F.sum("rows").alias("row_count"),
     )
-    return attach_by_key(resolved, entities, ["component"]).select("owner", "entity", "name_count", "row_count")
+    return salted_join(resolved, entities, "component").select("owner", "entity", "name_count", "row_count")
 
 
 def owner_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,18 +81,32 @@ def owner_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_entities(load_roll(spark, tables_dir))
 
 
+def _evidence(key: str, *shared: str) -> Column:
+    """The node at which the names with this key and these values meet. Its lower-case labels tell it from any name."""
+    return F.to_json(F.struct(F.col(key).alias("key"), *shared))
+
+
+def _distinctive_keys(names: DataFrame) -> DataFrame:
+    keys, key_count = materialize_and_count(names.select("key").distinct())
+    words = keys.withColumn("word", F.explode(F.split("key", " ")))
+    counted = salted_join(words, words.groupBy("word").count(), "word").groupBy("key")
+    namesakes = key_count * F.exp(F.sum(F.log(F.try_divide("count", F.lit(key_count)))))
+    is_common = (F.min("count") >= COMMON_WORD_KEYS) & (namesakes >= COMMON_NAMESAKES)
+    return counted.agg(((F.count("*") > 1) & ~is_common).alias("is_distinctive")).where("is_distinctive")
+
+
 def _typo_links(mentions: DataFrame) -> DataFrame:
     """Edges between the keys of nearly equal names at one address.
 
     A typo in a first letter reorders a key, and swapped words change a spelling, so both forms are compared.
     """
-    address = ["street", "mail_zip"]
-    shared = mentions.dropna(subset=address).groupBy(*address).agg(F.expr("min(key) < max(key) AS shared"))
-    forms = attach_by_key(mentions, shared.where("shared"), address, "semi").select(
-        *address,
+    shared = mentions.dropna(subset=ADDRESS).groupBy(*ADDRESS).agg(F.expr("min(key) < max(key) AS shared"))
+    forms = salted_join(mentions, shared.where("shared"), ADDRESS, "semi").select(
+        *ADDRESS,
         F.array_join(F.regexp_extract_all("key", F.lit(DISTINGUISHING_WORDS), 0), " ").alias("marks"),
         F.explode(F.array("spelling", "key")).alias("form"),
     )
-    pairs = similar_pairs(forms.where(F.length("form") >= MIN_TYPO_LENGTH), [*address, "marks"], "form", TYPO_EDITS)
+    pairs = similar_pairs(forms.where(F.length("form") >= MIN_TYPO_LENGTH), [*ADDRESS, "marks"], "form", TYPO_EDITS)
+    typos = pairs.where(F.regexp_replace("a", NAME_ENDING, "") != F.regexp_replace("b", NAME_ENDING, ""))
     keys = {f"key_{end}": name_key(F.col(end)) for end in ("a", "b")}
-    return with_columns_once(pairs, keys).select(*keys).toDF("a", "b")
+    return with_columns_once(typos, keys).select(*(_evidence(key, *ADDRESS) for key in keys))

@@ -1,5 +1,8 @@
 """Networks, sites and entities, against sets merged in plain Python. All owners and addresses here are made up."""
 
+import random
+from itertools import combinations
+
 from levybook.linkage.entities import owner_entity_resolution, resolve_entities
 from levybook.linkage.owners import owner_networks
 from levybook.linkage.sites import TIES, parcel_assemblages
@@ -52,6 +55,14 @@ def test_spellings_of_one_owner_are_merged_and_strangers_are_not(spark):
         [("BRISKETH OLMUND", "1 ELM ST")],
         [("ZANDRIL FUND 1 LLC", "7 MALL WAY"), ("ZANDRIL FUND 1 L.L.C.", "8 MALL WAY")],
         [("ZANDRIL FUND 2 LLC", "7 MALL WAY")],
+        [("SMITH LLC", "2 DOCK RD")],
+        [("SMITH INC", "4 MILL RD")],
+        [("THE SMITH LIVING TRUST", "6 POND RD")],
+        [("ACME FUND A LLC", "7 MALL WAY")],
+        [("ACME FUND B LLC", "7 MALL WAY")],
+        [("GARCIA MARIA", "3 ASH LN")],
+        [("GARCIA MARIO", "3 ASH LN")],
+        [("JONES ROBERT", "8 FIR CT"), ("JONES ROBERT FAMILY TRUST", "8 FIR CT")],
         [("XU LI", "3 ASH LN")],
         [("XU LU", "3 ASH LN")],
         [("THE TRUST", None)],
@@ -66,6 +77,36 @@ def test_spellings_of_one_owner_are_merged_and_strangers_are_not(spark):
     assert_same_rows(resolve_entities(clean_roll(raw_roll(spark, rows))), expected)
 
 
+def test_precision_and_recall_on_planted_variants(spark):
+    dice = random.Random(11)
+    words = ["".join(dice.choice("BDGKLMNRSTV") + dice.choice("AEIOU") for _ in range(3)) for _ in range(900)]
+    rows, person_of = [], {}
+    for person in range(600):
+        # A third have names of a few common words, so that strangers share them in the other order. Two share a home.
+        last, first = dice.sample(words[:15] if person % 3 == 0 else words, 2)
+        name, home, place = f"{last} {first}", f"{person // 2} ELM ST", dice.randrange(6)
+        variants = [f"{first} {last}", f"{last}, {first} FAMILY TRUST", name[:place] + "X" + name[place + 1 :]]
+        spellings = [name, *dice.sample(variants, 2)]
+        if not person_of.keys() & set(spellings):
+            person_of |= dict.fromkeys(spellings, person)
+            streets = [home, home, dice.choice([home, home, home, f"{person} NEW RD"])]
+            rows += [{"owners_name": x, "owners_address_1st_line": street} for x, street in zip(spellings, streets)]
+    resolved = resolve_entities(clean_roll(raw_roll(spark, ({**row, "owners_zip_code": "11111"} for row in rows))))
+
+    def pairs(memberships):
+        return {pair for names in grouped(memberships).values() for pair in combinations(sorted(names), 2)}
+
+    found, true = pairs(resolved.select("entity", "owner").collect()), pairs(map(reversed, person_of.items()))
+    precision, recall = len(found & true) / len(found), len(found & true) / len(true)
+    assert precision >= 0.99 and recall >= 0.9
+
+
+def test_a_deed_ties_the_forms_of_a_one_word_name(spark):
+    deeds = {"SMITH LLC": "7", "SMITH TRUST": "7", "SMITH INC": "8"}
+    roll = clean_roll(raw_roll(spark, ({"owners_name": name, "owners_deed_number": x} for name, x in deeds.items())))
+    assert dict(resolve_entities(roll).select("owner", "name_count").collect()) == dict(zip(deeds, [2, 2, 1]))
+
+
 def test_every_owner_belongs_to_one_entity_named_for_its_commonest_name(spark, any_county):
     rows = grouped((tidy(row["owners_name"]), row) for row in defined(any_county, "assessor_roll_ingest"))
     resolved = owner_entity_resolution(spark, any_county).collect()
