@@ -5,15 +5,19 @@ half-way leaves the table as it was, and writing a batch again replaces it, so r
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from levybook.operators.keys import latest_per_key
-from levybook.runtime import small_table
+from levybook.runtime import collect_bounded, small_table
 from levybook.sources import filesystem
 
+MAX_PARTITIONS = 100_000
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -104,3 +108,50 @@ class KeyedTable:
         newest = latest_per_key(changed, self.keys, ["batch"], values) if len(changes) > 1 else changed
         untouched = base.join(changed.select(*self.keys), list(self.keys), "anti")
         return untouched.unionByName(newest.drop("batch")).select(base.columns)
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table of which a batch reads and rewrites only the partitions that it names.
+
+    `partition` is SQL that gives a row's partition as a whole number. Each partition lies whole in the folder of the
+    batch that wrote it last, so small files never pile up, and one note names these folders, so none is listed.
+    Folders that the note doesn't name are never read again and can be left to a retention policy.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: str
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        partitions = rows.selectExpr(f"string({self.partition})").distinct()
+        return {partition for (partition,) in collect_bounded(partitions, MAX_PARTITIONS, "partitions")}
+
+    def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """These partitions or all, as they are now or as they were before the running batch."""
+        folders = self._folders(before)
+        paths = [f"{self.path}/{folders[x]}/part={x}" for x in folders if partitions is None or x in partitions]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make `rows` the whole content of these partitions, and return them as read back."""
+        before, folder = self._folders(batch_id), f"batch-{batch_id}-{uuid.uuid4().hex}"
+        placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        placed.write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        written = [path.rpartition("=")[2] for path in filesystem.glob(self.spark, f"{self.path}/{folder}/part=*")]
+        after = {x: before[x] for x in before if x not in partitions} | dict.fromkeys(written, folder)
+        note = {"partition": self.partition, "batch": batch_id, "before": before, "after": after}
+        filesystem.write_note(self.spark, f"{self.path}/_folders.json", note)
+        return self.read(partitions)
+
+    def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what `combine` makes of `rows` and the stored rows of their partitions. `rows` is read twice."""
+        partitions = self.touched_by(rows)
+        self.replace(partitions, combine(rows.unionByName(self.read(partitions, before=batch_id))), batch_id)
+
+    def _folders(self, before: int | None) -> dict[str, str]:
+        note = filesystem.read_note(self.spark, f"{self.path}/_folders.json")
+        if note and note["partition"] != self.partition:
+            raise ValueError(f"{self.path} is partitioned by {note['partition']}")
+        return note["before" if note["batch"] == before else "after"] if note else {}

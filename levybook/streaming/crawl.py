@@ -1,48 +1,60 @@
-"""Live views of a running crawl, from the Parquet files of its fetch log."""
+"""Live views of a running crawl, from the Parquet files of its fetch log.
+
+No row is ever too late, so nothing can be forgotten. Instead all that the streams remember lies in partitioned tables,
+and a batch touches only the id ranges, days and books that it names. Its cost doesn't grow with the log.
+"""
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levybook.functions.numbers import is_off, is_zero_amount, percent_off
-from levybook.operators.keys import attach_by_key
 from levybook.operators.skew import salted_join
 from levybook.plans.charges import load_net_taxes
 from levybook.plans.pages import fetch_outcomes
 from levybook.plans.validation import TOLERANCE_PERCENT, expected_taxes
 from levybook.runtime import cached, scratch_folder
-from levybook.sources.batches import AppendTable, KeyedTable
+from levybook.sources.batches import PartitionedTable
 from levybook.sources.files import store_parquet
 from levybook.sources.tables import SCHEMAS, read_table
-from levybook.streaming.jobs import StreamJob, inbox_reader, replay
+from levybook.streaming.jobs import BOOK_BUCKETS, StreamJob, by_book, inbox_reader, replay
 
 BURST_GAP = "10 minutes"
+# A partition holds a run of 2**20 fetch ids. The runs wrap around, so that scattered ids don't get a partition each.
+ID_RANGE_BITS, ID_RANGES = 20, 10_000
 
 FETCH_COLUMNS = ["fetch_id", "parcel_no", "fetched_at", "amount"]
-FETCH_SCHEMA = "fetch_id bigint, parcel_no string, fetched_at timestamp_ntz, amount string"
+FAILURE_SCHEMA = "fetch_id bigint, parcel_no string, fetched_at timestamp_ntz"
 STATE_SCHEMA = (
     "parcel_no string, fetch_count bigint, "
     "good struct<fetched_at: timestamp_ntz, fetch_id: bigint, amount: string>, failures_since bigint"
 )
-ALERT_SCHEMA = f"{FETCH_SCHEMA}, treasurer_tax decimal(18,4), diff_percentage double"
+ALERT_SCHEMA = f"{FAILURE_SCHEMA}, amount string, treasurer_tax decimal(18,4), diff_percentage double"
+RUN_SCHEMA = "parcel_no string, first_at timestamp_ntz, last_at timestamp_ntz, fetch_count bigint, failed_count bigint"
 
 
-def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJob:
+def follow_fetch_state(spark: SparkSession, inbox: str, output: str, buckets: int = BOOK_BUCKETS) -> StreamJob:
     """Keep each parcel's last good amount and the number of failed fetches since, as a retry queue.
 
-    A late success can land between earlier failures, so their times are needed. They are kept as rows of a
-    table, because a list in the stream's state would grow without bound for a parcel that keeps failing.
+    A late success can land between those failures, so they are kept as rows until a success follows them.
     """
-    fetches = AppendTable(spark, f"{output}/fetches", FETCH_SCHEMA)
-    state = KeyedTable(spark, f"{output}/parcels", STATE_SCHEMA, ["parcel_no"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as logged:
-            recent = _reaching_back_to(logged, fetches.read(before=batch_id))
-            arrived = fetches.write(logged.join(recent, "fetch_id", "anti"), batch_id)
-        state.upsert(_next_state(state.read(before=batch_id), arrived, recent), batch_id)
+    state = PartitionedTable(spark, f"{output}/parcels", STATE_SCHEMA, by_book(buckets))
+    failures = PartitionedTable(spark, f"{output}/failures", FAILURE_SCHEMA, by_book(buckets))
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        books = state.touched_by(arrived)
+        good = "if(amount IS NULL, NULL, struct(fetched_at, fetch_id, amount)) AS good"
+        known = state.read(books, before=batch_id).drop("failures_since")
+        parcels = known.union(arrived.selectExpr("parcel_no", "1", good)).groupBy("parcel_no")
+        with cached(parcels.agg(F.sum("fetch_count").alias("fetch_count"), F.max("good").alias("good"))) as parcels:
+            failed = failures.read(books, before=batch_id).union(arrived.where("amount IS NULL").drop("amount"))
+            since = salted_join(failed, parcels.select("parcel_no", "good"), "parcel_no")
+            since = since.where("good IS NULL OR (fetched_at, fetch_id) > (good.fetched_at, good.fetch_id)")
+            counts = failures.replace(books, since.drop("good"), batch_id).groupBy("parcel_no").count()
+            counted = parcels.join(counts.toDF("parcel_no", "failures_since"), "parcel_no", "left")
+            state.replace(books, counted.fillna({"failures_since": 0}), batch_id)
 
     def result() -> DataFrame:
         return state.read().selectExpr(
@@ -55,40 +67,35 @@ def follow_fetch_state(spark: SparkSession, inbox: str, output: str) -> StreamJo
         )
 
     arrivals = _fetches(spark, inbox).where("parcel_no IS NOT NULL").select(FETCH_COLUMNS)
-    return StreamJob(arrivals, store, result, output)
+    return _once_per_fetch(StreamJob(arrivals, store, result, output))
 
 
 def follow_health(spark: SparkSession, inbox: str, output: str) -> StreamJob:
     """Keep each crawl's fetches per clock hour by outcome. A late row updates its own hour."""
     outcomes = {
-        "ok": "amount IS NOT NULL",
-        "no_answer": "http_status IS NULL",
-        "http_error": "http_status != 200",
-        "no_amount": "true",
+        "ok_count": "amount IS NOT NULL",
+        "no_answer_count": "http_status IS NULL",
+        "http_error_count": "http_status != 200",
+        "no_amount_count": "true",
     }
-    outcome = " ".join(f"WHEN {test} THEN '{name}'" for name, test in outcomes.items())
-    hour = ["crawl_round", "hour_start"]
-    id_sets = (
-        _fetches(spark, inbox)
-        .withColumns({"outcome": F.expr(f"CASE {outcome} END"), "hour_start": F.window("fetched_at", "1 hour").start})
-        .groupBy(*hour, _id_block())
-        .agg(*(_id_set(F.col("outcome") == name).alias(name) for name in outcomes))
-    )
-
-    def count(sets: DataFrame) -> DataFrame:
-        counts = sets.groupBy(*hour).agg(*(_id_count(name).alias(f"{name}_count") for name in outcomes))
-        by_outcome = [f"{name}_count" for name in outcomes]
-        failure_rate = "(fetch_count - ok_count) / fetch_count AS failure_rate"
-        return counts.selectExpr(*hour, f"{' + '.join(by_outcome)} AS fetch_count", *by_outcome, failure_rate)
-
-    seen = KeyedTable(spark, f"{output}/ids", id_sets.schema.toDDL(), [*hour, "id_block"])
-    hours = KeyedTable(spark, f"{output}/hours", count(id_sets).schema.toDDL(), hour)
+    schema = ", ".join(["crawl_round int, hour_start timestamp_ntz", *(f"{name} bigint" for name in outcomes)])
+    hours = PartitionedTable(spark, f"{output}/hours", schema, f"{_day('hour_start')} DIV 7")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        changed = seen.upsert(batch, batch_id).select(*hour).distinct()
-        hours.upsert(count(seen.read()).join(changed, hour, "semi"), batch_id)
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("crawl_round", "hour_start").agg(*(F.sum(name).alias(name) for name in outcomes))
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        outcome = " ".join(f"WHEN {test} THEN '{name}'" for name, test in outcomes.items())
+        ones = (F.expr(f"bigint(CASE {outcome} END = '{name}') AS {name}") for name in outcomes)
+        hour_start = F.window("fetched_at", "1 hour").start.alias("hour_start")
+        hours.merge(arrived.select("crawl_round", hour_start, *ones), batch_id, add_up)
 
-    return StreamJob(id_sets, store, hours.read, output)
+    def result() -> DataFrame:
+        total, failure_rate = f"{' + '.join(outcomes)} AS fetch_count", "(fetch_count - ok_count) / fetch_count"
+        return hours.read().selectExpr("crawl_round", "hour_start", total, *outcomes, f"{failure_rate} AS failure_rate")
+
+    arrivals = _fetches(spark, inbox).select("fetch_id", "crawl_round", "fetched_at", "http_status", "amount")
+    return _once_per_fetch(StreamJob(arrivals, store, result, output))
 
 
 def follow_discrepancies(
@@ -96,41 +103,44 @@ def follow_discrepancies(
 ) -> StreamJob:
     """Append an alert for each page whose amount contradicts `expected`, a stored `expected_taxes` table.
 
-    Repeats are recognized by the alerts already stored, which are far fewer than the fetches.
+    Repeats are recognized by the alerts already stored for their id range, which are far fewer than the fetches.
     """
-    alerts = AppendTable(spark, output, ALERT_SCHEMA)
+    alerts = PartitionedTable(spark, f"{output}/alerts", ALERT_SCHEMA, _id_range("fetch_id"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as logged:
+        with cached(batch) as logged:
             checked = salted_join(logged, expected, "parcel_no", "inner")
             found = checked.where(is_off("treasurer_tax", "amount", tolerance))
-            new = found.join(_reaching_back_to(logged, alerts.read(before=batch_id)), "fetch_id", "anti")
-            alerts.write(new.withColumn("diff_percentage", percent_off("treasurer_tax", "amount")), batch_id)
+            with cached(found.withColumn("diff_percentage", percent_off("treasurer_tax", "amount"))) as raised:
+                alerts.merge(raised, batch_id, DataFrame.distinct)
 
     billed = _fetches(spark, inbox).where(~is_zero_amount("amount"))
     return StreamJob(billed.select(FETCH_COLUMNS), store, alerts.read, output)
 
 
 def follow_bursts(spark: SparkSession, inbox: str, output: str, gap: str = BURST_GAP) -> StreamJob:
-    """Keep what is needed to list the runs of two or more fetches of a parcel at most `gap` apart.
+    """Keep the runs of fetches of a parcel at most `gap` apart, and list those of two or more.
 
-    The stream gathers fetches per parcel and time slot of that length. A slot is never split between bursts,
-    so bursts are found from the slots when they are read, and a late row can still join two. However hard a
-    parcel is polled, that takes one row per slot.
+    Runs are stored by day, single fetches too, since a late row can extend or join any of them. Only those near
+    midnight are left to be joined when they are read. However hard a parcel is polled, no step sorts more than a few
+    of its rows per `gap` of one day, or two per day.
     """
-    slots = (
-        _fetches(spark, inbox)
-        .where("parcel_no IS NOT NULL")
-        .groupBy("parcel_no", F.window("fetched_at", gap).start.alias("slot"), _id_block())
-        .agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            _id_set(F.lit(True)).alias("fetched"),
-            _id_set(F.col("amount").isNull()).alias("failed"),
+    runs = PartitionedTable(spark, f"{output}/runs", RUN_SCHEMA, _day("first_at"))
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        singles = arrived.selectExpr(
+            "parcel_no", "fetched_at AS first_at", "first_at AS last_at", "1 AS fetch_count", "failed_count"
         )
-    )
-    table = KeyedTable(spark, output, slots.schema.toDDL(), ["parcel_no", "slot", "id_block"])
-    return StreamJob(slots, table.upsert, lambda: _bursts(table.read(), gap), output)
+        slots = _united(singles.withColumn("run", F.struct(F.window("first_at", gap), F.to_date("first_at"))))
+        runs.merge(slots, batch_id, lambda pieces: _joined(pieces, gap, within=_day("first_at")))
+
+    def result() -> DataFrame:
+        stored, is_inner = runs.read(), F.expr(f"date(first_at - INTERVAL {gap}) = date(last_at + INTERVAL {gap})")
+        return stored.where(is_inner).union(_joined(stored.where(~is_inner), gap, within="true")).where("fetch_count > 1")
+
+    arrivals = _fetches(spark, inbox).where("parcel_no IS NOT NULL")
+    arrivals = arrivals.selectExpr("fetch_id", "parcel_no", "fetched_at", "int(amount IS NULL) AS failed_count")
+    return _once_per_fetch(StreamJob(arrivals, store, result, output))
 
 
 def stream_parcel_fetch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,68 +174,42 @@ def _fetches(spark: SparkSession, inbox: str) -> DataFrame:
     return fetch_outcomes(inbox_reader(spark).schema(SCHEMAS["bill_pages"]).parquet(inbox))
 
 
-def _id_block() -> Column:
-    """The block of 64 consecutive ids to which a fetch belongs."""
-    return F.shiftright("fetch_id", 6).alias("id_block")
+def _day(time: str) -> str:
+    return f"unix_date(date({time}))"
 
 
-def _id_set(where: Column) -> Column:
-    """The fetches of one id block that meet a condition, one bit each.
+def _id_range(fetch_id: str) -> str:
+    return f"pmod(shiftright({fetch_id}, {ID_RANGE_BITS}), {ID_RANGES})"
 
-    Setting a bit again changes nothing, so repeats count once however late they come. Unlike `dropDuplicates`,
-    this merges them before the shuffle, and keeps one row of state per block instead of one per id.
-    """
-    return F.bit_or(F.when(where, F.expr("shiftleft(1L, int(fetch_id & 63))")).otherwise(0))
-
-
-def _id_count(id_sets: str) -> Column:
-    return F.sum(F.bit_count(id_sets))
-
-
-def _reaching_back_to(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows that are no older than the batch's oldest, which include all that it repeats.
 
-    Parquet's statistics skip the others, so the rows read for a batch don't grow with the length of the log.
-    """
-    oldest = batch.select(F.min("fetched_at").cast("string")).first()[0]
-    return stored.where(F.col("fetched_at") >= F.lit(oldest).cast("timestamp_ntz"))
-
-
-def _next_state(before: DataFrame, arrived: DataFrame, recent: DataFrame) -> DataFrame:
-    """The new state of the parcels that have a fetch in `arrived`.
+def _once_per_fetch(job: StreamJob) -> StreamJob:
+    """Hand the job each fetch once, however often and late it is logged. The ids seen are kept as one bit each."""
+    schema = "block bigint, ids bigint"
+    seen = PartitionedTable(job.changes.sparkSession, f"{job.output}/ids", schema, _id_range("block"))
+    as_bit = {"block": F.expr("fetch_id & ~63L"), "ids": F.expr("shiftleft(1L, int(fetch_id & 63))")}
 
-    Failures are counted afresh only after a new last success, for which the `recent` fetches are enough.
-    """
-    good = "if(amount IS NULL, NULL, struct(fetched_at, fetch_id, amount))"
-    news = arrived.groupBy("parcel_no").agg(F.count("*").alias("added"), F.expr(f"max({good}) AS new_good"))
-    parcels = news.join(before, "parcel_no", "left").selectExpr(
-        "parcel_no",
-        "added + coalesce(fetch_count, 0) AS fetch_count",
-        "greatest(good, new_good) AS good",
-        "NOT greatest(good, new_good) <=> good AS afresh",
-        "coalesce(failures_since, 0) AS counted",
-    )
-    fetches = arrived.withColumn("is_new", F.lit(True)).unionByName(recent.withColumn("is_new", F.lit(False)))
-    uncounted = (
-        attach_by_key(fetches.where("amount IS NULL"), parcels, ["parcel_no"], "inner")
-        .where("is_new OR afresh")
-        .where("good IS NULL OR (fetched_at, fetch_id) > (good.fetched_at, good.fetch_id)")
-    )
-    return parcels.join(uncounted.groupBy("parcel_no").count(), "parcel_no", "left").selectExpr(
-        "parcel_no", "fetch_count", "good", "if(afresh, 0, counted) + coalesce(count, 0) AS failures_since"
-    )
-
-
-def _bursts(id_sets: DataFrame, gap: str) -> DataFrame:
-    period = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    slots = id_sets.groupBy("parcel_no", "slot").agg(*period, *(_id_count(x).alias(x) for x in ("fetched", "failed")))
-    in_time = Window.partitionBy("parcel_no").orderBy("slot")
-    continues = F.col("first_at") <= F.lag("last_at").over(in_time) + F.expr(f"INTERVAL {gap}")
-    return (
-        slots.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("burst", F.sum("opens").over(in_time))
-        .groupBy("parcel_no", "burst")
-        .agg(*period, F.sum("fetched").alias("fetch_count"), F.sum("failed").alias("failed_count"))
-        .where("fetch_count >= 2")
-        .drop("burst")
-    )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct().withColumns(as_bit)) as logged:
+            ranges = seen.touched_by(logged)
+            before = seen.read(ranges, before=batch_id)
+            is_repeat = F.expr("block = seen_block AND ids & seen_ids != 0")
+            with cached(logged.join(before.toDF("seen_block", "seen_ids"), is_repeat, "anti").drop(*as_bit)) as arrived:
+                job.store(arrived, batch_id)
+            ids = before.union(logged.select(*as_bit)).groupBy("block").agg(F.bit_or("ids").alias("ids"))
+            seen.replace(ranges, ids, batch_id)
+
+    return job._replace(store=store)
+
+
+def _joined(pieces: DataFrame, gap: str, within: str) -> DataFrame:
+    """Join a parcel's runs that overlap or lie at most `gap` apart, and agree in the expression `within`."""
+    in_time = Window.partitionBy("parcel_no", F.expr(within)).orderBy("first_at")
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(f"INTERVAL {gap}")
+    marked = pieces.withColumn("opens", F.when(F.col("first_at") <= reached, None).otherwise(F.col("first_at")))
+    return _united(marked.withColumn("run", F.max("opens").over(in_time)))
+
+
+def _united(pieces: DataFrame) -> DataFrame:
+    period = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    counts = (F.sum(name).alias(name) for name in ("fetch_count", "failed_count"))
+    return pieces.groupBy("parcel_no", "run").agg(*period, *counts).drop("run")

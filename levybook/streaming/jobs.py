@@ -14,6 +14,8 @@ DELIVERY = "delivery"
 DELIVERY_COUNT = 3
 # A backlog is worked off in batches of this size, so that a failure late in it doesn't undo it all.
 MAX_BYTES_PER_BATCH = 256 << 30
+# Tables of parcels are partitioned by book, as deliveries and crawls go area by area. A large roll can use 1,000.
+BOOK_BUCKETS = 16
 
 
 class StreamJob(NamedTuple):
@@ -38,6 +40,11 @@ class StreamJob(NamedTuple):
         self.start(availableNow=True).awaitTermination()
 
 
+def by_book(buckets: int) -> str:
+    """SQL for the partition of a `parcel_no`."""
+    return f"pmod(hash(left(parcel_no, 3)), {buckets})"
+
+
 def inbox_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for a folder into which files, or whole folders of files, are moved."""
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)

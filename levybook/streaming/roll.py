@@ -6,31 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.plans.roll import clean_roll
-from levybook.sources.batches import KeyedTable
-from levybook.sources.files import CSV_READ_OPTIONS, csv_writer
-from levybook.sources.tables import SCHEMAS, read_spread
-from levybook.streaming.jobs import StreamJob, inbox_reader, replay
+from levybook.runtime import cached, collect_bounded
+from levybook.sources import filesystem
+from levybook.sources.batches import PartitionedTable
+from levybook.sources.files import csv_writer
+from levybook.sources.office_csv import MAX_SPLITS, read_office_csv
+from levybook.sources.tables import ROLL_COLUMNS, read_spread, with_table_types
+from levybook.streaming.jobs import BOOK_BUCKETS, StreamJob, by_book, inbox_reader, replay
 
 CURRENT_COLUMNS = ["row_id", "situs_zip", "owners_name", "property_use_code", "acres_clean"]
+CURRENT_SCHEMA = (
+    "parcel_no string, row_id bigint, situs_zip string, owners_name string, property_use_code string, "
+    "acres_clean double, version_count bigint"
+)
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+IDS_PER_BATCH = 1 << 40
 
 
-def follow_roll(spark: SparkSession, inbox: str, output: str) -> StreamJob:
+def follow_roll(spark: SparkSession, inbox: str, output: str, buckets: int = BOOK_BUCKETS) -> StreamJob:
     """Keep each parcel's cleaned row with the greatest `row_id`, in whatever order the files arrive.
 
-    A file whose header doesn't match the roll's schema stops the stream instead of shifting columns.
+    The office's own files have no such column. Their rows count in the order of arrival, then of file name and line.
+    Each file is read by its own header and in parallel. One that lacks a column of the roll stops the stream.
     """
-    reader = inbox_reader(spark).options(**CSV_READ_OPTIONS, enforceSchema=False)
-    current = (
-        clean_roll(reader.csv(inbox, schema=SCHEMAS["assessor_roll"]))
-        .where("parcel_no IS NOT NULL")
-        .groupBy("parcel_no")
-        .agg(F.max_by(F.struct(*CURRENT_COLUMNS), "row_id").alias("row"), F.count("*").alias("version_count"))
-        .select("parcel_no", "row.*", "version_count")
-    )
-    table = KeyedTable(spark, output, current.schema.toDDL(), ["parcel_no"])
-    return StreamJob(current, table.upsert, table.read, output)
+    table = PartitionedTable(spark, f"{output}/parcels", CURRENT_SCHEMA, by_book(buckets))
+
+    def store(files: DataFrame, batch_id: int) -> None:
+        if paths := [filesystem.escape_glob(file.path) for file in collect_bounded(files, MAX_SPLITS, "files")]:
+            scan = read_office_csv(spark, paths, range((batch_id + 1) * IDS_PER_BATCH, (batch_id + 2) * IDS_PER_BATCH))
+            roll = clean_roll(with_table_types(scan, "assessor_roll", ["row_id", *ROLL_COLUMNS]))
+            versions = roll.where("parcel_no IS NOT NULL").selectExpr("parcel_no", *CURRENT_COLUMNS, "1L AS version_count")
+            with cached(versions) as arrived:
+                table.merge(arrived, batch_id, _current_versions)
+
+    files = inbox_reader(spark).format("binaryFile").schema(FILE_SCHEMA).load(inbox)
+    return StreamJob(files.where("length > 0").select("path"), store, table.read, output)
 
 
 def stream_roll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the roll as CSV files, applying late corrections, and return each parcel's current row."""
     return replay(read_spread(spark, tables_dir, "assessor_roll"), "row_id", csv_writer, partial(follow_roll, spark))
+
+
+def _current_versions(versions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*CURRENT_COLUMNS), "row_id").alias("row")
+    current = versions.groupBy("parcel_no").agg(latest, F.sum("version_count").alias("version_count"))
+    return current.select("parcel_no", "row.*", "version_count")

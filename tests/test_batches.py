@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from levybook.plans.tax_table import merge_crawl, start_tax_table, tax_table
-from levybook.sources.batches import AppendTable, KeyedTable
+from levybook.sources.batches import AppendTable, KeyedTable, PartitionedTable
 from tests.builders import bill_pages, scraped_taxes
 from tests.helpers import assert_same_rows
 
@@ -48,6 +48,18 @@ def test_a_batch_that_stops_half_way_changes_nothing(spark, table, tmp_path):
     assert (stored.read().collect(), stored.next_batch_id()) == ([(1, "kept")], 1)
 
 
+def test_a_batch_replaces_only_its_partitions_and_can_be_repeated(spark, table, tmp_path):
+    stored = PartitionedTable(spark, str(tmp_path), SCHEMA, "key DIV 10")
+    stored.merge(table([(1, "a"), (11, "b"), (21, "c")], SCHEMA), 0, lambda rows: rows)
+    for value in ("lost", "d"):
+        stored.merge(table([(12, value)], SCHEMA), 1, lambda rows: rows)
+    stored.replace({"2"}, table([], SCHEMA), 2)
+    assert_same_rows(stored.read(), [(1, "a"), (11, "b"), (12, "d")])
+    assert len(stored.read().inputFiles()) == 2
+    with pytest.raises(ValueError, match="is partitioned by"):
+        PartitionedTable(spark, str(tmp_path), SCHEMA, "key").read()
+
+
 def test_merging_a_crawl_again_or_out_of_turn_changes_nothing(spark, tmp_path):
     taxes = tax_table(spark, str(tmp_path))
     start_tax_table(taxes, scraped_taxes(spark, [{"parcel_no": p, "tax_2023": "10"} for p in "AB"]))

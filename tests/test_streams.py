@@ -1,24 +1,30 @@
 """The streams when files arrive out of order or twice, and when a job dies in the middle of a batch."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from levybook.definitions import definition_sql
 from levybook.plans.charges import load_net_taxes
+from levybook.plans.pages import fetch_outcomes
 from levybook.plans.validation import expected_taxes
 from levybook.runtime import materialize
-from levybook.sources.deliveries import extract_line
+from levybook.sources.batches import PartitionedTable
+from levybook.sources.deliveries import Delivery, extract_line
 from levybook.sources.files import csv_writer
-from levybook.sources.tables import read_table
+from levybook.sources.tables import ROLL_COLUMNS, read_table
 from levybook.streaming.crawl import follow_bursts, follow_discrepancies, follow_fetch_state, follow_health
 from levybook.streaming.roll import follow_roll
 from levybook.streaming.treasurer import follow_extract
-from tests.builders import CRAWL_START, bill_pages
-from tests.helpers import assert_same_rows, run_sql
+from tests.builders import CRAWL_START, bill_pages, key_parts, raw_roll
+from tests.helpers import assert_same_rows, grouped, run_sql
 
 STREAMED_TABLES = {
     "stream_roll_ingest": "assessor_roll",
@@ -110,8 +116,54 @@ def test_a_late_fetch_joins_two_bursts(spark, inbox, tmp_path):
         assert_same_rows(job.result(), expected)
 
 
-def test_a_roll_file_with_another_header_stops_the_stream(spark, small_county, inbox, tmp_path):
-    roll = read_table(spark, small_county, "assessor_roll")
-    csv_writer(roll.select(*reversed(roll.columns))).save(f"{inbox}/reversed")
+def test_a_burst_lasts_through_midnight(spark, inbox, tmp_path):
+    job = follow_bursts(spark, inbox, f"{tmp_path}/output")
+    bill_pages(spark, [("A", 1, minute, "1.00") for minute in range(0, 3001, 10)]).write.parquet(f"{inbox}/polled")
+    job.catch_up()
+    assert job.result().collect() == [("A", CRAWL_START, CRAWL_START + timedelta(minutes=3000), 301, 0)]
+
+
+def test_what_a_batch_reads_stays_level_as_the_log_grows(spark, table, inbox, tmp_path, monkeypatch):
+    expected = table([("A", Decimal(5))], "parcel_no string, treasurer_tax decimal(18,4)")
+    followers = [follow_fetch_state, follow_health, partial(follow_discrepancies, expected=expected), follow_bursts]
+    reads, read = [], PartitionedTable.read
+
+    def recorded(self, partitions=None, before=None):
+        rows = read(self, partitions, before)
+        reads.extend((before, pq.read_metadata(file).num_rows) for file in rows.inputFiles())
+        return rows
+
+    def follow(number):
+        job = followers[number](spark, inbox, f"{tmp_path}/{number}")
+        for day in range(50):
+            fetches = [(parcel, 1, 1440 * day + at, "1.00" if at == 3 else None) for parcel in "AB" for at in range(5)]
+            batch = bill_pages(spark, [*fetches, ("A", 1, 1440 * (day - 5) + 100, None)], first_id=day << 19)
+            job.store(fetch_outcomes(batch).withColumn("failed_count", F.lit(0)).select(job.changes.columns), day)
+
+    monkeypatch.setattr(PartitionedTable, "read", recorded)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(follow, range(len(followers))))
+    early, late = ([rows for day in days for rows in grouped(reads)[day]] for days in (range(14, 28), range(35, 49)))
+    assert 0 < len(late) <= len(early) and sum(late) <= sum(early)
+
+
+def test_the_roll_stream_reads_an_exported_folder(spark, small_county, tmp_path):
+    Delivery(spark, str(tmp_path)).write("assessor_roll", read_table(spark, small_county, "assessor_roll"))
+    job = follow_roll(spark, f"{tmp_path}/assessor", f"{tmp_path}/output")
+    job.catch_up()
+    assert_same_rows(job.result(), run_sql(small_county, definition_sql("stream_roll_ingest")))
+
+
+def test_the_offices_own_files_count_in_order_of_arrival(spark, inbox, tmp_path):
+    job = follow_roll(spark, inbox, f"{tmp_path}/output")
+    for name, owners, columns in [("b", "WX", ROLL_COLUMNS), ("a", "ZY", [x.upper() for x in reversed(ROLL_COLUMNS)])]:
+        rows = raw_roll(spark, ({**key_parts("12345678"), "owners_name": owner} for owner in owners))
+        csv_writer(rows.coalesce(1).select(columns)).save(f"{inbox}/{name}")
+        job.catch_up()
+    assert job.result().select("owners_name", "version_count").collect() == [("Y", 4)]
+
+
+def test_a_roll_file_that_lacks_a_column_stops_the_stream(spark, small_county, inbox, tmp_path):
+    csv_writer(read_table(spark, small_county, "assessor_roll").drop("situs_zip")).save(f"{inbox}/short")
     with pytest.raises(StreamingQueryException):
         follow_roll(spark, inbox, f"{tmp_path}/output").catch_up()
