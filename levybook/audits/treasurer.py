@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from levybook.functions.numbers import whole_number
 from levybook.operators.fixed_width import Layouts, parse_fields, with_unreadable_fields
-from levybook.operators.keys import latest_per_key
+from levybook.operators.keys import attach_by_key, first_per_key, latest_per_key
 from levybook.plans.charges import PRIMARY_LEVIES, SECONDARY_LEVIES, UNIT_SCALE, dollars
 from levybook.plans.roll import current_parcels, load_roll
-from levybook.plans.treasurer import MAIN, RECORD_TYPES, RECORD_WIDTH, load_records, of_type, parcel_key, parcel_number
-from levybook.runtime import scratch_folder
+from levybook.plans.treasurer import DISTRICT, MAIN, RECORD_TYPES, load_records, of_type, parcel_key, parcel_number
+from levybook.runtime import materialize, scratch_folder
 from levybook.sources.files import store_parquet
+from levybook.sources.tables import RECORD_WIDTH
 
 LEVY_BASES = {"primary_net_assessed_value": PRIMARY_LEVIES, "sec_net_assessed_value": SECONDARY_LEVIES}
 
@@ -69,6 +70,53 @@ def miscomputed_levies(records: DataFrame, layouts: Layouts) -> DataFrame:
     )
 
 
+def unsound_bills(records: DataFrame, layouts: Layouts) -> DataFrame:
+    """Per parcel and `fault`, the records that would distort its summed bill, and the first line that has one.
+
+    A record is `resent` if it copies an earlier one, and in `conflict` if another text has its type and sequence
+    number. A district's charge can have `no_main` bill, and a main bill a `half_total` that doesn't fit its levies.
+    """
+    halves = {"tot_primary_half_tax": PRIMARY_LEVIES, "tot_sec_half_tax": SECONDARY_LEVIES}
+    halves = {half: [f"{levy}_tax" for levy in levies] for half, levies in halves.items()}
+    gaps = (f"abs(2 * {half} - {' - '.join(taxes)}) > {10**UNIT_SCALE // 100}" for half, taxes in halves.items())
+    fields = [field for half, taxes in halves.items() for field in (half, *taxes)]
+    parsed = parse_fields(of_type(records, *RECORD_TYPES), {MAIN: layouts[MAIN]}, fields, UNIT_SCALE)
+    described = {
+        "parcel_no": parcel_number(),
+        "sequence": F.substring("record", 10, 2),
+        "digest": F.unhex(F.sha2(F.rtrim("record"), 256)),
+        "is_off": F.expr(f"nvl({' OR '.join(gaps)}, false)"),
+    }
+    copy = ["rec_type", *described]
+    rows = materialize(parsed.withColumns(described).select("line_id", "record_no", *copy))
+
+    seconds = first_per_key(rows, ["digest"], ["line_id", "record_no"], 2).where("place = 2")
+    texts = rows.groupBy(*copy).agg(F.count("*").alias("copies"), F.min("line_id").alias("first"))
+    texts = attach_by_key(texts, seconds.selectExpr("digest", "line_id AS second"), ["digest"])
+    sequences = texts.groupBy("parcel_no", "rec_type", "sequence").agg(
+        F.expr("struct(sum(copies - 1) AS count, min(second) AS first) AS resent"),
+        F.expr("struct(if(count(*) > 1, sum(copies), 0) AS count, min(first) AS first) AS conflict"),
+        F.expr(f"struct(if(rec_type = '{DISTRICT}', sum(copies), 0) AS count, min(first) AS first) AS no_main"),
+        F.expr("struct(sum(if(is_off, copies, 0)) AS count, min(if(is_off, first, NULL)) AS first) AS half_total"),
+    )
+    totals = (
+        f"struct('{x}' AS fault, sum({x}.count) AS record_count, min(if({x}.count > 0, {x}.first, NULL)) AS first_line_id)"
+        for x in ("resent", "conflict", "no_main", "half_total")
+    )
+    return (
+        sequences.groupBy("parcel_no")
+        .agg(F.expr(f"array({', '.join(totals)}) AS faults"), F.bool_or(F.col("rec_type") == MAIN).alias("has_main"))
+        .select("parcel_no", "has_main", F.inline("faults"))
+        .where("record_count > 0 AND NOT (fault = 'no_main' AND has_main)")
+        .drop("has_main")
+    )
+
+
+def treasurer_bill_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parcels whose records don't form one sound bill: resent, conflicting, orphaned or wrongly totalled."""
+    return unsound_bills(*load_records(spark, tables_dir))
+
+
 def treasurer_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the records that parsing would drop or read incompletely, and list their faults."""
     faults = faulty_records(*load_records(spark, tables_dir))

@@ -12,6 +12,7 @@ from levybook.linkage import entities, sites
 from levybook.linkage import owners as owner_links
 from levybook.models import anomalies, effects, missing_tax, tract_clusters, use_category
 from levybook.plans import (
+    archive,
     backfill,
     categorize,
     charges,
@@ -50,15 +51,18 @@ QUERIES: dict[str, Query] = {
         pages.live_bill_fetch,
         pages.page_amount_extract,
         pages.page_bill_lines,
+        archive.fetch_log_archive,
         scrape.zip_work_queue,
         scrape.tax_scrape_pending_zips,
         scrape.tax_rescrape_listed_zips,
+        scrape.tax_scrape_catch_up,
         consolidate.tax_consolidate,
         backfill.rescrape_worklist,
         backfill.tax_backfill,
         backfill.backfill_until_settled,
         tax_table.tax_table_upsert,
         validation.treasurer_tax_validation,
+        validation.treasurer_dispute_table,
         validation.treasurer_discrepancy_report,
         validation.split_aware_validation,
         tracts.unambiguous_parcel_tracts,
@@ -73,6 +77,7 @@ QUERIES: dict[str, Query] = {
         roll_audits.split_parcel_families,
         roll_audits.roll_changes_since_scrape,
         treasurer_audits.treasurer_record_quarantine,
+        treasurer_audits.treasurer_bill_integrity,
         treasurer_audits.cash_value_reconcile,
         treasurer_audits.levy_rate_audit,
         zips.zip_city_validation,
@@ -96,6 +101,7 @@ QUERIES: dict[str, Query] = {
         spread.clipped_tax_per_acre,
         spread.approx_tax_per_acre_quantiles,
         levies.levy_totals_by_area,
+        levies.forgone_tax_by_area,
         levies.full_bill_by_parcel,
         values.effective_rate_by_legal_class,
         values.legal_class_value_split,

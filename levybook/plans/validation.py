@@ -15,7 +15,7 @@ from levybook.plans.charges import dollars, load_net_taxes, with_record_totals
 from levybook.plans.consolidate import tax_per_acre
 from levybook.plans.pages import RECHECK_CRAWL, AmountLookup, logged_amounts
 from levybook.plans.treasurer import DISTRICT, MAIN, load_records, of_type, parcel_number
-from levybook.runtime import run_together, scratch_folder
+from levybook.runtime import join_side, materialize_and_count, run_together, scratch_folder
 from levybook.sources.files import Stored, store_parquet
 from levybook.sources.tables import read_table
 
@@ -37,29 +37,51 @@ def expected_taxes(net_taxes: DataFrame) -> DataFrame:
 def find_disputes(
     backfilled: DataFrame, net_taxes: DataFrame, amounts: AmountLookup, tolerance: int = TOLERANCE_PERCENT
 ) -> DataFrame:
-    """The backfilled rows that the treasurer contradicts, with what a new fetch says and its `outcome`."""
-    rows, expected = backfilled.select("parcel_no", "situs_zip", "tax_2023"), expected_taxes(net_taxes)
-    to_refetch = attach_by_key(rows.distinct(), expected, ["parcel_no"], "inner").where(is_disputed(tolerance))
-    per_parcel = expected.join(amounts(to_refetch, RECHECK_CRAWL), "parcel_no", "left")
-    disputed = salted_join(rows, per_parcel, "parcel_no", "inner").where(is_disputed(tolerance))
+    """The backfilled rows that the treasurer contradicts, with the treasurer's sums and what a new fetch says."""
+    claims = backfilled.select("parcel_no", "tax_2023").distinct()
+    to_refetch = attach_by_key(claims, expected_taxes(net_taxes), ["parcel_no"], "inner").where(is_disputed(tolerance))
+    parcels, parcel_count = materialize_and_count(to_refetch.select("parcel_no").distinct())
+    sums = _sums_by_parcel(net_taxes).join(join_side(parcels, parcel_count), "parcel_no", "semi")
+    per_parcel = sums.join(amounts(parcels, RECHECK_CRAWL), "parcel_no", "left")
+    disputed = salted_join(backfilled, per_parcel, "parcel_no", "inner").where(is_disputed(tolerance))
+    findings = {
+        "diff_percentage": percent_off("treasurer_tax", "tax_2023"),
+        "treasurer_verified": F.lit("N"),
+        "rescraped_treasurer_tax": F.col("amount"),
+    }
+    return disputed.withColumns(findings).drop("amount")
+
+
+def dispute_outcomes(disputes: DataFrame, tolerance: int = TOLERANCE_PERCENT) -> DataFrame:
+    """The amounts of `find_disputes`, with the `outcome` of fetching them again."""
+    amount = F.col("rescraped_treasurer_tax")
     outcome = (
-        F.when(F.col("amount").isNull(), "no_amount")
-        .when(is_zero_amount("amount"), "zero")
-        .when(is_off("treasurer_tax", "amount", tolerance), "still_off")
+        F.when(amount.isNull(), "no_amount")
+        .when(is_zero_amount(amount), "zero")
+        .when(is_off("treasurer_tax", amount, tolerance), "still_off")
         .otherwise("settled")
     )
-    return disputed.select(
+    return disputes.select(
         "parcel_no",
         "situs_zip",
         "tax_2023",
         "treasurer_tax",
-        percent_off("treasurer_tax", "tax_2023").alias("diff_percentage"),
-        F.col("amount").alias("rescraped_treasurer_tax"),
-        percent_off("treasurer_tax", "amount").alias("new_diff_percentage"),
+        "diff_percentage",
+        amount,
+        percent_off("treasurer_tax", amount).alias("new_diff_percentage"),
         outcome.alias("outcome"),
     )
 
 
+def store_disputes(
+    backfilled: DataFrame, net_taxes: DataFrame, amounts: AmountLookup, output: str, tolerance: int = TOLERANCE_PERCENT
+) -> DataFrame:
+    """Overwrite the side table `output/disputes` and return its rows."""
+    disputes = store_parquet(find_disputes(backfilled, net_taxes, amounts, tolerance), f"{output}/disputes")
+    log.info("validation: %d rows differ by more than %d%%", disputes.row_count, tolerance)
+    return disputes.rows
+
+
 def verify(
     backfilled: DataFrame,
     net_taxes: DataFrame,
@@ -73,9 +95,8 @@ def verify(
     the first amount unless `recompute_per_acre` is set.
     """
     replacements = disputes.select("parcel_no", "rescraped_treasurer_tax").dropna().distinct()
-    sums = net_taxes.drop("main_count", "district_count").withColumnRenamed("parcel_key", "parcel_no")
     verified = (
-        salted_join(backfilled, sums.join(replacements, "parcel_no", "left"), "parcel_no")
+        salted_join(backfilled, _sums_by_parcel(net_taxes).join(replacements, "parcel_no", "left"), "parcel_no")
         .withColumn("tax_2023", F.coalesce("rescraped_treasurer_tax", "tax_2023"))
         .withColumn("treasurer_verified", F.when(is_disputed(tolerance), "N").otherwise("Y"))
         .drop("rescraped_treasurer_tax")
@@ -95,9 +116,8 @@ def validate(
 
     Both inputs are read twice and should be stored tables.
     """
-    disputes = store_parquet(find_disputes(backfilled, net_taxes, amounts, tolerance), f"{output}/disputes")
-    log.info("validation: %d rows differ by more than %d%%", disputes.row_count, tolerance)
-    verified = verify(backfilled, net_taxes, disputes.rows, tolerance, recompute_per_acre)
+    disputes = store_disputes(backfilled, net_taxes, amounts, output, tolerance)
+    verified = verify(backfilled, net_taxes, disputes, tolerance, recompute_per_acre)
     return store_parquet(verified, f"{output}/verified")
 
 
@@ -138,10 +158,14 @@ def treasurer_tax_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate(*_load_inputs(spark, tables_dir, ["*"]), scratch_folder(spark, "validation")).rows
 
 
+def treasurer_dispute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every disputed row in full, with all levy and aid sums, to show which of them explains the gap."""
+    return store_disputes(*_load_inputs(spark, tables_dir, ["*"]), scratch_folder(spark, "validation"))
+
+
 def treasurer_discrepancy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The amounts that the treasurer contradicts, and whether fetching them again settled the matter."""
-    amounts = logged_amounts(read_table(spark, tables_dir, "bill_pages"))
-    return find_disputes(tax_backfill(spark, tables_dir), load_net_taxes(spark, tables_dir), amounts)
+    return dispute_outcomes(find_disputes(*_load_inputs(spark, tables_dir, ["parcel_key", "treasurer_tax"])))
 
 
 def split_aware_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +173,10 @@ def split_aware_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_strictly(read_table(spark, tables_dir, "scraped_taxes"), *load_records(spark, tables_dir))
 
 
+def _sums_by_parcel(net_taxes: DataFrame) -> DataFrame:
+    return net_taxes.drop("main_count", "district_count").withColumnRenamed("parcel_key", "parcel_no")
+
+
 def _load_inputs(
     spark: SparkSession, tables_dir: str, net_tax_columns: list[str]
 ) -> tuple[DataFrame, DataFrame, AmountLookup]:

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levybook.operators.fixed_width import Layouts
-from levybook.plans.charges import CHARGE_FIELDS, dollars, with_charges, with_record_totals
+from levybook.functions.numbers import whole_number
+from levybook.operators.fixed_width import Layouts, implied_decimal, parse_fields
+from levybook.operators.keys import latest_per_key
+from levybook.plans.charges import (
+    CHARGE_FIELDS,
+    PRIMARY_LEVIES,
+    SECONDARY_LEVIES,
+    UNIT_SCALE,
+    dollars,
+    with_charges,
+    with_record_totals,
+)
 from levybook.plans.treasurer import DISTRICT, MAIN, PERSONAL, RECORD_TYPES, load_records, of_type, parcel_number
 
 
@@ -52,6 +62,50 @@ def full_bills(records: DataFrame, layouts: Layouts) -> DataFrame:
     )
 
 
+def forgone_taxes(records: DataFrame, layouts: Layouts) -> DataFrame:
+    """Per tax area, the tax on the full assessed values of the parcels' last main bills, and what becomes of it.
+
+    Part is lost to the limit on primary values, part to exempt property or personal relief, and the rest is levied.
+    A bill with an unreadable value or rate is only counted.
+    """
+    values = {
+        "limited": ["primary_land_assessed_value", "primary_improve_assessed_value"],
+        "assessed": ["sec_land_assessed_value", "sec_improve_assessed_value"],
+        "primary_net": ["primary_net_assessed_value"],
+        "secondary_net": ["sec_net_assessed_value"],
+    }
+    levies = {"primary_rate": PRIMARY_LEVIES, "secondary_rate": SECONDARY_LEVIES}
+    terms = {**values, **{term: [f"{levy}_rate" for levy in own] for term, own in levies.items()}}
+    fields = ["area_code", "assr_exempt_code", *(field for parts in terms.values() for field in parts)]
+    bills = (
+        parse_fields(of_type(records, MAIN), {MAIN: layouts[MAIN]}, fields, UNIT_SCALE)
+        .withColumns({field: whole_number(field) for parts in values.values() for field in parts})
+        .withColumns({term: F.expr(" + ".join(parts)).cast("decimal(14,0)") for term, parts in terms.items()})
+        .withColumn("parcel_no", parcel_number())
+    )
+    # Rates are ten-thousandths per $100, so these amounts are exact millionths of a dollar.
+    last = latest_per_key(bills, ["parcel_no"], ["line_id", "record_no"], [*fields[:2], *terms]).selectExpr(
+        "area_code",
+        "assessed * (primary_rate + secondary_rate) AS full_tax",
+        "(assessed - limited) * primary_rate AS limit_cost",
+        "primary_net * primary_rate + secondary_net * secondary_rate AS levied_tax",
+        "full_tax - limit_cost - levied_tax AS rest",
+        "if(assr_exempt_code = ' ', 0, rest) AS exempt_cost",
+        "rest - exempt_cost AS relief_cost",
+    )
+    sums = (
+        F.expr(implied_decimal(f"sum(if(rest IS NULL, 0, {name}))", UNIT_SCALE + 2, "decimal(38,6)")).alias(name)
+        for name in ("full_tax", "limit_cost", "exempt_cost", "relief_cost", "levied_tax")
+    )
+    counts = F.count("*").alias("bill_count"), F.expr("count_if(rest IS NULL) AS skipped_count")
+    return last.groupBy("area_code").agg(*counts, *sums)
+
+
+def forgone_tax_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tax that each tax area gives up through limited values, exempt property and personal relief."""
+    return forgone_taxes(*load_records(spark, tables_dir))
+
+
 def levy_totals_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each levy raises, and what each kind of state aid costs, in each tax area."""
     return levies_by_area(*load_records(spark, tables_dir))

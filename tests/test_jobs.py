@@ -11,7 +11,7 @@ from levybook.plans.consolidate import consolidate
 from levybook.plans.layer import layer_attributes, refresh_roll
 from levybook.plans.pages import logged_amounts
 from levybook.plans.roll import clean_roll
-from levybook.plans.validation import validate, validate_strictly
+from levybook.plans.validation import dispute_outcomes, validate, validate_strictly
 from levybook.sources.batches import KeyedTable
 from tests.builders import bill_pages, key_parts, raw_roll, record, scraped_taxes, source_table, tagged_records
 from tests.helpers import assert_same_rows
@@ -89,7 +89,7 @@ def test_validation_replaces_disputed_amounts(spark, layouts, tmp_path, recomput
     ]
     assert_same_rows(verified.select("parcel_no", "tax_2023", "treasurer_verified"), expected)
     assert verified.where("parcel_no = 'settled_'").first().tax_per_acre == per_acre
-    outcomes = dict(spark.read.parquet(f"{tmp_path}/disputes").select("parcel_no", "outcome").collect())
+    outcomes = dict(dispute_outcomes(spark.read.parquet(f"{tmp_path}/disputes")).select("parcel_no", "outcome").collect())
     assert outcomes == {"settled_": "settled", "stilloff": "still_off", "no_page_": "no_amount"}
 
 
