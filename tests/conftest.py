@@ -54,13 +54,20 @@ def many_tasks(configure):
 
 
 @pytest.fixture(scope="session")
-def small_county():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def county():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_county(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def county(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
