@@ -31,7 +31,7 @@ from levybook.llm.hashing import hash_windows, hash_words, mix
 from levybook.llm.tables import Store, keep, read_corpus, workspace
 from levybook.operators.components import connected_components
 from levybook.operators.keys import attach_by_key
-from levybook.operators.skew import Side, salted_join, salted_join_all
+from levybook.operators.skew import Side, counted_join, salted_join, salted_join_all
 from levybook.runtime import join_side
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
@@ -54,7 +54,9 @@ shingles AS (
     FROM split WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-common AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 85 * (x.size + y.size - n)
@@ -86,7 +88,7 @@ def similar_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     with workspace(docs.sparkSession, "jaccard") as store:
         profiles, classes, sets = _prepare_sets(docs, shingle_words, ratio, store)
         members = sets.select("node", "group", "size", "shared_count", "prefix")
-        links = store(_verified(_central_candidates(members, store), sets, ratio, store).select("a", "b")).rows
+        links = store(_verified(_central_candidates(members, ratio, store), sets, ratio, store).select("a", "b")).rows
         labels = connected_components(links)
         candidates = _candidates_across(attach_by_key(members, labels, ["node"]), ratio, store)
         further = store(_verified(candidates, sets, ratio, store).select("a", "b"))
@@ -97,7 +99,7 @@ def similar_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
         linked = store(linked.withColumn("component", F.coalesce("component", "node"))).rows
         firsts = linked.groupBy("component").agg(F.min("first").alias("leader"), F.min("class_id").alias("smallest"))
         leaders = keep(salted_join(linked, firsts, "component").select(*SET, "leader", "smallest"), "components")
-    return salted_join(profiles, join_side(*leaders), SET).selectExpr(
+    return counted_join(profiles, *leaders, SET).selectExpr(
         "doc_id",
         *KEY,
         "size AS n_shingles",
@@ -107,7 +109,9 @@ def similar_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep of each of the `similar_components` the row with the smallest id, once, with all its columns.
 
     Rows without words link with nothing and all stay.
@@ -135,7 +139,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold
             pairs = salted_join(pairs, classes.selectExpr(f"node AS {end}", f"class_id AS id_{end}"), end)
         pairs = keep(pairs.selectExpr("least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b", "similarity"), "links")
         names = keep(classes.select(*SET, "class_id"), "classes")
-    named = salted_join(profiles, join_side(*names), SET)
+    named = counted_join(profiles, *names, SET)
     return Links(named.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id"), pairs.rows)
 
 
@@ -189,7 +193,7 @@ def _prepare_sets(docs: DataFrame, shingle_words: int, ratio: Fraction, store: S
         classes = store(classes.withColumn("node", F.monotonically_increasing_id()))
 
     with workspace(docs.sparkSession, "shingles") as store_briefly:
-        chosen = attach_by_key(texts, join_side(classes.rows.select("first.*", "node"), classes.row_count), KEY, "inner")
+        chosen = counted_join(texts, classes.rows.select("first.*", "node"), classes.row_count, KEY, "inner")
         listing = partial(_list_shingles, shingle_words=shingle_words)
         chosen = chosen.select("node", "text").dropDuplicates(["node"])
         shingles = store_briefly(map_batches(chosen, listing, "node bigint, size bigint, shingle bigint")).rows
@@ -209,14 +213,15 @@ def _entries(groups: DataFrame) -> DataFrame:
     return entries.withColumn("rest", F.expr("bigint(shared_count - place)")).drop("prefix", "place", "shared_count")
 
 
-def _central_candidates(members: DataFrame, store: Store) -> DataFrame:
-    """Pair each group with the group that has each of its prefix shingles earliest, and expand it against one member."""
+def _central_candidates(members: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """Pair each group with those that have its prefix shingles earliest, and expand it against their first members."""
     entries = store(_entries(members.groupBy("group", "size", "shared_count", "prefix").agg(F.min("node").alias("b"))))
     centres = entries.rows.groupBy("shingle").agg(
         F.min(F.struct(F.expr("size - rest AS skipped"), "b", "size", "rest")).alias("other")
     )
     paired = salted_join(entries.rows, centres, "shingle", "inner")
-    centres_by_group = paired.selectExpr("group", "explode(array(b, other.b)) AS b").distinct()
+    centre = F.when(_passes_filter(ratio), F.col("other.b")).otherwise(F.col("b"))
+    centres_by_group = paired.select("group", F.explode(F.array("b", centre)).alias("b")).distinct()
     expanded = salted_join(members.selectExpr("group", "node AS a"), centres_by_group, "group", "inner")
     return expanded.where("a != b").select("a", "b")
 
@@ -244,10 +249,9 @@ def _candidates_across(members: DataFrame, ratio: Fraction, store: Store) -> Dat
 
 
 def _cell_pairs(entries: DataFrame, others: DataFrame, ratio: Fraction, condition: str = "true") -> DataFrame:
-    """The cells that share a prefix shingle early enough in both. This covers the length filter as well."""
     side = Side(others.select("shingle", F.struct("*").alias("other")), "inner")
     met = salted_join_all(entries, "shingle", side, hot_rows=HOT_BUCKET_ROWS).where(condition)
-    passed = met.where(_suffices("least(rest, other.rest)", "size + other.size", ratio))
+    passed = met.where(_passes_filter(ratio))
     return passed.selectExpr("least(cell, other.cell) AS cell_a", "greatest(cell, other.cell) AS cell_b").distinct()
 
 
@@ -270,6 +274,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, ratio: Fraction, store: St
     return counted.where(_suffices("n", "sizes", ratio)).selectExpr("a", "b", "n / (sizes - n) AS similarity")
 
 
+def _passes_filter(ratio: Fraction) -> Column:
+    """Whether an entry and an `other` share their shingle early enough in both. This covers the length filter too."""
+    return _suffices("least(rest, other.rest)", "size + other.size", ratio)
+
+
 def _suffices(overlap: str, sizes: str, ratio: Fraction) -> Column:
     """Whether two sets of these sizes in total link with this overlap, in whole numbers."""
     return F.expr(f"({overlap}) * {ratio.numerator + ratio.denominator} >= ({sizes}) * {ratio.numerator}")

@@ -43,7 +43,8 @@ def all_links(sets, threshold):
 
 def compared(rows, length, threshold):
     sets = [shingles(text, length) for _, text in rows]
-    for component in merged_sets([*([n] for n in range(len(rows))), *(link[:2] for link in all_links(sets, threshold))]):
+    links = [link[:2] for link in all_links(sets, threshold)]
+    for component in merged_sets([*([n] for n in range(len(rows))), *links]):
         smallest = min((rows[n][0] for n in component if rows[n][0] is not None), default=None)
         yield from ((rows[n][0], len(sets[n]), smallest) for n in component)
 
