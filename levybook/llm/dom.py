@@ -23,7 +23,7 @@ FURNITURE_WORDS = set(
 SILENT = set("button select svg canvas video audio object label".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, beside a paragraph.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {"tr": {"td", "th", "tr"}} | {tag: tags for tags in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in tags}
 BLOCKS = REPEATING | CONTAINERS | FURNITURE
 # Deeper elements give their text to their ancestor at this depth.
 MAX_DEPTH = 100
@@ -115,6 +115,7 @@ def _describe(attributes: str) -> tuple[str, bool, bool]:
     """An element's first class or id without digits, whether it is hidden, and whether it is named as furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE_STYLE.search(values.get("style", ""))
+    is_invisible = INVISIBLE_STYLE.search(values.get("style", "")) is not None
+    is_hidden = is_invisible or "hidden" in values or values.get("aria-hidden") == "true"
     is_furniture = any(word.lower() in FURNITURE_WORDS for name in names for word in NAME_WORD.findall(name))
-    return re.sub(r"\d+", "", names[0]) if names else "", bool(is_hidden), is_furniture
+    return re.sub(r"\d+", "", names[0]) if names else "", is_hidden, is_furniture

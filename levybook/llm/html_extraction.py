@@ -28,13 +28,14 @@ ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.stri
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """For each row of `page_id`, `url` and `html`, the first two and the `text` of its article.
 
-    The text lacks the site's template, link lists, and whatever the markup declares to be menu, header, footer, sidebar,
-    notice, advert, form or comment. Character references are decoded, white space within a block becomes one space,
-    and blocks are joined by line feeds. Reruns agree, whatever the partitioning.
+    The text lacks the site's template, link lists, and whatever the markup declares to be menu, header, footer,
+    sidebar, notice, advert, form or comment. Character references are decoded, white space within a block becomes one
+    space, and blocks are joined by line feeds. Reruns agree, whatever the partitioning.
 
     Null or empty HTML gives an empty text, and a page of any length is read whole. Pages without a URL count as one
     host. A host's only page, or one that is all template, is read by its markup alone. Null ids stay null and repeated
-    rows stay repeated, but an article counts once for the wrapper. Other columns are ignored. An empty table stays empty.
+    rows stay repeated, but an article counts once for the wrapper. Other columns are ignored. An empty table gives an
+    empty one.
     """
     pages = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),

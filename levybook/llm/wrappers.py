@@ -7,6 +7,7 @@ varying slots are content, and the article is the branch in which their text gat
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from levybook.llm.dom import REPEATING, Block, Node, parse
 
@@ -16,8 +17,8 @@ CONSTANT_SHARE = 0.8
 MIN_PAGES_FOR_BLOCKS = 5
 # Long lists of siblings are aligned in runs of this many, which keeps the matching linear.
 SIBLINGS_AT_ONCE = 48
-# The share of the content that a branch must have to be the article by its weight alone.
-MAIN_SHARE = 0.7
+# The share of the content that a branch must have to be the article, without the headline and with it.
+MAIN_SHARE, HEADED_SHARE = 0.6, 0.4
 
 Alignment = list[tuple[int, int, "Alignment"]]
 
@@ -38,11 +39,28 @@ class Slot:
         if 3 * pages >= page_count and recurring_chars >= CONSTANT_SHARE * self.chars:
             return {text for filling in recurring for text in filling}
         counts = Counter(text for filling in self.fillings.elements() for text in set(filling))
-        standing = {text for text, count in counts.items() if count >= max(CONSTANT_SHARE * pages, MIN_PAGES_FOR_BLOCKS)}
+        needed = max(CONSTANT_SHARE * pages, MIN_PAGES_FOR_BLOCKS)
+        standing = {text for text, count in counts.items() if count >= needed}
         # If most of a varying slot stands, its pages are near copies of one article.
         return standing if 2 * sum(counts[text] * len(text) for text in standing) < self.chars else set()
 
 
+class Branch(NamedTuple):
+    """What is left of a node and all below it without the template.
+
+    Its weight is the text that its slots hold on an average page, so that a short article is found like a long one.
+    """
+
+    node: Node
+    blocks: list[Block]
+    children: list["Branch"]
+    weight: float
+    tags: set[str]
+
+    def all_blocks(self) -> list[Block]:
+        return self.blocks + [block for child in self.children for block in child.all_blocks()]
+
+
 def extract_articles(pages: Sequence[str]) -> list[str]:
     """The main text of each of some pages of one site."""
     trees = [_without_furniture(parse(html)) for html in pages]
@@ -113,7 +131,8 @@ def _without_furniture(tree: Node) -> Node:
 
     def frames_article(node: Node) -> bool:
         tags = {inner.tag for inner in node.walk()}
-        return "main" in tags or "h1" in tags and node.tag not in ("header", "nav") and 2 * chars(node) > page_chars
+        is_large = node.tag not in ("header", "nav") and 2 * chars(node) > page_chars
+        return "main" in tags or "h1" in tags and ("article" in tags or is_large)
 
     page_chars = chars(tree)
     for parent in tree.walk():
@@ -122,41 +141,42 @@ def _without_furniture(tree: Node) -> Node:
 
 
 def _read(tree: Node, slots: dict[Node, Slot], template: dict[Slot, set[str]]) -> str:
-    content: dict[Node, list[Block]] = {}
-    weights: dict[Node, float] = {}
-    tags: dict[Node, set[str]] = {}
-
-    def weigh(node: Node, in_article: bool) -> None:
-        """Weigh a branch by what its slots hold on an average page, so that a short article is found like a long one."""
-        slot = slots[node]
-        constant = () if in_article and node.tag == "h1" else template.get(slot, ())
-        lists_links = 2 * slot.link_chars > slot.chars and node.tag != "h1" and not (in_article and node.tag == "p")
-        content[node] = [
-            block
-            for block in node.blocks
-            if block.text not in constant and not (lists_links and 2 * block.link_chars > len(block.text))
-        ]
-        weights[node] = slot.chars / slot.fillings.total() if content[node] else 0
-        tags[node] = set()
-        for child in node.children:
-            weigh(child, in_article or node.tag in ("article", "main"))
-            weights[node] += weights[child]
-            tags[node] |= tags[child]
-        if weights[node]:
-            tags[node].add(node.tag)
-
-    weigh(main := tree, in_article=False)
-    while main.tag != "article" and (branches := [node for node in main.children if weights[node]]):
-        best = max(branches, key=lambda node: ("main" in tags[node], {"article", "h1"} <= tags[node], weights[node]))
-        others = [node for node in branches if node is not best]
-        is_headed = "h1" in tags[best]
-        is_declared = "main" in tags[best] or "article" in tags[best] and (is_headed or 2 * weights[best] > weights[main])
-        is_heavy = weights[best] >= (0.5 if is_headed else MAIN_SHARE) * weights[main] and best.tag not in REPEATING
-        is_part = any(
-            node.tag == best.tag == "section" or not is_headed and (node.tag in REPEATING or "h1" in tags[node])
-            for node in others
-        )
-        if not is_declared and (is_part or not is_heavy or content[main] and not is_headed):
-            break
-        main = best
-    return "\n".join(block.text for block in sorted(block for node in main.walk() for block in content[node]))
+    article = _content(tree, slots, template, in_article=False)
+    while narrower := _main_child(article):
+        article = narrower
+    return "\n".join(block.text for block in sorted(article.all_blocks()))
+
+
+def _content(node: Node, slots: dict[Node, Slot], template: dict[Slot, set[str]], in_article: bool) -> Branch:
+    slot = slots[node]
+    constant = () if in_article and node.tag == "h1" else template.get(slot, ())
+    lists_links = 2 * slot.link_chars > slot.chars and node.tag != "h1" and not (in_article and node.tag == "p")
+    blocks = [
+        block
+        for block in node.blocks
+        if block.text not in constant and not (lists_links and 2 * block.link_chars > len(block.text))
+    ]
+    in_article = in_article or node.tag in ("article", "main")
+    children = [branch for child in node.children if (branch := _content(child, slots, template, in_article)).weight]
+    weight = sum(child.weight for child in children) + (slot.chars / slot.fillings.total() if blocks else 0)
+    return Branch(node, blocks, children, weight, {node.tag}.union(*(child.tags for child in children)))
+
+
+def _main_child(branch: Branch) -> Branch | None:
+    """The child that holds the whole article, if one does."""
+    if branch.node.tag == "article" or not branch.children:
+        return None
+    best = max(branch.children, key=lambda child: ("main" in child.tags, {"article", "h1"} <= child.tags, child.weight))
+    is_headed, share = "h1" in best.tags, best.weight / branch.weight
+    if "main" in best.tags or "article" in best.tags and (is_headed or share > 0.5):
+        return best
+
+    def continues_it(other: Branch) -> bool:
+        is_twin = other.node.label == best.node.label and best.node.label not in ("div.", "td.", "tr.")
+        return is_twin or not is_headed and (other.node.tag in REPEATING or "h1" in other.tags)
+
+    is_paragraph = not best.children and (best.node.tag in REPEATING or len(best.blocks) == 1)
+    is_part = any(continues_it(child) for child in branch.children if child is not best)
+    if is_paragraph or is_part or branch.blocks and not is_headed:
+        return None
+    return best if share >= (HEADED_SHARE if is_headed else MAIN_SHARE) else None

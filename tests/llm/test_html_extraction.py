@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <td> <article> <h1> <nav> <a < > <!-- x y &".split()
 LAYOUTS = {
     "bare divisions": (
         "<div>{standing}</div><div><h1>{title}</h1>{body}<div>Printed on recycled pixels</div></div>"
@@ -80,7 +81,7 @@ def test_markup_is_read_like_a_browser_would(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <article> <h1> <nav> <a < > <!-- x y &".split()))))
+@given(st.lists(st.lists(st.sampled_from(SOUP))))
 def test_tag_soup_gives_trimmed_blocks(pages):
     for article in extract_articles([" ".join(page) for page in pages]):
         assert not article or all(block and block == " ".join(block.split()) for block in article.split("\n"))
@@ -106,7 +107,8 @@ def test_an_empty_table(table):
 
 def test_the_sample_corpus(spark, large_county):
     def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inner.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     rows = [(*row[:2], article(row[2])) for row in sample_rows(large_county, "pages", "page_id", "url", "html")]
