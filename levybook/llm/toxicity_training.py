@@ -38,7 +38,7 @@ FIT_STEPS = 300
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, known_terms: Sequence[str] = (), max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` documents, chosen by a hash of `doc_id` among those that `labels` has `toxic` for.
+    """Learn from at most `max_examples` of the documents whose `toxic` is in `labels`, chosen by a hash of `doc_id`.
 
     The lexicon holds `known_terms` and the learned ones, MAX_TERMS at most. Null ids, labels and texts teach nothing.
     An id counts once, as toxic if any of its labels says so, and so does a group of near copies with one label. Without
@@ -85,7 +85,9 @@ def lexicon_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, store: Store) -> DataFrame:
     """The sample's `text` and `toxic`, without near copies, whose rare words would all look like terms."""
     labelled = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
-    chosen = F.broadcast(labelled.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    likely = labelled.where(draw * labelled.count() <= 2 * max_examples)
+    chosen = F.broadcast(likely.orderBy(draw).limit(max_examples))
     sample = docs.select("doc_id", "text").dropna().join(chosen, "doc_id").groupBy("doc_id", "toxic")
     sample = store(sample.agg(F.max("text").alias("text"))).rows
     hashed = with_batch_columns(sample, _min_hashes, "hashes array<bigint>", F.col("text").cast("binary"))
@@ -159,7 +161,8 @@ def _min_hashes(text: pa.Array) -> list:
     sets = shingle_sets(text, SHINGLE_WORDS)
     smallest, has_words = np.zeros((len(text), MIN_HASHES), np.uint64), sets.lengths > 0
     for seed in range(MIN_HASHES):
-        smallest[has_words, seed] = np.minimum.reduceat(mix(sets.values + np.uint64(seed)), sets.offsets[:-1][has_words])
+        hashes = mix(sets.values + np.uint64(seed))
+        smallest[has_words, seed] = np.minimum.reduceat(hashes, sets.offsets[:-1][has_words])
     return [Ragged(smallest.ravel().view(np.int64), np.arange(len(text) + 1) * MIN_HASHES).to_list()]
 
 
