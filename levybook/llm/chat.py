@@ -26,7 +26,9 @@ PREFIX = ["running_step_a", "running_step_b"]
 
 # What `chat_snapshot_collapse` returns for conversations of one part and distinct turn numbers, as DuckDB SQL.
 MAXIMAL_CONVERSATIONS_SQL = """
-WITH turns AS (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text FROM conversations),
+WITH turns AS (
+    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text FROM conversations
+),
 chats AS (
     SELECT conv_id,
         list('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) ORDER BY turn) AS rendered,

@@ -94,7 +94,9 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return with_batch_columns(docs, partial(_fingerprint, width=width), f"`{name}` string", F.col(text).cast("binary"))
 
 
-def compare_fingerprints(pairs: DataFrame, old: str, new: str, name: str = "difference", width: int = WIDTH) -> DataFrame:
+def compare_fingerprints(
+    pairs: DataFrame, old: str, new: str, name: str = "difference", width: int = WIDTH
+) -> DataFrame:
     """Add what two columns of fingerprints alone tell about their texts, as a struct of
 
       - `removed` and `added`: the sorted digests of the paragraphs that only the old, or only the new text has;

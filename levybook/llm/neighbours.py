@@ -51,8 +51,8 @@ def build_index(embeddings: DataFrame, shard_rows: int = SHARD_ROWS, links: int
 def nearest_neighbours(index: Index, queries: DataFrame, count: int = 10, beam: int | None = BEAM) -> DataFrame:
     """For each query, the `count` nearest indexed vectors of its length that were found, leaving out its own id.
 
-    The result has `query_id`, `rank` from 1, `vec_id`, and the Euclidean distance as `score`; ties go to the smaller id.
-    A wider `beam` finds more of the true neighbours, and None compares with all vectors. Odd rows among the queries
+    The result has `query_id`, `rank` from 1, `vec_id`, and the Euclidean distance as `score`; ties go to the smaller
+    id. A wider `beam` finds more of the true neighbours, and None compares with all vectors. Odd rows among the queries
     count as they do for `build_index`.
     """
     blocks = math.ceil(queries.count() / BLOCK_QUERIES) or 1
@@ -106,8 +106,11 @@ def _index_shard(rows: pa.Table, links: int) -> pa.Table:
 def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int | None) -> pa.Table:
     if not len(block) or not len(shard):
         return FOUND.empty_table()
-    *ids, vectors, sizes, neighbours = (shard[name][0].values.to_numpy() for name in ["ids", "id_offsets", *Graph._fields])
-    ids, graph = Ragged(*ids), Graph(vectors.reshape(sizes[0], -1), sizes, neighbours)
+    ids, graph = (
+        kind(*(shard[name][0].values.to_numpy() for name in names))
+        for kind, names in ((Ragged, ["ids", "id_offsets"]), (Graph, Graph._fields))
+    )
+    graph = graph._replace(vectors=graph.vectors.reshape(graph.layer_sizes[0], -1))
     found = []
     for start in range(0, len(block), ROWS_AT_ONCE):
         asking = block[start : start + ROWS_AT_ONCE]

@@ -17,7 +17,7 @@ CANDIDATES_PER_LINK = 4
 
 
 class Graph(NamedTuple):
-    """`neighbours` has a row of equal width per node and layer, bottom layer first. Unused places name the node itself."""
+    """`neighbours` has one row per node and layer, bottom layer first. Unused places name the node itself."""
 
     vectors: np.ndarray
     layer_sizes: np.ndarray
@@ -25,7 +25,7 @@ class Graph(NamedTuple):
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int) -> "Graph":
-        """Link distinct vectors in random order. Each picks `links` neighbours, and ends up with twice as many at most."""
+        """Link distinct vectors in random order. Each picks `links` neighbours, and keeps twice as many at most."""
         sizes = [len(vectors)]
         while sizes[-1] > links:
             sizes.append(sizes[-1] // links)

@@ -54,5 +54,8 @@ def _slice_starts(rows: DataFrame) -> list[dict]:
 
 def _last_at_most(bounds: Column, count: int, key: Column) -> Column:
     """The index of the last of the sorted bounds that doesn't exceed the key, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length() or 1))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= key, at + step).otherwise(at))
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, index + step) <= key, index + step).otherwise(index)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length() or 1))]), F.lit(0), advance)

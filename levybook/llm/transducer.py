@@ -18,7 +18,7 @@ END, LABELS = 256, 257
 
 
 class Transducer(NamedTuple):
-    """Arcs, sorted by their key `state * LABELS + label`, with their target states and outputs. The last state starts."""
+    """Arcs, sorted by their key `state * LABELS + label`, with their targets and outputs. The last state starts."""
 
     keys: np.ndarray
     targets: np.ndarray

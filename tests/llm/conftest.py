@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from levybook.llm.batches import BATCH_BYTES_SETTING
@@ -12,5 +10,5 @@ def unchanged_batch_size(configure):
 
 
 @pytest.fixture(scope="session")
-def large_county(county):
-    return str(Path(county).with_name("sf0.1"))
+def large_county(samples):
+    return str(samples / "sf0.1")

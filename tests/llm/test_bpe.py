@@ -31,7 +31,9 @@ def library():
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.text("ab\0", max_size=5), st.lists(st.integers(0, 2), max_size=4)), st.lists(st.text("ab\0c")))
+@given(
+    st.dictionaries(st.text("ab\0", max_size=5), st.lists(st.integers(0, 2), max_size=4)), st.lists(st.text("ab\0c"))
+)
 def test_the_transducer_knows_exactly_its_entries(entries, others):
     words = [*entries, *others]
     lexicon = Transducer.compile({word.encode(): ids for word, ids in entries.items()})
@@ -65,7 +67,8 @@ def test_a_codec_of_an_empty_table_makes_a_readable_round_trip(table):
     codec = compile_codec(table([], DOCS))
     assert encode(table([], DOCS), codec).collect() == []
     text = "the señor's 漢字 unbelievablenesses 😀"
-    assert decode(encode(table([(1, text)], DOCS), codec), codec, readable=True).first().decoded == text.replace("'", " '")
+    encoded = encode(table([(1, text)], DOCS), codec)
+    assert decode(encoded, codec, readable=True).first().decoded == text.replace("'", " '")
     odd_ids = table([[None], [[0, None, -1, 10**6, 1]]], "ids array<int>")
     assert [row.decoded for row in decode(odd_ids, codec).collect()] == ["", '! "']
 

@@ -39,9 +39,11 @@ def test_odd_rows(table):
         *[(None, 0, "user", "nobody's"), (4, 0, "user", "nobody's"), (5, 0, "system", long_text)],
         *[(6, 0, "ab", "c"), (7, 0, "a", "bc")],
     ]
-    texts = {row.conv_id: row.text for row in format_conversations(with_clashing_columns(table(rows, TURNS)), BRIEF).collect()}
+    rendered = format_conversations(with_clashing_columns(table(rows, TURNS)), BRIEF)
+    texts = dict(rendered.select("conv_id", "text").collect())
     assert texts.pop(2) in ("<user:a><user:b>", "<user:b><user:a>")
-    assert texts == {1: "<unknown:><user:last>", 4: "<user:nobody's>", 5: f"<system:{long_text}>", 6: "<ab:c>", 7: "<a:bc>"}
+    assert texts.pop(5) == f"<system:{long_text}>"
+    assert texts == {1: "<unknown:><user:last>", 4: "<user:nobody's>", 6: "<ab:c>", 7: "<a:bc>"}
 
 
 def test_a_huge_conversation_is_hashed_across_tasks_and_rendered_in_parts(table, many_tasks):

@@ -27,7 +27,8 @@ def versions(dice, shared, removed, added):
 def test_peeling_recovers_every_difference(table):
     dice = random.Random(1)
     rows = [versions(dice, *(dice.randrange(40) for _ in range(3))) for _ in range(200)]
-    rows += [versions(dice, 30_000, 1, 1), versions(dice, 5, 9000, 3), (None, None), ("", " \n"), (None, "a"), (None, "a")]
+    rows += [versions(dice, 30_000, 1, 1), versions(dice, 5, 9000, 3)]
+    rows += [(None, None), ("", " \n"), (None, "a"), (None, "a")]
     compared = compare_versions(with_clashing_columns(table(rows, VERSIONS)), "old", "new")
     results = compared.collect()
     assert len(results) == len(rows)

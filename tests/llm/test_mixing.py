@@ -68,7 +68,8 @@ def test_an_empty_table(table):
 
 def test_the_sample_corpus(spark, county):
     mixed = pareto_source_mix(spark, county)
-    assert_same_rows(mixed.select("doc_id", "size", "source_size", "target"), run_corpus_sql(county, SOURCE_TARGETS_SQL))
+    targets = run_corpus_sql(county, SOURCE_TARGETS_SQL)
+    assert_same_rows(mixed.select(targets.column_names), targets)
     for rows in grouped((row.source, row) for row in mixed.collect()).values():
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2
         assert all(row.taken <= 3 * row.size for row in rows)
