@@ -2,7 +2,7 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. Null and empty texts
 pass the first three stages and leave with the mix, which takes no document without words. For null ids, repeated rows
-and other odd input, each stage does what its operator's docstring says. Columns beyond those of `documents` are dropped.
+and other odd input, each stage does what its operator's docstring says. Further columns are dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
