@@ -100,7 +100,8 @@ def unsound_bills(records: DataFrame, layouts: Layouts) -> DataFrame:
         F.expr("struct(sum(if(is_off, copies, 0)) AS count, min(if(is_off, first, NULL)) AS first) AS half_total"),
     )
     totals = (
-        f"struct('{x}' AS fault, sum({x}.count) AS record_count, min(if({x}.count > 0, {x}.first, NULL)) AS first_line_id)"
+        f"struct('{x}' AS fault, sum({x}.count) AS record_count,"
+        f" min(if({x}.count > 0, {x}.first, NULL)) AS first_line_id)"
         for x in ("resent", "conflict", "no_main", "half_total")
     )
     return (

@@ -35,9 +35,10 @@ def repair_zips(roll: DataFrame, zip_codes: DataFrame, parcel_layer: DataFrame)
     """A listed ZIP for each roll row that lacks one: the map layer's, else the commonest on its map sheet."""
     known = materialize_and_count(listed_zips(zip_codes).select("zip"))
     rows = roll.withColumn("zip", trimmed("situs_zip"))
-    shapes = parcel_layer.where("apn IS NOT NULL").select(F.col("apn").alias("parcel_no"), trimmed("zipcode").alias("zip"))
+    shapes = parcel_layer.select(F.col("apn").alias("parcel_no"), trimmed("zipcode").alias("zip")).dropna()
     mapped = counted_join(shapes, *known, ["zip"], "semi").groupBy("parcel_no").agg(F.min("zip").alias("layer_zip"))
-    votes = counted_join(rows.dropna(subset=["book", "map"]), *known, ["zip"], "semi").groupBy("book", "map", "zip").count()
+    voters = counted_join(rows.dropna(subset=["book", "map"]), *known, ["zip"], "semi")
+    votes = voters.groupBy("book", "map", "zip").count()
     elected = votes.groupBy("book", "map").agg(F.expr("min_by(zip, struct(-count, zip)) AS sheet_zip"))
     unlisted = counted_join(rows, *known, ["zip"], "anti")
     return attach_by_key(attach_by_key(unlisted, mapped, ["parcel_no"]), elected, ["book", "map"]).selectExpr(

@@ -21,7 +21,9 @@ from levybook.plans.roll import load_roll
 from levybook.runtime import materialize, materialize_and_count
 
 # Words that say how property is held rather than who holds it, and a trade name with all that follows it.
-HOLDING_FORMS = r"\b(?:TRUST(?:EES?)?|TRS?|REVOCABLE|LIVING|FAMILY|ET ?AL|LLC|LL?P|INC|CORP|LTD|THE|SHARE \d+| DBA .*)\b"
+HOLDING_FORMS = (
+    r"\b(?:TRUST(?:EES?)?|TRS?|REVOCABLE|LIVING|FAMILY|ET ?AL|LLC|LL?P|INC|CORP|LTD|THE|SHARE \d+| DBA .*)\b"
+)
 # Words that tell apart what is otherwise one name: father and son, or fund A and fund B.
 DISTINGUISHING_WORDS = r"\b(?:JR|SR|I{2,3}|IV|[A-Z])\b|\d+"
 # Endings that make another given name rather than a typo, as in Maria and Mario, or Daniel and Daniela.

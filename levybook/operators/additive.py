@@ -31,7 +31,8 @@ def fit_additive_effects(cells: DataFrame, row: str, column: str, weight: str, m
 
     def with_values(values: list, field: str) -> DataFrame:
         schema = f"{column} {cells.schema[column].dataType.simpleString()}, {field}"
-        return counted_join(cells, small_table(cells.sparkSession, [*zip(labels, values)], schema), len(labels), [column])
+        lookup = small_table(cells.sparkSession, list(zip(labels, values)), schema)
+        return counted_join(cells, lookup, len(labels), [column])
 
     rows = with_values(list(range(len(labels))), "position int").groupBy(row).agg(
         F.expr(f"collect_list(struct(position, double({weight}) AS weight, {mean} AS mean)) AS entries"),

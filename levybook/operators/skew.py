@@ -55,7 +55,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return _join_with_salts(rows, lookup, keys, how, hot) if hot else attach_by_key(rows, lookup, keys, how)
 
 
-def counted_join(rows: DataFrame, lookup: DataFrame, row_count: int, keys: Sequence[str], how: str = "left") -> DataFrame:
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, row_count: int, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Like `salted_join`, for a narrow `lookup` of a known count: broadcast if its rows are few, and salted if not."""
     if row_count <= runtime.MAX_BROADCAST_ROWS:
         return attach_by_key(rows, F.broadcast(lookup), keys, how)

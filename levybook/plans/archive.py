@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.operators.keys import narrowed_to
-from levybook.plans.pages import fetch_outcomes
+from levybook.plans.pages import FETCH_ORDER, fetch_outcomes
 from levybook.runtime import materialize, scratch_folder
 from levybook.sources.files import store_parquet
 from levybook.sources.tables import read_table
@@ -22,7 +22,8 @@ def compact_log(bill_pages: DataFrame) -> DataFrame:
     from the result as from the log. Hardly any other page is shuffled.
     """
     fetches = materialize(fetch_outcomes(bill_pages).distinct())
-    latest = [F.max(F.expr(f"if({test}, struct(fetched_at, fetch_id), NULL)")) for test in ("true", "amount IS NOT NULL")]
+    order = F.struct(*FETCH_ORDER)
+    latest = F.max(order), F.max(F.when(F.col("amount").isNotNull(), order))
     crawls = fetches.where("parcel_no IS NOT NULL").groupBy("parcel_no", "crawl_round")
     current = crawls.agg(F.array_distinct(F.array(*latest)["fetch_id"]).alias("ids"))
     current = materialize(current.selectExpr("explode(ids) AS fetch_id", "true AS is_current"))
@@ -33,9 +34,8 @@ def compact_log(bill_pages: DataFrame) -> DataFrame:
 
 def archive_log(bill_pages: DataFrame, output: str) -> DataFrame:
     """Overwrite `output` with the compacted log, partitioned by `fetch_date`, and return the stored rows."""
-    return store_parquet(compact_log(bill_pages).hint("rebalance", "fetch_date"), output, "fetch_date").rows.select(
-        ARCHIVE_COLUMNS
-    )
+    stored = store_parquet(compact_log(bill_pages).hint("rebalance", "fetch_date"), output, partition_by="fetch_date")
+    return stored.rows.select(ARCHIVE_COLUMNS)
 
 
 def fetch_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

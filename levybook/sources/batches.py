@@ -132,7 +132,9 @@ class PartitionedTable:
         """These partitions or all, as they are now or as they were before the running batch."""
         folders = self._folders(before)
         paths = [f"{self.path}/{folders[x]}/part={x}" for x in folders if partitions is None or x in partitions]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int) -> DataFrame:
         """Make `rows` the whole content of these partitions, and return them as read back."""

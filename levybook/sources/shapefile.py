@@ -110,8 +110,9 @@ def _read_chunk(chunk: _Chunk, columns: list[str]) -> pa.RecordBatch:
 
 def _as_text(records: np.ndarray, table: _Table, name: str) -> pa.Array:
     separators = np.tile(np.frombuffer(BETWEEN_VALUES.encode(), np.uint8), (len(records), 1))
+    column = np.hstack([records[:, table.fields[name.lower()]], separators]).tobytes()
     try:
-        text = np.hstack([records[:, table.fields[name.lower()]], separators]).tobytes().decode(codec_of(table.encoding))
+        text = column.decode(codec_of(table.encoding))
     except UnicodeDecodeError as error:
         damaged = error.object[error.start : error.end]
         raise ValueError(f"{name} in {table.path} holds {damaged!r}, which is not {table.encoding}") from None

@@ -136,7 +136,8 @@ def follow_bursts(spark: SparkSession, inbox: str, output: str, gap: str = BURST
 
     def result() -> DataFrame:
         stored, is_inner = runs.read(), F.expr(f"date(first_at - INTERVAL {gap}) = date(last_at + INTERVAL {gap})")
-        return stored.where(is_inner).union(_joined(stored.where(~is_inner), gap, within="true")).where("fetch_count > 1")
+        overnight = _joined(stored.where(~is_inner), gap, within="true")
+        return stored.where(is_inner).union(overnight).where("fetch_count > 1")
 
     arrivals = _fetches(spark, inbox).where("parcel_no IS NOT NULL")
     arrivals = arrivals.selectExpr("fetch_id", "parcel_no", "fetched_at", "int(amount IS NULL) AS failed_count")

@@ -35,8 +35,8 @@ def follow_roll(spark: SparkSession, inbox: str, output: str, buckets: int = BOO
         if paths := [filesystem.escape_glob(file.path) for file in collect_bounded(files, MAX_SPLITS, "files")]:
             scan = read_office_csv(spark, paths, range((batch_id + 1) * IDS_PER_BATCH, (batch_id + 2) * IDS_PER_BATCH))
             roll = clean_roll(with_table_types(scan, "assessor_roll", ["row_id", *ROLL_COLUMNS]))
-            versions = roll.where("parcel_no IS NOT NULL").selectExpr("parcel_no", *CURRENT_COLUMNS, "1L AS version_count")
-            with cached(versions) as arrived:
+            versions = roll.selectExpr("parcel_no", *CURRENT_COLUMNS, "1L AS version_count")
+            with cached(versions.where("parcel_no IS NOT NULL")) as arrived:
                 table.merge(arrived, batch_id, _current_versions)
 
     files = inbox_reader(spark).format("binaryFile").schema(FILE_SCHEMA).load(inbox)

@@ -98,7 +98,8 @@ def test_a_single_file_can_be_asked_for_after_a_finished_run(spark, source, outp
 
 def test_a_new_parcel_in_a_finished_zip_is_reported_and_added_on_request(spark, tmp_path, caplog):
     source, output = f"{tmp_path}/source", f"{tmp_path}/output"
-    Delivery(spark, source).write("bill_pages", bill_pages(spark, [("00000001", 1, 0, "1.00"), ("00000002", 1, 0, "2.00")]))
+    pages = bill_pages(spark, [("00000001", 1, 0, "1.00"), ("00000002", 1, 0, "2.00")])
+    Delivery(spark, source).write("bill_pages", pages)
     for parcel_count in (1, 2):
         Delivery(spark, source).write("assessor_roll", raw_roll(spark, [{"situs_zip": "11111"}] * parcel_count))
         assert run_all(spark, source, output, until="consolidate", redo=["roll"])["consolidate"] == 1

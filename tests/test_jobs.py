@@ -89,7 +89,8 @@ def test_validation_replaces_disputed_amounts(spark, layouts, tmp_path, recomput
     ]
     assert_same_rows(verified.select("parcel_no", "tax_2023", "treasurer_verified"), expected)
     assert verified.where("parcel_no = 'settled_'").first().tax_per_acre == per_acre
-    outcomes = dict(dispute_outcomes(spark.read.parquet(f"{tmp_path}/disputes")).select("parcel_no", "outcome").collect())
+    disputes = spark.read.parquet(f"{tmp_path}/disputes")
+    outcomes = dict(dispute_outcomes(disputes).select("parcel_no", "outcome").collect())
     assert outcomes == {"settled_": "settled", "stilloff": "still_off", "no_page_": "no_amount"}
 
 

@@ -61,7 +61,8 @@ def test_quarantined_roll_rows_are_stored_in_full(spark, small_county):
 
 def test_quarantined_records_are_stored_with_their_text(spark, small_county):
     stored = spark.read.parquet(*QUERIES["treasurer_record_quarantine"](spark, small_county).inputFiles()).collect()
-    texts = {(row["line_id"], row["record_no"]): row["record"] for row in defined(small_county, "treasurer_record_split")}
+    records = defined(small_county, "treasurer_record_split")
+    texts = {(row["line_id"], row["record_no"]): row["record"] for row in records}
     assert stored and all(row.record == texts[row.line_id, row.record_no] for row in stored)
 
 
@@ -75,7 +76,8 @@ def test_each_correction_is_compared_with_the_row_before_it(spark):
 def test_a_catch_up_that_stops_half_way_adds_each_row_once(spark, county, tmp_path, monkeypatch):
     folder = restore_scrape_folder(spark, county, str(tmp_path))
     roll, amounts = load_roll(spark, county), logged_amounts(read_table(spark, county, "bill_pages"))
-    before, finished, moves = folder.read().select("parcel_no", "results").collect(), folder.finished(), [filesystem.move] * 2
+    before, finished = folder.read().select("parcel_no", "results").collect(), folder.finished()
+    moves = [filesystem.move] * 2
     with monkeypatch.context() as patched, pytest.raises(IndexError):
         patched.setattr(filesystem, "move", lambda *arguments: moves.pop()(*arguments))
         catch_up(roll, amounts, folder)
