@@ -1,8 +1,9 @@
 """Removing word windows that an earlier document has, by level-wise doubling.
 
-A window can only be shared if every part of it is. So short windows are counted first, only those that two
-documents share are extended to twice their length, and so on until the full length is reached or no candidate is
-left. Each level sees only the stretches of text that survived the one before.
+A window can only repeat if every part of it does. So short windows are counted first, only the repeated ones are
+extended to twice their length, and so on until the full length is reached or no candidate is left. Each level sees
+only the stretches of text that survived the one before. It is one aggregate, which reports the windows that occur
+once, so a window that half the corpus shares costs one row per task and is never joined.
 
 The first level needs only one short window in each full one: that with the smallest hash, which equal windows agree
 on and which several neighbours share. Full windows are compared by two independent 64-bit hashes.
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from levybook.llm.batches import Ragged, changes, map_batches, offsets_of, ranges, with_batch_columns
 from levybook.llm.documents import KEY, KEY_SCHEMA, attach_findings, keyed_bytes
 from levybook.llm.hashing import find_words, hash_windows, hash_words, minimizers
-from levybook.llm.spans import REMOVED_SCHEMA, covered, listed_spans, pack, removed_runs
+from levybook.llm.spans import REMOVED_SCHEMA, Spans, covered, listed_spans, pack, removed_runs
 from levybook.llm.tables import Store, keep, read_corpus, workspace
 from levybook.operators.keys import attach_by_key
-from levybook.operators.skew import salted_join
+from levybook.runtime import small_table
 
 WINDOW_WORDS = 13
 # Nearly all shorter windows occur twice in a large corpus, so counting them would rule out nothing.
@@ -60,32 +61,23 @@ def remove_shared_windows(docs: DataFrame, window: int = WINDOW_WORDS, seed_word
       - `removed`: the maximal removed runs as word offsets `start` and `end`;
       - `n_words` and `n_removed`.
 
-    A null text has no words and a text of any length is searched whole. A null id comes last. Rows that share an id,
-    repeated ones among them, remove nothing from each other. Other columns pass through, except those named like
-    the new ones. An empty table gives an empty one.
+    A null text has no words and a text of any length is searched whole. A null id comes last, and texts that share an
+    id are ordered by their hash. Repeated rows are one document and get the same result. Other columns pass through,
+    except those named like the new ones. An empty table gives an empty one.
     """
-    stretches = keyed_bytes(docs, F.lit(0).cast("bigint").alias("origin"))
     lengths = [min(seed_words, window)]
+    while lengths[-1] < window:
+        lengths.append(min(2 * lengths[-1], window))
     with workspace(docs.sparkSession, "substring-dedup") as store:
-        while lengths[-1] < window:
-            with workspace(docs.sparkSession, "windows") as store_briefly:
-                shared = _shared_windows(stretches, lengths, window, store_briefly)
-                survivors = store(shared.groupBy(*STRETCH).agg(F.collect_set("span").alias("spans")))
-            if not survivors.row_count:
-                repeats = survivors.rows.select(*KEY, "spans")
-                break
-            candidates = attach_by_key(stretches, survivors.rows, STRETCH, "inner")
-            schema = f"{KEY_SCHEMA}, origin bigint, text binary"
-            stretches = store(map_batches(candidates, partial(_cut_stretches, window=window), schema)).rows
-            lengths = [*lengths, min(2 * lengths[-1], window)]
+        stretches = _survivors(docs, lengths[:-1], window, store)
+        if stretches is None:
+            marks = small_table(docs.sparkSession, [], f"{KEY_SCHEMA}, suspects array<bigint>, firsts array<bigint>")
         else:
-            later = _shared_windows(stretches, lengths, window, store).where("id > first_id")
-            repeats = later.groupBy(*KEY).agg(F.expr("collect_set(span + shiftleft(origin, 32)) AS spans"))
-        repeats = keep(repeats, "shared-windows").rows
+            marks = keep(_last_level(stretches, window), "shared-windows").rows
 
-    marked, found = attach_findings(docs, repeats)
+    marked, found = attach_findings(docs, marks)
     schema = f"kept_text binary, removed {REMOVED_SCHEMA}, n_words bigint, n_removed bigint"
-    inputs = F.col("text").cast("binary"), F.col(found)["spans"]
+    inputs = F.col("text").cast("binary"), F.col(found)["suspects"], F.col(found)["firsts"]
     cut = with_batch_columns(marked, partial(_remove_words, window=window), schema, *inputs).drop(found)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -96,17 +88,43 @@ def doubling_substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def _shared_windows(stretches: DataFrame, lengths: list[int], window: int, store: Store) -> DataFrame:
-    """One level: the windows of the last of `lengths` that occur under several ids, and the `first_id` of those.
-
-    A row's `span` names the full windows that its window stands for.
-    """
-    hashes = ["hash", "second_hash"] if lengths[-1] == window else ["hash"]
+def _survivors(docs: DataFrame, lengths: list[int], window: int, store: Store) -> DataFrame | None:
+    """The stretches whose full windows hold a repeated window of each of these lengths, or None without any."""
+    if not lengths:
+        return keyed_bytes(docs, F.lit(0).cast("bigint").alias("origin"))
+    with workspace(docs.sparkSession, "level") as store_briefly:
+        stretches = _survivors(docs, lengths[:-1], window, store_briefly)
+        if stretches is None:
+            return None
+        cleared = attach_by_key(stretches, store_briefly(_unrepeated(stretches, lengths, window)).rows, STRETCH)
+        schema = f"{KEY_SCHEMA}, origin bigint, text binary"
+        survivors = store(map_batches(cleared, partial(_cut_stretches, window=window), schema))
+    return survivors.rows if survivors.row_count else None
+
+
+def _unrepeated(stretches: DataFrame, lengths: list[int], window: int) -> DataFrame:
+    """For each stretch, the `spans` of full windows whose window of the last of `lengths` occurs only once."""
+    place = (F.min(name).alias(name) for name in [*STRETCH, "span"])
+    counted = _windows(stretches, lengths, window, ["hash"]).groupBy("hash").agg(F.count("*").alias("count"), *place)
+    return counted.where("count = 1").groupBy(*STRETCH).agg(F.collect_list("span").alias("spans"))
+
+
+def _last_level(stretches: DataFrame, window: int) -> DataFrame:
+    """For each document, the spans of its `suspects`, and of those among them that are the `firsts` of their kind."""
+    # Of equal stretches only the earliest can hold a first occurrence.
+    distinct = stretches.groupBy("text").agg(F.min(F.struct(*STRETCH)).alias("place")).select("text", "place.*")
+    hashes, place = ["hash", "second_hash"], F.struct(*KEY, F.expr("span + shiftleft(origin, 32) AS first"))
+    firsts = _windows(distinct, [window], window, hashes).groupBy(*hashes).agg(F.min(place).alias("place"))
+    suspects = map_batches(stretches, partial(_whole_stretches, window=window), f"{KEY_SCHEMA}, suspect bigint")
+    marks = suspects.unionByName(firsts.select("place.*"), allowMissingColumns=True).groupBy(*KEY)
+    return marks.agg(F.collect_set("suspect").alias("suspects"), F.collect_list("first").alias("firsts"))
+
+
+def _windows(stretches: DataFrame, lengths: list[int], window: int, hashes: list[str]) -> DataFrame:
+    """The `hashes` of the windows of the last of `lengths`, each with the `span` of full windows that it stands for."""
     schema = ", ".join([KEY_SCHEMA, *(f"{name} bigint" for name in ["origin", "span", *hashes])])
     find = partial(_level_windows, lengths=lengths, window=window, hash_count=len(hashes))
-    windows = store(map_batches(stretches, find, schema)).rows
-    ids = windows.groupBy(*hashes).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    return salted_join(windows, store(ids.where("first_id < last_id").drop("last_id")).rows, hashes, "inner")
+    return map_batches(stretches, find, schema)
 
 
 def _level_windows(stretches: pa.RecordBatch, lengths: list[int], window: int, hash_count: int) -> Iterator[list]:
@@ -133,7 +151,8 @@ def _cut_stretches(stretches: pa.RecordBatch, window: int) -> Iterator[list]:
     """Cut out the text of each maximal run of full windows that are still candidates."""
     texts = Ragged.of_texts(stretches["text"])
     words, spans = find_words(texts), listed_spans(stretches["spans"])
-    alive = covered(len(words.starts), words.offsets[spans.rows] + spans.starts, spans.counts)
+    alive = covered(len(words.starts), words.offsets[:-1], np.maximum(np.diff(words.offsets) - window + 1, 0))
+    alive &= ~covered(len(words.starts), words.offsets[spans.rows] + spans.starts, spans.counts)
     firsts, ends = np.flatnonzero(np.diff(alive, prepend=False, append=False)).reshape(-1, 2).T
     rows = np.searchsorted(words.offsets, firsts, "right") - 1
     origins = stretches["origin"].to_numpy()[rows] + firsts - words.offsets[rows]
@@ -141,10 +160,28 @@ def _cut_stretches(stretches: pa.RecordBatch, window: int) -> Iterator[list]:
     yield [*(stretches[name].take(rows) for name in KEY), origins, cut.to_binary()]
 
 
-def _remove_words(text: pa.Array, repeats: pa.ListArray, window: int) -> list:
+def _whole_stretches(stretches: pa.RecordBatch, window: int) -> Iterator[list]:
+    counts = np.maximum(np.diff(find_words(Ragged.of_texts(stretches["text"])).offsets) - window + 1, 0)
+    yield [*(stretches[name] for name in KEY), pack(stretches["origin"].to_numpy(), counts)]
+
+
+def _repeated_starts(word_hashes: Ragged, suspects: Spans, firsts: Spans, window: int) -> np.ndarray:
+    """The suspect windows, but for those whose first occurrence is in their own text."""
+
+    def starts_and_hashes(spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+        starts = ranges(word_hashes.offsets[spans.rows] + spans.starts, spans.counts)
+        rows = np.repeat(spans.rows, spans.counts)
+        return starts, hash_windows(word_hashes.values, starts, window).view(np.int64) + rows
+
+    starts, hashes = starts_and_hashes(suspects)
+    return starts[~np.asarray(pc.is_in(hashes, pa.array(starts_and_hashes(firsts)[1])))]
+
+
+def _remove_words(text: pa.Array, suspects: pa.ListArray, firsts: pa.ListArray, window: int) -> list:
     texts = Ragged.of_texts(text)
-    words, spans = find_words(texts), listed_spans(repeats)
-    removed = covered(len(words.starts), words.offsets[spans.rows] + spans.starts, spans.counts + window - 1)
+    words = find_words(texts)
+    repeats = _repeated_starts(hash_words(texts), listed_spans(suspects), listed_spans(firsts), window)
+    removed = covered(len(words.starts), repeats, window)
     runs, removed_counts = removed_runs(Ragged(removed, words.offsets))
     kept = texts.slices(words.starts[~removed], (words.ends - words.starts)[~removed]).to_binary()
     word_counts = np.diff(words.offsets)

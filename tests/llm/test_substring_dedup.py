@@ -6,7 +6,7 @@ import re
 import pytest
 
 from levybook.llm import substring_dedup
-from levybook.llm.documents import NULL_ID
+from levybook.llm.documents import key_columns
 from levybook.llm.hashing import WORD_PATTERN
 from levybook.llm.substring_dedup import UNSHARED_WORDS_SQL, doubling_substring_dedup, remove_shared_windows
 from levybook.operators.skew import HOT_ROWS_SETTING
@@ -22,12 +22,12 @@ from tests.llm.corpora import (
 )
 
 
-def searched(rows, window):
-    first_ids = {}
-    for doc_id, text in sorted(rows, key=lambda row: NULL_ID if row[0] is None else row[0]):
+def searched(docs, window):
+    first_keys = {}
+    for *key, doc_id, text in docs.select(*key_columns(), "doc_id", "text").sort("id", "tag").collect():
         words, removed = re.findall(WORD_PATTERN, text or ""), set()
         for start in range(len(words) - window + 1):
-            if first_ids.setdefault(tuple(words[start : start + window]), doc_id) != doc_id:
+            if first_keys.setdefault(tuple(words[start : start + window]), key) != key:
                 removed.update(range(start, start + window))
         yield doc_id, len(words), len(removed), " ".join(word for at, word in enumerate(words) if at not in removed)
 
@@ -44,7 +44,7 @@ def test_copies_and_passages_among_odd_rows(table):
     texts += [twelve, twelve, thirteen, thirteen.replace(" ", "\n\t"), thirteen.upper(), f"{prose(dice, 20)} " * 3]
     rows = [*enumerate(texts), *odd_documents(dice)]
     found = remove_shared_windows(with_clashing_columns(table(rows, DOCS)))
-    assert_same_rows(results(found), searched(rows, 13))
+    assert_same_rows(results(found), searched(table(rows, DOCS), 13))
     assert_clashing_columns_pass(found)
 
 
@@ -52,18 +52,18 @@ def test_copies_and_passages_among_odd_rows(table):
 def test_a_tiny_vocabulary_makes_every_window_hot(table, configure, many_tasks, window, seed_words):
     configure({HOT_ROWS_SETTING: "20"})
     dice = random.Random(window)
-    rows = [(doc_id, prose(dice, dice.randrange(40), vocabulary=3)) for doc_id in range(120)]
-    assert_same_rows(results(remove_shared_windows(table(rows, DOCS), window, seed_words)), searched(rows, window))
+    docs = table([(doc_id, prose(dice, dice.randrange(40), vocabulary=3)) for doc_id in range(120)], DOCS)
+    assert_same_rows(results(remove_shared_windows(docs, window, seed_words)), searched(docs, window))
 
 
 def test_doubling_stops_when_no_candidate_survives(table, monkeypatch):
-    lengths, count_level = [], substring_dedup._shared_windows
+    lengths, count_level = [], substring_dedup._windows
 
     def recorded(stretches, so_far, *others):
         lengths.append(so_far[-1])
         return count_level(stretches, so_far, *others)
 
-    monkeypatch.setattr(substring_dedup, "_shared_windows", recorded)
+    monkeypatch.setattr(substring_dedup, "_windows", recorded)
     rows = [(doc_id, " ".join(f"{doc_id}-{n}" for n in range(40))) for doc_id in range(5)]
     assert {row.n_removed for row in remove_shared_windows(table(rows, DOCS)).collect()} == {0} and lengths == [4]
 
