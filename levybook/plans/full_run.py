@@ -92,12 +92,15 @@ class Run:
         """Counts the rows that it scrapes, without those in the partitions of earlier runs."""
         roll, folder = self.output.read_parquet("roll"), self.output.scrape()
         scraped = [rescrape(roll, self._amounts(), folder, self.rescrape_zips)] if self.rescrape_zips else []
-        if self.add_missed and folder.finished():
+        has_earlier_zips = bool(folder.finished())
+        if self.add_missed and has_earlier_zips:
             scraped.append(catch_up(roll, self._amounts(), folder))
-        elif folder.finished() and (missed := missed_rows(roll, folder).count()):
+        count_missed = missed_rows(roll, folder).count if has_earlier_zips and not self.add_missed else lambda: 0
+        scrape = partial(scrape_pending, roll, self._amounts(), folder, self.wave_rows)
+        missed, pending = run_together(roll.sparkSession, count_missed, scrape)
+        if missed:
             log.warning("%d rows of the roll are in finished ZIPs but not scraped; --add-missed adds them", missed)
-        scraped.append(scrape_pending(roll, self._amounts(), folder, self.wave_rows))
-        rows = reduce(DataFrame.union, scraped)
+        rows = reduce(DataFrame.union, [*scraped, pending])
         return Stored(rows, rows.count())
 
     def consolidate(self) -> Stored:
@@ -111,15 +114,16 @@ class Run:
         return validate(backfilled, totals, self._amounts(), self.output.folder("validate"))
 
     def categorize(self) -> Stored:
-        final = categorize(
-            self.output.read_parquet("validate", "verified"),
-            self.output.read_parquet("roll"),
-            self.output.read_csv("layer"),
-            self.source.read("zip_codes", ["zip"]),
-            self.source.read("census_tracts"),
-            UseCodes.from_table(self.source.read("use_code_ranges")),
+        inputs = run_together(
+            self.source.spark,
+            lambda: self.output.read_parquet("validate", "verified"),
+            lambda: self.output.read_parquet("roll"),
+            lambda: self.output.read_csv("layer"),
+            lambda: self.source.read("zip_codes", ["zip"]),
+            lambda: self.source.read("census_tracts"),
+            lambda: UseCodes.from_table(self.source.read("use_code_ranges")),
         )
-        return store_csv(final, self.output.folder("categorize"), self.single_file)
+        return store_csv(categorize(*inputs), self.output.folder("categorize"), self.single_file)
 
     def _amounts(self) -> AmountLookup:
         return self.amounts or logged_amounts(self.source.read("bill_pages"))

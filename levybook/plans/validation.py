@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from levybook.functions.numbers import is_off, is_valid_amount, is_zero_amount, percent_off
 from levybook.functions.text import ascii_upper
 from levybook.operators.fixed_width import Layouts
-from levybook.operators.keys import attach_by_key
-from levybook.operators.skew import salted_join
+from levybook.operators.skew import Side, salted_join, salted_join_all
 from levybook.plans.backfill import tax_backfill
 from levybook.plans.charges import dollars, load_net_taxes, with_record_totals
 from levybook.plans.consolidate import tax_per_acre
 from levybook.plans.pages import RECHECK_CRAWL, AmountLookup, logged_amounts
 from levybook.plans.treasurer import DISTRICT, MAIN, load_records, of_type, parcel_number
-from levybook.runtime import join_side, materialize_and_count, run_together, scratch_folder
+from levybook.runtime import materialize, run_together, scratch_folder
 from levybook.sources.files import Stored, store_parquet
 from levybook.sources.tables import read_table
 
@@ -38,18 +37,15 @@ def find_disputes(
     backfilled: DataFrame, net_taxes: DataFrame, amounts: AmountLookup, tolerance: int = TOLERANCE_PERCENT
 ) -> DataFrame:
     """The backfilled rows that the treasurer contradicts, with the treasurer's sums and what a new fetch says."""
-    claims = backfilled.select("parcel_no", "tax_2023").distinct()
-    to_refetch = attach_by_key(claims, expected_taxes(net_taxes), ["parcel_no"], "inner").where(is_disputed(tolerance))
-    parcels, parcel_count = materialize_and_count(to_refetch.select("parcel_no").distinct())
-    sums = _sums_by_parcel(net_taxes).join(join_side(parcels, parcel_count), "parcel_no", "semi")
-    per_parcel = sums.join(amounts(parcels, RECHECK_CRAWL), "parcel_no", "left")
-    disputed = salted_join(backfilled, per_parcel, "parcel_no", "inner").where(is_disputed(tolerance))
+    checked = salted_join(backfilled, _sums_by_parcel(net_taxes), "parcel_no", "inner")
+    disputed = materialize(checked.where(is_disputed(tolerance)))
+    refetched = salted_join_all(disputed, "parcel_no", Side(amounts(disputed, RECHECK_CRAWL), "left", repeats=False))
     findings = {
         "diff_percentage": percent_off("treasurer_tax", "tax_2023"),
         "treasurer_verified": F.lit("N"),
         "rescraped_treasurer_tax": F.col("amount"),
     }
-    return disputed.withColumns(findings).drop("amount")
+    return refetched.withColumns(findings).drop("amount")
 
 
 def dispute_outcomes(disputes: DataFrame, tolerance: int = TOLERANCE_PERCENT) -> DataFrame:

@@ -33,7 +33,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("levybook").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    # Spark lists a folder of many partitions with one task for each, although a task per core is enough.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (SQL_DEFAULTS | listing).items():
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
