@@ -1,12 +1,16 @@
 """Running totals of the treasurer's text files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levybook.operators.fixed_width import Layouts, load_layouts
+from levybook.operators.keys import latest_per_key
 from levybook.plans.charges import dollars, with_record_totals
 from levybook.plans.treasurer import RECORD_TYPES, of_type, tag_records
-from levybook.sources.batches import KeyedTable
+from levybook.runtime import cached
+from levybook.sources.batches import PartitionedTable
 from levybook.sources.deliveries import extract_line
 from levybook.sources.tables import read_tables
 from levybook.streaming.jobs import DELIVERY, StreamJob, inbox_reader, replay
@@ -25,8 +29,14 @@ def follow_extract(spark: SparkSession, inbox: str, output: str, layouts: Layout
             *(F.expr(dollars(units, "decimal(28,4)")).alias(name) for name, units in amounts.items()),
         )
     )
-    table = KeyedTable(spark, output, totals.schema.toDDL(), ["area_code", "rec_type"])
-    return StreamJob(totals, table.upsert, table.read, output)
+    table = PartitionedTable(spark, f"{output}/totals", totals.schema.toDDL(), "ascii(right(rec_type, 1))")
+    newest = partial(latest_per_key, keys=totals.columns[:2], order=["record_count"], columns=totals.columns[2:])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            table.merge(changed, batch_id, newest)
+
+    return StreamJob(totals, store, table.read, output)
 
 
 def stream_treasurer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

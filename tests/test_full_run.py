@@ -148,4 +148,4 @@ def test_command_line_never_exports_over_raw_files(spark, small_county, source):
 
 def test_command_line_follows_an_inbox(spark, source, tmp_path, capsys):
     main(["follow", "extract", f"{source}/treasurer", str(tmp_path), source])
-    assert "gross_tax" in capsys.readouterr().out and list(tmp_path.glob("snapshots/batch=0/*.parquet"))
+    assert "gross_tax" in capsys.readouterr().out and list(tmp_path.glob("totals/batch-0-*/*/*.parquet"))
