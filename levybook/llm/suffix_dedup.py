@@ -7,8 +7,8 @@ One suffix array cannot hold a large corpus, so the windows are dealt to shards
 2. Pieces whose anchor occurs once in the corpus repeat nothing. The others are suspects, and only they are cut out.
 3. All suspects of an anchor meet in one shard, where its suffix array and Burrows-Wheeler transform find the first
    occurrence of each string. Every other suspect window is a repeat.
-4. An anchor with too many different pieces for a shard hands them to a second pass, which anchors each window by
-   its whole content.
+4. An anchor with too many different pieces for a shard hands them to a further pass with longer anchors. The last
+   pass anchors each window by its whole content, and so has no such crowds.
 
 Hashes only route. Whether two strings are equal is decided on their bytes.
 """
@@ -28,8 +28,7 @@ from levybook.llm.hashing import hash_byte_windows, minimizers
 from levybook.llm.spans import REMOVED_SCHEMA, covered, listed_spans, pack, removed_runs
 from levybook.llm.tables import Store, keep, read_corpus, workspace
 from levybook.operators.keys import attach_by_key
-from levybook.operators.skew import salted_join
-from levybook.runtime import join_side
+from levybook.operators.skew import counted_join, salted_join
 
 MIN_LENGTH = 100
 # Long enough to be rare in prose, and short enough to be shared by a few dozen windows.
@@ -76,20 +75,20 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _mark_windows(docs: DataFrame, window: int, shard_bytes: int, store: Store) -> Iterator[DataFrame]:
     """Tables of KEY, `step` and `span`. An even step suspects its windows, and the odd one after it clears them."""
     stretches = keyed_bytes(docs, F.lit(0).cast("bigint").alias("origin"))
-    for step, anchor_bytes in ((0, min(ANCHOR_BYTES, (window + 1) // 2)), (2, window)):
+    for step, anchor_bytes in ((0, min(ANCHOR_BYTES, (window + 1) // 2)), (2, window - window // 6), (4, window)):
         suspects = _suspects(stretches, window, anchor_bytes, store)
         spans = suspects.selectExpr(*KEY, "origin", "explode(pieces.span) AS span")
         yield spans.selectExpr(*KEY, f"{step} AS step", "span + shiftleft(origin, 32) AS span")
 
         pieces = store(_distinct_pieces(attach_by_key(stretches, suspects, STRETCH, "inner"), window)).rows
         sizes = pieces.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
-        crowded = store(sizes.where(F.col("bytes") > shard_bytes).select("anchor")) if step == 0 else None
+        crowded = store(sizes.where(F.col("bytes") > shard_bytes).select("anchor")) if anchor_bytes < window else None
         if not crowded or not crowded.row_count:
             yield _clear_first_occurrences(pieces, window, shard_bytes, step + 1)
             return
-        anchors = join_side(*crowded)
-        yield _clear_first_occurrences(salted_join(pieces, anchors, "anchor", "anti"), window, shard_bytes, step + 1)
-        stretches = store(salted_join(pieces, anchors, "anchor", "semi").drop("anchor")).rows
+        uncrowded = counted_join(pieces, *crowded, ["anchor"], "anti")
+        yield _clear_first_occurrences(uncrowded, window, shard_bytes, step + 1)
+        stretches = store(counted_join(pieces, *crowded, ["anchor"], "semi").drop("anchor")).rows
         handed_on = f"shiftleft(origin, 32) + length(text) - {window - 1}"
         yield stretches.selectExpr(*KEY, f"{step + 1} AS step", f"{handed_on} AS span")
 
