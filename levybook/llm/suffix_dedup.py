@@ -80,7 +80,7 @@ def _mark_windows(docs: DataFrame, window: int, shard_bytes: int, store: Store)
         spans = suspects.selectExpr(*KEY, "origin", "explode(pieces.span) AS span")
         yield spans.selectExpr(*KEY, f"{step} AS step", "span + shiftleft(origin, 32) AS span")
 
-        pieces = store(_distinct_pieces(attach_by_key(stretches, suspects, STRETCH, "inner"), window)).rows
+        pieces = _distinct_pieces(attach_by_key(stretches, suspects, STRETCH, "inner"), window, store)
         sizes = pieces.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
         crowded = store(sizes.where(F.col("bytes") > shard_bytes).select("anchor")) if anchor_bytes < window else None
         if not crowded or not crowded.row_count:
@@ -104,13 +104,15 @@ def _suspects(stretches: DataFrame, window: int, anchor_bytes: int, store: Store
         return store(suspects.groupBy(*STRETCH).agg(F.collect_set(F.struct("span", "anchor")).alias("pieces"))).rows
 
 
-def _distinct_pieces(stretches: DataFrame, window: int) -> DataFrame:
+def _distinct_pieces(stretches: DataFrame, window: int, store: Store) -> DataFrame:
     """Cut out the pieces. Of equal ones only the earliest can hold a first occurrence, so tasks pass on no other."""
-    pieces = map_batches(
-        stretches, partial(_cut_pieces, window=window), f"{KEY_SCHEMA}, origin bigint, anchor bigint, text binary"
-    )
-    earliest = pieces.groupBy("anchor", "text").agg(F.min(F.struct(*STRETCH)).alias("place"))
-    return earliest.select("anchor", "text", "place.*")
+    schema = f"{KEY_SCHEMA}, origin bigint, anchor bigint, text binary"
+    with workspace(stretches.sparkSession, "pieces") as store_briefly:
+        # Stored in their order, overlapping pieces compress well, and the shuffled texts can go before these follow.
+        in_order = stretches.withColumn("pieces", F.sort_array("pieces"))
+        pieces = store_briefly(map_batches(in_order, partial(_cut_pieces, window=window), schema)).rows
+        earliest = pieces.groupBy("anchor", "text").agg(F.min(F.struct(*STRETCH)).alias("place"))
+        return store(earliest.select("anchor", "text", "place.*")).rows
 
 
 def _clear_first_occurrences(pieces: DataFrame, window: int, shard_bytes: int, step: int) -> DataFrame:
