@@ -24,15 +24,23 @@ def terminated(texts: Ragged) -> np.ndarray:
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The places of all suffixes in sorted order, by prefix doubling of those that still tie."""
-    order, rank = np.arange(len(symbols)), symbols.copy()
-    tied_rows, depth = order.copy(), 1
-    while len(tied_rows):
-        places = order[tied_rows]
-        keys = np.sort(rank[places] << 2 * PLACE_BITS | rank.take(places + depth, mode="clip") << PLACE_BITS | places)
+    order, rank = np.arange(len(symbols)), np.empty(len(symbols), np.int64)
+    # The first sort compares as many symbols as fit in a key.
+    bits = int(symbols.max()).bit_length() or 1
+    depth, keys, padded = 2 * PLACE_BITS // bits, 0, np.pad(symbols, (0, 2 * PLACE_BITS))
+    for skipped in range(depth):
+        keys = keys << bits | padded[skipped : skipped + len(symbols)]
+    tied_rows = places = order.copy()
+    while len(places):
+        keys <<= PLACE_BITS
+        keys |= places
+        keys.sort()
         order[tied_rows] = places = keys & PLACE_MASK
         opens_group = changes(keys >> PLACE_BITS)
-        rank[places] = np.maximum.accumulate(tied_rows * opens_group)
-        tied_rows, depth = tied_rows[~(opens_group & np.append(opens_group[1:], True))], 2 * depth
+        rank[places] = ranks = np.maximum.accumulate(tied_rows * opens_group)
+        tied = np.flatnonzero(~(opens_group & np.append(opens_group[1:], True)))
+        tied_rows, places = tied_rows[tied], places[tied]
+        keys, depth = ranks[tied] << PLACE_BITS | rank[places + depth], 2 * depth
     return order
 
 
@@ -60,11 +68,11 @@ def bounded_common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
         rows = ranges(starts, widths)
         # A symbol's first and last row in an interval bound the extension. Extensions are disjoint, so they sort alike.
         starts, ends = (
-            np.sort(extended[rows[previous[rows] < np.repeat(starts, widths)]]),
-            np.sort(extended[rows[following[rows] >= np.repeat(ends, widths)]]) + 1,
+            np.sort(extended.take(rows.compress(previous.take(rows) < np.repeat(starts, widths)))),
+            np.sort(extended.take(rows.compress(following.take(rows) >= np.repeat(ends, widths)))) + 1,
         )
-        is_new = shared[ends] == bound
-        starts, ends = starts[is_new], ends[is_new]
+        new = np.flatnonzero(shared.take(ends) == bound)
+        starts, ends = starts[new], ends[new]
         shared[ends] = length
     return shared[:size]
 
