@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     )
     hosts = pages.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
     dealt = counted_join(pages, *keep(hosts, "hosts"), ["host"])
-    dealt = dealt.withColumn("cohort", F.expr("pmod(xxhash64(page_id, url), nvl(cohorts, 1))"))
+    dealt = dealt.withColumn("cohort", F.expr("pmod(xxhash64(page_id, url, html), nvl(cohorts, 1))"))
     ordered = dealt.repartition("host", "cohort").sortWithinPartitions("host", "cohort", "page_id", "url", "html")
     return in_small_batches(ordered.select("host", "cohort", "page_id", "url", "html")).mapInArrow(
         _extract, "page_id bigint, url string, text string"
