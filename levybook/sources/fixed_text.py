@@ -20,7 +20,7 @@ from levybook.sources.files import read_lines
 
 ship_with_tasks(__name__)
 
-# A row holds at most this many records, and a file counts as unbroken if its first line is longer.
+# A row holds at most this many records. A file counts as unbroken if that many follow its header without a break.
 ROW_RECORDS = 1000
 # The bytes at the start of a range that still belong to a UTF-8 character before it.
 CHARACTER_REST = re.compile(rb"[\x80-\xBF]{0,3}")
@@ -39,8 +39,9 @@ class _Range(NamedTuple):
 def read_fixed_text(spark: SparkSession, path: str, width: int, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Scan files as `line_id`, their order, and `line_text`, which starts with a record of `width` characters."""
     files = sorted(map(unquote, spark.read.text(path).inputFiles()))
-    heads = (filesystem.read_start(spark, file, ROW_RECORDS * width) for file in files)
-    if all(b"\n" in head or len(head) < ROW_RECORDS * width for head in heads):
+    row_bytes = ROW_RECORDS * width
+    probes = (filesystem.read_start(spark, file, 2 * row_bytes)[row_bytes:] for file in files)
+    if all(b"\n" in probe or len(probe) < row_bytes for probe in probes):
         return read_lines(spark, path)
 
     ranges: list[_Range] = []

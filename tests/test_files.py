@@ -60,7 +60,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, configure, tmp_pa
 @pytest.mark.parametrize("range_bytes", [331, 1 << 20])
 def test_an_unbroken_file_gives_the_same_records_from_many_tasks(spark, tmp_path, range_bytes):
     dice = random.Random(3)
-    lines = ["".join(dice.choices("ab 1é€😀", k=length)) for length in (8000, 0, 3, 700, 14, 200)]
+    lines = ["".join(dice.choices("ab 1é€😀", k=length)) for length in (5, 8000, 0, 3, 700, 14, 200)]
     (tmp_path / "a.dat").write_text("\r\n".join(lines[:-1]), "utf-8-sig", newline="")
     (tmp_path / "b.dat").write_text(lines[-1], "utf-8")
     read = read_fixed_text(spark, str(tmp_path), 7, range_bytes)
