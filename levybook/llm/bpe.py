@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from levybook.llm.batches import Ragged, changes, map_batches, with_batch_columns
-from levybook.llm.tables import read_corpus
+from levybook.llm.tables import read_corpus, workspace
 from levybook.llm.transducer import Transducer
 from levybook.runtime import scratch_folder
 from levybook.sources import filesystem
@@ -47,7 +48,7 @@ BYTE_OF_CHARACTER = {
 
 
 class Merges(NamedTuple):
-    """The id of each byte within a word and at its end; the sorted pairs of ids, their ranks, and each rank's result."""
+    """Each byte's id within a word and at its end; the sorted pairs of ids, their ranks, and each rank's result."""
 
     inner_ids: np.ndarray
     final_ids: np.ndarray
@@ -97,7 +98,8 @@ class Splitter(NamedTuple):
     def encode(self, words: pa.Array, merges: Merges) -> Ragged:
         """The ids of words without white space, from the merges alone."""
         is_plain = np.asarray(pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$"))
-        specials = re.compile("({})".format("|".join(map(re.escape, sorted(self.special_ids, key=len)[::-1])) or "(?!)"))
+        longest_first = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))
+        specials = re.compile(f"({longest_first or '(?!)'})")
         rows, pieces, special_at = [], [], {}
         for row, word in zip(np.flatnonzero(~is_plain).tolist(), words.filter(~is_plain).to_pylist()):
             for part in specials.split(word):
@@ -134,10 +136,7 @@ def compile_codec(docs: DataFrame, tokenizer_path: str | None = None, lexicon_wo
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text("utf-8")
     splitter, merges, spellings = _load_tokenizer(definition)
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    counts = map_batches(texts, _count_words, "word string, count bigint")
-    counts = counts.where(F.octet_length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
-    words = counts.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
+    words = _frequent_words(docs, lexicon_words)
     entries = zip(words.cast(pa.binary()).to_pylist(), splitter.encode(words, merges).to_list().to_pylist())
 
     arrays = {**Transducer.compile(dict(entries))._asdict(), **merges._asdict(), **spellings}
@@ -187,7 +186,8 @@ def transducer_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _load_tokenizer(definition: str) -> tuple[Splitter, Merges, dict[str, pa.Array]]:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     model, special_ids = settings["model"], {token["content"]: token["id"] for token in settings["added_tokens"]}
-    splitter, suffix = Splitter(tokenizer.normalizer, tokenizer.pre_tokenizer, special_ids), model.get("end_of_word_suffix")
+    splitter = Splitter(tokenizer.normalizer, tokenizer.pre_tokenizer, special_ids)
+    suffix = model.get("end_of_word_suffix")
     is_supported = suffix and tokenizer.normalizer is not None and tokenizer.decoder is None
     if not is_supported or splitter.pieces(f" {PLAIN_LETTERS}\n") != [PLAIN_LETTERS.encode()]:
         raise ValueError("expected byte-level BPE that marks word ends and drops white space")
@@ -201,11 +201,23 @@ def _load_tokenizer(definition: str) -> tuple[Splitter, Merges, dict[str, pa.Arr
         raise ValueError("expected every token to result from one merge only")
     byte_ids = (np.array([ids[character + end] for character in characters], np.int32) for end in ("", suffix))
     tokens = sorted(ids, key=ids.get)
-    readable = [f"{token} ".encode() if token in special_ids else _bytes_of(token.replace(suffix, " ")) for token in tokens]
+    readable = [_bytes_of(f"{token} " if token in special_ids else token.replace(suffix, " ")) for token in tokens]
     spellings = {"tokens": pa.array(tokens).cast(pa.binary()), "readable_tokens": pa.array(readable)}
     return splitter, Merges(*byte_ids, np.sort(pairs), np.argsort(pairs).astype(np.int32), results), spellings
 
 
+def _frequent_words(docs: DataFrame, limit: int) -> pa.Array:
+    """The words above the lowest count that at most `limit` exceed. A histogram finds it, so no words are sorted."""
+    counts = map_batches(docs.select(F.make_valid_utf8("text").alias("text")), _count_words, "word string, uses bigint")
+    counts = counts.where(F.octet_length("word") <= LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("uses").alias("uses"))
+    with workspace(docs.sparkSession, "words") as store:
+        counts = store(counts).rows
+        histogram = counts.groupBy("uses").count().orderBy(F.desc("uses")).take(limit + 1)
+        totals = accumulate(words for _, words in histogram)
+        too_rare = next((uses for (uses, _), total in zip(histogram, totals) if total > limit), 0)
+        return counts.where(F.col("uses") > too_rare).select("word").toArrow()["word"].combine_chunks()
+
+
 def _bytes_of(token: str) -> bytes:
     return token.translate(BYTE_OF_CHARACTER).encode("latin-1")
 
