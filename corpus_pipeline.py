@@ -1,10 +1,14 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
-Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. Null and empty texts
-pass the first three stages and leave with the mix, which takes no document without words. For null ids, repeated rows
-and other odd input, each stage does what its operator's docstring says. Further columns are dropped.
+    spark-submit corpus_pipeline.py TABLES OUTPUT
+
+Each stage takes the session, what the stage before it kept, and the folder of the corpus tables. All read texts of any
+length whole, pass a null `lang` or `n_chars` on, drop further columns whatever their names, and give an empty table for
+an empty one. Their own docstrings say what becomes of other odd rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,34 +19,47 @@ from levybook.llm.suffix_dedup import remove_repeated_bytes
 from levybook.llm.tables import keep, read_corpus, workspace
 from levybook.llm.toxicity import drop_toxic
 from levybook.llm.toxicity_training import fit_toxicity, training_labels
+from levybook.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the corpus's labels, and drop the documents that the model rejects."""
+    """Learn from the corpus's labels, and drop the documents that the model rejects.
+
+    Only the text counts, so repeated rows share their fate. A null or empty text scores like any without a hit.
+    """
     return drop_toxic(docs.select(*COLUMNS), fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose 5-word shingles agree to 80%."""
+    """Keep the first of each group of documents whose 5-word shingles agree to 80%.
+
+    A null id comes last, and repeated rows leave one. Null and blank texts are in no group, and all stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 100-byte string that occurred before. A document that loses all its text stays, empty."""
+    """Cut every 100-byte string that occurred before. A document that loses all its text stays, empty.
+
+    A null text stays null, a null id comes last, and repeated rows are cut alike.
+    """
     cut = remove_repeated_bytes(docs.select(*COLUMNS))
     shortened = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": shortened}).select(*COLUMNS)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources the weights 1, 2, 3 in turn. A document comes as often as the mix takes it."""
+    """Give the sources the weights 1, 2, 3 in turn. A document comes as often as the mix takes it.
+
+    Null is a source like any other. Null and blank texts are never taken, and repeated rows are taken together.
+    """
     return mix_sources(docs.select(*COLUMNS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids`."""
+    """Replace each text by its token `ids`, of which a null or blank one has none. Repeated rows stay repeated."""
     encoded = encode(docs, compile_codec(docs))
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 
@@ -64,3 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir)).rows
         return keep(last(spark, docs, sf_dir), name).rows
+
+
+if __name__ == "__main__":
+    tables_dir, output = sys.argv[1:]
+    run(build_session(), tables_dir).write.parquet(output)
