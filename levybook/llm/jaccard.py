@@ -11,6 +11,7 @@ Three things keep the work near linear:
   - For components, each group is first tried against the most central group under each prefix shingle. That
     connects most near copies, and afterwards only sets of different components are paired.
 
+Many texts that are all just short of the threshold with each other must still be compared in pairs.
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 

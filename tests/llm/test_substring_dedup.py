@@ -9,7 +9,6 @@ from levybook.llm import substring_dedup
 from levybook.llm.documents import key_columns
 from levybook.llm.hashing import WORD_PATTERN
 from levybook.llm.substring_dedup import UNSHARED_WORDS_SQL, doubling_substring_dedup, remove_shared_windows
-from levybook.operators.skew import HOT_ROWS_SETTING
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import (
     DOCS,
@@ -49,8 +48,7 @@ def test_copies_and_passages_among_odd_rows(table):
 
 
 @pytest.mark.parametrize("window, seed_words", [(1, 4), (7, 1), (9, 4)])
-def test_a_tiny_vocabulary_makes_every_window_hot(table, configure, many_tasks, window, seed_words):
-    configure({HOT_ROWS_SETTING: "20"})
+def test_a_tiny_vocabulary_makes_every_window_hot(table, many_tasks, window, seed_words):
     dice = random.Random(window)
     docs = table([(doc_id, prose(dice, dice.randrange(40), vocabulary=3)) for doc_id in range(120)], DOCS)
     assert_same_rows(results(remove_shared_windows(docs, window, seed_words)), searched(docs, window))
