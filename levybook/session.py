@@ -18,7 +18,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets methods larger than this, which the code generated for wide tables would exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The streams' state grows with their input, so it belongs on disk rather than on the executors' heap.
+    # A stream's state grows with its keys, so it belongs on disk rather than on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
