@@ -73,8 +73,8 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mark_windows(docs: DataFrame, window: int, shard_bytes: int, store: Store) -> Iterator[DataFrame]:
-    """Tables of KEY, `step` and `span`. An even step suspects its windows, and the odd one after it clears them."""
-    stretches = keyed_bytes(docs, F.lit(0).cast("bigint").alias("origin"))
+    """Tables of KEY, `step` and `span`. In their order, even steps suspect their windows and odd ones clear them."""
+    stretches, indexable = keyed_bytes(docs, F.lit(0).cast("bigint").alias("origin")), []
     for step, anchor_bytes in ((0, min(ANCHOR_BYTES, (window + 1) // 2)), (2, window - window // 6), (4, window)):
         suspects = _suspects(stretches, window, anchor_bytes, store)
         spans = suspects.selectExpr(*KEY, "origin", "explode(pieces.span) AS span")
@@ -84,13 +84,14 @@ def _mark_windows(docs: DataFrame, window: int, shard_bytes: int, store: Store)
         sizes = pieces.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
         crowded = store(sizes.where(F.col("bytes") > shard_bytes).select("anchor")) if anchor_bytes < window else None
         if not crowded or not crowded.row_count:
-            yield _clear_first_occurrences(pieces, window, shard_bytes, step + 1)
-            return
-        uncrowded = counted_join(pieces, *crowded, ["anchor"], "anti")
-        yield _clear_first_occurrences(uncrowded, window, shard_bytes, step + 1)
+            indexable.append(pieces)
+            break
+        indexable.append(counted_join(pieces, *crowded, ["anchor"], "anti"))
         stretches = store(counted_join(pieces, *crowded, ["anchor"], "semi").drop("anchor")).rows
         handed_on = f"shiftleft(origin, 32) + length(text) - {window - 1}"
         yield stretches.selectExpr(*KEY, f"{step + 1} AS step", f"{handed_on} AS span")
+    # All occurrences of a string end in the same pass, so the pieces of all passes can share the shards.
+    yield _clear_first_occurrences(reduce(DataFrame.unionByName, indexable), window, shard_bytes, step + 1)
 
 
 def _suspects(stretches: DataFrame, window: int, anchor_bytes: int, store: Store) -> DataFrame:
