@@ -5,7 +5,8 @@ of fixed size in words: each document has an inclusion probability, which rises
 the odds of a uniform draw divided by its inclusion odds. The lowest ranks are taken until the size is reached.
 
 No source is sorted or gathered for that. A histogram of the ranks finds the bin in which a source's sample ends,
-only that bin is ordered, and the documents then compare their rank with the resulting cut where they lie.
+only that bin is ordered, and the documents then compare their rank with the resulting cut where they lie. The sources'
+targets come from running totals that are carried across tasks, so there may be as many sources as web hosts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levybook.llm.hashing import WORD_PATTERN
-from levybook.llm.tables import keep, read_corpus, workspace
+from levybook.llm.tables import Store, keep, read_corpus, workspace
 from levybook.operators.keys import attach_by_key
+from levybook.operators.ordering import ordered_scan
 from levybook.operators.skew import counted_join
 from levybook.sources.files import Stored
 
@@ -99,7 +101,7 @@ def _measured(docs: DataFrame, recipe: Recipe, *others: str) -> DataFrame:
 def _plan(measured: DataFrame, recipe: Recipe) -> Stored:
     """A row per source with its target, its certain copies, and the rank at which its sample ends."""
     with workspace(measured.sparkSession, "mixing") as store:
-        sources = store(_targets(measured, recipe))
+        sources = store(_targets(measured, recipe, store))
         ranked = _with_ranks(measured, sources).where("rank IS NOT NULL")
         bins = ranked.groupBy("source", "sample_size", "bin").agg(F.sum("size").alias("size"))
         bins = bins.withColumn("wanted", F.col("sample_size") - _size_before("bin"))
@@ -113,23 +115,16 @@ def _plan(measured: DataFrame, recipe: Recipe) -> Stored:
         return keep(attach_by_key(sources.rows, cuts, ["source"]), "mixing-plan")
 
 
-def _targets(measured: DataFrame, recipe: Recipe) -> DataFrame:
+def _targets(measured: DataFrame, recipe: Recipe, store: Store) -> DataFrame:
     sources = measured.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         # Decimals sum to the same value in any order.
         F.expr("sum(cast(size * preference AS decimal(18, 6)))").alias("preferred_size"),
         F.ceil(F.sqrt(F.count("*"))).alias("bins"),
     )
-    sources = sources.withColumn("weight", _weight(recipe.weights))
-    sources = sources.withColumn("cap", F.expr(f"if(weight > 0, source_size * {recipe.max_epochs}, 0)"))
-    # Sources reach their caps in this order. Capping too few or too many of them both give too low a level.
-    filling = Window.orderBy(F.try_divide("cap", "weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped = F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap")
-    open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    level = F.try_divide(F.sum("source_size").over(everything) * float(recipe.volume) - capped, open_weight)
-    sources = sources.withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
-    return sources.withColumn("target", F.least("cap", F.max("level").over(everything) * F.col("weight"))).selectExpr(
+    cap = F.expr(f"if(weight > 0, source_size * {recipe.max_epochs}, 0)")
+    sources = store(_with_weights(sources, recipe.weights).withColumn("cap", cap)).rows
+    return sources.withColumn("target", F.least("cap", _level(sources, recipe.volume) * F.col("weight"))).selectExpr(
         "source",
         "source_size",
         "target",
@@ -141,13 +136,30 @@ def _targets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    is_null = F.col("source").isNull()
     if isinstance(weights, Mapping):
         named = [F.lit(part) for name in weights.keys() - {None} for part in (name, float(weights[name]))]
         listed = F.coalesce(F.create_map(*named).cast("map<string, double>")[F.col("source")], F.lit(0.0))
-        return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(listed)
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    return F.lit([float(weight) for weight in weights])[turn]
+        return sources.withColumn("weight", F.when(is_null, float(weights.get(None, 0))).otherwise(listed))
+    turns = sources.withColumns({"is_null": is_null, "turns": F.lit(1)})
+    turns = ordered_scan(turns, [], ["is_null", "source"], sums=["turns"])
+    cycle = F.lit([float(weight) for weight in weights])
+    return turns.select(*sources.columns, cycle[(F.col("running_turns") - 1) % len(weights)].alias("weight"))
+
+
+def _level(sources: DataFrame, volume: float) -> float:
+    """The words per unit of weight that the sources below their caps give.
+
+    The sources are walked from the last to reach its cap to the first, supposing at each that all the rest are capped.
+    Capping too few or too many both give too low a level.
+    """
+    exact_weight = F.col("weight").cast("decimal(28, 14)")
+    filling = sources.withColumns({"tightness": -F.try_divide("cap", "weight"), "open": exact_weight})
+    walked = ordered_scan(filling, [], ["tightness", "source"], sums=["cap", "open", "source_size"])
+    left = F.col("total_source_size") * float(volume) - (F.col("total_cap") - F.col("running_cap"))
+    level = F.try_divide(left, F.col("running_open").cast("double"))
+    return walked.where("weight > 0").agg(F.max(level)).first()[0] or 0.0
 
 
 def _with_ranks(measured: DataFrame, sources: Stored) -> DataFrame:

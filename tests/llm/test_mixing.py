@@ -38,6 +38,19 @@ def test_capped_sources_pass_their_excess_on_again_and_again(table):
     assert_same_rows(allocated, [("Z", 730.0), ("a", 240.0), ("é", 30.0), (None, 0.0)])
 
 
+def test_targets_of_many_sources_that_lie_in_different_tasks(table, many_tasks):
+    dice = random.Random(3)
+    sizes = {source: int(dice.lognormvariate(2, 1.5)) for source in [*sorted(f"host{n}" for n in range(2000)), None]}
+    uncapped, targets = {source: turn % 3 + 1 for turn, source in enumerate(sizes)}, {}
+    while uncapped:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(uncapped.values())
+        shares = {source: level * weight for source, weight in uncapped.items()}
+        targets |= {source: 3.0 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]} or shares
+        uncapped = {source: weight for source, weight in uncapped.items() if source not in targets}
+    docs = table([(doc_id, "w " * size, source) for doc_id, (source, size) in enumerate(sizes.items())], SOURCED)
+    assert dict(allocate_copies(docs).select("source", "target").collect()) == pytest.approx(targets)
+
+
 def test_named_weights_volume_and_preference(table):
     rows = [(doc_id, "w w", ["a", None, "unnamed"][doc_id % 3]) for doc_id in range(6000)]
     recipe = Recipe({"a": 1, None: 3}, volume=2 / 3, preference="doc_id % 2")
