@@ -34,7 +34,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # One text brings any number of paths out of the JVM in one call. No path can hold the separator.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    return sorted(filter(None, listing.split("\0")))
 
 
 def escape_glob(path: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 
 from levybook.operators.fixed_width import split_records
 from levybook.plans.full_run import RunOutput, run_all
+from levybook.sources import filesystem
 from levybook.sources.deliveries import extract_line
 from levybook.sources.files import read_lines, store_csv, store_parquet
 from levybook.sources.fixed_text import read_fixed_text
@@ -108,3 +109,11 @@ def test_unknown_encodings_and_undecodable_bytes_are_named(spark, tmp_path):
     (tmp_path / "map.cpg").write_text("9999")
     with pytest.raises(ValueError, match="unknown encoding '9999'"):
         read_attributes(spark, [path], ["city"])
+
+
+def test_a_listing_keeps_odd_names_apart(spark, tmp_path):
+    names = sorted(["plain", "a,b", "a b", "two\nlines", "Peña"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert filesystem.glob(spark, f"{tmp_path}/*") == [f"file:{tmp_path}/{name}" for name in names]
+    assert filesystem.glob(spark, f"{tmp_path}/plain/*") == filesystem.glob(spark, f"{tmp_path}/missing") == []
