@@ -37,14 +37,16 @@ def categorize(
     matching roll row, shape and ZIP entry, so repeats in those sources multiply; `audits.coverage` accounts
     for both effects. `verified`, `roll` and `layer` are read twice and should be scans.
     """
-    described = salted_join_all(
-        verified,
-        "parcel_no",
+    sides = [
         Side(roll.select("parcel_no", "situs_city", legal_class()), "inner"),
         Side(layer.select("parcel_no", "puc", "city"), "left"),
         Side(parcel_tracts(census_tracts), "left", repeats=False),
+    ]
+    described, zips = run_together(
+        verified.sparkSession,
+        lambda: salted_join_all(verified, "parcel_no", *sides),
+        lambda: materialize_and_count(listed_zips(zip_codes).select("zip")),
     )
-    zips = materialize_and_count(listed_zips(zip_codes).select("zip"))
     rows = counted_join(described.withColumn("zip", trimmed("situs_zip")), *zips, ["zip"], "inner")
     return _productive(rows, use_codes).selectExpr(*verified.columns, *DESCRIPTION)
 
