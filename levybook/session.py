@@ -16,6 +16,8 @@ START_SETTINGS = {
 SQL_DEFAULTS = {
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffle of few bytes may still feed hundreds of files, which one task would write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
     # The JVM interprets methods larger than this, which the code generated for wide tables would exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream's state grows with its keys, so it belongs on disk rather than on the executors' heap.
