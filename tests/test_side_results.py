@@ -25,7 +25,7 @@ def reported(spark, small_county, caplog):
     def run(name, pattern):
         with caplog.at_level(logging.INFO, "levybook"):
             QUERIES[name](spark, small_county)
-        return re.findall(pattern, caplog.text)
+        return re.findall(pattern, "\n".join(caplog.messages))
 
     return run
 
