@@ -171,11 +171,16 @@ def decode(docs: DataFrame, codec: Codec, readable: bool = False) -> DataFrame:
     return decoded.withColumn("decoded", F.rtrim(F.make_valid_utf8(text)) if readable else text)
 
 
+def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
+    """Add `ids` and `decoded` as `encode` and then `decode` do, but with one Python worker per task instead of two."""
+    schema = "ids array<int>, decoded string"
+    return with_batch_columns(docs, partial(_round_trip, codec=codec), schema, F.make_valid_utf8("text"))
+
+
 def transducer_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of both results."""
     docs = read_corpus(spark, tables_dir, "documents")
-    codec = compile_codec(docs)
-    return decode(encode(docs, codec), codec).select(
+    return round_trip(docs, compile_codec(docs)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -247,3 +252,9 @@ def _decode(ids: pa.ListArray, codec: Codec, readable: bool) -> list:
     offsets = np.concatenate([[0], np.cumsum(is_valid)])[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
     spelled = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.take(flat[is_valid]))
     return [pc.binary_join(spelled, pa.scalar(b"" if readable else b" "))]
+
+
+def _round_trip(text: pa.Array, codec: Codec) -> list:
+    [ids] = _encode(text, codec)
+    [decoded] = _decode(ids, codec, readable=False)
+    return [ids, decoded.view(pa.string())]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from levybook.llm.batches import Ragged
-from levybook.llm.bpe import TOKENIZER_FILE, compile_codec, decode, encode, transducer_bpe
+from levybook.llm.bpe import TOKENIZER_FILE, compile_codec, decode, encode, round_trip, transducer_bpe
 from levybook.llm.transducer import Transducer
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import DOCS, assert_clashing_columns_pass, odd_documents, sample_rows, with_clashing_columns
@@ -56,11 +56,11 @@ def test_ids_and_decoded_texts_are_the_librarys(table, library, lexicon_words):
     rows = [*enumerate(texts), *odd_documents(dice)]
     docs = with_clashing_columns(table(rows, DOCS))
     codec = compile_codec(docs, lexicon_words=lexicon_words)
-    decoded = decode(encode(docs, codec), codec)
     encodings = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
     expected = [(doc_id, ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encodings]
-    assert_same_rows(decoded.select("doc_id", "ids", "decoded"), expected)
-    assert_clashing_columns_pass(decoded)
+    for decoded in decode(encode(docs, codec), codec), round_trip(docs, codec):
+        assert_same_rows(decoded.select("doc_id", "ids", "decoded"), expected)
+        assert_clashing_columns_pass(decoded)
 
 
 def test_a_codec_of_an_empty_table_makes_a_readable_round_trip(table):
