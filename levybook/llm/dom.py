@@ -68,6 +68,16 @@ class Node:
             yield (node := pending.pop())
             pending += node.children
 
+    def packed(self) -> tuple:
+        """The finished tree in built-in types, which can be stored."""
+        return self.tag, self.label, list(map(tuple, self.blocks)), [child.packed() for child in self.children]
+
+
+def unpacked(tag: str, label: str, blocks: list[tuple], children: list[tuple]) -> Node:
+    node = Node(tag, label)
+    node.blocks, node.children = [Block(*block) for block in blocks], [unpacked(*child) for child in children]
+    return node
+
 
 def parse(html: str) -> Node:
     root, place = Node("", ""), 0

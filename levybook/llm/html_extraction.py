@@ -5,7 +5,7 @@ induces its own wrapper from all its pages, so a host of any size is spread over
 shuffled and parsed once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from levybook.llm.batches import in_small_batches
 from levybook.llm.tables import keep, read_corpus
-from levybook.llm.wrappers import extract_articles
+from levybook.llm.wrappers import read_article, wrap_pages
 from levybook.operators.skew import counted_join
 
 COHORT_PAGES = 32
-# A cohort of huge pages or repeated rows is worked on in parts of about this many characters, or this many pages.
+# Finished pages leave a task in parts of about this many characters, or this many pages.
 PART_CHARS, PART_PAGES = 8 << 20, 1000
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
@@ -59,18 +59,23 @@ def wrapper_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _cohort_parts(row for batch in batches for row in zip(*batch.to_pydict().values())):
-        *_, ids, urls, htmls = zip(*part)
-        yield pa.record_batch([ids, urls, extract_articles(htmls)], ARTICLES)
-
-
-def _cohort_parts(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    for _, cohort in groupby(rows, itemgetter(0, 1)):
-        part, chars = [], 0
-        for row in cohort:
-            if chars >= PART_CHARS or len(part) >= PART_PAGES:
-                yield part
-                part, chars = [], 0
-            part.append(row)
-            chars += len(row[-1])
-        yield part
+    for _, cohort in groupby(_rows(batches), itemgetter(0, 1)):
+        pages = wrap_pages(((page_id, url), html) for *_, page_id, url, html in cohort)
+        yield from _in_parts(((*key, read_article(page)) for key, page in pages), ARTICLES)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _in_parts(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of rows whose last value is the large one."""
+    part, chars = [], 0
+    for row in rows:
+        part.append(row)
+        chars += len(row[-1])
+        if chars >= PART_CHARS or len(part) >= PART_PAGES:
+            yield pa.record_batch(list(zip(*part)), schema)
+            part, chars = [], 0
+    if part:
+        yield pa.record_batch(list(zip(*part)), schema)

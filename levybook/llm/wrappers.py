@@ -5,11 +5,15 @@ match nothing become new slots (Zhai and Liu, 2005). A slot whose text recurs fr
 varying slots are content, and the article is the branch in which their text gathers.
 """
 
+import pickle
 from collections import Counter
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from tempfile import SpooledTemporaryFile
+from typing import NamedTuple, TypeVar
 
-from levybook.llm.dom import REPEATING, Block, Node, parse
+from xxhash import xxh3_64_intdigest
+
+from levybook.llm.dom import REPEATING, Block, Node, parse, unpacked
 
 # A slot is template if this share of its text stands there on other pages too.
 CONSTANT_SHARE = 0.8
@@ -19,8 +23,28 @@ MIN_PAGES_FOR_BLOCKS = 5
 SIBLINGS_AT_ONCE = 48
 # The share of the content that a branch must have to be the article, without the headline and with it.
 MAIN_SHARE, HEADED_SHARE = 0.6, 0.4
+# Parsed pages wait for the finished wrapper in memory up to this size, and on disk beyond it.
+WAITING_BYTES = 8 << 20
 
 Alignment = list[tuple[int, int, "Alignment"]]
+# A block's text as its digest and length.
+Text = tuple[int, int]
+Key = TypeVar("Key")
+
+
+class Role(NamedTuple):
+    """What the finished wrapper says about a slot."""
+
+    template: set[Text]
+    mean_chars: float
+    lists_links: bool
+
+
+class Page(NamedTuple):
+    """A parsed page with the role of each node, which is all that reading it takes."""
+
+    tree: Node
+    roles: dict[Node, Role]
 
 
 class Slot:
@@ -29,20 +53,24 @@ class Slot:
     def __init__(self, label: str):
         self.label = label
         self.children: list[Slot] = []
-        self.fillings: Counter[tuple[str, ...]] = Counter()
+        self.fillings: Counter[tuple[Text, ...]] = Counter()
         self.chars = self.link_chars = 0
 
-    def template_texts(self, page_count: int) -> set[str]:
+    def role(self, page_count: int) -> Role:
+        mean_chars = self.chars / max(self.fillings.total(), 1)
+        return Role(self.template_texts(page_count), mean_chars, lists_links=2 * self.link_chars > self.chars)
+
+    def template_texts(self, page_count: int) -> set[Text]:
         pages = self.fillings.total()
         recurring = {filling: count for filling, count in self.fillings.items() if count > 1}
-        recurring_chars = sum(count * sum(map(len, filling)) for filling, count in recurring.items())
+        recurring_chars = sum(count * chars for filling, count in recurring.items() for _, chars in filling)
         if 3 * pages >= page_count and recurring_chars >= CONSTANT_SHARE * self.chars:
             return {text for filling in recurring for text in filling}
         counts = Counter(text for filling in self.fillings.elements() for text in set(filling))
         needed = max(CONSTANT_SHARE * pages, MIN_PAGES_FOR_BLOCKS)
         standing = {text for text, count in counts.items() if count >= needed}
         # If most of a varying slot stands, its pages are near copies of one article.
-        return standing if 2 * sum(counts[text] * len(text) for text in standing) < self.chars else set()
+        return standing if 2 * sum(counts[text] * text[1] for text in standing) < self.chars else set()
 
 
 class Branch(NamedTuple):
@@ -63,16 +91,38 @@ class Branch(NamedTuple):
 
 def extract_articles(pages: Sequence[str]) -> list[str]:
     """The main text of each of some pages of one site."""
-    trees = [_without_furniture(parse(html)) for html in pages]
-    wrapper, slots, articles = Slot(""), {}, set()
-    for tree in trees:
-        # Copies of an article say nothing about the template.
-        scopes = [node for node in tree.walk() if node.tag == "article"] or [tree]
-        article = frozenset(_filling(node) for scope in scopes for node in scope.walk())
-        _merge(wrapper, tree, match_trees(wrapper, tree)[1], slots, is_counted=article not in articles)
-        articles.add(article)
-    template = {slot: slot.template_texts(len(articles)) for slot in set(slots.values())}
-    return [_read(tree, slots, template) or _read(tree, slots, {}) for tree in trees]
+    return [read_article(page) for _, page in wrap_pages(enumerate(pages))]
+
+
+def wrap_pages(pages: Iterable[tuple[Key, str]], waiting_bytes: int = WAITING_BYTES) -> Iterator[tuple[Key, Page]]:
+    """Induce one wrapper from all pages, and give each back under its key. The wrapper holds digests, not texts."""
+    wrapper, numbers, articles = Slot(""), {}, set()
+    with SpooledTemporaryFile(waiting_bytes) as waiting:
+        for key, html in pages:
+            tree, slots = _without_furniture(parse(html)), {}
+            article = article_digest(tree)
+            _merge(wrapper, tree, match_trees(wrapper, tree)[1], slots, is_counted=article not in articles)
+            articles.add(article)
+            places = [numbers.setdefault(slots[node], len(numbers)) for node in tree.walk()]
+            pickle.dump((key, tree.packed(), places), waiting)
+        roles, end = [slot.role(len(articles)) for slot in numbers], waiting.tell()
+        waiting.seek(0)
+        while waiting.tell() < end:
+            key, packed, places = pickle.load(waiting)
+            tree = unpacked(*packed)
+            yield key, Page(tree, {node: roles[number] for node, number in zip(tree.walk(), places)})
+
+
+def read_article(page: Page) -> str:
+    """The main text of a page. One that is all template is read by its markup alone."""
+    template = {node: role.template for node, role in page.roles.items()}
+    return _read(page, template) or _read(page, {})
+
+
+def article_digest(tree: Node) -> int:
+    """Equal for copies of an article, which say nothing about the template."""
+    scopes = [node for node in tree.walk() if node.tag == "article"] or [tree]
+    return _digest(repr(sorted({_filling(node) for scope in scopes for node in scope.walk()})))
 
 
 def match_trees(slot: Slot, node: Node) -> tuple[float, Alignment]:
@@ -99,8 +149,12 @@ def match_trees(slot: Slot, node: Node) -> tuple[float, Alignment]:
     return total, alignment
 
 
-def _filling(node: Node) -> tuple[str, ...]:
-    return tuple([block.text for block in node.blocks])
+def _digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass")) - (1 << 63)
+
+
+def _filling(node: Node) -> tuple[Text, ...]:
+    return tuple([(_digest(block.text), len(block.text)) for block in node.blocks])
 
 
 def _merge(slot: Slot, node: Node, alignment: Alignment, slots: dict[Node, Slot], is_counted: bool) -> None:
@@ -140,25 +194,25 @@ def _without_furniture(tree: Node) -> Node:
     return tree
 
 
-def _read(tree: Node, slots: dict[Node, Slot], template: dict[Slot, set[str]]) -> str:
-    article = _content(tree, slots, template, in_article=False)
+def _read(page: Page, template: dict[Node, set[Text]]) -> str:
+    article = _content(page.tree, page.roles, template, in_article=False)
     while narrower := _main_child(article):
         article = narrower
     return "\n".join(block.text for block in sorted(article.all_blocks()))
 
 
-def _content(node: Node, slots: dict[Node, Slot], template: dict[Slot, set[str]], in_article: bool) -> Branch:
-    slot = slots[node]
-    constant = () if in_article and node.tag == "h1" else template.get(slot, ())
-    lists_links = 2 * slot.link_chars > slot.chars and node.tag != "h1" and not (in_article and node.tag == "p")
+def _content(node: Node, roles: dict[Node, Role], template: dict[Node, set[Text]], in_article: bool) -> Branch:
+    role = roles[node]
+    constant = () if in_article and node.tag == "h1" else template.get(node, ())
+    lists_links = role.lists_links and node.tag != "h1" and not (in_article and node.tag == "p")
     blocks = [
         block
-        for block in node.blocks
-        if block.text not in constant and not (lists_links and 2 * block.link_chars > len(block.text))
+        for block, text in zip(node.blocks, _filling(node))
+        if text not in constant and not (lists_links and 2 * block.link_chars > len(block.text))
     ]
     in_article = in_article or node.tag in ("article", "main")
-    children = [branch for child in node.children if (branch := _content(child, slots, template, in_article)).weight]
-    weight = sum(child.weight for child in children) + (slot.chars / slot.fillings.total() if blocks else 0)
+    children = [branch for child in node.children if (branch := _content(child, roles, template, in_article)).weight]
+    weight = sum(child.weight for child in children) + (role.mean_chars if blocks else 0)
     return Branch(node, blocks, children, weight, {node.tag}.union(*(child.tags for child in children)))
 
 

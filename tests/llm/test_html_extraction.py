@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from levybook.llm.html_extraction import extract_main_text, wrapper_main_text
-from levybook.llm.wrappers import extract_articles
+from levybook.llm.wrappers import extract_articles, read_article, wrap_pages
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 
@@ -101,6 +101,22 @@ def test_a_hot_host_other_hosts_and_odd_rows(table, many_tasks):
     assert_same_rows(extract_main_text(pages), [(page_id, url, article) for page_id, url, _, article in rows])
 
 
+@pytest.mark.parametrize("count, script_chars", [(31, 300_000), (6, 2_200_000)])
+def test_the_size_of_scripts_changes_no_text(table, count, script_chars):
+    made = site(random.Random(4), LAYOUTS["meaningless names"], count)
+    rows = [(n, "https://a.example/", page, article) for n, (page, article) in enumerate(made)]
+    padded = f"concat('<script>', repeat('x', {script_chars}), '</script>', html) AS html"
+    pages = table([row[:3] for row in rows], PAGES).selectExpr("page_id", "url", padded)
+    assert_same_rows(extract_main_text(pages), [(page_id, url, article) for page_id, url, _, article in rows])
+
+
+@pytest.mark.parametrize("waiting_bytes", [1, 5000, 1 << 30])
+def test_pages_read_alike_from_memory_and_disk(waiting_bytes):
+    pages, articles = zip(*site(random.Random(5), LAYOUTS["meaningless names"], 12))
+    wrapped = wrap_pages(enumerate(pages), waiting_bytes)
+    assert [(n, read_article(page)) for n, page in wrapped] == list(enumerate(articles))
+
+
 def test_an_empty_table(table):
     assert extract_main_text(table([], PAGES)).collect() == []
 
