@@ -14,19 +14,17 @@ from typing import NamedTuple, TypeVar
 from xxhash import xxh3_64_intdigest
 
 from levybook.llm.dom import REPEATING, Block, Node, parse, unpacked
+from levybook.llm.tree_matching import Alignment, Matcher, Outline
 
 # A slot is template if this share of its text stands there on other pages too.
 CONSTANT_SHARE = 0.8
 # A single block within varying text, such as a standing last line, is template only on the word of this many pages.
 MIN_PAGES_FOR_BLOCKS = 5
-# Long lists of siblings are aligned in runs of this many, which keeps the matching linear.
-SIBLINGS_AT_ONCE = 48
 # The share of the content that a branch must have to be the article, without the headline and with it.
 MAIN_SHARE, HEADED_SHARE = 0.6, 0.4
 # Parsed pages wait for the finished wrapper in memory up to this size, and on disk beyond it.
 WAITING_BYTES = 8 << 20
 
-Alignment = list[tuple[int, int, "Alignment"]]
 # A block's text as its digest and length.
 Text = tuple[int, int]
 Key = TypeVar("Key")
@@ -56,6 +54,12 @@ class Slot:
         self.fillings: Counter[tuple[Text, ...]] = Counter()
         self.chars = self.link_chars = 0
 
+    def walk(self) -> Iterator["Slot"]:
+        pending = [self]
+        while pending:
+            yield (slot := pending.pop())
+            pending += slot.children
+
     def role(self, page_count: int) -> Role:
         mean_chars = self.chars / max(self.fillings.total(), 1)
         return Role(self.template_texts(page_count), mean_chars, lists_links=2 * self.link_chars > self.chars)
@@ -101,7 +105,7 @@ def wrap_pages(pages: Iterable[tuple[Key, str]], waiting_bytes: int = WAITING_BY
         for key, html in pages:
             tree, slots = _without_furniture(parse(html)), {}
             article = article_digest(tree)
-            _merge(wrapper, tree, match_trees(wrapper, tree)[1], slots, is_counted=article not in articles)
+            _merge(wrapper, tree, match_trees(wrapper, tree), slots, is_counted=article not in articles)
             articles.add(article)
             places = [numbers.setdefault(slots[node], len(numbers)) for node in tree.walk()]
             pickle.dump((key, tree.packed(), places), waiting)
@@ -125,28 +129,21 @@ def article_digest(tree: Node) -> int:
     return _digest(repr(sorted({_filling(node) for scope in scopes for node in scope.walk()})))
 
 
-def match_trees(slot: Slot, node: Node) -> tuple[float, Alignment]:
-    """The size of the largest matching that keeps labels, parents and order, and its pairs of children.
+def match_trees(wrapper: Slot, tree: Node) -> Alignment:
+    """The pairs of children in the largest matching that keeps labels, parents and order.
 
-    Equal text counts extra, which tells siblings without names apart.
+    Only texts that both sides have can count. Without the others, the blocks of a long article mostly look alike.
     """
-    total, alignment = 1.5 if node.blocks and _filling(node) in slot.fillings else 1.0, []
-    for start in range(0, min(len(slot.children), len(node.children)), SIBLINGS_AT_ONCE):
-        ours, theirs = slot.children[start : start + SIBLINGS_AT_ONCE], node.children[start : start + SIBLINGS_AT_ONCE]
-        above: list[tuple[float, Alignment]] = [(0, [])] * (len(theirs) + 1)
-        for i, child_slot in enumerate(ours):
-            row = above[:1]
-            for j, child in enumerate(theirs):
-                best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-                if child_slot.label == child.label:
-                    size, pairs = match_trees(child_slot, child)
-                    if above[j][0] + size > best[0]:
-                        best = above[j][0] + size, [*above[j][1], (start + i, start + j, pairs)]
-                row.append(best)
-            above = row
-        total += above[-1][0]
-        alignment += above[-1][1]
-    return total, alignment
+    matcher, fillings = Matcher(), {node: _filling(node) for node in tree.walk()}
+    shared = frozenset(fillings.values()).intersection(filling for slot in wrapper.walk() for filling in slot.fillings)
+
+    def of_slot(slot: Slot) -> Outline:
+        return matcher.outline(slot.label, shared.intersection(slot.fillings), list(map(of_slot, slot.children)))
+
+    def of_node(node: Node) -> Outline:
+        return matcher.outline(node.label, shared & {fillings[node]}, list(map(of_node, node.children)))
+
+    return matcher.align(of_slot(wrapper), of_node(tree))
 
 
 def _digest(text: str) -> int:

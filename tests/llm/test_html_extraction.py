@@ -56,6 +56,19 @@ def test_only_other_pages_reveal_a_template_without_names():
     assert extract_articles(pages) == list(articles)
 
 
+@pytest.mark.parametrize("lengths", [[10] * 11 + [60], [10, 10, 60] * 4, [5, 200, 47, 48, 49, 120, 6, 96, 97, 8]])
+@pytest.mark.parametrize("last", ['<div class="k">', "<div>"])
+@pytest.mark.parametrize("block", ["<div>{}</div>", "<section><p>{}</p></section>"])
+def test_a_constant_line_is_found_after_any_number_of_blocks(lengths, last, block):
+    dice = random.Random(6)
+    articles = [[prose(dice, 12) for _ in range(1 + length)] for length in lengths]
+    pages = [
+        f"<div><h1>{title}</h1>{''.join(map(block.format, body))}{last}Printed on recycled pixels</div></div>"
+        for title, *body in articles
+    ]
+    assert extract_articles(pages) == ["\n".join(article) for article in articles]
+
+
 def test_copies_and_near_copies_of_an_article_are_no_template():
     body = "".join(f"<p>{prose(random.Random(n), 30)}" for n in range(9))
     for pages in (
