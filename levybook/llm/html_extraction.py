@@ -1,8 +1,8 @@
 """Extracting the articles of web pages by wrapper induction.
 
-Each host's pages are dealt into cohorts of a few dozen, which is plenty to tell template from content. Every cohort
-induces its own wrapper from all its pages, so a host of any size is spread over the cluster, and the HTML is
-shuffled and parsed once.
+Each host's pages are dealt into cohorts of a few dozen. Every cohort induces its own wrapper from all its pages, so a
+host of any size is spread over the cluster, and the HTML is shuffled once. A cohort sees too little of a rare layout,
+so a first pass counts the digests of all lines per host, and each cohort is told which of its lines stand host-wide.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,18 +10,29 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from levybook.llm.batches import in_small_batches
-from levybook.llm.tables import keep, read_corpus
-from levybook.llm.wrappers import read_article, wrap_pages
-from levybook.operators.skew import counted_join
+from levybook.llm.tables import Store, keep, read_corpus, workspace
+from levybook.llm.wrappers import (
+    CONSTANT_SHARE,
+    MIN_PAGES_FOR_BLOCKS,
+    article_digest,
+    page_lines,
+    parse_page,
+    read_article,
+    wrap_pages,
+)
+from levybook.operators.skew import counted_join, salted_join
 
 COHORT_PAGES = 32
 # Finished pages leave a task in parts of about this many characters, or this many pages.
 PART_CHARS, PART_PAGES = 8 << 20, 1000
 HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
+LINE = pa.struct({name: pa.int64() for name in ("path", "filling", "text", "chars")})
+DIGESTS = pa.schema({"host": pa.string(), "cohort": pa.int64(), "article": pa.int64(), "lines": pa.list_(LINE)})
 ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
@@ -46,8 +57,16 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     hosts = pages.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
     dealt = counted_join(pages, *keep(hosts, "hosts"), ["host"])
     dealt = dealt.withColumn("cohort", F.expr("pmod(xxhash64(page_id, url, html), nvl(cohorts, 1))"))
-    ordered = dealt.repartition("host", "cohort").sortWithinPartitions("host", "cohort", "page_id", "url", "html")
-    return in_small_batches(ordered.select("host", "cohort", "page_id", "url", "html")).mapInArrow(
+    digests = in_small_batches(dealt.select("host", "cohort", "html")).mapInArrow(_digests, from_arrow_schema(DIGESTS))
+    totals = {"page": F.xxhash64("lines"), "page_chars": F.expr("aggregate(lines.chars, 0L, (a, b) -> a + b)")}
+    with workspace(pages.sparkSession, "lines") as store:
+        lines = store(digests.withColumns(totals)).rows.select("host", "cohort", "article", *totals, F.inline("lines"))
+        found = counted_join(lines, *store(_standing_lines(lines, store)), ["path", "text"], "inner")
+        standing = keep(found.select("host", "cohort", "path", "text").distinct(), "standing").rows
+
+    rows = dealt.unionByName(standing, allowMissingColumns=True)
+    ordered = rows.repartition("host", "cohort").sortWithinPartitions("host", "cohort", "page_id", "url", "html")
+    return ordered.select("host", "cohort", "page_id", "url", "html", "path", "text").mapInArrow(
         _extract, "page_id bigint, url string, text string"
     )
 
@@ -58,13 +77,62 @@ def wrapper_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _standing_lines(lines: DataFrame, store: Store) -> DataFrame:
+    """The `path` and `text` of the lines that a host as a whole shows to be template."""
+    counted = store(lines.select("article", "path", "filling", "text", "chars").distinct()).rows
+    articles = F.count_distinct("article").alias("pages")
+    is_frequent = F.col("pages") >= MIN_PAGES_FOR_BLOCKS
+
+    def frequent(*keys: str) -> DataFrame:
+        return counted.groupBy("path", *keys).agg(articles, F.sum("chars").alias("chars")).where(is_frequent)
+
+    paths = store(frequent().toDF("path", "path_pages", "path_chars"))
+
+    def usual(*keys: str) -> DataFrame:
+        joined = counted_join(frequent(*keys), *paths, ["path"], "inner")
+        return joined.where(F.col("pages") >= CONSTANT_SHARE * F.col("path_pages"))
+
+    # If most of a varying slot stands, its pages are near copies of one article.
+    is_minor = 2 * F.sum("chars").over(Window.partitionBy("path")) < F.col("path_chars")
+    single = usual("text").withColumn("is_minor", is_minor).where("is_minor").select("path", "text")
+    common = store(usual("filling", "text").select("path", "text").union(single).distinct())
+
+    # Pages that have little else are near copies too, such as one page on many visits, and so prove nothing.
+    found = counted_join(lines.drop("host", "cohort"), *common, ["path", "text"], "inner").distinct()
+    by_page = found.groupBy("page", "page_chars", "article").agg(
+        F.sum("chars").alias("chars"), F.collect_set(F.struct("path", "text")).alias("lines")
+    )
+    proof = by_page.where(F.col("chars") < CONSTANT_SHARE * F.col("page_chars")).select("article", F.inline("lines"))
+    return proof.groupBy("path", "text").agg(articles).where(is_frequent).drop("pages")
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        trees = ((host, cohort, parse_page(html)) for host, cohort, html in _rows([batch]))
+        rows = ((host, cohort, article_digest(tree), page_lines(tree, host)) for host, cohort, tree in trees)
+        yield from _in_parts(rows, DIGESTS)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, cohort in groupby(_rows(batches), itemgetter(0, 1)):
-        pages = wrap_pages(((page_id, url), html) for *_, page_id, url, html in cohort)
-        yield from _in_parts(((*key, read_article(page)) for key, page in pages), ARTICLES)
+    for (host, _), cohort in groupby(_rows(batches), itemgetter(0, 1)):
+        yield from _in_parts(_cohort_articles(host, cohort), ARTICLES)
+
+
+def _cohort_articles(host: str, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Each row is a page or a standing line. The wrapper takes in all rows before it gives back the first page."""
+    standing = set()
+
+    def pages() -> Iterator[tuple]:
+        for *_, page_id, url, html, path, text in rows:
+            if path is None:
+                yield (page_id, url), html
+            else:
+                standing.add((path, text))
+
+    return ((*key, read_article(page, host, standing)) for key, page in wrap_pages(pages()))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 

@@ -7,7 +7,7 @@ varying slots are content, and the article is the branch in which their text gat
 
 import pickle
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from tempfile import SpooledTemporaryFile
 from typing import NamedTuple, TypeVar
 
@@ -103,7 +103,7 @@ def wrap_pages(pages: Iterable[tuple[Key, str]], waiting_bytes: int = WAITING_BY
     wrapper, numbers, articles = Slot(""), {}, set()
     with SpooledTemporaryFile(waiting_bytes) as waiting:
         for key, html in pages:
-            tree, slots = _without_furniture(parse(html)), {}
+            tree, slots = parse_page(html), {}
             article = article_digest(tree)
             _merge(wrapper, tree, match_trees(wrapper, tree), slots, is_counted=article not in articles)
             articles.add(article)
@@ -117,12 +117,31 @@ def wrap_pages(pages: Iterable[tuple[Key, str]], waiting_bytes: int = WAITING_BY
             yield key, Page(tree, {node: roles[number] for node, number in zip(tree.walk(), places)})
 
 
-def read_article(page: Page) -> str:
-    """The main text of a page. One that is all template is read by its markup alone."""
-    template = {node: role.template for node, role in page.roles.items()}
+def parse_page(html: str) -> Node:
+    return _without_furniture(parse(html))
+
+
+def read_article(page: Page, host: str = "", standing: Container[tuple[int, int]] = ()) -> str:
+    """The main text of a page. One that is all template is read by its markup alone.
+
+    `standing` names further template by the path and text that `page_lines` gives for the host.
+    """
+    template = {
+        node: {text for text in _filling(node) if text in page.roles[node].template or (path, text[0]) in standing}
+        for node, path in _paths(page.tree, host)
+    }
     return _read(page, template) or _read(page, {})
 
 
+def page_lines(tree: Node, host: str) -> list[tuple[int, int, int, int]]:
+    """For each distinct block, the digests of its path, of its node's whole text and of its own, and its length."""
+    lines = set()
+    for node, path in _paths(tree, host):
+        whole = _digest(repr(filling := _filling(node)))
+        lines.update((path, whole, *text) for text in filling)
+    return sorted(lines)
+
+
 def article_digest(tree: Node) -> int:
     """Equal for copies of an article, which say nothing about the template."""
     scopes = [node for node in tree.walk() if node.tag == "article"] or [tree]
@@ -154,6 +173,15 @@ def _filling(node: Node) -> tuple[Text, ...]:
     return tuple([(_digest(block.text), len(block.text)) for block in node.blocks])
 
 
+def _paths(tree: Node, host: str) -> Iterator[tuple[Node, int]]:
+    """Each node with a digest of the host and the labels that lead to it, on which all wrappers agree."""
+    pending = [(tree, _digest(host))]
+    while pending:
+        node, path = pending.pop()
+        yield node, path
+        pending += [(child, _digest(f"{path} {child.label}")) for child in node.children]
+
+
 def _merge(slot: Slot, node: Node, alignment: Alignment, slots: dict[Node, Slot], is_counted: bool) -> None:
     """Note each node's slot, and insert a new one where it has none."""
     slots[node] = slot

@@ -130,6 +130,31 @@ def test_pages_read_alike_from_memory_and_disk(waiting_bytes):
     assert [(n, read_article(page)) for n, page in wrapped] == list(enumerate(articles))
 
 
+def wrong_pages(table, made):
+    """The numbers of those pages of one host whose text is not their article."""
+    pages = table([(n, f"https://a.example/{n}", page) for n, (page, _) in enumerate(made)], PAGES)
+    found = sorted(extract_main_text(pages).collect())
+    return [row.page_id for row, (_, article) in zip(found, made, strict=True) if row.text != article]
+
+
+def test_rare_layouts_of_a_large_host_lose_their_template(table, many_tasks):
+    dice, counts = random.Random(7), {"declared parts": 600, "meaningless names": 15, "bare divisions": 15}
+    made = [page for layout, count in counts.items() for page in site(dice, LAYOUTS[layout], count)]
+    assert len(wrong_pages(table, made)) == 0
+
+
+def test_articles_that_recur_across_a_large_host_are_no_template(table):
+    dice = random.Random(8)
+    made = list(site(dice, LAYOUTS["declared parts"], 600))
+    for name, changing in ("about", 0), ("story", 3):
+        kept = [prose(dice, 30) for _ in range(7)]
+        for visit in range(6):
+            body = kept + [prose(dice, 30) for _ in range(changing)]
+            page = f'<article class="{name}"><h1>Title</h1><div>Visit {visit}</div><p>{"<p>".join(body)}</article>'
+            made.append((page, "\n".join(["Title", f"Visit {visit}", *body])))
+    assert wrong_pages(table, made) == []
+
+
 def test_an_empty_table(table):
     assert extract_main_text(table([], PAGES)).collect() == []
 
