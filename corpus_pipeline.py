@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levybook.llm.bpe import compile_codec, encode
+from levybook.llm.bpe import compile_codec, decode, encode
 from levybook.llm.jaccard import drop_near_duplicates
 from levybook.llm.mixing import mix_sources
 from levybook.llm.suffix_dedup import remove_repeated_bytes
@@ -59,9 +59,19 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids`, of which a null or blank one has none. Repeated rows stay repeated."""
-    encoded = encode(docs, compile_codec(docs))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """Replace each text by its token `ids` and the SHA-256 of the text that they decode to.
+
+    A null or blank text has no ids, which decode to the empty text. Repeated rows stay repeated.
+    """
+    codec = compile_codec(docs)
+    return decode(encode(docs, codec), codec).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

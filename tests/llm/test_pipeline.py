@@ -1,10 +1,15 @@
 """The stages from raw documents to token ids, on the sample corpus with made-up odd rows."""
 
+import os
 import random
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from levybook.llm.bpe import TOKENIZER_FILE
 from levybook.llm.tables import SCHEMAS, keep, read_corpus
 from tests.llm.corpora import edited, odd_documents, prose, sample_rows, with_clashing_columns
 
@@ -39,6 +44,17 @@ def test_every_stage_copes_with_an_empty_table(spark, table, small_county):
     assert [stage.count() for stage in staged(spark, table([], SCHEMAS["documents"]), small_county)] == [0] * 5
 
 
+def test_the_last_stage_decodes_its_ids(spark, table, small_county):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    texts = [prose(random.Random(2), 50), "Ünïcode 😀!", " ", "", None]
+    docs = table([(n, text, None, None, None) for n, text in enumerate(texts)], SCHEMAS["documents"])
+    rows = sorted(corpus_pipeline.encode_tokens(spark, docs, small_county).collect())
+    for row, text in zip(rows, texts, strict=True):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert (row.ids, row.decoded_sha256) == (ids, sha256(decoded.encode()).hexdigest())
+
+
 def test_a_whole_run_gives_token_ids(spark, small_county):
     encoded = corpus_pipeline.run(spark, small_county).collect()
     assert len(encoded) > 100 and all(row.ids for row in encoded)
