@@ -19,8 +19,10 @@ from levybook.sources.files import store_parquet
 
 ship_with_tasks(__name__)
 
-# A task combines its edges in runs of about this many, which bounds its memory.
-COMBINED_EDGES = 500_000
+# A task combines its edges in runs of about this many bytes, which bounds its memory even if nodes are long texts.
+COMBINED_BYTES = 16_000_000
+# A run's merges leave in batches of this many, as each repeats a root that may be far longer than its node.
+MERGES_PER_BATCH = 5_000
 
 
 def link_sharers(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -71,24 +73,30 @@ def _roots(edges: DataFrame) -> DataFrame:
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run: list[pa.RecordBatch] = []
+    run_bytes = 0
     for batch in batches:
         run.append(batch)
-        if sum(map(len, run)) >= COMBINED_EDGES:
-            yield _merge_connected(pa.concat_batches(run))
-            run = []
+        run_bytes += batch.nbytes
+        if run_bytes >= COMBINED_BYTES:
+            yield from _merge_connected(pa.Table.from_batches(run))
+            run, run_bytes = [], 0
     if run:
-        yield _merge_connected(pa.concat_batches(run))
-
-
-def _merge_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
-    by_hash = np.argsort(np.concatenate([edges["hash_a"], edges["hash_b"]]))
-    nodes = pa.concat_arrays([edges["a"], edges["b"]]).take(by_hash).dictionary_encode()
-    ends = np.empty_like(by_hash)
-    ends[by_hash] = nodes.indices.to_numpy()
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
+        yield from _merge_connected(pa.Table.from_batches(run))
+
+
+def _merge_connected(edges: pa.Table) -> Iterator[pa.RecordBatch]:
+    encoded = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode().combine_chunks()
+    nodes, ends = encoded.dictionary, encoded.indices.to_numpy()
+    hashes = np.empty(len(nodes), np.int64)
+    hashes[ends] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+    # From here on a node is its rank by hash, so its text is not copied again until it leaves.
+    by_hash = np.argsort(hashes)
+    a, b = np.argsort(by_hash)[ends].reshape(2, -1)
+    root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch([nodes.dictionary, nodes.dictionary.take(root)], ["node", "root"])
+    for start in range(0, len(nodes), MERGES_PER_BATCH):
+        ranks = slice(start, start + MERGES_PER_BATCH)
+        yield pa.record_batch([nodes.take(by_hash[ranks]), nodes.take(by_hash[root[ranks]])], ["node", "root"])

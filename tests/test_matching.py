@@ -3,9 +3,10 @@
 import random
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
-from levybook.operators.components import connected_components, link_sharers, with_component
+from levybook.operators.components import _combine, connected_components, link_sharers, with_component
 from levybook.operators.edit_join import similar_pairs
 from levybook.operators.nearest import nearest_neighbours
 from tests.helpers import assert_same_rows, grouped, merged_sets
@@ -47,6 +48,37 @@ def test_a_chain_that_takes_many_steps(spark, many_tasks):
     assert [row["count"] for row in labels.groupBy("component").count().collect()] == [3001]
 
 
+@pytest.mark.parametrize("spoke_length, root_length", [(1000, 10), (10, 1000)])
+def test_a_task_combines_long_nodes_in_bounded_memory(spoke_length, root_length):
+    root, spoke_count = "R" * root_length, 150_000
+
+    def star():
+        columns = ["a", "b", "hash_a", "hash_b"]
+        yield pa.record_batch([["hub"], [root], [-1], [-2]], columns)
+        for start in range(0, spoke_count, 1000):
+            numbers = range(start, start + 1000)
+            spokes = [str(n).zfill(spoke_length) for n in numbers]
+            yield pa.record_batch([["hub"] * 1000, spokes, [-1] * 1000, numbers], columns)
+
+    idle, held, spokes = pa.total_allocated_bytes(), 0, []
+    for merges in _combine(star()):
+        held = max(held, pa.total_allocated_bytes() - idle)
+        assert set(merges["root"].unique().to_pylist()) <= {root, "hub"}
+        spokes += [int(node) for node in merges["node"].to_pylist() if node not in (root, "hub")]
+    assert sorted(spokes) == list(range(spoke_count))
+    assert held < 80_000_000
+
+
+def test_components_are_the_same_however_a_task_cuts_its_edges(table, configure, monkeypatch):
+    dice = random.Random(7)
+    edges = table([(str(dice.randrange(300)), str(dice.randrange(300))) for _ in range(200)], "a string, b string")
+    in_one_run = connected_components(edges).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    monkeypatch.setattr("levybook.operators.components.COMBINED_BYTES", 600)
+    monkeypatch.setattr("levybook.operators.components.MERGES_PER_BATCH", 7)
+    assert sorted(connected_components(edges).collect()) == sorted(in_one_run)
+
+
 def test_sharers_cost_one_edge_each_and_nulls_tie_nothing(table):
     rows = table([*((n, "office") for n in range(100)), (100, None), (101, None), (102, "home")], "id int, at string")
     edges = link_sharers(rows, "id", ["at"])
